@@ -44,15 +44,18 @@ def sql_statements() -> dict[str, str]:
 
 
 def sql_statement(name: str) -> str:
-    """One SQL file as a whole query. The files named on its ``-- uses:`` line become common table expressions."""
+    """One SQL file as a whole query.
+
+    The files named on its ``-- uses:`` line become common table expressions, under an alias if ``as`` gives one.
+    """
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
-        text = (_SQL / f"{step}.sql").read_text(encoding="utf-8")
+    def include(file: str, alias: str | None = None) -> None:
+        text = (_SQL / f"{file}.sql").read_text(encoding="utf-8")
         for uses in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in uses.split(", "):
-                include(used)
-        steps.setdefault(step, text)
+                include(*used.split(" as "))
+        steps.setdefault(alias or file, text)
 
     include(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
