@@ -12,7 +12,7 @@ from worthcast.sources.schema import LINE_SCHEMA
 from worthcast.storage.merges import current_rows, insert_new, upsert
 from worthcast.storage.store import Partitioning, Store, Table
 
-_BY_MONTH = Partitioning("invoice_month", lambda: month_label(F.col("invoice_date")))
+_BY_MONTH = Partitioning("invoice_month", lambda: month_start(F.col("invoice_date")))
 _SEED = "history"
 
 HISTORY = Table("lines", f"{LINE_SCHEMA}, line_id bigint, correction_id bigint", ("line_id",), _BY_MONTH)

@@ -13,7 +13,7 @@ from worthcast.sources.schema import ACCEPTED, LINE_COLUMNS, LINE_SCHEMA, REJECT
 from worthcast.sources.workbooks import FILE_MISSING_COLUMNS, FILE_OUTCOMES, FILE_UNREADABLE, decode_workbooks
 from worthcast.storage.store import Changes, Partitioning, Store, Table
 
-_BY_OUTCOME = Partitioning("outcome", lambda: F.col("outcome"), rebalance=False)
+_BY_OUTCOME = Partitioning("outcome", lambda: F.col("outcome"))
 
 WORKBOOK_RECORDS = Table(
     "workbook_records",

@@ -10,13 +10,12 @@ from worthcast.functions.dates import shop_time
 from worthcast.storage.store import Partitioning, Store, Table
 
 _OPEN = "open"
+_BY_CLOSING_DAY = Partitioning("closed_on", lambda: F.coalesce(F.to_date("valid_to").cast("string"), F.lit(_OPEN)))
 
 TIER_STRETCHES = Table(
     "tier_stretches",
     "customer_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, segment string",
-    partitioning=Partitioning(
-        "closed_on", lambda: F.coalesce(F.col("valid_to").cast("date").cast("string"), F.lit(_OPEN)), rebalance=False
-    ),
+    partitioning=_BY_CLOSING_DAY,
 )
 
 

@@ -1,36 +1,38 @@
 """Customer groups found by k-means on recency, frequency and spend.
 
-The search starts from the spend quartiles, which MLlib's DataFrame k-means cannot be told to do. It therefore needs
-no random draw and never ends with looser groups than those quartiles. Each step is one aggregate of a few rows.
+MLlib's k-means does the search. It promises neither a good optimum nor that every cluster is used, so its answer is
+compared with plain spend quartiles, and the better of the two is settled by a few exact steps of Lloyd's iteration.
 """
 
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthcast.models.layout import fixed_layout
 from worthcast.operators.diagnostics import standardize
 from worthcast.operators.quantiles import as_series, edges_below, quantiles
 
 _AXES = {"z_recency": "recency", "z_frequency": "frequency", "z_monetary": "monetary_value"}
 # A squared distance this small is the noise of averaging equal points.
 _SAME_POINT = 1e-20
-_MAX_STEPS = 200
+_CENTRE_TOLERANCE = 0.005
+_MAX_STEPS = 100
 
 Centres = dict[int, list[float]]
 
 
-def cluster_customers(features: DataFrame, clusters: int = 4, tolerance: float = 0.005) -> DataFrame:
+def cluster_customers(features: DataFrame, seed: int, clusters: int = 4, tolerance: float = 0.005) -> DataFrame:
     """Each customer's z-scores of the logged features, cluster and distance to its mean.
 
     The search ends when at most the share ``tolerance`` of customers is nearer to another cluster's mean. Clusters
     are numbered from 1 by rising spend, and there are fewer only if there are fewer distinct customers.
     """
     points = standardize(features, {axis: F.log1p(name) for axis, name in _AXES.items()})
-    spend_edges = quantiles(as_series(features, ["monetary_value"]), [k / clusters for k in range(1, clusters)])
-    start = edges_below(F.col("monetary_value"), spend_edges["monetary_value"])
-    membership, centres = _settle(points, start, clusters, tolerance)
+    membership, centres = _settle(points, _first_grouping(points, clusters, seed), clusters, tolerance)
 
     by_spend = sorted(centres, key=lambda cluster: centres[cluster][::-1])
     numbers = {cluster: F.lit(number) for number, cluster in enumerate(by_spend, start=1)}
@@ -42,6 +44,20 @@ def cluster_customers(features: DataFrame, clusters: int = 4, tolerance: float =
     )
 
 
+def _first_grouping(points: DataFrame, clusters: int, seed: int) -> Column:
+    """MLlib's clusters or equal shares by spend, whichever leaves the smaller sum of squared distances."""
+    shares = [k / clusters for k in range(1, clusters)]
+    by_spend = edges_below(F.col("z_monetary"), quantiles(as_series(points, ["z_monetary"]), shares)["z_monetary"])
+    scatter = F.count("*") * sum(F.var_pop(axis) for axis in _AXES)
+    cost = sum(group[1] for group in points.groupBy(by_spend.alias("group")).agg(scatter).collect())
+    if cost == 0:
+        return by_spend
+    vectors = fixed_layout(points.select("customer_id", array_to_vector(F.array(*_AXES)).alias("features")))
+    model = KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=_CENTRE_TOLERANCE).fit(vectors)
+    centres = {cluster: centre.tolist() for cluster, centre in enumerate(model.clusterCenters())}
+    return _nearest(centres) if model.summary.trainingCost <= cost else by_spend
+
+
 def _settle(points: DataFrame, proposal: Column, clusters: int, tolerance: float) -> tuple[Column, Centres]:
     """Lloyd's iteration from a proposed grouping. Returns the final grouping and the means of its groups."""
     membership, centres = F.lit(-1), {}

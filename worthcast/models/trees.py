@@ -1,25 +1,19 @@
 """Tree ensembles of log future value, trained by MLlib over all training customers."""
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from worthcast.config import DEFAULTS, Settings
-from worthcast.models.holdout import require_customers
+from worthcast.models.layout import fixed_layout
 from worthcast.models.linear import in_currency
 from worthcast.operators.features import FEATURES, LABEL
-from worthcast.session import materialize, small_table, spread
+from worthcast.session import small_table, spread
 from worthcast.sources.schema import require_columns
 
 VECTOR = "feature_vector"
 
-# Every partition sends split statistics for every tree node, so partitions are kept few and large.
-_CUSTOMERS_PER_PARTITION = 500_000
-_SMALL_FIT_PARTITIONS = 8
-_SMALL_FIT_CUSTOMERS_PER_PARTITION = 250
 # Enough room for split statistics to grow one level of all trees in a single pass.
 _SPLIT_MEMORY_MB = 512
 
@@ -29,20 +23,6 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR)
 
 
-def fixed_layout(training: DataFrame) -> DataFrame:
-    """Store training customers in partitions and an order that depend on nothing but their ids.
-
-    MLlib draws its samples partition by partition, so a seed alone does not make a fit repeatable.
-    """
-    size = training.count()
-    require_customers(size)
-    partitions = max(
-        min(_SMALL_FIT_PARTITIONS, math.ceil(size / _SMALL_FIT_CUSTOMERS_PER_PARTITION)),
-        math.ceil(size / _CUSTOMERS_PER_PARTITION),
-    )
-    return materialize(training.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))
-
-
 def forest_regressor(settings: Settings = DEFAULTS) -> RandomForestRegressor:
     """A bagged forest that tries every feature at every split, where MLlib's default would try a third of them."""
     return RandomForestRegressor(

@@ -1,20 +1,21 @@
 """Choosing the forest's depth and leaf size by cross-validation."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from itertools import product
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
 from worthcast.models.holdout import require_customers
-from worthcast.models.trees import assembler, fixed_layout, forest_regressor
+from worthcast.models.layout import fixed_layout
+from worthcast.models.trees import assembler, forest_regressor
 from worthcast.operators.features import FEATURES, LABEL
+from worthcast.session import run_together
 
 # A fit pauses between tree levels, so a few at a time keep the executors busy.
 _CONCURRENT_FITS = 4
@@ -33,19 +34,19 @@ def cross_validate_forests(
     folds: int = 3,
 ) -> dict[Settings, float]:
     """The mean log RMSE over folds, by ``split_position``, of each combination of depth and leaf size."""
-    layout = fixed_layout(training.select("customer_id", "split_position", *FEATURES, LABEL))
+    layout = fixed_layout(training.select("customer_id", "split_position", *FEATURES, LABEL), _CONCURRENT_FITS)
     require_customers(layout.count(), needed=folds)
     vectors, fold = assembler().transform(layout), F.col("split_position") % folds
 
-    @inheritable_thread_target(training.sparkSession)
     def fold_error(candidate: Settings, held_out: int) -> float:
         forest = forest_regressor(candidate).fit(vectors.where(fold != held_out))
         return log_rmse(forest.transform(vectors.where(fold == held_out)))
 
     candidates = [replace(settings, max_depth=depth, min_leaf=leaf) for depth, leaf in product(depths, leaf_sizes)]
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        fits = {candidate: [pool.submit(fold_error, candidate, k) for k in range(folds)] for candidate in candidates}
-        return {candidate: fmean(fit.result() for fit in per_fold) for candidate, per_fold in fits.items()}
+    trials = sorted(product(candidates, range(folds)), key=lambda trial: -trial[0].max_depth)
+    results = run_together(training.sparkSession, [partial(fold_error, *trial) for trial in trials], _CONCURRENT_FITS)
+    errors = dict(zip(trials, results, strict=True))
+    return {candidate: fmean(errors[candidate, k] for k in range(folds)) for candidate in candidates}
 
 
 def best_candidate(errors: dict[Settings, float]) -> Settings:

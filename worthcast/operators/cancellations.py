@@ -7,7 +7,7 @@ from worthcast.config import CANCELLATION_PREFIX
 from worthcast.functions.dates import SECONDS_PER_DAY, seconds_between, time_slot, whole_days
 from worthcast.functions.money import is_positive_price, line_value, percent, total
 from worthcast.operators.cleaning import dated, is_cancellation, is_clean
-from worthcast.session import materialize
+from worthcast.session import broadcast_if_small, materialize
 
 _PRODUCT_KEY = ["customer_id", "stock_code"]
 _SLOTS_PER_DAY = 6
@@ -39,7 +39,8 @@ def trace_to_sales(lines: DataFrame, prefix: str = CANCELLATION_PREFIX) -> DataF
     )
     moment_key = [*_PRODUCT_KEY, "invoice_date"]
     moments = cancellations.select(moment_key).dropna()
-    sales = dated(lines.where(is_clean(prefix))).join(moments.select(_PRODUCT_KEY), _PRODUCT_KEY, "left_semi")
+    concerned = broadcast_if_small(materialize(moments.select(_PRODUCT_KEY).distinct()))
+    sales = dated(lines.where(is_clean(prefix))).join(concerned, _PRODUCT_KEY, "left_semi")
     # Stored matches enter the join through a shuffle of their own, which lets Spark split an oversized key.
     matches = materialize(_latest_sale_at(moments, sales))
     return cancellations.join(matches, moment_key, "left").select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from worthcast.operators.ordering import number_rows
 from worthcast.operators.quantiles import as_series, edges_below, order_statistics, quantiles
-from worthcast.session import materialize, small_table
+from worthcast.session import materialize, small_table, task_count
 
 # Values are compared at this many decimals, so that noise in a quotient does not separate equal customers.
 _DECIMALS = 8
@@ -44,23 +44,19 @@ def describe_columns(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def correlate_columns(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson and Spearman correlation of each two columns; null where either is constant."""
-    pearson = _correlations(customers, columns, "pearson")
-    spearman = _correlations(_mean_ranks(_rounded(customers, columns), columns), columns, "spearman")
-    return pearson.join(spearman, ["column_a", "column_b"])
 
-
-def _correlations(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     def correlation(a: str, b: str) -> Column:
-        spread = F.sqrt(F.sum(F.col(a) * F.col(a))) * F.sqrt(F.sum(F.col(b) * F.col(b)))
-        value = F.try_divide(F.sum(F.col(a) * F.col(b)), spread)
+        value = F.expr(f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a}) * sum({b} * {b})))")
         return F.when(F.abs(value) > 1, F.signum(value)).otherwise(value)
 
     pairs = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), correlation(a, b).alias(name))
+        F.struct(F.lit(a), F.lit(b), correlation(a, b), correlation(f"{a}_rank", f"{b}_rank"))
         for a, b in combinations(columns, 2)
     ]
-    scores = standardize(rows, {column: F.col(column) for column in columns})
-    return scores.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    ranked = materialize(_with_mean_ranks(customers, columns))
+    scores = standardize(ranked, {name: F.col(name) for name in ranked.columns})
+    names = ("column_a", "column_b", "pearson", "spearman")
+    return scores.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs").alias(*names))
 
 
 def standardize(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -72,20 +68,24 @@ def standardize(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.withColumns(scores)
 
 
-def _mean_ranks(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace values by their ranks, ties sharing the mean. Each column's ranks are shifted by a constant.
+def _with_mean_ranks(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column and its ``<column>_rank``, in which ties share the mean. A column's ranks start at an offset.
 
     One value, such as a frequency of 1, may be held by most customers, so ranks are joined back on a salted key.
     """
-    salt = F.pmod(F.xxhash64("customer_id"), customers.sparkSession.sparkContext.defaultParallelism)
-    key, ties = ["series", "value", "salt"], Window.partitionBy("series", "value")
-    cells = as_series(customers, columns, keep=["customer_id"]).withColumn("salt", salt)
-    last_rank = F.max("running_total").over(ties)
-    ranks = number_rows(cells.groupBy(key).count(), key, running="count").select(
-        *key, (last_rank - (F.sum("count").over(ties) - 1) / 2).alias("rank")
+    salt = F.pmod(F.xxhash64("customer_id"), task_count(customers.sparkSession))
+    key, ties = ["series", "level", "salt"], Window.partitionBy("series", "level")
+    cells = as_series(customers, columns, keep=["customer_id"]).withColumns(
+        {"level": F.round("value", _DECIMALS), "salt": salt}
     )
-    by_column = [F.max(F.when(F.col("series") == name, F.col("rank"))).alias(name) for name in columns]
-    return materialize(cells.join(ranks, key).groupBy("customer_id").agg(*by_column))
+    mean_rank = F.max("running_total").over(ties) - (F.sum("count").over(ties) - 1) / 2
+    ranks = number_rows(cells.groupBy(key).count(), key, running="count").select(*key, mean_rank.alias("rank"))
+    side_by_side = [
+        F.max(F.when(F.col("series") == name, F.col(source))).alias(alias)
+        for name in columns
+        for source, alias in (("value", name), ("rank", f"{name}_rank"))
+    ]
+    return cells.join(ranks, key).groupBy("customer_id").agg(*side_by_side).drop("customer_id")
 
 
 def measure_drift(training: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:

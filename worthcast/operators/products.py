@@ -1,17 +1,14 @@
-"""What customers buy: favourites per tier, products that go together, and offers built from those."""
+"""What customers buy: favourites per tier, and offers built from the products that go together."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.operators.ordering import top_per_group
 from worthcast.operators.revenue import top_earners
-from worthcast.session import materialize, small_table
+from worthcast.session import materialize
 
 DELIVERY_CODE = "SHIP"
 
-_BASKET = ["customer_id", "invoice_no"]
-_MASK_BITS = 62
-
 
 def product_lines(clean: DataFrame) -> DataFrame:
     """The lines that name a product, as opposed to none or a delivery charge."""
@@ -31,75 +28,6 @@ def top_products(clean: DataFrame, tiered: DataFrame, limit: int = 10) -> DataFr
     return top_earners(materialize(totals), "segment", "stock_code", limit, "product_rank")
 
 
-def frequent_pairs(clean: DataFrame, min_baskets: int = 3, slice_size: int = 256) -> DataFrame:
-    """Every pair of products found in at least ``min_baskets`` baskets, with its exact count and lift.
-
-    No basket is capped. Three things keep a huge one from costing the square of its size in one task:
-
-    * Products in fewer than ``min_baskets`` baskets are removed first, as none of their pairs can qualify.
-    * The ``min_baskets - 1`` largest baskets are never expanded. A qualifying pair must occur elsewhere too, and a
-      bit mask per product tells afterwards how many of these baskets hold it.
-    * Other baskets above ``slice_size`` are cut into slices, whose combinations are spread over all tasks.
-    """
-    items = materialize(product_lines(clean).select(*_BASKET, "stock_code").dropna().distinct())
-    sizes = materialize(items.groupBy(_BASKET).agg(F.count("*").alias("size")))
-    largest = sizes.orderBy(F.desc("size"), *_BASKET).select(_BASKET).take(min(min_baskets - 1, _MASK_BITS))
-    bits = small_table(
-        clean.sparkSession,
-        [(*basket, 1 << place) for place, basket in enumerate(largest)],
-        f"{sizes.select(_BASKET).schema.toDDL()}, bit bigint",
-    )
-    items = items.join(F.broadcast(bits), _BASKET, "left")
-    products = materialize(
-        items.groupBy("stock_code")
-        .agg(F.count("*").alias("baskets"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    expanded = items.where(F.col("bit").isNull()).join(products, "stock_code", "left_semi")
-    lift = F.col("baskets").cast("double") * sizes.count() / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return (
-        _count_together(expanded, sizes, slice_size)
-        .join(products.toDF("code_a", "baskets_a", "mask_a"), "code_a")
-        .join(products.toDF("code_b", "baskets_b", "mask_b"), "code_b")
-        .withColumn("baskets", F.col("count") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
-        .where(F.col("baskets") >= min_baskets)
-        .select("code_a", "code_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
-    )
-
-
-def _count_together(items: DataFrame, sizes: DataFrame, slice_size: int) -> DataFrame:
-    """Count the baskets shared by each two products. Pairs go straight into a partial count and are never stored."""
-    oversized = sizes.where(F.col("size") > slice_size).select(*_BASKET, F.ceil(F.col("size") / slice_size).alias("cuts"))
-    cuts, own, other = F.col("cuts"), F.col("slice"), F.col("other")
-    slices = (
-        items.join(oversized, _BASKET, "left")
-        .fillna({"cuts": 1})
-        .groupBy(*_BASKET, cuts, F.pmod(F.xxhash64("stock_code"), cuts).alias("slice"))
-        .agg(F.collect_list("stock_code").alias("codes"))
-    )
-    # A tile holds two slices of a basket, or one slice that meets itself.
-    tiles = (
-        slices.withColumn("other", F.explode(F.sequence(F.lit(0), cuts - 1)))
-        .select(*_BASKET, F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "codes")
-        .repartition(_task_count(items), *_BASKET, "low", "high")
-        .groupBy(*_BASKET, "low", "high")
-        .agg(F.collect_list("codes").alias("sides"))
-    )
-    first, second = F.get("sides", 0), F.get("sides", 1)
-    return (
-        tiles.select("sides", F.posexplode(first).alias("place", "code"))
-        .select("code", F.explode(F.coalesce(second, F.slice(first, 1, F.col("place")))).alias("partner"))
-        .groupBy(F.least("code", "partner").alias("code_a"), F.greatest("code", "partner").alias("code_b"))
-        .count()
-    )
-
-
-def _task_count(rows: DataFrame) -> int:
-    """A fixed number of tasks for a step that grows its input, which adaptive coalescing would underestimate."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def recommend(clean: DataFrame, pairs: DataFrame, offers: int = 3, partners: int = 10) -> DataFrame:
     """Each customer's best products not yet bought, scored by the baskets they share with what the customer owns.
 

@@ -17,15 +17,18 @@ def purchase_days(clean: DataFrame) -> DataFrame:
 
 def purchase_gaps(clean: DataFrame) -> DataFrame:
     """Per customer, statistics of the days between consecutive purchase dates; null with only one date."""
-    previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    customer = Window.partitionBy("customer_id")
+    # The first date has no gap and sorts first, so n dates have their middle gaps around place n / 2 + 1.
+    is_middle = F.abs(2 * F.row_number().over(customer.orderBy("gap")) - F.count("*").over(customer) - 2) <= 1
     return (
         purchase_days(clean)
-        .withColumn("gap", F.datediff("day", previous))
+        .withColumn("gap", F.datediff("day", F.lag("day").over(customer.orderBy("day"))))
+        .withColumn("middle_gap", F.when(is_middle, F.col("gap")))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("purchase_days"),
             F.avg("gap").alias("mean_gap"),
-            F.median("gap").alias("median_gap"),
+            F.avg("middle_gap").alias("median_gap"),
             F.stddev_pop("gap").alias("stddev_gap"),
             F.max("gap").alias("max_gap"),
             F.max_by("gap", "day").alias("last_gap"),

@@ -28,7 +28,7 @@ def compare_models(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Write the errors in currency of the linear baseline and the forest on the same held-out customers."""
     forest, customers = _train_forest(spark, data_dir, settings)
     held_out = score_customers(forest, held_out_rows(customers))
-    results = materialize(compare_with_baseline(training_rows(customers), held_out))
+    results = materialize(compare_with_baseline(customers, held_out))
     with publish(spark, output_folder(spark, settings, "model_results")) as release:
         write_model_results(release, results)
     return results

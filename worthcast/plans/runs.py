@@ -2,6 +2,7 @@
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ from worthcast.operators.tiers import SCORE, assign_tiers, count_tiers, summariz
 from worthcast.plans import reports
 from worthcast.plans.common import Customers, output_folder, raw_history, split_customers
 from worthcast.plans.ingestion import ingest_workbooks
-from worthcast.session import materialize
-from worthcast.storage.releases import publish
+from worthcast.session import materialize, run_together
+from worthcast.storage.releases import Release, publish
 from worthcast.storage.sinks import publish_table
 
 log = logging.getLogger(__name__)
@@ -49,26 +50,42 @@ def run_on_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     log.info("Key figures: %s", figures)
 
     forest = fit_forest(training_rows(customers.labelled), settings)
-    scored = materialize(score_customers(forest, customers.labelled))
-    edges = tier_edges(scored, strict=bool(settings.strict_tiers))
-    tiered = assign_tiers(scored, edges)
-
     with publish(spark, output_folder(spark, settings, "clv_run")) as release:
         release.notes["figures"] = figures
-        add_forest(release, forest, settings)
-        reports.write_scored_customers(release, tiered)
-        reports.write_model_results(release, compare_with_baseline(training_rows(scored), held_out_rows(scored)))
-        reports.write_feature_importance(release, rank_features(spark, forest))
-        reports.write_segment_summary(release, summarize_tiers(tiered))
-        reports.write_segment_distribution(release, count_tiers(tiered, edges))
+        tiered, _ = run_together(
+            spark,
+            [
+                lambda: _score_and_report(release, forest, customers.labelled, settings),
+                lambda: add_forest(release, forest, settings),
+            ],
+        )
+    log.info("Published %s", release.path(""))
     return tiered.select(*TRAINING_TABLE_COLUMNS, "is_test", SCORE, "segment")
 
 
-def compare_with_baseline(training: DataFrame, forest_scored: DataFrame) -> DataFrame:
-    """The forest's errors in currency on ``forest_scored``, beside those of a linear model fitted on ``training``."""
+def _score_and_report(release: Release, forest: PipelineModel, customers: DataFrame, settings: Settings) -> DataFrame:
+    spark = customers.sparkSession
+    scored = materialize(score_customers(forest, customers))
+    edges = tier_edges(scored, strict=bool(settings.strict_tiers))
+    tiered = assign_tiers(scored, edges)
+    run_together(
+        spark,
+        [
+            lambda: reports.write_model_results(release, compare_with_baseline(customers, held_out_rows(scored))),
+            lambda: reports.write_scored_customers(release, tiered),
+            lambda: reports.write_feature_importance(release, rank_features(spark, forest)),
+            lambda: reports.write_segment_summary(release, summarize_tiers(tiered)),
+            lambda: reports.write_segment_distribution(release, count_tiers(tiered, edges)),
+        ],
+    )
+    return tiered
+
+
+def compare_with_baseline(customers: DataFrame, forest_scored: DataFrame) -> DataFrame:
+    """The forest's errors in currency on ``forest_scored``, beside those of the linear model of ``customers``."""
     actual = F.col("future_clv")
     models = {
-        "Linear Regression": (actual, F.expm1(fit_least_squares(training).prediction())),
+        "Linear Regression": (actual, F.expm1(fit_least_squares(training_rows(customers)).prediction())),
         "Random Forest": (actual, F.col(SCORE)),
     }
     return compare_errors(forest_scored, "model", models)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.money import money_as_double
-from worthcast.operators import cancellations, products, revenue
+from worthcast.operators import baskets, cancellations, products, revenue
 from worthcast.operators.periods import is_past
 from worthcast.plans.common import baseline_tiers, clean_history, output_folder, raw_history, train_baseline
 from worthcast.storage.sinks import publish_table
@@ -61,10 +61,10 @@ def segment_top_products(spark: SparkSession, data_dir: str, settings: Settings
 
 def product_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the products that share at least three baskets, with their lift, as candidates for bundles."""
-    return products.frequent_pairs(clean_history(spark, data_dir, settings))
+    return baskets.frequent_pairs(clean_history(spark, data_dir, settings))
 
 
 def cross_sell_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Offer each customer three products they have not bought that often go with what they have."""
     clean = clean_history(spark, data_dir, settings)
-    return products.recommend(clean, products.frequent_pairs(clean))
+    return products.recommend(clean, baskets.frequent_pairs(clean))

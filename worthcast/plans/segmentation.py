@@ -110,4 +110,4 @@ def rfm_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def rfm_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find four natural groups by recency, frequency and spend, which unlike tiers need not be equal in size."""
-    return cluster_customers(customer_tables(clean_history(spark, data_dir, settings)).current)
+    return cluster_customers(customer_tables(clean_history(spark, data_dir, settings)).current, settings.seed)

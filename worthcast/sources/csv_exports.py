@@ -15,7 +15,7 @@ MALFORMED = "malformed"
 _ARCHIVE = "export_lines"
 # Possessive quantifiers keep matching linear in the length of the line.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(LINE_COLUMNS) - 1}}}\z"
+_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
 def received_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,13 +33,14 @@ def parse_exports(export_lines: DataFrame) -> DataFrame:
     ``malformed`` for broken quoting or a wrong field count, otherwise the first unreadable field.
     """
     text = F.col("raw_text")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
+    fields = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), quoted_fields)
     split = (
         export_lines.where((text != "") & ~text.startswith(HEADERS["invoice_no"]))
-        .select("file_name", "raw_text", F.when(text.rlike(_RECORD), fields).alias("fields"))
+        .select("file_name", "raw_text", fields.alias("fields"))
         .withColumns({name: _unquoted(F.get("fields", i)) for i, name in enumerate(LINE_COLUMNS)})
     )
-    reason = F.when(F.col("fields").isNull(), MALFORMED).otherwise(F.col("reason"))
+    reason = F.when(F.size("fields") == len(LINE_COLUMNS), F.col("reason")).otherwise(MALFORMED)
     return type_fields(split).select(
         "file_name",
         *LINE_COLUMNS,

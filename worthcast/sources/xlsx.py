@@ -6,8 +6,11 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import cache
+from string import digits
 from xml.etree import ElementTree
 
 # What a cut-off, encrypted or foreign file raises while it is unpacked and parsed.
@@ -22,7 +25,8 @@ DAMAGE = (
     ValueError,
 )
 
-_MAX_ROWS = 1_048_576
+_TAG_NAMES = ("sst", "sheetData", "v", "is", "r", "t")
+_CHUNK_BYTES = 16_384
 _MAX_EXPONENT = 308
 # The 1900 date system counts a 29 February 1900 that never was.
 _FALSE_LEAP_DAY = 60
@@ -39,25 +43,25 @@ class FirstSheet:
         book_part = self._links("")["officeDocument"]
         book = ElementTree.fromstring(self._archive.read(book_part))
         links = self._links(book_part)
-        self._namespace = book.tag.removesuffix("workbook")
         first_tab = {name.rpartition("}")[2]: value for name, value in book.findall("{*}sheets/{*}sheet")[0].items()}
         self._part = links[first_tab["id"]]
-        self._shared = [self._joined_text(item) for item in self._elements(links.get("sharedStrings"), "si")]
+        self._tags = {name: book.tag.removesuffix("workbook") + name for name in _TAG_NAMES}
+        self._shared = [self._joined_text(item) for item in self._children(links.get("sharedStrings"), "sst")]
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
 
     def rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Each row's number and its cells by column number, leaving out empty and error cells."""
-        row_no = 0
-        for row in self._elements(self._part, "row"):
+        row_no, value_tag, column_number = 0, self._tags["v"], cache(_column_number)
+        for row in self._children(self._part, "sheetData"):
             row_no = int(row.get("r", row_no + 1))
-            if not 1 <= row_no <= _MAX_ROWS:
-                raise ValueError(f"row {row_no} lies outside a sheet")
+            if not 0 < row_no < 2**31:
+                raise ValueError(f"{row_no} is no row number")
             cells, column = {}, 0
             for cell in row:
-                address = cell.get("r")
-                column = _column_number(address) if address else column + 1
-                kind = cell.get("t", "n")
-                if text := self._cell_text(cell, kind):
+                address, kind = cell.get("r"), cell.get("t", "n")
+                column = column_number(address.rstrip(digits)) if address else column + 1
+                text = cell.findtext(value_tag) if kind == "n" else self._cell_text(cell, kind)
+                if text:
                     cells[column] = (text, kind == "n")
             yield row_no, cells
 
@@ -84,24 +88,35 @@ class FirstSheet:
             links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
         return links
 
-    def _elements(self, part: str | None, name: str) -> Iterator[ElementTree.Element]:
+    def _children(self, part: str | None, parent_name: str) -> Iterator[ElementTree.Element]:
+        """The children of one element of a part, each dropped from memory once it has been handed out.
+
+        Taking them from the growing tree after each chunk is much faster than an event for every element.
+        """
         if part is None:
             return
-        tag = self._namespace + name
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        parent = []
         with self._archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                parent = next(document.iter(self._tags[parent_name]), [])
+                yield from parent[:-1]
+                del parent[:-1]
+        parser.close()
+        yield from parent
 
     def _joined_text(self, item: ElementTree.Element) -> str:
-        runs = [item, *item.findall(self._namespace + "r")]
-        return "".join([run.findtext(self._namespace + "t", "") for run in runs])
+        text = item.findtext(self._tags["t"], "")
+        for run in item.findall(self._tags["r"]):
+            text += run.findtext(self._tags["t"], "")
+        return text
 
     def _cell_text(self, cell: ElementTree.Element, kind: str) -> str | None:
         if kind == "inlineStr":
-            return "".join([self._joined_text(item) for item in cell.findall(self._namespace + "is")])
-        stored = cell.findtext(self._namespace + "v")
+            return "".join(map(self._joined_text, cell.findall(self._tags["is"])))
+        stored = cell.findtext(self._tags["v"])
         if not stored or kind == "e":
             return None
         if kind == "s":
@@ -115,12 +130,11 @@ class FirstSheet:
 
 def plain_digits(number: str) -> str:
     """A whole number without point or exponent, so that ``3.0E7`` reads as the code ``30000000``."""
-    try:
-        value = Decimal(number)
-        if abs(value.adjusted()) <= _MAX_EXPONENT and value == int(value):
-            return str(int(value))
-    except (ArithmeticError, ValueError):
-        return number
+    if not number.isdigit():
+        with suppress(ArithmeticError, ValueError):
+            value = Decimal(number)
+            if abs(value.adjusted()) <= _MAX_EXPONENT and value == int(value):
+                return str(int(value))
     return number
 
 
@@ -132,8 +146,8 @@ def _iso_date_text(stored: str) -> str:
     return str(moment.replace(microsecond=0))
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

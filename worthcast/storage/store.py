@@ -19,6 +19,8 @@ from worthcast.storage import files
 from worthcast.storage.releases import Release, find_release, publish
 
 _UNPARTITIONED = ""
+# What Spark calls the folder of rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Folders = dict[str, list[str]]
 """The folders that hold a table, relative to the store and keyed by partition."""
@@ -26,18 +28,15 @@ Folders = dict[str, list[str]]
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders called ``<name>=<value>``, where the value is short plain text derived from the row.
-
-    With ``rebalance`` the rows are shuffled into well-sized files; a large partition is still written by many tasks.
-    """
+    """Folders called ``<name>=<value>``, where the value is a date or a plain word derived from the row."""
 
     name: str
     value: Callable[[], Column]
-    rebalance: bool = True
 
     def values_in(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
-        return [row[0] for row in rows.select(self.value().cast("string")).distinct().collect()]
+        values = rows.select(self.value().alias("value")).distinct().select(F.col("value").cast("string"))
+        return [value or _NULL_PARTITION for (value,) in values.collect()]
 
 
 @dataclass(frozen=True)
@@ -117,10 +116,8 @@ class Changes:
             rows.select(*columns).write.parquet(path)
             return {_UNPARTITIONED: [relative]}
         partition = table.partitioning.name
-        rows = rows.select(*columns, table.partitioning.value().alias(partition))
-        if table.partitioning.rebalance:
-            rows = rows.hint("rebalance", partition)
-        rows.write.parquet(path, partitionBy=partition)
+        # Rows are written where they are. Ledgers arrive roughly in time order, so a task meets few partitions.
+        rows.select(*columns, table.partitioning.value().alias(partition)).write.parquet(path, partitionBy=partition)
         names = [name for name in files.list_names(self.store.spark, path) if name.startswith(f"{partition}=")]
         return {name.partition("=")[2]: [f"{relative}/{name}"] for name in names}
 
