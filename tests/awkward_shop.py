@@ -1,5 +1,6 @@
 """A small shop, made up for the tests, that is dense in ties, nulls, repeats and values on the edge of a rule."""
 
+import math
 import random
 from datetime import datetime, timedelta
 
@@ -18,7 +19,7 @@ LATEST = datetime(2024, 5, 31, 2, 30)
 RESELLER = 7
 _CODES = ["A", "a", "A ", "B", "C", "D", "É", "😀", "Ａ", "", "SHIP", "ship", None, *map(str, range(12))]
 _COUNTRIES = ["Ixandria", "Ixandria", " IXANDRIA ", "Brévanie", "BRÉVANIE", "Brevanie", "all", "Unknown", "", " ", None]
-_PRICES = [*[0.1, 0.2, 0.3, 2.5] * 5, 1.00005, 0.00005, 0.00004, 0.0, -0.0, -1.0, 1e14, float("inf"), float("nan"), None]
+_PRICES = [*[0.1, 0.2, 0.3, 2.5] * 5, 1.00005, 0.00005, 0.00004, 0.0, -0.0, -1.0, 1e14, math.inf, math.nan, None]
 _QUANTITIES = [*[1, 2, 3] * 5, 600, 0, -1, -(2**31), None]
 
 

@@ -3,20 +3,27 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests import awkward_shop
 from worthcast import Settings
 from worthcast.session import build_session
+from worthcast.storage.store import Store
+
+hypothesis.settings.register_profile("spark", max_examples=8, deadline=None, database=None, derandomize=True)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session whose time zone has daylight saving, so that any dependence on the zone shows."""
     session = build_session(
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -43,6 +50,16 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def settings(tmp_path) -> Settings:
     """Default settings with an output folder of the test's own."""

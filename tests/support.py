@@ -1,20 +1,27 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from worthcast.execution import small_table
 from worthcast.plans.catalog import sql_statement
-from worthcast.session import small_table
-from worthcast.sources.schema import LINE_COLUMNS, LINE_SCHEMA
+from worthcast.sources.schema import LINE_SCHEMA
+from worthcast.storage import files
 
 
 def at(text: str | None) -> datetime | None:
@@ -27,10 +34,44 @@ def line(customer=1, when="2023-01-10", invoice="100", code="A", quantity=1, pri
 
 
 def lines_table(spark, rows) -> DataFrame:
-    return small_table(spark, rows, LINE_SCHEMA).select(*LINE_COLUMNS)
+    return small_table(spark, rows, LINE_SCHEMA)
 
 
-def write_part(data_dir, table: str, rows, schema: str, part: str = "0") -> None:
+def frame(rows: DataFrame | duckdb.DuckDBPyRelation, key: str | list[str] = "customer_id") -> pd.DataFrame:
+    """A result in pandas, sorted and indexed by ``key``."""
+    records = rows.collect() if isinstance(rows, DataFrame) else rows.fetchall()
+    return pd.DataFrame(records, columns=rows.columns).set_index(key, verify_integrity=True).sort_index()
+
+
+def rmse(predicted, actual) -> float:
+    return float(np.sqrt(np.mean(np.square(predicted - actual))))
+
+
+def quartile_tiers(scores) -> list[str]:
+    """The tier of each score, worked out with NumPy."""
+    edges = np.quantile(scores, [0.25, 0.5, 0.75])
+    return [("Low", "Mid", "High", "VIP")[place] for place in np.searchsorted(edges, scores, side="left")]
+
+
+def read_csv_folder(folder) -> tuple[list[str], list[list[str]]]:
+    """The common header and the rows of the CSV files that Spark wrote into ``folder``."""
+    parts = [list(csv.reader(path.read_text().splitlines(True))) for path in sorted(Path(folder).glob("*.csv"))]
+    assert len({tuple(part[0]) for part in parts}) == 1
+    return parts[0][0], [row for part in parts for row in part[1:]]
+
+
+@contextmanager
+def stopped_before_commit(after: int = 0):
+    """Let ``after`` releases finish, and stop the job when the next one has written everything but its marker."""
+    outcomes = [mock.DEFAULT] * after + [OSError("the machine was lost")]
+    with (
+        mock.patch.object(files, "write_text", wraps=files.write_text, side_effect=outcomes),
+        pytest.raises(Exception, match="the machine was lost"),
+    ):
+        yield
+
+
+def write_part(data_dir, table: str, rows, schema: str, part: int = 0) -> None:
     """Add one Parquet file to a table of a data folder."""
     struct = StructType.fromDDL(schema)
     folder = Path(data_dir) / f"{table}.parquet"

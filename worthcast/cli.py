@@ -11,18 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthcast.config import Settings
 from worthcast.errors import WorthcastError
+from worthcast.incremental.history import stored_lines
 from worthcast.plans.catalog import jobs
 from worthcast.plans.ingestion import ingest_csv_exports, ingest_workbooks
 from worthcast.plans.runs import forecast_lines, run_on_lines
 from worthcast.session import build_session
 from worthcast.sources.tables import read_lines
+from worthcast.storage.releases import superseded_folders
 from worthcast.storage.sinks import publish_table
+from worthcast.storage.store import Store
 
 log = logging.getLogger("worthcast")
 
+_LINE_SOURCES = {
+    "parquet": lambda spark, path, settings: read_lines(spark, path, settings.date_format),
+    "xlsx": ingest_workbooks,
+    "csv": ingest_csv_exports,
+    "history": lambda spark, path, _settings: stored_lines(Store(spark, path)),
+}
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in ``spark`` or else in a session of its own, and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in jobs().items():
@@ -31,30 +41,38 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        settings = Settings(**{setting.name: getattr(options, setting.name) for setting in fields(Settings)})
-        _execute(build_session(), options, settings).show(options.show)
+        options.execute(spark or build_session(), options)
     except WorthcastError as error:
         print(f"worthcast: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _execute(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
-    if options.command == "run":
-        return run_on_lines(_input_lines(spark, options, settings), settings)
-    if options.command == "score":
-        return forecast_lines(_input_lines(spark, options, settings), options.model, settings)
-    folder = f"{settings.output_dir}/results/{options.name}"
-    result = publish_table(jobs()[options.name](spark, options.input, settings), folder)
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_on_lines(_input_lines(spark, options), _settings(options)).show(options.show)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    forecast_lines(_input_lines(spark, options), options.model, _settings(options)).show(options.show)
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> None:
+    folder = f"{options.output_dir}/results/{options.name}"
+    publish_table(jobs()[options.name](spark, options.input, _settings(options)), folder).show(options.show)
     log.info("Stored the result in %s", folder)
-    return result
 
 
-def _input_lines(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
-    if options.format == "parquet":
-        return read_lines(spark, options.input, settings.date_format)
-    ingest = ingest_workbooks if options.format == "xlsx" else ingest_csv_exports
-    return ingest(spark, options.input, settings)
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in superseded_folders(spark, options.folder):
+        print(folder)
+
+
+def _input_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return _LINE_SOURCES[options.format](spark, options.input, _settings(options))
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    return Settings(**{setting.name: getattr(options, setting.name) for setting in fields(Settings)})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,18 +83,25 @@ def _parser() -> argparse.ArgumentParser:
     score = commands.add_parser("score", help="forecast every customer with a saved forest")
     score.add_argument("--model", required=True, help="folder of a saved forest, such as OUTPUT/clv_run")
     for command in (run, score):
-        command.add_argument("--input", required=True, help="a Parquet table, or a folder of xlsx or CSV files")
-        command.add_argument("--format", choices=["parquet", "xlsx", "csv"], default="parquet")
+        command.add_argument(
+            "--input", required=True, help="a Parquet table, a folder of xlsx or CSV files, or OUTPUT/history"
+        )
+        command.add_argument("--format", choices=list(_LINE_SOURCES), default="parquet")
 
     job = commands.add_parser("job", help="run one job and store its result")
     job.add_argument("name", choices=list(jobs()), metavar="NAME", help="one of the names that 'jobs' lists")
     job.add_argument("--input", required=True, help="the data folder")
 
-    for command in (run, score, job):
+    for command, execute in ((run, _run), (score, _score), (job, _job)):
         command.add_argument("--output", dest="output_dir", required=True, help="folder for everything written")
         command.add_argument("--show", type=int, default=10, help="result rows to print")
+        command.set_defaults(execute=execute)
         _add_settings(command)
+
     commands.add_parser("jobs", help="list the jobs")
+    superseded = commands.add_parser("superseded", help="list the old releases of an output that may be deleted")
+    superseded.add_argument("folder", help="the folder of one output, such as OUTPUT/clv_run")
+    superseded.set_defaults(execute=_superseded)
     return parser
 
 

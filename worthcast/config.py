@@ -27,7 +27,7 @@ class Settings:
     max_bins: int = _setting(32, "split candidates per feature")
     min_leaf: int = _setting(1, "fewest customers in a leaf of the forest")
     strict_tiers: bool | None = _setting(
-        None, "fail on equal quartiles instead of leaving tiers empty; if unset, on for linear and off for forest scores"
+        None, "fail on equal quartiles instead of leaving tiers empty; if unset, only for linear scores"
     )
     poll_seconds: int | None = _setting(None, "keep a stream running at this interval; if unset, drain it and stop")
     files_per_batch: int | None = _setting(None, "most files that a stream takes in one micro-batch")

@@ -1,5 +1,7 @@
 """Money is summed as decimals, so totals do not depend on row order and equal totals tie."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -11,6 +13,10 @@ MONEY_TYPE = "decimal(38,4)"
 _SMALLEST_PRICE = 0.00005
 _PRICE_LIMIT = 1e14
 
+_TICKS_PER_UNIT = 10_000
+# Below this price, the ticks of any 32-bit quantity fit a 64-bit integer.
+_ORDINARY_PRICE_LIMIT = 400_000
+
 
 def is_positive_price(price: Column) -> Column:
     """Whether a raw price is usable. The upper limit also excludes NaN, which Spark sorts above all numbers.
@@ -20,9 +26,29 @@ def is_positive_price(price: Column) -> Column:
     return price.isNotNull() & (price >= _SMALLEST_PRICE) & (price < _PRICE_LIMIT)
 
 
+def rounded_price(price: Column) -> Column:
+    """A price that passes ``is_positive_price``, rounded half up to four decimals."""
+    return F.when(_is_ordinary(price), price).otherwise(price.cast(PRICE_TYPE).cast("double"))
+
+
 def line_value(quantity: Column, price: Column) -> Column:
-    """Quantity times the price at four decimals, exactly. The price must pass ``is_positive_price``."""
-    return quantity * price.cast(PRICE_TYPE)
+    """Quantity times ``rounded_price``, as an exact decimal.
+
+    Spark turns a double into a decimal by way of text, which costs more than the rest of a scan. Ordinary prices
+    reach the same value through integers.
+    """
+    tick = F.lit(Decimal(1) / _TICKS_PER_UNIT).cast("decimal(8,4)")
+    by_integers = quantity * _ticks(price).cast("bigint") * tick
+    return F.when(_is_ordinary(price), by_integers).otherwise(quantity * price.cast(PRICE_TYPE))
+
+
+def _ticks(price: Column) -> Column:
+    return F.rint(price * _TICKS_PER_UNIT)
+
+
+def _is_ordinary(price: Column) -> Column:
+    """Whether a price is moderate and has no more than four decimals."""
+    return (price < _ORDINARY_PRICE_LIMIT) & (_ticks(price) / _TICKS_PER_UNIT == price)
 
 
 def total(amount: Column | str) -> Column:

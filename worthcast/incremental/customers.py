@@ -7,15 +7,16 @@ rows of their own table; a set per customer would grow without bound for a resel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthcast.config import CANCELLATION_PREFIX
 from worthcast.functions.dates import shop_time
 from worthcast.functions.money import MONEY_TYPE
-from worthcast.incremental.intake import COUNTED_LINES
-from worthcast.operators.cleaning import dated
+from worthcast.incremental.intake import COUNTED_LINES, SEED_BATCH
+from worthcast.operators.cleaning import clean_lines, dated
 from worthcast.operators.features import FEATURE_TABLE_COLUMNS, with_features
-from worthcast.storage.merges import accumulate, current_rows, insert_new
+from worthcast.sources.feed import Batch
+from worthcast.storage.merges import accumulate, current_rows, insert_new, run_batch
 from worthcast.storage.store import Changes, Store, Table
 
-_SEED = "history"
 _FOLDS = {"first_purchase": F.min, "last_purchase": F.max, "frequency": F.sum, "line_count": F.sum, "revenue": F.sum}
 
 CUSTOMER_TOTALS = Table(
@@ -25,14 +26,16 @@ CUSTOMER_TOTALS = Table(
     key=("customer_id",),
 )
 COUNTED_INVOICES = Table("counted_invoices", "customer_id bigint, invoice_no string", key=("customer_id", "invoice_no"))
-CUSTOMER_TABLES = (CUSTOMER_TOTALS, COUNTED_INVOICES, COUNTED_LINES)
 
 
 def seed_customers(store: Store, clean: DataFrame) -> None:
     """Build the totals from the clean history, unless that has been done."""
-    if _SEED not in store.batches:
-        with store.batch(_SEED) as changes:
-            _add_lines(changes, dated(clean))
+    run_batch(store, lambda changes: _add_lines(changes, dated(clean)), SEED_BATCH)
+
+
+def update_customers(store: Store, batch: Batch, prefix: str = CANCELLATION_PREFIX) -> None:
+    """Take in a batch of the feed, unless that has been done."""
+    run_batch(store, lambda changes: add_feed_lines(changes, clean_lines(batch.rows, prefix)), batch.name)
 
 
 def add_feed_lines(changes: Changes, clean_feed: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """The stored sales history: uncleaned lines by invoice month, extended by the feed and amended by corrections."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.config import CANCELLATION_PREFIX
+from worthcast.errors import NotPublishedError
 from worthcast.functions.dates import month_label, month_start
 from worthcast.functions.money import line_value, total
+from worthcast.incremental.intake import SEED_BATCH
 from worthcast.operators.cleaning import is_clean
+from worthcast.operators.ordering import top_per_group
 from worthcast.sources.feed import Batch
 from worthcast.sources.schema import LINE_SCHEMA
-from worthcast.storage.merges import current_rows, insert_new, upsert
-from worthcast.storage.store import Partitioning, Store, Table
+from worthcast.storage.merges import current_rows, insert_new, run_batch, upsert
+from worthcast.storage.store import Changes, Partitioning, Store, Table
 
 _BY_MONTH = Partitioning("invoice_month", lambda: month_start(F.col("invoice_date")))
-_SEED = "history"
 
 HISTORY = Table("lines", f"{LINE_SCHEMA}, line_id bigint, correction_id bigint", ("line_id",), _BY_MONTH)
 CORRECTIONS = Table(
@@ -28,9 +30,8 @@ CORRECTIONS = Table(
 
 def seed_history(store: Store, lines: DataFrame) -> None:
     """Store the lines that predate the feed, unless that has been done."""
-    if _SEED not in store.batches:
-        with store.batch(_SEED) as changes:
-            changes.append(HISTORY, lines.withColumns({"line_id": F.lit(None), "correction_id": F.lit(None)}))
+    rows = lines.withColumns({"line_id": F.lit(None), "correction_id": F.lit(None)})
+    run_batch(store, lambda changes: changes.append(HISTORY, rows), SEED_BATCH)
 
 
 def merge_batch(store: Store, batch: Batch) -> None:
@@ -38,11 +39,8 @@ def merge_batch(store: Store, batch: Batch) -> None:
 
     A corrected invoice is final, so its lines are ignored. The feed and the corrections can thus come in any order.
     """
-    if batch.name in store.batches:
-        return
-    lines = batch.rows.join(store.read(CORRECTIONS), "invoice_no", "left_anti")
-    with store.batch(batch.name) as changes:
-        insert_new(changes, HISTORY, lines.withColumn("correction_id", F.lit(None)))
+    rows = batch.rows.join(store.read(CORRECTIONS), "invoice_no", "left_anti").withColumn("correction_id", F.lit(None))
+    run_batch(store, lambda changes: insert_new(changes, HISTORY, rows), batch.name)
 
 
 def apply_corrections(store: Store, corrections: DataFrame) -> None:
@@ -53,17 +51,20 @@ def apply_corrections(store: Store, corrections: DataFrame) -> None:
     """
     precedence = F.struct("issued_at", "correction_id")
     standing = current_rows(store, CORRECTIONS, among=corrections).select("invoice_no", precedence.alias("standing"))
-    winners = (
-        corrections.withColumn("place", F.row_number().over(Window.partitionBy("invoice_no").orderBy(precedence.desc())))
-        .where(F.col("place") == 1)
+    newer = (
+        top_per_group(corrections, "invoice_no", [precedence.desc()], 1, "place")
         .join(standing, "invoice_no", "left")
         .where(F.col("standing").isNull() | (precedence > F.col("standing")))
     )
-    with store.batch() as changes:
-        winners = upsert(changes, CORRECTIONS, winners)
+
+    def correct(changes: Changes) -> None:
+        winners = upsert(changes, CORRECTIONS, newer)
         months = _BY_MONTH.values_in(store.read(HISTORY).join(winners, "invoice_no", "left_semi"))
         untouched = store.read(HISTORY, months).join(winners, "invoice_no", "left_anti")
-        changes.replace(HISTORY, untouched.unionByName(_reissued_lines(winners), allowMissingColumns=True), months)
+        corrected = untouched.unionByName(_reissued_lines(winners), allowMissingColumns=True)
+        changes.replace(HISTORY, store.folders(HISTORY, months), corrected)
+
+    run_batch(store, correct)
 
 
 def _reissued_lines(corrections: DataFrame) -> DataFrame:
@@ -71,6 +72,13 @@ def _reissued_lines(corrections: DataFrame) -> DataFrame:
     return corrections.where(~F.col("is_void")).select(*head, F.inline(F.array_compact("new_lines")))
 
 
+def stored_lines(store: Store) -> DataFrame:
+    """All lines as they stand now, uncleaned. Those of a reissued invoice carry its ``correction_id``."""
+    if SEED_BATCH not in store.batches:
+        raise NotPublishedError(f"there is no stored history in {store.root}")
+    return store.read(HISTORY).drop("line_id")
+
+
 def summarize_history(store: Store, prefix: str = CANCELLATION_PREFIX) -> DataFrame:
     """Per invoice month: the stored lines by origin, and the number and revenue of the clean ones."""
     from_feed, clean = F.col("line_id").isNotNull(), is_clean(prefix)

@@ -10,6 +10,9 @@ from worthcast.functions.dates import week_start
 from worthcast.functions.money import MONEY_TYPE
 from worthcast.storage.store import Partitioning, Table
 
+# The name of the batch in which a store takes in the history, before any of the feed.
+SEED_BATCH = "history"
+
 BY_SENT_WEEK = Partitioning("sent_week", lambda: week_start(F.col("sent_at")))
 
 COUNTED_LINES = Table(

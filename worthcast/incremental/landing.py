@@ -7,10 +7,11 @@ from the quarantine: rejected rows and, for workbooks, unusable files.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthcast.session import spread
+from worthcast.execution import spread
 from worthcast.sources.csv_exports import parse_exports
 from worthcast.sources.schema import ACCEPTED, LINE_COLUMNS, LINE_SCHEMA, REJECTED
 from worthcast.sources.workbooks import FILE_MISSING_COLUMNS, FILE_OUTCOMES, FILE_UNREADABLE, decode_workbooks
+from worthcast.storage.merges import run_batch
 from worthcast.storage.store import Changes, Partitioning, Store, Table
 
 _BY_OUTCOME = Partitioning("outcome", lambda: F.col("outcome"))
@@ -26,18 +27,21 @@ EXPORT_RECORDS = Table(
 EXPORT_FILES = Table("export_files", "file_name string")
 
 
+def landed_workbooks(store: Store) -> DataFrame:
+    """The id and name of every workbook taken in so far, usable or not."""
+    return store.read(WORKBOOK_RECORDS, FILE_OUTCOMES).select("workbook_id", "file_name")
+
+
 def add_workbooks(changes: Changes, files: DataFrame) -> DataFrame:
     """Land the workbooks that the store has not seen, as part of an open batch, and return their accepted lines."""
-    key = ["workbook_id", "file_name"]
-    landed = changes.store.read(WORKBOOK_RECORDS, FILE_OUTCOMES).select(key)
-    changes.append(WORKBOOK_RECORDS, decode_workbooks(spread(files).join(landed, key, "left_anti")))
+    landed = landed_workbooks(changes.store)
+    changes.append(WORKBOOK_RECORDS, decode_workbooks(spread(files).join(landed, landed.columns, "left_anti")))
     return _line_columns(changes.added(WORKBOOK_RECORDS, [ACCEPTED]))
 
 
 def land_workbooks(store: Store, files: DataFrame) -> None:
     """``add_workbooks`` as a batch of its own."""
-    with store.batch() as changes:
-        add_workbooks(changes, files)
+    run_batch(store, lambda changes: add_workbooks(changes, files))
 
 
 def workbook_lines(store: Store) -> DataFrame:
@@ -53,11 +57,14 @@ def workbook_quarantine(store: Store) -> DataFrame:
 
 def land_exports(store: Store, export_lines: DataFrame) -> None:
     """Land the lines of the CSV exports whose file names the store has not seen."""
-    new_lines = export_lines.join(store.read(EXPORT_FILES), "file_name", "left_anti")
-    with store.batch() as changes:
+    new_lines = spread(export_lines).join(store.read(EXPORT_FILES), "file_name", "left_anti")
+
+    def land(changes: Changes) -> None:
         records = changes.append(EXPORT_RECORDS, parse_exports(new_lines))
         changes.append(EXPORT_FILES, records.select("file_name").distinct())
 
+    run_batch(store, land)
+
 
 def exported_lines(store: Store) -> DataFrame:
     """The accepted lines of all landed exports, with their file's name."""

@@ -40,16 +40,17 @@ def record_run(store: Store, run_at: datetime, tiered: DataFrame) -> None:
             valid_from.alias("valid_from"), shop_time(valid_to).alias("valid_to"), F.col(segment).alias("segment")
         )
 
-    opened = stretch(shop_time(run_at), None, "new_segment")
+    opened, closed = stretch(shop_time(run_at), None, "new_segment"), stretch(F.col("valid_from"), run_at, "segment")
     stretches = (
         F.when(F.col("segment").isNull(), F.array(opened))
-        .when(F.col("segment") != F.col("new_segment"), F.array(stretch(F.col("valid_from"), run_at, "segment"), opened))
+        .when(F.col("segment") != F.col("new_segment"), F.array(closed, opened))
         .otherwise(F.array(stretch(F.col("valid_from"), None, "segment")))
     )
     run = tiered.select("customer_id", F.col("segment").alias("new_segment")).dropna()
-    merged = store.read(TIER_STRETCHES, [_OPEN]).join(run, "customer_id", "full")
+    open_folders = store.folders(TIER_STRETCHES, [_OPEN])
+    merged = store.read_folders(TIER_STRETCHES, open_folders).join(run, "customer_id", "full")
     with store.batch(run_at.isoformat()) as changes:
-        changes.replace(TIER_STRETCHES, merged.select("customer_id", F.inline(stretches)), [_OPEN])
+        changes.replace(TIER_STRETCHES, open_folders, merged.select("customer_id", F.inline(stretches)))
 
 
 def tier_stretches(store: Store) -> DataFrame:

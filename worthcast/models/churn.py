@@ -1,12 +1,18 @@
-"""The probability that a customer buys nothing in the coming period."""
+"""Whether a customer buys in the coming period, and how much they spend if they do.
 
-from pyspark.ml import Pipeline, PipelineModel
+Both are generalised linear models of ``ln(1 + x)`` of the features, which tames their long tails.
+"""
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthcast.errors import NotEnoughCustomersError
+from worthcast.execution import materialize
 from worthcast.models.holdout import require_customers
 from worthcast.operators.features import FEATURES
 
@@ -17,18 +23,38 @@ def with_churn_label(customers: DataFrame) -> DataFrame:
 
 
 def fit_churn(training: DataFrame) -> PipelineModel:
-    """Unpenalised logistic regression of ``churned`` on ``ln(1 + x)`` of the features, which tames their long tails."""
+    """Unpenalised logistic regression of ``churned``."""
     require_customers(training.count())
-    logged = {f"log_{name}": f"log1p({name}) AS log_{name}" for name in FEATURES}
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(logged.values())} FROM __THIS__"),
-        VectorAssembler(inputCols=list(logged), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.0, maxIter=300, tol=1e-12),
-    ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.col("churned").cast("double")))
+    regression = LogisticRegression(family="binomial", regParam=0.0, maxIter=300, tol=1e-12)
+    return _on_logged_features(regression).fit(training.withColumn("label", F.col("churned").cast("double")))
 
 
 def predict_churn(model: PipelineModel, customers: DataFrame) -> DataFrame:
     """Add ``churn_probability``."""
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(customers).select(*customers.columns, probability.alias("churn_probability"))
+
+
+def fit_spend(training: DataFrame) -> PipelineModel:
+    """Gamma regression of the mean future revenue of the customers who did buy."""
+    buyers = materialize(training.where(~F.col("churned")).select(*FEATURES, F.col("future_clv").alias("label")))
+    if buyers.isEmpty():
+        raise NotEnoughCustomersError("no training customer bought again, so there is no spend to learn from")
+    return _on_logged_features(GeneralizedLinearRegression(family="gamma", link="log")).fit(buyers)
+
+
+def predict_expected_value(churn: PipelineModel, spend: PipelineModel, customers: DataFrame) -> DataFrame:
+    """Add ``churn_probability``, ``spend_if_active`` and ``expected_clv``, the spend times the chance of buying.
+
+    Undoing the logarithm of a predicted log value falls far short of mean revenue, above all when many customers
+    bring none. This product estimates the mean itself, so it may be added up into a budget.
+    """
+    columns = [*customers.columns, "churn_probability", F.col("prediction").alias("spend_if_active")]
+    predictions = spend.transform(predict_churn(churn, customers)).select(columns)
+    return predictions.withColumn("expected_clv", (1 - F.col("churn_probability")) * F.col("spend_if_active"))
+
+
+def _on_logged_features(regression: Estimator) -> Pipeline:
+    logged = {f"log_{name}": f"log1p({name}) AS log_{name}" for name in FEATURES}
+    logarithms = SQLTransformer(statement=f"SELECT *, {', '.join(logged.values())} FROM __THIS__")
+    return Pipeline(stages=[logarithms, VectorAssembler(inputCols=list(logged), outputCol="features"), regression])

@@ -61,16 +61,16 @@ def lift_by_decile(predictions: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_by_tier(tiered: DataFrame) -> DataFrame:
-    """Predicted against real revenue for each tier of scored and labelled customers."""
+def accuracy_by_tier(tiered: DataFrame, *subgroups: str) -> DataFrame:
+    """Predicted against real revenue for each tier, or subgroup of a tier, of scored and labelled customers."""
     return (
-        tiered.groupBy("segment")
+        tiered.groupBy("segment", *subgroups)
         .agg(
             *_outcomes(),
             F.sum("predicted_clv").alias("predicted_revenue"),
             F.avg(F.abs(F.col("predicted_log") - F.col(LABEL))).alias("mae_log"),
         )
-        .select("segment", "customers", "buyers", "predicted_revenue", "actual_revenue", "mae_log")
+        .select("segment", *subgroups, "customers", "buyers", "predicted_revenue", "actual_revenue", "mae_log")
     )
 
 

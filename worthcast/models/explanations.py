@@ -6,11 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worthcast.execution import materialize, spread
 from worthcast.models.trees import predict
 from worthcast.operators.features import FEATURES, LABEL
 from worthcast.operators.ordering import number_rows
 from worthcast.operators.quantiles import as_series, quantiles
-from worthcast.session import materialize, spread
 
 _UNSHUFFLED = "none"
 # Sums in this type do not depend on row order, so a feature without influence shows exactly 0.

@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame
 
+from worthcast.execution import materialize
 from worthcast.models.holdout import require_customers
-from worthcast.session import materialize
 
 # Every partition sends split statistics for every tree node, so partitions are kept few and large.
 _CUSTOMERS_PER_PARTITION = 500_000

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from worthcast.execution import materialize
 from worthcast.operators.retention import active_months
-from worthcast.session import materialize
 
 
 def project_value(clean: DataFrame, horizons: Sequence[int] = (3, 12, 36), max_idle: int = 6) -> DataFrame:
@@ -16,15 +16,8 @@ def project_value(clean: DataFrame, horizons: Sequence[int] = (3, 12, 36), max_i
     Idle months are never spelled out as rows. A pause of a given length implies all the steps within it, so Spark
     only counts pauses by length, which the calendar bounds.
     """
-    month = F.col("month")
-    activity = materialize(
-        active_months(clean).select(
-            "customer_id",
-            "revenue",
-            (month - F.col("previous_month")).alias("pause"),
-            F.when(F.col("next_month").isNull(), month).alias("last_month"),
-        )
-    )
+    ending = F.when(F.col("next_month").isNull(), F.col("month")).alias("last_month")
+    activity = materialize(active_months(clean).select("customer_id", "revenue", "pause", ending))
     pauses = activity.dropna(subset="pause").groupBy("pause").agg(F.count("*"), F.sum("revenue")).collect()
     last_seen = activity.dropna(subset="last_month")
     endings = dict(last_seen.groupBy("last_month").count().collect())

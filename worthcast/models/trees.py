@@ -6,10 +6,10 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from worthcast.config import DEFAULTS, Settings
+from worthcast.execution import small_table, spread
 from worthcast.models.layout import fixed_layout
 from worthcast.models.linear import in_currency
 from worthcast.operators.features import FEATURES, LABEL
-from worthcast.session import small_table, spread
 from worthcast.sources.schema import require_columns
 
 VECTOR = "feature_vector"

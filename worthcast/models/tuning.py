@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
+from worthcast.execution import run_together
 from worthcast.models.holdout import require_customers
 from worthcast.models.layout import fixed_layout
 from worthcast.models.trees import assembler, forest_regressor
 from worthcast.operators.features import FEATURES, LABEL
-from worthcast.session import run_together
 
 # A fit pauses between tree levels, so a few at a time keep the executors busy.
 _CONCURRENT_FITS = 4

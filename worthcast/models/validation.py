@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthcast.execution import small_table
 from worthcast.models.evaluation import error_metrics
 from worthcast.models.linear import product_sums, solve
 from worthcast.operators.features import LABEL
-from worthcast.session import small_table
 
 
 def cross_validate(numbered: DataFrame, folds: int = 5) -> DataFrame:

@@ -13,8 +13,8 @@ costing the square of its size in one task:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthcast.execution import broadcast_if_small, materialize, small_table, spread, task_count
 from worthcast.operators.products import product_lines
-from worthcast.session import broadcast_if_small, materialize, small_table, spread, task_count
 
 _BASKET = ["customer_id", "invoice_no"]
 _MASK_BITS = 62

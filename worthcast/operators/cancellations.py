@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthcast.config import CANCELLATION_PREFIX
+from worthcast.execution import broadcast_if_small, materialize
 from worthcast.functions.dates import SECONDS_PER_DAY, seconds_between, time_slot, whole_days
 from worthcast.functions.money import is_positive_price, line_value, percent, total
 from worthcast.operators.cleaning import dated, is_cancellation, is_clean
-from worthcast.session import broadcast_if_small, materialize
 
 _PRODUCT_KEY = ["customer_id", "stock_code"]
 _SLOTS_PER_DAY = 6
 
 
 def net_value(lines: DataFrame, prefix: str = CANCELLATION_PREFIX) -> DataFrame:
-    """Per customer: gross revenue, the value of their cancellations whatever the quantity's sign, and the difference."""
+    """Per customer: gross revenue, the value of their cancellations of either sign, and the difference."""
     quantity, price, cancelled = F.col("quantity"), F.col("unit_price"), is_cancellation(prefix)
     has_value = F.col("customer_id").isNotNull() & (quantity != 0) & is_positive_price(price)
     value = F.abs(line_value(quantity, price))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.config import CANCELLATION_PREFIX
-from worthcast.functions.money import PRICE_TYPE, is_positive_price, line_value
+from worthcast.functions.money import is_positive_price, line_value, rounded_price
 
 
 def is_cancellation(prefix: str = CANCELLATION_PREFIX) -> Column:
@@ -39,7 +39,7 @@ def clean_lines(lines: DataFrame, prefix: str = CANCELLATION_PREFIX) -> DataFram
     """
     price = F.col("unit_price")
     return lines.where(is_clean(prefix)).withColumns(
-        {"unit_price": price.cast(PRICE_TYPE).cast("double"), "revenue": line_value(F.col("quantity"), price)}
+        {"unit_price": rounded_price(price), "revenue": line_value(F.col("quantity"), price)}
     )
 
 

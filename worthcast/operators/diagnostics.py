@@ -6,9 +6,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worthcast.execution import materialize, small_table, task_count
 from worthcast.operators.ordering import number_rows
 from worthcast.operators.quantiles import as_series, edges_below, order_statistics, quantiles
-from worthcast.session import materialize, small_table, task_count
 
 # Values are compared at this many decimals, so that noise in a quotient does not separate equal customers.
 _DECIMALS = 8
@@ -61,9 +61,9 @@ def correlate_columns(customers: DataFrame, columns: Sequence[str]) -> DataFrame
 
 def standardize(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add each expression's z-score, by the population standard deviation, under its name; 0 if it is constant."""
-    statistics = [F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in columns.values()]
+    moments = [F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in columns.values()]
     scores = {}
-    for (name, value), (mean, deviation, varies) in zip(columns.items(), rows.agg(*statistics).first(), strict=True):
+    for (name, value), (mean, deviation, varies) in zip(columns.items(), rows.agg(*moments).first(), strict=True):
         scores[name] = (value - mean) / deviation if varies else F.lit(0.0)
     return rows.withColumns(scores)
 

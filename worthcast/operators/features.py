@@ -7,11 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthcast.execution import materialize
 from worthcast.functions.dates import shop_time, whole_days
 from worthcast.functions.money import ratio
 from worthcast.operators.cleaning import dated
 from worthcast.operators.periods import is_past, snapshot_after
-from worthcast.session import materialize
 
 FEATURES = ("recency", "frequency", "monetary_value", "aov", "tenure_days")
 LABEL = "future_clv_log"

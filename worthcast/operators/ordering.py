@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthcast.session import materialize, small_table
+from worthcast.execution import materialize, small_table
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], running: str | None = None) -> DataFrame:

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from worthcast.functions.dates import shift_months, shop_time
 
 
+def months_before_latest(months: int) -> Column:
+    """The aggregate that defines a cutoff: the latest invoice date minus calendar months; null if no line is dated."""
+    return shift_months(F.max("invoice_date"), -months)
+
+
 def cutoff_dates(clean: DataFrame, months_back: Iterable[int]) -> list[datetime | None]:
-    """The latest invoice date minus each number of calendar months; ``None`` if no line is dated."""
-    latest = F.max("invoice_date")
-    return list(clean.agg(*[shift_months(latest, -months) for months in months_back]).first())
+    """The cutoff for each number of months, from one pass."""
+    return list(clean.agg(*map(months_before_latest, months_back)).first())
 
 
 def cutoff_date(clean: DataFrame, months_back: int) -> datetime | None:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthcast.execution import fits_broadcast, materialize, task_count
 from worthcast.operators.ordering import top_per_group
 from worthcast.operators.revenue import top_earners
-from worthcast.session import materialize
 
 DELIVERY_CODE = "SHIP"
 
@@ -33,27 +33,33 @@ def recommend(clean: DataFrame, pairs: DataFrame, offers: int = 3, partners: int
 
     A product votes only for its closest ``partners`` in ``pairs``.
     """
-
-    def link(source: str, target: str) -> Column:
-        return F.struct(F.col(source).alias("stock_code"), F.col(target).alias("candidate"), "baskets")
-
-    links = pairs.select(F.inline(F.array(link("code_a", "code_b"), link("code_b", "code_a"))))
-    closest = top_per_group(links, "stock_code", [F.desc("baskets"), "candidate"], partners, "closeness")
-    # A product also names itself, without a score, which rules it out for its owners with no second join.
-    veto = F.struct(F.col("stock_code").alias("candidate"), F.lit(None).cast("bigint").alias("baskets"))
-    votes = materialize(
-        closest.groupBy("stock_code").agg(
-            F.array_append(F.collect_list(F.struct("candidate", "baskets")), veto).alias("votes")
-        )
-    )
+    votes, owned = materialize(_votes(pairs, partners)), clean.select("customer_id", "stock_code").distinct()
+    if fits_broadcast(votes):
+        # Nobody can then receive more votes than this small table holds, so a customer may stay in one task and
+        # their votes, by far the most numerous rows, need no shuffle.
+        votes = F.broadcast(votes)
+        owned = owned.join(votes, "stock_code", "left_semi").repartition(task_count(clean.sparkSession), "customer_id")
     scores = (
-        clean.select("customer_id", "stock_code")
-        .distinct()
-        .join(votes, "stock_code")
-        .select("customer_id", F.inline("votes"))
+        owned.join(votes, "stock_code")
         .groupBy("customer_id", F.col("candidate").alias("stock_code"))
         .agg(F.sum("baskets").alias("score"), F.bool_or(F.col("baskets").isNull()).alias("is_owned"))
         .where(~F.col("is_owned"))
     )
     best = top_per_group(scores, "customer_id", [F.desc("score"), "stock_code"], offers, "offer_rank")
     return best.select("customer_id", "offer_rank", "stock_code", "score")
+
+
+def _votes(pairs: DataFrame, partners: int) -> DataFrame:
+    """Each product's closest partners as ``candidate``, with the ``baskets`` they share.
+
+    A product also names itself, without baskets, which rules it out for its owners with no second join.
+    """
+
+    def link(source: str, target: str, baskets: Column) -> Column:
+        return F.struct(F.col(source).alias("stock_code"), F.col(target).alias("candidate"), baskets.alias("baskets"))
+
+    shared = F.col("baskets")
+    links = pairs.select(F.inline(F.array(link("code_a", "code_b", shared), link("code_b", "code_a", shared))))
+    closest = top_per_group(links, "stock_code", [shared.desc(), "candidate"], partners, "closeness")
+    vote, veto = link("stock_code", "candidate", shared), link("stock_code", "stock_code", F.lit(None).cast("bigint"))
+    return closest.select(F.inline(F.when(F.col("closeness") == 1, F.array(vote, veto)).otherwise(F.array(vote))))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthcast.session import small_table
+from worthcast.execution import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 

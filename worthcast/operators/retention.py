@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthcast.functions.dates import month_from_number, month_number, shop_time
+from worthcast.execution import materialize, small_table
+from worthcast.functions.dates import month_from_number, month_number
 from worthcast.functions.money import percent, ratio, total
 from worthcast.functions.text import market
 from worthcast.operators.cleaning import dated
 from worthcast.operators.ordering import top_per_group
 from worthcast.operators.periods import cutoff_dates, is_past
-from worthcast.session import materialize, small_table
 
 
 def overall_retention(clean: DataFrame, cutoff: datetime | None) -> DataFrame:
@@ -93,8 +93,9 @@ def retention_per_market(clean: DataFrame, cutoff: datetime | None) -> DataFrame
 
 
 def active_months(clean: DataFrame) -> DataFrame:
-    """Per customer and ``month`` number with a purchase: its revenue and their previous and next such month.
+    """Per customer and ``month`` number with a purchase: its revenue, and how it stands to their other such months.
 
+    ``pause`` counts the months since the previous one, which brought ``previous_revenue``; both are null at first.
     A customer's rows are bounded by the calendar, however many lines they have.
     """
     in_order = Window.partitionBy("customer_id").orderBy("month")
@@ -105,7 +106,8 @@ def active_months(clean: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "first_month": F.first("month").over(in_order),
-                "previous_month": F.lag("month").over(in_order),
+                "pause": F.col("month") - F.lag("month").over(in_order),
+                "previous_revenue": F.lag("revenue").over(in_order),
                 "next_month": F.lead("month").over(in_order),
             }
         )
@@ -140,28 +142,51 @@ def follow_cohorts(clean: DataFrame) -> DataFrame:
 
 def customer_flow(clean: DataFrame) -> DataFrame:
     """Per calendar month, empty ones included: its new, retained and won-back buyers, and those who dropped away."""
-    month, pause = F.col("month"), F.col("month") - F.col("previous_month")
-    buyers = materialize(
-        active_months(clean)
-        .groupBy(month)
-        .agg(
-            F.count("*").alias("active_customers"),
-            F.count_if(pause.isNull()).alias("new_customers"),
-            F.count_if(pause == 1).alias("retained_customers"),
-            F.count_if(pause > 1).alias("returned_customers"),
-        )
+    pause = F.col("pause")
+    buyers = active_months(clean).groupBy("month").agg(
+        F.count("*").alias("active_customers"),
+        F.count_if(pause.isNull()).alias("new_customers"),
+        F.count_if(pause == 1).alias("retained_customers"),
+        F.count_if(pause > 1).alias("returned_customers"),
+    )
+    lapsed = F.col("month_before") - F.col("retained_customers")
+    return _every_month(buyers, "active_customers").withColumn("lapsed_customers", lapsed).drop("month_before")
+
+
+def revenue_bridge(clean: DataFrame) -> DataFrame:
+    """Per calendar month, the five amounts that lead from the previous month's revenue to this month's.
+
+    New and won-back customers add their revenue, those who bought in both months add their ``expansion`` or take away
+    their ``contraction``, and those who stayed away take away what they had spent.
+    """
+    pause, revenue, before = F.col("pause"), F.col("revenue"), F.col("previous_revenue")
+    amounts = active_months(clean).groupBy("month").agg(
+        total(F.when(pause.isNull(), revenue)).alias("new_revenue"),
+        total(F.when(pause > 1, revenue)).alias("returned_revenue"),
+        total(F.when((pause == 1) & (revenue > before), revenue - before)).alias("expansion"),
+        total(F.when((pause == 1) & (revenue < before), before - revenue)).alias("contraction"),
+        total(F.when(pause == 1, before)).alias("continued"),
+        total(revenue).alias("revenue"),
+    )
+    return _every_month(amounts, "revenue").select(
+        "month_start",
+        F.col("month_before").alias("previous_revenue"),
+        *("new_revenue", "returned_revenue", "expansion", "contraction"),
+        (F.col("month_before") - F.col("continued")).alias("lapsed_revenue"),
+        "revenue",
     )
-    calendar = buyers.select(F.explode(F.sequence(F.min(month), F.max(month))).alias("month"))
-    month_before = buyers.select((month + 1).alias("month"), F.col("active_customers").alias("active_before"))
+
+
+def _every_month(totals: DataFrame, carried: str) -> DataFrame:
+    """Monthly totals by ``month_start``, with zeros in the gaps and the previous ``carried`` in ``month_before``."""
+    totals, month = materialize(totals), F.col("month")
+    calendar = totals.select(F.explode(F.sequence(F.min(month), F.max(month))).alias("month"))
+    before = totals.select((month + 1).alias("month"), F.col(carried).alias("month_before"))
+    amounts = [F.coalesce(name, F.lit(0)).alias(name) for name in (*totals.drop("month").columns, "month_before")]
     return (
-        calendar.join(buyers, "month", "left")
-        .join(month_before, "month", "left")
-        .fillna(0)
-        .select(
-            month_from_number(month).alias("month_start"),
-            *buyers.columns[1:],
-            (F.col("active_before") - F.col("retained_customers")).alias("lapsed_customers"),
-        )
+        calendar.join(totals, "month", "left")
+        .join(before, "month", "left")
+        .select(month_from_number(month).alias("month_start"), *amounts)
     )
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthcast.functions.money import ratio
+from worthcast.execution import materialize
+from worthcast.functions.money import ratio, total
 from worthcast.operators.cleaning import dated
-from worthcast.operators.ordering import number_rows, top_per_group
+from worthcast.operators.ordering import number_rows
 from worthcast.operators.quantiles import as_series, edges_below, quantiles
-from worthcast.session import materialize
 
 
 def purchase_days(clean: DataFrame) -> DataFrame:
@@ -41,33 +41,34 @@ def return_curve(clean: DataFrame) -> DataFrame:
 
     A customer who has not come back yet is censored at the end of the data instead of being counted as lost.
     """
-    first_day, second_day = F.min("day"), F.nullif(F.max("day"), F.min("day"))
+    day, first_day, second_day = F.col("day"), F.col("first_day"), F.col("second_day")
     waits = materialize(
-        top_per_group(purchase_days(clean), "customer_id", ["day"], 2, "visit")
-        .groupBy("customer_id")
-        .agg(F.datediff(second_day, first_day).alias("wait"), F.when(second_day.isNull(), first_day).alias("only_day"))
-        .groupBy("wait", "only_day")
-        .count()
+        purchase_days(clean)
+        .withColumn("first_day", F.min(day).over(Window.partitionBy("customer_id")))
+        .groupBy("customer_id", first_day)
+        .agg(F.min(F.when(day > first_day, day)).alias("second_day"), F.max(day).alias("last_day"))
+        .groupBy(
+            F.datediff(second_day, first_day).alias("wait"), F.when(second_day.isNull(), first_day).alias("only_day")
+        )
+        .agg(F.count("*").alias("size"), F.max("last_day").alias("last_day"))
     )
-    last_day = clean.agg(F.max("invoice_date").cast("date")).first()[0]
-    size, has_returned = F.col("count"), F.col("wait").isNotNull()
-    elapsed = F.coalesce("wait", F.datediff(F.lit(last_day), "only_day"))
+    last_day = waits.agg(F.max("last_day")).first()[0]
+    size, has_returned = F.col("size"), F.col("wait").isNotNull()
     # From here on there is one row per number of days, so the calendar bounds both windows.
+    so_far, from_here_on = Window.orderBy("elapsed_days"), Window.orderBy(F.desc("elapsed_days"))
     return (
-        waits.groupBy(elapsed.alias("elapsed_days"))
-        .agg(
-            F.sum(F.when(has_returned, size).otherwise(0)).alias("returned"),
-            F.sum(F.when(has_returned, 0).otherwise(size)).alias("censored"),
-        )
-        .withColumn("at_risk", F.sum(F.col("returned") + F.col("censored")).over(Window.orderBy(F.desc("elapsed_days"))))
-        .withColumn("still_away", F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("elapsed_days")))
+        waits.groupBy(F.coalesce("wait", F.datediff(F.lit(last_day), "only_day")).alias("elapsed_days"))
+        .agg(total(F.when(has_returned, size)).alias("returned"), total(F.when(~has_returned, size)).alias("censored"))
+        .withColumn("at_risk", F.sum(F.col("returned") + F.col("censored")).over(from_here_on))
+        .withColumn("still_away", F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far))
         .select("elapsed_days", "at_risk", "returned", "censored", "still_away")
     )
 
 
 def overdue_top_spenders(features: DataFrame, patience: int = 2) -> DataFrame:
     """Top-quartile spenders who have been silent for more than ``patience`` of their usual gaps, biggest first."""
-    spend, recency, tenure, gaps = F.col("monetary_value"), F.col("recency"), F.col("tenure_days"), F.col("frequency") - 1
+    spend, recency, tenure = F.col("monetary_value"), F.col("recency"), F.col("tenure_days")
+    gaps = F.col("frequency") - 1
     upper_quartile = quantiles(as_series(features, ["monetary_value"]), [0.75])["monetary_value"]
     overdue = features.where(
         (edges_below(spend, upper_quartile) == 1) & (gaps >= 1) & (tenure >= 1) & (recency * gaps > patience * tenure)

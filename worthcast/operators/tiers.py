@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worthcast.errors import EqualEdgesError, InputError
+from worthcast.execution import small_table
 from worthcast.functions.money import percent
 from worthcast.operators.quantiles import QUARTILES, as_series, edges_below, quantiles
-from worthcast.session import small_table
 
 TIERS = ("Low", "Mid", "High", "VIP")
 EDGE_SHARES = (0.0, *QUARTILES, 1.0)
@@ -33,7 +33,7 @@ def tier_edges(scored: DataFrame, score: str = SCORE, strict: bool = True) -> li
 def checked_edges(edges: list[float], strict: bool) -> list[float]:
     """``edges``, which with ``strict`` must all differ. Without it, equal edges just leave tiers empty."""
     if strict and len(set(edges)) < len(edges):
-        raise EqualEdgesError(f"the tier edges {edges} are not all different; turn strict_tiers off to allow empty tiers")
+        raise EqualEdgesError(f"some of the tier edges {edges} are equal; turn strict_tiers off to allow empty tiers")
     return edges
 
 
@@ -46,7 +46,7 @@ def assign_tiers(scored: DataFrame, edges: Sequence[float], score: str = SCORE)
     """Add ``segment`` and ``segment_rank``. Equal scores share a tier, and a missing score has none."""
     value = F.col(score)
     rank = F.when(value.isNotNull() & ~F.isnan(value), 1 + edges_below(value, edges[1:-1]))
-    return scored.withColumns({"segment": F.element_at(F.lit(list(TIERS)), rank), "segment_rank": rank})
+    return scored.withColumns({"segment": F.elt(rank, *map(F.lit, TIERS)), "segment_rank": rank})
 
 
 def tier_customers(scored: DataFrame, score: str = SCORE, strict: bool = True) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
+from worthcast.execution import small_table
 from worthcast.functions.dates import shift_months, shop_time
 from worthcast.functions.money import money_as_double
 from worthcast.models.bootstrap import INTERVAL_SCHEMA, error_intervals, retention_interval, unknown_interval
@@ -24,7 +25,6 @@ from worthcast.plans.common import (
     split_customers,
     train_baseline,
 )
-from worthcast.session import small_table
 from worthcast.sources.feed import read_feed
 
 
@@ -88,7 +88,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def metric_confidence_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put 95% bootstrap intervals around retention and the baseline's log errors, so that noise is not read as change."""
+    """Put 95% bootstrap intervals around retention and the baseline's log errors, to tell noise from change."""
     customers = split_customers(clean_history(spark, data_dir, settings), settings).labelled
     if customers.isEmpty():
         errors = [unknown_interval("mae_log"), unknown_interval("rmse_log")]

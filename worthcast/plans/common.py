@@ -12,7 +12,7 @@ from worthcast.models.holdout import mark_holdout, training_rows
 from worthcast.models.linear import LinearModel, fit_least_squares
 from worthcast.operators.cleaning import clean_lines
 from worthcast.operators.features import customer_tables
-from worthcast.operators.periods import cutoff_date, cutoff_dates
+from worthcast.operators.periods import cutoff_dates, months_before_latest
 from worthcast.operators.tiers import assign_tiers, tier_edges
 from worthcast.session import fresh_folder
 from worthcast.sources.tables import read_lines, table_path
@@ -20,12 +20,13 @@ from worthcast.storage.store import Store
 
 
 class Customers(NamedTuple):
-    """The training table as of ``cutoff``, and today's features as of the ``latest`` clean line."""
+    """The training table as of ``cutoff``, and today's features as of the ``latest`` of ``line_count`` lines."""
 
     labelled: DataFrame
     current: DataFrame
     cutoff: datetime | None
     latest: datetime | None
+    line_count: int
 
 
 def raw_history(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -40,9 +41,9 @@ def clean_history(spark: SparkSession, data_dir: str, settings: Settings) -> Dat
 
 def build_customers(clean: DataFrame, settings: Settings) -> Customers:
     """The customer tables, with the cutoff one horizon before the newest line."""
-    cutoff = cutoff_date(clean, settings.horizon_months)
+    cutoff, line_count = clean.agg(months_before_latest(settings.horizon_months), F.count("*")).first()
     tables = customer_tables(clean, [cutoff], settings.aov_basis)
-    return Customers(tables.training[0], tables.current, cutoff, tables.latest)
+    return Customers(tables.training[0], tables.current, cutoff, tables.latest, line_count)
 
 
 def split_customers(clean: DataFrame, settings: Settings) -> Customers:

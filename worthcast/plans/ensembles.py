@@ -4,15 +4,18 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from worthcast.config import DEFAULTS, Settings
+from worthcast.execution import materialize, small_table
+from worthcast.functions.money import money_as_double
+from worthcast.models.evaluation import accuracy_by_tier
 from worthcast.models.explanations import permutation_errors, shapley_effects
 from worthcast.models.holdout import held_out_rows, number_holdout, training_rows
 from worthcast.models.saved import save_forest
 from worthcast.models.trees import fit_boosted_trees, fit_forest, rank_features, score_customers
 from worthcast.models.tuning import best_candidate, cross_validate_forests, log_rmse
+from worthcast.operators.tiers import tier_customers
 from worthcast.plans.common import build_customers, clean_history, output_folder, raw_history, split_customers
 from worthcast.plans.reports import write_feature_importance, write_model_results
 from worthcast.plans.runs import compare_with_baseline, forecast_lines
-from worthcast.session import materialize, small_table
 from worthcast.storage.releases import publish
 
 _PREDICTION_COLUMNS = ("customer_id", "is_test", "future_clv", "predicted_log", "predicted_clv")
@@ -43,6 +46,16 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: Settings =
     return ranking
 
 
+def tier_holdout_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare the forest's tiers with what really happened, apart for training and held-out customers.
+
+    The whole run tiers both kinds alike. The gap between them shows how much of the tiers' sharpness is memory.
+    """
+    forest, customers = _train_forest(spark, data_dir, settings)
+    tiered = tier_customers(materialize(score_customers(forest, customers)), strict=bool(settings.strict_tiers))
+    return money_as_double(accuracy_by_tier(tiered, "is_test"))
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train and save a forest, then forecast every customer's coming months from the saved files alone."""
     forest, _ = _train_forest(spark, data_dir, settings)

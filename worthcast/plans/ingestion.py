@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
-from worthcast.incremental.landing import exported_lines, land_exports, land_workbooks, workbook_lines
+from worthcast.execution import spread
+from worthcast.incremental.landing import (
+    EXPORT_FILES,
+    exported_lines,
+    land_exports,
+    land_workbooks,
+    landed_workbooks,
+    workbook_lines,
+)
 from worthcast.plans.common import open_store
-from worthcast.session import spread
 from worthcast.sources.csv_exports import parse_exports, received_exports
 from worthcast.sources.schema import REJECTED
 from worthcast.sources.workbooks import audit_workbooks, decode_workbooks, received_workbooks
@@ -19,7 +26,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, settings: Settings = DE
     cleaned yet. Returns all accepted lines with the workbook and sheet row they came from.
     """
     store = open_store(spark, settings, "landed_workbooks")
-    land_workbooks(store, received_workbooks(spark, data_dir))
+    land_workbooks(store, received_workbooks(spark, data_dir, landed_workbooks(store)))
     return workbook_lines(store)
 
 
@@ -35,7 +42,7 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str, settings: Settings =
     accepted lines, uncleaned, with their file's name.
     """
     store = open_store(spark, settings, "landed_exports")
-    land_exports(store, spread(received_exports(spark, data_dir)))
+    land_exports(store, received_exports(spark, data_dir, store.read(EXPORT_FILES)))
     return exported_lines(store)
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from worthcast.config import DEFAULTS, Settings
+from worthcast.execution import run_together
 from worthcast.functions.money import money_as_double
-from worthcast.models.churn import fit_churn, predict_churn, with_churn_label
+from worthcast.models.churn import fit_churn, fit_spend, predict_churn, predict_expected_value, with_churn_label
 from worthcast.models.holdout import training_rows
 from worthcast.models.lifetime import project_value
 from worthcast.operators import retention
@@ -41,6 +42,11 @@ def monthly_customer_flow(spark: SparkSession, data_dir: str, settings: Settings
     return retention.customer_flow(clean_history(spark, data_dir, settings))
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Explain each month's change in revenue by customers gained, won back, spending more or less, and lost."""
+    return money_as_double(retention.revenue_bridge(clean_history(spark, data_dir, settings)))
+
+
 def time_to_second_purchase(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the share of first-time buyers who are still away after each number of days."""
     return return_curve(clean_history(spark, data_dir, settings))
@@ -58,6 +64,19 @@ def churn_prediction(spark: SparkSession, data_dir: str, settings: Settings = DE
     return predictions.select("customer_id", "is_test", "churned", "churn_probability")
 
 
+def expected_customer_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Forecast each past customer's mean revenue within the horizon, which unlike a score adds up to real totals.
+
+    It is the probability that they buy at all times what such a customer spends when they do.
+    """
+    customers = with_churn_label(split_customers(clean_history(spark, data_dir, settings), settings).labelled)
+    training = training_rows(customers)
+    churn, spend = run_together(spark, [lambda: fit_churn(training), lambda: fit_spend(training)])
+    return predict_expected_value(churn, spend, customers).select(
+        "customer_id", "is_test", "future_clv", "churn_probability", "spend_if_active", "expected_clv"
+    )
+
+
 def long_run_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Project each customer's revenue over 3, 12 and 36 months from how equally idle customers went on to behave."""
     return project_value(clean_history(spark, data_dir, settings))

@@ -8,6 +8,11 @@ from worthcast.storage.releases import Release
 from worthcast.storage.sinks import write_csv, write_report
 
 
+def write_run_summary(release: Release, summary: DataFrame) -> None:
+    """The one row that tells what a run was based on."""
+    write_csv(summary, release.path("run_summary"))
+
+
 def write_scored_customers(release: Release, tiered: DataFrame) -> None:
     """The training table with each customer's score and tier."""
     write_csv(tiered.select(*TRAINING_TABLE_COLUMNS, SCORE, "segment"), release.path("scored_customers"))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
+from worthcast.execution import materialize, run_together
+from worthcast.functions.dates import shop_time
 from worthcast.functions.money import percent
 from worthcast.models.evaluation import compare_errors
 from worthcast.models.holdout import held_out_rows, training_rows
@@ -18,8 +20,7 @@ from worthcast.operators.features import FEATURE_TABLE_COLUMNS, TRAINING_TABLE_C
 from worthcast.operators.tiers import SCORE, assign_tiers, count_tiers, summarize_tiers, tier_customers, tier_edges
 from worthcast.plans import reports
 from worthcast.plans.common import Customers, output_folder, raw_history, split_customers
-from worthcast.plans.ingestion import ingest_workbooks
-from worthcast.session import materialize, run_together
+from worthcast.plans.ingestion import ingest_csv_exports, ingest_workbooks
 from worthcast.storage.releases import Release, publish
 from worthcast.storage.sinks import publish_table
 
@@ -36,30 +37,31 @@ def clv_run_from_workbooks(spark: SparkSession, data_dir: str, settings: Setting
     return run_on_lines(ingest_workbooks(spark, data_dir, settings), settings)
 
 
+def clv_run_from_csv_exports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Do the whole run on CSV exports, landing them first so that unreadable lines are set aside."""
+    return run_on_lines(ingest_csv_exports(spark, data_dir, settings), settings)
+
+
 def run_on_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean, build features, train and compare both models, then score and tier every past customer by the forest.
 
-    All outputs come from that one forest and are published as one release under ``clv_run``, whose marker also holds
-    the run's key figures. Training customers are scored too, so the tiers look sharper than a true forecast would;
-    ``is_test`` marks the honest scores, and ``forecast_lines`` makes a true forecast.
+    All outputs come from that one forest and are published as one release under ``clv_run``. Training customers are
+    scored too, so the tiers look sharper than a true forecast would; ``is_test`` marks the honest scores, and
+    ``forecast_lines`` makes a true forecast.
     """
     spark = lines.sparkSession
-    clean = clean_lines(lines, settings.cancellation_prefix)
-    customers = split_customers(clean, settings)
-    figures = _key_figures(clean, customers)
-    log.info("Key figures: %s", figures)
-
+    customers = split_customers(clean_lines(lines, settings.cancellation_prefix), settings)
     forest = fit_forest(training_rows(customers.labelled), settings)
     with publish(spark, output_folder(spark, settings, "clv_run")) as release:
-        release.notes["figures"] = figures
-        tiered, _ = run_together(
+        tiered, *_ = run_together(
             spark,
             [
                 lambda: _score_and_report(release, forest, customers.labelled, settings),
                 lambda: add_forest(release, forest, settings),
+                lambda: reports.write_run_summary(release, _summarize_run(customers)),
             ],
         )
-    log.info("Published %s", release.path(""))
+    log.info("Published %s from %d clean lines up to %s", release.path(""), customers.line_count, customers.latest)
     return tiered.select(*TRAINING_TABLE_COLUMNS, "is_test", SCORE, "segment")
 
 
@@ -81,6 +83,16 @@ def _score_and_report(release: Release, forest: PipelineModel, customers: DataFr
     return tiered
 
 
+def _summarize_run(customers: Customers) -> DataFrame:
+    return customers.labelled.agg(
+        F.lit(customers.line_count).alias("clean_lines"),
+        shop_time(customers.latest).alias("latest_date"),
+        shop_time(customers.cutoff).alias("cutoff_date"),
+        F.count("*").alias("customers"),
+        percent(F.count_if(F.col("future_clv") > 0), F.count("*")).alias("retention_pct"),
+    )
+
+
 def compare_with_baseline(customers: DataFrame, forest_scored: DataFrame) -> DataFrame:
     """The forest's errors in currency on ``forest_scored``, beside those of the linear model of ``customers``."""
     actual = F.col("future_clv")
@@ -102,15 +114,3 @@ def forecast_lines(lines: DataFrame, model_dir: str, settings: Settings = DEFAUL
     tiered = tier_customers(materialize(score_customers(forest, features)), strict=bool(settings.strict_tiers))
     forecast = tiered.select(*FEATURE_TABLE_COLUMNS, SCORE, "segment")
     return publish_table(forecast, output_folder(spark, settings, "forecast"))
-
-
-def _key_figures(clean: DataFrame, customers: Customers) -> dict:
-    size = F.count("*")
-    count, retention = customers.labelled.agg(size, percent(F.count_if(F.col("future_clv") > 0), size)).first()
-    return {
-        "clean_lines": clean.count(),
-        "latest_date": str(customers.latest),
-        "cutoff_date": str(customers.cutoff),
-        "customers": count,
-        "retention_pct": retention,
-    }

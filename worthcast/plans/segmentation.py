@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
+from worthcast.execution import materialize
 from worthcast.incremental.tier_history import last_run, record_run, tier_stretches
 from worthcast.models.clusters import cluster_customers
 from worthcast.models.holdout import mark_holdout, training_rows
@@ -25,7 +26,6 @@ from worthcast.plans.common import (
     train_baseline,
 )
 from worthcast.plans.reports import write_segment_summary
-from worthcast.session import materialize
 from worthcast.sources.tables import has_table, read_table
 from worthcast.storage.releases import publish
 from worthcast.storage.sinks import write_csv

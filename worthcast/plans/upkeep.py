@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.money import money_as_double
 from worthcast.incremental import history
-from worthcast.incremental.customers import add_feed_lines, seed_customers, stored_features
-from worthcast.operators.cleaning import clean_lines
+from worthcast.incremental.customers import seed_customers, stored_features, update_customers
 from worthcast.plans.common import clean_history, open_store, raw_history
 from worthcast.sources.feed import monthly_batches, read_feed
 from worthcast.sources.tables import read_table
@@ -25,7 +24,7 @@ def apply_invoice_corrections(spark: SparkSession, data_dir: str, settings: Sett
     """Bring reissued and voided invoices into the stored history, and return all its lines, uncleaned."""
     store = _stored_history(spark, data_dir, settings)
     history.apply_corrections(store, read_table(spark, data_dir, "invoice_corrections"))
-    return store.read(history.HISTORY).drop("line_id")
+    return history.stored_lines(store)
 
 
 def upsert_customer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,9 +32,7 @@ def upsert_customer_features(spark: SparkSession, data_dir: str, settings: Setti
     store = open_store(spark, settings, "customer_features")
     seed_customers(store, clean_history(spark, data_dir, settings))
     for batch in monthly_batches(read_feed(spark, data_dir)):
-        if batch.name not in store.batches:
-            with store.batch(batch.name) as changes:
-                add_feed_lines(changes, clean_lines(batch.rows, settings.cancellation_prefix))
+        update_customers(store, batch, settings.cancellation_prefix)
     return stored_features(store, settings.aov_basis)
 
 

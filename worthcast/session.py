@@ -1,36 +1,33 @@
-"""The Spark session, its shared folder, and helpers that control how a DataFrame is held."""
+"""The Spark session and the folder that its executors share."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from worthcast.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+
+_SESSION_DEFAULTS = {
+    "spark.app.name": "worthcast",
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # A task that writes up to five years of monthly folders then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and all sizing are left to ``options`` and spark-submit."""
-    defaults = {
-        "spark.app.name": "worthcast",
-        "spark.ui.enabled": "false",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.config(map={**defaults, **(options or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**_SESSION_DEFAULTS, **(options or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,44 +46,3 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/worthcast-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where later steps find them even if executors are lost."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a stored input before costly per-row work. A large input is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
-
-
-def task_count(spark: SparkSession) -> int:
-    """A fixed number of tasks for a step whose cost far exceeds its input, which adaptive coalescing would starve."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of keys for broadcast if it measures small enough; otherwise its join shuffles as usual.
-
-    Adaptive execution would make the same choice, but only after shuffling the large side.
-    """
-    widths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind == "string"]
-    size = stored.agg(F.sum(sum(widths, F.lit(16 * len(stored.columns))))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
-
-
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]], at_once: int = 4) -> list:
-    """Run independent Spark actions side by side, and return their results in order."""
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A literal table. Built through Arrow, it has a known size and needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

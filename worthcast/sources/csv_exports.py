@@ -7,9 +7,11 @@ field made a record unreadable.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worthcast.sources.folders import read_folder
 from worthcast.sources.schema import ACCEPTED, HEADERS, LINE_COLUMNS, REJECTED, type_fields
 from worthcast.sources.tables import has_table, read_table
 
+SKIPPED = "skipped"
 MALFORMED = "malformed"
 
 _ARCHIVE = "export_lines"
@@ -18,33 +20,36 @@ _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
-def received_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per text line: of the CSV files in ``folder``, or of its ``export_lines`` table if it has one."""
+def received_exports(spark: SparkSession, folder: str, landed: DataFrame | None = None) -> DataFrame:
+    """One row per text line: of the CSV files in ``folder``, or of its ``export_lines`` table if it has one.
+
+    ``landed`` spares old files from being opened, as in ``read_folder``.
+    """
     if has_table(spark, folder, _ARCHIVE):
         return read_table(spark, folder, _ARCHIVE).select("file_name", "raw_text")
-    files = spark.read.schema("raw_text string").text(folder, pathGlobFilter="*.{csv,CSV,csv.gz}")
-    return files.select("_metadata.file_name", "raw_text")
+    lines = read_folder(spark, folder, "text", landed, pathGlobFilter="*.{csv,CSV,csv.gz}")
+    return lines.select("file_name", F.col("value").alias("raw_text"))
 
 
 def parse_exports(export_lines: DataFrame) -> DataFrame:
-    """One record per line that is neither empty nor a header.
+    """One record per line, typed by the canonical schema, whose ``outcome`` accounts for it.
 
-    ``outcome`` is ``accepted`` or ``rejected``. A rejected record keeps its ``raw_text`` and has a ``reason``:
-    ``malformed`` for broken quoting or a wrong field count, otherwise the first unreadable field.
+    Empty lines and headers are ``skipped``; the others are ``accepted`` or ``rejected``. A rejected record keeps its
+    ``raw_text`` and has a ``reason``: ``malformed`` for broken quoting or a wrong field count, otherwise the first
+    unreadable field.
     """
     text = F.col("raw_text")
+    is_skipped = (text == "") | text.startswith(HEADERS["invoice_no"])
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
     fields = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), quoted_fields)
-    split = (
-        export_lines.where((text != "") & ~text.startswith(HEADERS["invoice_no"]))
-        .select("file_name", "raw_text", fields.alias("fields"))
-        .withColumns({name: _unquoted(F.get("fields", i)) for i, name in enumerate(LINE_COLUMNS)})
+    split = export_lines.select("file_name", "raw_text", F.when(~is_skipped, fields).alias("fields")).withColumns(
+        {name: _unquoted(F.get("fields", place)) for place, name in enumerate(LINE_COLUMNS)}
     )
-    reason = F.when(F.size("fields") == len(LINE_COLUMNS), F.col("reason")).otherwise(MALFORMED)
+    reason = F.when(F.size("fields") == len(LINE_COLUMNS), F.col("reason")).when(~is_skipped, MALFORMED)
     return type_fields(split).select(
         "file_name",
         *LINE_COLUMNS,
-        F.when(reason.isNull(), ACCEPTED).otherwise(REJECTED).alias("outcome"),
+        F.when(is_skipped, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(REJECTED).alias("outcome"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), text).alias("raw_text"),
     )

@@ -3,8 +3,8 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
+from worthcast.sources.folders import file_stream
 from worthcast.sources.schema import conform_lines
 from worthcast.storage import files
 
@@ -29,12 +29,6 @@ def read_lines(spark: SparkSession, path: str, date_format: str | None = None) -
     return conform_lines(spark.read.parquet(path), date_format)
 
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of arriving files with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -12,9 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthcast.session import materialize
-from worthcast.sources.schema import ACCEPTED, HEADERS, LINE_COLUMNS, LINE_TYPES, REJECTED, REQUIRED_COLUMNS, type_fields
-from worthcast.sources.tables import file_stream, has_table, read_table, stream_table
+from worthcast.execution import materialize
+from worthcast.sources.folders import file_stream, read_folder
+from worthcast.sources.schema import (
+    ACCEPTED,
+    HEADERS,
+    LINE_COLUMNS,
+    LINE_TYPES,
+    REJECTED,
+    REQUIRED_COLUMNS,
+    type_fields,
+)
+from worthcast.sources.tables import has_table, read_table, stream_table
 from worthcast.sources.xlsx import DAMAGE, FirstSheet, plain_digits
 
 WORKBOOK_SCHEMA = "workbook_id bigint, file_name string, file_bytes binary"
@@ -26,7 +35,7 @@ FILE_OUTCOMES = (FILE_OK, FILE_UNREADABLE, FILE_MISSING_COLUMNS)
 
 _ARCHIVE = "workbooks"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FOLDER_OPTIONS = {"format": "binaryFile", "pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
+_FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
 _CELLS_SCHEMA = (
     "workbook_id bigint, file_name string, status string, problem string, digest binary, "
     "row_no int, cells array<string>"
@@ -43,24 +52,26 @@ _CELLS_TYPES = {
 _ROWS_PER_BATCH = 10_000
 
 
-def received_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per workbook: the xlsx files in and below ``folder``, or its ``workbooks`` table if it has one."""
+def received_workbooks(spark: SparkSession, folder: str, landed: DataFrame | None = None) -> DataFrame:
+    """One row per workbook: the xlsx files in and below ``folder``, or its ``workbooks`` table if it has one.
+
+    ``landed`` spares old files from being opened, as in ``read_folder``.
+    """
     if has_table(spark, folder, _ARCHIVE):
         return read_table(spark, folder, _ARCHIVE)
-    return _identified_by_path(spark.read.load(folder, **_FOLDER_OPTIONS))
+    return _identified_by_path(read_folder(spark, folder, "binaryFile", landed, **_FOLDER_OPTIONS))
 
 
 def arriving_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``received_workbooks`` as a stream. Senders must move files in whole, not write them in place."""
     if has_table(spark, folder, _ARCHIVE):
         return stream_table(spark, folder, _ARCHIVE, WORKBOOK_SCHEMA, files_per_batch)
-    return _identified_by_path(file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).load(folder, **_FOLDER_OPTIONS))
+    files = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).load(folder, "binaryFile", **_FOLDER_OPTIONS)
+    return _identified_by_path(files.withColumn("file_name", F.col("_metadata.file_path")))
 
 
 def _identified_by_path(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.xxhash64("path").alias("workbook_id"), F.col("path").alias("file_name"), F.col("content").alias("file_bytes")
-    )
+    return files.select(F.xxhash64("file_name").alias("workbook_id"), "file_name", F.col("content").alias("file_bytes"))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:

@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in and below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty file, and tell whether this call was the one that made it."""
     file_system, location = _locate(spark, path)

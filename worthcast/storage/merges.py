@@ -5,26 +5,37 @@ key's highest revision, and ``compact`` drops the others now and then.
 """
 
 from collections.abc import Callable, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthcast.storage.store import Changes, Store, Table
+from worthcast.storage import files
+from worthcast.storage.store import Changes, Store, Table, partition_of
 
 REVISION = "revision"
 MAX_FOLDERS_PER_PARTITION = 64
 
 
+def run_batch(store: Store, step: Callable[[Changes], object], name: str | None = None) -> None:
+    """Apply ``step`` as one batch and compact what it wrote to. A named batch that has finished before is skipped."""
+    if name in store.batches:
+        return
+    with store.batch(name) as changes:
+        step(changes)
+    for table in changes.folders:
+        compact(store, table, MAX_FOLDERS_PER_PARTITION)
+
+
 def insert_new(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
     """Store each row whose key is not stored yet, once, and return those rows.
 
     Copies of a row fall in the same partition, so only the batch's own partitions are searched.
     """
-    key = list(table.key)
-    is_pruned = table.partitioning is not None and table.name in changes.store.folders
-    stored = changes.store.read(table, table.partitioning.values_in(rows) if is_pruned else None)
+    key, store = list(table.key), changes.store
+    partitions = table.partitioning.values_in(rows) if table.partitioning and store.folders(table) else None
     # Narrowing the stored keys to the batch first lets a small batch be joined without shuffling the table.
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
+    known = store.read(table, partitions).select(key).join(rows.select(key).distinct(), key, "left_semi")
     return changes.append(table, rows.dropDuplicates(key).join(known, key, "left_anti"))
 
 
@@ -35,29 +46,40 @@ def upsert(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
 
 def current_rows(store: Store, table: Table, among: DataFrame | None = None) -> DataFrame:
     """The latest row of every key, or only of the keys found in ``among``."""
-    key = list(table.key)
-    stored = store.read(table)
+    key, stored = list(table.key), store.read(table)
     if among is not None:
-        stored = stored.join(among.select(key), key, "left_semi")
-    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(REVISION)))
-    return stored.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", REVISION)
+        stored = stored.join(among.select(key).distinct(), key, "left_semi")
+    return _latest_revisions(stored, table).drop(REVISION)
 
 
 def accumulate(
     changes: Changes, table: Table, additions: DataFrame, folds: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
     """Fold ``additions`` into running totals, each column by its aggregate in ``folds``; return the changed rows."""
-    key = list(table.key)
-    before = current_rows(changes.store, table, among=additions.select(key).distinct())
-    combined = additions.select(*key, *folds).unionByName(before)
-    return upsert(changes, table, combined.groupBy(key).agg(*[fold(name).alias(name) for name, fold in folds.items()]))
+    combined = additions.select(*table.key, *folds).unionByName(current_rows(changes.store, table, among=additions))
+    totals = combined.groupBy(*table.key).agg(*[fold(name).alias(name) for name, fold in folds.items()])
+    return upsert(changes, table, totals)
 
 
-def compact(store: Store, table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
-    """Rewrite the partitions that many batches have scattered over more than ``max_folders`` folders."""
-    crowded = [name for name, folders in store.folders.get(table.name, {}).items() if len(folders) > max_folders]
-    if not crowded:
-        return
-    rows = store.read(table, crowded)
-    with store.batch() as changes:
-        changes.replace(table, current_rows(store, table) if REVISION in rows.columns else rows, crowded)
+def compact(store: Store, table: Table, max_folders: int) -> None:
+    """Merge the small folders of each partition that many batches have scattered over more than ``max_folders``."""
+    partitions = [list(group) for _, group in groupby(sorted(store.folders(table), key=partition_of), partition_of)]
+    small = [folder for folders in partitions if len(folders) > max_folders for folder in _small_ones(store, folders)]
+    if small:
+        rows = store.read_folders(table, small)
+        with store.batch() as changes:
+            changes.replace(table, small, _latest_revisions(rows, table) if REVISION in rows.columns else rows)
+
+
+def _small_ones(store: Store, folders: list[str]) -> list[str]:
+    """All but the old folders that outweigh everything after them, so a trickle of rows never rewrites the bulk."""
+    sizes = [files.size_of(store.spark, f"{store.root}/{folder}") for folder in folders]
+    kept = 0
+    while kept < len(folders) and sizes[kept] > sum(sizes[kept + 1 :]):
+        kept += 1
+    return folders[kept:]
+
+
+def _latest_revisions(rows: DataFrame, table: Table) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(REVISION)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

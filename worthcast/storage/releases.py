@@ -2,7 +2,7 @@
 
 Each run writes a new numbered folder, ``v000001``, ``v000002`` and so on, and finishes it with a ``_RELEASE.json``
 file. Readers take the highest folder that has one. A stopped run is thus never seen, no data is moved, and nothing
-is ever deleted.
+is ever deleted; ``superseded_folders`` tells an operator what may be.
 """
 
 import json
@@ -17,6 +17,8 @@ from worthcast.errors import ConcurrentWriteError, NotPublishedError
 from worthcast.storage import files
 
 MARKER = "_RELEASE.json"
+# The note in which a release names the earlier ones whose files it still uses.
+BUILDS_ON = "builds_on"
 
 
 @dataclass(frozen=True)
@@ -66,5 +68,12 @@ def current_release(spark: SparkSession, root: str, subject: str = "output") ->
     return release
 
 
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The older and the abandoned releases under ``root`` that the current one does not need."""
+    current = current_release(spark, root)
+    older = [Release(root, number).name for number in sorted(_numbers(spark, root)) if number < current.number]
+    return [f"{root}/{name}" for name in older if name not in current.notes.get(BUILDS_ON, ())]
+
+
 def _numbers(spark: SparkSession, root: str) -> list[int]:
     return [int(name[1:]) for name in files.list_names(spark, root) if re.fullmatch(r"v\d{6,}", name)]

@@ -4,8 +4,8 @@ A batch writes only its new files, into a release of its own. The release's mark
 that make up each table from then on. A store has one writer at a time.
 """
 
-import copy
-from collections.abc import Callable, Iterable, Iterator
+import posixpath
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,17 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from worthcast.errors import ConcurrentWriteError
-from worthcast.session import small_table
+from worthcast.execution import small_table
 from worthcast.storage import files
-from worthcast.storage.releases import Release, find_release, publish
+from worthcast.storage.releases import BUILDS_ON, Release, find_release, publish
 
-_UNPARTITIONED = ""
 # What Spark calls the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Folders = dict[str, list[str]]
-"""The folders that hold a table, relative to the store and keyed by partition."""
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -49,6 +45,11 @@ class Table:
     partitioning: Partitioning | None = None
 
 
+def partition_of(folder: str) -> str:
+    """The partition value in the name of a table's folder; empty if the table is not partitioned."""
+    return posixpath.basename(folder).partition("=")[2]
+
+
 class Store:
     """The tables under one folder, as of the last finished batch."""
 
@@ -63,13 +64,22 @@ class Store:
         return self._release.notes["batches"] if self._release else []
 
     @property
-    def folders(self) -> dict[str, Folders]:
-        """The folders in use, by table name. Data folders that are not listed are no longer read."""
+    def _tables(self) -> dict[str, list[str]]:
         return self._release.notes["tables"] if self._release else {}
 
+    def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold a table or some of its partitions, relative to the root and oldest first."""
+        return _within(self._tables.get(table.name, []), partitions)
+
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """A table's rows, optionally only those of some partitions. A table never written to is empty."""
-        return _read(self, table, self.folders.get(table.name, {}), partitions)
+        return self.read_folders(table, self.folders(table, partitions))
+
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        if not folders:
+            return small_table(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
 
     @contextmanager
     def batch(self, name: str | None = None) -> Iterator["Changes"]:
@@ -79,52 +89,49 @@ class Store:
             yield changes
             if find_release(self.spark, self.root) != self._release:
                 raise ConcurrentWriteError(f"another job has changed {self.root}")
-            release.notes.update(batches=self.batches + ([name] if name else []), tables=changes.folders)
+            tables = self._tables | {table.name: folders for table, folders in changes.folders.items()}
+            release.notes.update(batches=self.batches + ([name] if name else []), tables=tables)
+            release.notes[BUILDS_ON] = sorted({folder.split("/")[0] for used in tables.values() for folder in used})
         self._release = release
 
 
 class Changes:
-    """The writes of one unfinished batch."""
+    """The writes of one unfinished batch, at most one per table. ``folders`` is what those tables will consist of."""
 
     def __init__(self, store: Store, release: Release):
         self.store = store
         self.release = release
-        self.folders = copy.deepcopy(store.folders)
-        self._written: dict[str, Folders] = {}
+        self.folders: dict[Table, list[str]] = {}
+        self._written: dict[Table, list[str]] = {}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, at most once per table and batch, and return them as ``added`` does."""
-        self._written[table.name] = self._write(table, rows)
-        for partition, folders in self._written[table.name].items():
-            self.folders.setdefault(table.name, {}).setdefault(partition, []).extend(folders)
-        return self.added(table)
+        """Add rows, and return them as ``added`` does."""
+        return self.replace(table, [], rows)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
-        """Retire the present rows of ``partitions`` and add ``rows``. Other partitions keep their files."""
-        for partition in partitions:
-            self.folders.get(table.name, {}).pop(partition, None)
-        return self.append(table, rows)
+    def replace(self, table: Table, folders: Iterable[str], rows: DataFrame) -> DataFrame:
+        """Retire some of a table's folders and add ``rows``. The other folders keep their files."""
+        self._written[table] = self._write(table, rows)
+        self.folders[table] = sorted(set(self.store.folders(table)).difference(folders)) + self._written[table]
+        return self.added(table)
 
     def added(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """What this batch has written to a table, read back so that later steps do not compute it again."""
-        return _read(self.store, table, self._written.get(table.name, {}), partitions)
+        return self.store.read_folders(table, _within(self._written[table], partitions))
 
-    def _write(self, table: Table, rows: DataFrame) -> Folders:
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         path, relative = self.release.path(table.name), f"{self.release.name}/{table.name}"
         columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(table.schema)]
         if table.partitioning is None:
             rows.select(*columns).write.parquet(path)
-            return {_UNPARTITIONED: [relative]}
+            return [relative]
         partition = table.partitioning.name
         # Rows are written where they are. Ledgers arrive roughly in time order, so a task meets few partitions.
         rows.select(*columns, table.partitioning.value().alias(partition)).write.parquet(path, partitionBy=partition)
-        names = [name for name in files.list_names(self.store.spark, path) if name.startswith(f"{partition}=")]
-        return {name.partition("=")[2]: [f"{relative}/{name}"] for name in names}
+        return sorted(f"{relative}/{name}" for name in files.list_names(self.store.spark, path) if partition_of(name))
 
 
-def _read(store: Store, table: Table, folders: Folders, partitions: Iterable[str] | None = None) -> DataFrame:
-    chosen = folders if partitions is None else sorted(set(partitions))
-    paths = [f"{store.root}/{folder}" for partition in chosen for folder in folders.get(partition, [])]
-    if not paths:
-        return small_table(store.spark, [], table.schema)
-    return store.spark.read.schema(table.schema).parquet(*paths)
+def _within(folders: list[str], partitions: Iterable[str] | None) -> list[str]:
+    if partitions is None:
+        return folders
+    wanted = set(partitions)
+    return [folder for folder in folders if partition_of(folder) in wanted]

@@ -7,18 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.dates import whole_days
 from worthcast.functions.money import MONEY_TYPE
-from worthcast.incremental.customers import CUSTOMER_TABLES, add_feed_lines, seed_customers
-from worthcast.incremental.intake import COUNTED_LINES
+from worthcast.incremental.customers import add_feed_lines, seed_customers
+from worthcast.incremental.intake import COUNTED_LINES, SEED_BATCH
 from worthcast.models.saved import SavedBaseline
 from worthcast.operators.cleaning import clean_lines, dated
 from worthcast.operators.features import with_features
 from worthcast.operators.tiers import assign_tiers
-from worthcast.storage.merges import accumulate, current_rows, insert_new, upsert
+from worthcast.storage.merges import accumulate, current_rows, insert_new, run_batch, upsert
 from worthcast.storage.store import Changes, Store, Table
 from worthcast.streaming.runner import start_stream
 
-_SEED = "last_seen"
-
 CUSTOMER_SCORES = Table(
     "customer_scores",
     "customer_id bigint, last_purchase timestamp_ntz, tenure_days bigint, frequency bigint, monetary_value double, "
@@ -43,8 +41,7 @@ def track_scores(feed: DataFrame, clean_history: DataFrame, baseline: SavedBasel
         upsert(changes, CUSTOMER_SCORES, assign_tiers(baseline.model.score(features), baseline.edges))
 
     seed_customers(store, clean_history)
-    sales = _sales(feed, settings)
-    return start_stream(sales, store, apply, [CUSTOMER_SCORES, *CUSTOMER_TABLES], settings.poll_seconds)
+    return start_stream(_sales(feed, settings), store, apply, settings.poll_seconds)
 
 
 def track_returns(
@@ -62,11 +59,9 @@ def track_returns(
         )
         accumulate(changes, RETURNS, purchases, {"last_seen": F.max, "returned_at": F.min, "revenue_since": F.sum})
 
-    if _SEED not in store.batches:
-        with store.batch(_SEED) as seeding:
-            last_seen = dated(clean_history).groupBy("customer_id").agg(F.max("invoice_date").alias("last_seen"))
-            seeding.append(LAST_SEEN, last_seen)
-    return start_stream(_sales(feed, settings), store, apply, [RETURNS, COUNTED_LINES], settings.poll_seconds)
+    last_seen = dated(clean_history).groupBy("customer_id").agg(F.max("invoice_date").alias("last_seen"))
+    run_batch(store, lambda changes: changes.append(LAST_SEEN, last_seen), SEED_BATCH)
+    return start_stream(_sales(feed, settings), store, apply, settings.poll_seconds)
 
 
 def returned_customers(store: Store) -> DataFrame:

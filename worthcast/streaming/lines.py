@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.money import MONEY_TYPE
 from worthcast.incremental.intake import BY_SENT_WEEK
-from worthcast.incremental.landing import WORKBOOK_RECORDS, add_workbooks
+from worthcast.incremental.landing import add_workbooks
 from worthcast.operators.cleaning import clean_lines
 from worthcast.sources.feed import FEED_SCHEMA
 from worthcast.sources.schema import LINE_SCHEMA
@@ -27,7 +27,7 @@ def store_clean_feed(feed: DataFrame, store: Store, settings: Settings = DEFAULT
         insert_new(changes, CLEAN_FEED_LINES, batch)
 
     clean = clean_lines(feed, settings.cancellation_prefix)
-    return start_stream(clean, store, apply, [CLEAN_FEED_LINES], settings.poll_seconds)
+    return start_stream(clean, store, apply, settings.poll_seconds)
 
 
 def store_clean_workbooks(files: DataFrame, store: Store, settings: Settings = DEFAULTS) -> StreamingQuery:
@@ -36,4 +36,4 @@ def store_clean_workbooks(files: DataFrame, store: Store, settings: Settings = D
     def apply(changes: Changes, batch: DataFrame) -> None:
         changes.append(CLEAN_WORKBOOK_LINES, clean_lines(add_workbooks(changes, batch), settings.cancellation_prefix))
 
-    return start_stream(files, store, apply, [WORKBOOK_RECORDS, CLEAN_WORKBOOK_LINES], settings.poll_seconds)
+    return start_stream(files, store, apply, settings.poll_seconds)

@@ -1,32 +1,25 @@
 """Connecting a stream to a store."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from worthcast.storage.merges import compact
-from worthcast.storage.store import Changes, Store, Table
+from worthcast.storage.merges import run_batch
+from worthcast.storage.store import Changes, Store
 
 
 def start_stream(
-    rows: DataFrame,
-    store: Store,
-    apply: Callable[[Changes, DataFrame], object],
-    tables: Iterable[Table],
-    poll_seconds: int | None = None,
+    rows: DataFrame, store: Store, apply: Callable[[Changes, DataFrame], object], poll_seconds: int | None = None
 ) -> StreamingQuery:
-    """Apply each micro-batch as one batch of ``store``, compacting ``tables`` as they fragment.
+    """Apply each micro-batch as one batch of ``store``.
 
     Spark replays a micro-batch that was cut short, so ``apply`` must ignore rows that it has stored before. Without
     ``poll_seconds`` the stream ends once it has taken in everything that had arrived.
     """
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
-        with store.batch() as changes:
-            apply(changes, batch)
-        for table in tables:
-            compact(store, table)
+        run_batch(store, lambda changes: apply(changes, batch))
 
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/_stream")

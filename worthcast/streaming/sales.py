@@ -58,7 +58,7 @@ def track_daily_revenue(feed: DataFrame, store: Store, settings: Settings = DEFA
         accumulate(changes, DAILY_REVENUE, additions, {"line_count": F.sum, "units": F.sum, "revenue": F.sum})
 
     sales = dated(clean_lines(feed, settings.cancellation_prefix))
-    return start_stream(sales, store, apply, [DAILY_REVENUE, LATE_LINES, COUNTED_LINES], settings.poll_seconds)
+    return start_stream(sales, store, apply, settings.poll_seconds)
 
 
 def track_quick_cancellations(feed: DataFrame, store: Store, settings: Settings = DEFAULTS) -> StreamingQuery:
@@ -87,7 +87,7 @@ def track_quick_cancellations(feed: DataFrame, store: Store, settings: Settings
             F.when(clean, line_value(F.col("quantity"), F.col("unit_price"))).alias("revenue"),
         )
     )
-    return start_stream(events, store, apply, [PRODUCT_EVENTS, QUICK_CANCELLATIONS], settings.poll_seconds)
+    return start_stream(events, store, apply, settings.poll_seconds)
 
 
 def _delay() -> Column:
