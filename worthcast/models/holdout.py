@@ -35,7 +35,9 @@ def mark_holdout(customers: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         held_out = math.ceil(share * size)
         return [held_out - 1, min(held_out, size - 1)]
 
-    lead = F.conv(F.substring(_shuffle_hash(settings), 1, _LEADING_DIGITS), 16, 10).cast("double")
+    # Hashes are spread evenly, so this puts the boundary close to zero, where the search starts with its finest bins.
+    expected = math.floor(share * 16**_LEADING_DIGITS)
+    lead = F.conv(F.substring(_shuffle_hash(settings), 1, _LEADING_DIGITS), 16, 10).cast("bigint") - expected
     boundary = order_statistics(as_series(customers.select(lead.alias("lead")), ["lead"]), around_boundary)["lead"]
     if len(set(boundary)) < 2:
         return number_holdout(customers, settings).drop("split_position")

@@ -1,8 +1,8 @@
 """Exact quantiles that neither sort the values nor gather them in one task, as Spark's ``percentile`` would.
 
 A first pass counts the values in logarithmic bins, which shows the bin that holds each wanted position. Every
-further pass splits only those bins, until each holds a single value. Passes shuffle nothing but counts, and two of
-them are enough for a few hundred thousand values, four for a few hundred billion.
+further pass splits only those bins, until the position is that of a bin's smallest or largest value. Passes shuffle
+nothing but counts, and typically two of them are enough for a million values, four for a trillion.
 """
 
 import math
@@ -17,7 +17,7 @@ from worthcast.execution import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-_BINS_PER_LOG_UNIT = 32
+_BINS_PER_LOG_UNIT = 64
 _PIECES_PER_SPLIT = 2048
 
 Positions = Callable[[int], Sequence[float]]
@@ -31,6 +31,12 @@ class _Bin(NamedTuple):
     low: float
     high: float
 
+    def value_at(self, rank: int) -> float | None:
+        """The value at a rank inside this bin, if its two ends give it away."""
+        if rank == self.start or self.low == self.high:
+            return self.low
+        return self.high if rank == self.start + self.size - 1 else None
+
 
 def as_series(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Stack numeric columns as ``series``, the column's name, and ``value``."""
@@ -56,14 +62,13 @@ def order_statistics(values: DataFrame, positions: Positions) -> dict[str, list[
     ranks = {series: {*map(math.floor, places), *map(math.ceil, places)} for series, places in wanted.items()}
     found = defaultdict(dict)
     while histogram:
-        mixed = []
+        undecided = []
         for part in histogram:
-            held = [rank for rank in ranks[part.series] if part.start <= rank < part.start + part.size]
-            if part.low == part.high:
-                found[part.series].update(dict.fromkeys(held, part.low))
-            elif held:
-                mixed.append(part)
-        histogram = _split(values, mixed) if mixed else []
+            held = {rank: part.value_at(rank) for rank in ranks[part.series] if 0 <= rank - part.start < part.size}
+            found[part.series].update(held)
+            if None in held.values():
+                undecided.append(part)
+        histogram = _split(values, undecided) if undecided else []
     return defaultdict(list, {s: [_interpolate(found[s], place) for place in places] for s, places in wanted.items()})
 
 
