@@ -21,9 +21,9 @@ def _text(**fields: str) -> str:
     return ",".join({**_GOOD, **fields}.values())
 
 
-def _parsed(spark, texts) -> list:
-    lines = [(f"{number:03}", text) for number, text in enumerate(texts)]
-    return parse_exports(small_table(spark, lines, "file_name string, raw_text string")).orderBy("file_name").collect()
+def _parsed(spark, texts, date_format: str | None = None) -> list:
+    rows = [(f"{number:03}", text) for number, text in enumerate(texts)]
+    return sorted(parse_exports(small_table(spark, rows, "file_name string, raw_text string"), date_format).collect())
 
 
 def test_readable_fields(spark):
@@ -59,6 +59,13 @@ def test_unreadable_fields(spark):
     assert [record["reason"] for record in records] == [name for name, _ in cases]
 
 
+def test_a_senders_own_date_format_is_read_beside_the_standard_one(spark):
+    dates = ["10/3/2024 2:30", "2023-03-14 09:20:00", "30/2/2024 8:00"]
+    records = _parsed(spark, [_text(invoice_date=text) for text in dates], date_format="d/M/yyyy H:mm")
+    expected = [at("2024-03-10 02:30"), at("2023-03-14 09:20"), "rejected"]
+    assert [record["invoice_date"] or record["outcome"] for record in records] == expected
+
+
 def test_every_line_is_accounted_for(spark):
     cases = {
         "": ("skipped", None),

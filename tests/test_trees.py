@@ -14,7 +14,7 @@ from worthcast.execution import materialize, small_table
 from worthcast.models.explanations import permutation_errors, shapley_effects
 from worthcast.models.holdout import held_out_rows, number_holdout, training_rows
 from worthcast.models.saved import load_forest, save_forest
-from worthcast.models.trees import fit_forest, predict, rank_features
+from worthcast.models.trees import fit_forest, predict, rank_features, tree_samples
 from worthcast.models.tuning import best_candidate
 from worthcast.operators.features import FEATURES, LABEL
 from worthcast.plans import ensembles
@@ -55,6 +55,14 @@ def test_the_forest_does_not_depend_on_row_order_or_partitioning(planted, forest
     assert_same_rows(predict(again, planted), predict(forest, planted))
 
 
+def test_the_labels_that_trees_see_add_up_alike_in_any_order(planted):
+    labels, seen = frame(planted)[LABEL], frame(tree_samples(planted))[LABEL]
+    assert list(seen) == pytest.approx(list(labels), abs=1e-5)
+    assert seen.between(labels.min(), labels.max()).all()
+    inner = np.sort(seen)[1:-1]
+    assert len({np.cumsum(np.random.default_rng(seed).permutation(inner))[-1] for seed in range(20)}) == 1
+
+
 def test_a_saved_forest_scores_the_same_and_brings_its_settings(spark, planted, forest, tmp_path):
     with pytest.raises(NotPublishedError, match="no complete forest model"):
         load_forest(spark, str(tmp_path))

@@ -16,7 +16,7 @@ class Settings:
     """What a run may vary. Every field is also a command-line option."""
 
     output_dir: str | None = _setting(None, "folder for what a job stores; a new one in the shared folder if unset")
-    date_format: str | None = _setting(None, "Spark datetime pattern, for inputs whose invoice_date is text")
+    date_format: str | None = _setting(None, "Spark pattern of invoice dates that come as text, such as d/M/yyyy H:mm")
     cancellation_prefix: str = _setting(CANCELLATION_PREFIX, "start of the invoice numbers that mark cancellations")
     horizon_months: int = _setting(3, "length of the period whose revenue is predicted")
     aov_basis: str = _setting("line", "whether average order value is taken per 'line' or per 'order'")

@@ -34,6 +34,11 @@ def parse_whole_number(text: Column, integer_type: str) -> Column:
     )
 
 
-def parse_timestamp(text: Column) -> Column:
-    """A real date and time written like ``2023-03-14 09:20:00``."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column, date_format: str | None = None) -> Column:
+    """A real date and time written like ``2023-03-14 09:20:00``, or else in ``date_format``."""
+    standard = F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    if date_format is None:
+        return standard
+    # This only tests the text. Its value would be shifted in the hour that the session's time zone skips.
+    is_readable = F.try_to_timestamp(text, F.lit(date_format)).isNotNull()
+    return F.coalesce(standard, F.when(is_readable, F.to_timestamp_ntz(text, F.lit(date_format))))

@@ -32,16 +32,17 @@ def landed_workbooks(store: Store) -> DataFrame:
     return store.read(WORKBOOK_RECORDS, FILE_OUTCOMES).select("workbook_id", "file_name")
 
 
-def add_workbooks(changes: Changes, files: DataFrame) -> DataFrame:
+def add_workbooks(changes: Changes, files: DataFrame, date_format: str | None = None) -> DataFrame:
     """Land the workbooks that the store has not seen, as part of an open batch, and return their accepted lines."""
     landed = landed_workbooks(changes.store)
-    changes.append(WORKBOOK_RECORDS, decode_workbooks(spread(files).join(landed, landed.columns, "left_anti")))
+    new_files = spread(files).join(landed, landed.columns, "left_anti")
+    changes.append(WORKBOOK_RECORDS, decode_workbooks(new_files, date_format))
     return _line_columns(changes.added(WORKBOOK_RECORDS, [ACCEPTED]))
 
 
-def land_workbooks(store: Store, files: DataFrame) -> None:
+def land_workbooks(store: Store, files: DataFrame, date_format: str | None = None) -> None:
     """``add_workbooks`` as a batch of its own."""
-    run_batch(store, lambda changes: add_workbooks(changes, files))
+    run_batch(store, lambda changes: add_workbooks(changes, files, date_format))
 
 
 def workbook_lines(store: Store) -> DataFrame:
@@ -55,12 +56,12 @@ def workbook_quarantine(store: Store) -> DataFrame:
     return set_aside.select("workbook_id", "file_name", "row_no", "reason", "raw_cells")
 
 
-def land_exports(store: Store, export_lines: DataFrame) -> None:
+def land_exports(store: Store, export_lines: DataFrame, date_format: str | None = None) -> None:
     """Land the lines of the CSV exports whose file names the store has not seen."""
     new_lines = spread(export_lines).join(store.read(EXPORT_FILES), "file_name", "left_anti")
 
     def land(changes: Changes) -> None:
-        records = changes.append(EXPORT_RECORDS, parse_exports(new_lines))
+        records = changes.append(EXPORT_RECORDS, parse_exports(new_lines, date_format))
         changes.append(EXPORT_FILES, records.select("file_name").distinct())
 
     run_batch(store, land)

@@ -1,12 +1,14 @@
 """What a model's scores owe to each feature, overall and customer by customer."""
 
-from math import comb
+import math
+from collections import defaultdict
+from statistics import mean
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthcast.execution import materialize, spread
+from worthcast.execution import materialize, small_table, spread
 from worthcast.models.trees import predict
 from worthcast.operators.features import FEATURES, LABEL
 from worthcast.operators.ordering import number_rows
@@ -37,17 +39,15 @@ def permutation_errors(model: PipelineModel, held_out: DataFrame, seed: int, rep
         .withColumns({name: F.when(feature == name, F.col("donor")[name]).otherwise(F.col(name)) for name in FEATURES})
     )
     squared_error = F.pow(F.col("predicted_log") - F.col(LABEL), 2).cast(_EXACT)
-    errors = predict(model, variants).groupBy(feature, repeat).agg(
-        F.count("*").alias("test_customers"), F.sqrt(F.sum(squared_error).cast("double") / F.count("*")).alias("rmse")
-    )
-    base, increase = F.col("base_rmse"), F.avg((F.col("rmse") - F.col("base_rmse")).cast(_EXACT)).cast("double")
-    return (
-        errors.withColumn(
-            "base_rmse", F.max(F.when(feature == _UNSHUFFLED, F.col("rmse"))).over(Window.partitionBy("test_customers"))
-        )
-        .where(feature != _UNSHUFFLED)
-        .groupBy(feature, "test_customers", base)
-        .agg((base + increase).alias("shuffled_rmse"), increase.alias("rmse_increase"))
+    trials = predict(model, variants).groupBy(feature, repeat).agg(F.count("*"), F.sum(squared_error)).collect()
+    errors = defaultdict(list)
+    for name, _, size, squares in trials:
+        errors[name].append(math.sqrt(squares / size))
+    (base,) = errors[_UNSHUFFLED]
+    return small_table(
+        held_out.sparkSession,
+        [(name, size, base, mean(errors[name]), mean(errors[name]) - base) for name in FEATURES],
+        "feature string, test_customers bigint, base_rmse double, shuffled_rmse double, rmse_increase double",
     )
 
 
@@ -104,5 +104,5 @@ def shapley_effects(model: PipelineModel, customers: DataFrame, training: DataFr
 def _shapley_weight(blend: int, bit: int) -> float:
     """The signed weight of a blend's score in the Shapley value of the feature at ``bit``."""
     other_own_values = (blend & ~(1 << bit)).bit_count()
-    weight = 1 / (len(FEATURES) * comb(len(FEATURES) - 1, other_own_values))
+    weight = 1 / (len(FEATURES) * math.comb(len(FEATURES) - 1, other_own_values))
     return weight if blend >> bit & 1 else -weight

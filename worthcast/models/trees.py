@@ -4,6 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
 from worthcast.execution import small_table, spread
@@ -16,6 +17,7 @@ VECTOR = "feature_vector"
 
 # Enough room for split statistics to grow one level of all trees in a single pass.
 _SPLIT_MEMORY_MB = 512
+_LABEL_STEP = 2**-16
 
 
 def assembler() -> VectorAssembler:
@@ -23,6 +25,17 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR)
 
 
+def tree_samples(training: DataFrame, *keep: str) -> DataFrame:
+    """The columns that trees learn from, with labels rounded, within their range, to a fine binary grid.
+
+    Tasks' sums are merged in whatever order they arrive, and rounding noise would then decide between equally good
+    splits. Sums of such labels have no noise, so a rerun grows the same trees.
+    """
+    lowest, highest = map(F.lit, training.agg(F.min(LABEL), F.max(LABEL)).first())
+    label = F.least(F.greatest(F.rint(F.col(LABEL) / _LABEL_STEP) * _LABEL_STEP, lowest), highest)
+    return training.select("customer_id", *keep, *FEATURES, label.alias(LABEL))
+
+
 def forest_regressor(settings: Settings = DEFAULTS) -> RandomForestRegressor:
     """A bagged forest that tries every feature at every split, where MLlib's default would try a third of them."""
     return RandomForestRegressor(
@@ -64,7 +77,7 @@ def fit_boosted_trees(
 
 
 def _fit(regressor: RandomForestRegressor | GBTRegressor, training: DataFrame) -> PipelineModel:
-    return Pipeline(stages=[assembler(), regressor]).fit(fixed_layout(training.select("customer_id", *FEATURES, LABEL)))
+    return Pipeline(stages=[assembler(), regressor]).fit(fixed_layout(tree_samples(training)))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from worthcast.config import DEFAULTS, Settings
 from worthcast.execution import run_together
 from worthcast.models.holdout import require_customers
 from worthcast.models.layout import fixed_layout
-from worthcast.models.trees import assembler, forest_regressor
-from worthcast.operators.features import FEATURES, LABEL
+from worthcast.models.trees import assembler, forest_regressor, tree_samples
+from worthcast.operators.features import LABEL
 
 # A fit pauses between tree levels, so a few at a time keep the executors busy.
 _CONCURRENT_FITS = 4
@@ -34,7 +34,7 @@ def cross_validate_forests(
     folds: int = 3,
 ) -> dict[Settings, float]:
     """The mean log RMSE over folds, by ``split_position``, of each combination of depth and leaf size."""
-    layout = fixed_layout(training.select("customer_id", "split_position", *FEATURES, LABEL), _CONCURRENT_FITS)
+    layout = fixed_layout(tree_samples(training, "split_position"), _CONCURRENT_FITS)
     require_customers(layout.count(), needed=folds)
     vectors, fold = assembler().transform(layout), F.col("split_position") % folds
 

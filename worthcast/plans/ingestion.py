@@ -26,13 +26,13 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, settings: Settings = DE
     cleaned yet. Returns all accepted lines with the workbook and sheet row they came from.
     """
     store = open_store(spark, settings, "landed_workbooks")
-    land_workbooks(store, received_workbooks(spark, data_dir, landed_workbooks(store)))
+    land_workbooks(store, received_workbooks(spark, data_dir, landed_workbooks(store)), settings.date_format)
     return workbook_lines(store)
 
 
 def workbook_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for each workbook whether it loads, which headers it lacks, how many rows fail and what it is a copy of."""
-    return audit_workbooks(decode_workbooks(spread(received_workbooks(spark, data_dir))))
+    return audit_workbooks(decode_workbooks(spread(received_workbooks(spark, data_dir)), settings.date_format))
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,11 +42,11 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str, settings: Settings =
     accepted lines, uncleaned, with their file's name.
     """
     store = open_store(spark, settings, "landed_exports")
-    land_exports(store, received_exports(spark, data_dir, store.read(EXPORT_FILES)))
+    land_exports(store, received_exports(spark, data_dir, store.read(EXPORT_FILES)), settings.date_format)
     return exported_lines(store)
 
 
 def csv_export_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the CSV lines that cannot be loaded, each with the reason, for their senders to repair."""
-    records = parse_exports(spread(received_exports(spark, data_dir)))
+    records = parse_exports(spread(received_exports(spark, data_dir)), settings.date_format)
     return records.where(F.col("outcome") == REJECTED).select("file_name", "raw_text", "reason")

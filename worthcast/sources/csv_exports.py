@@ -31,7 +31,7 @@ def received_exports(spark: SparkSession, folder: str, landed: DataFrame | None
     return lines.select("file_name", F.col("value").alias("raw_text"))
 
 
-def parse_exports(export_lines: DataFrame) -> DataFrame:
+def parse_exports(export_lines: DataFrame, date_format: str | None = None) -> DataFrame:
     """One record per line, typed by the canonical schema, whose ``outcome`` accounts for it.
 
     Empty lines and headers are ``skipped``; the others are ``accepted`` or ``rejected``. A rejected record keeps its
@@ -46,7 +46,7 @@ def parse_exports(export_lines: DataFrame) -> DataFrame:
         {name: _unquoted(F.get("fields", place)) for place, name in enumerate(LINE_COLUMNS)}
     )
     reason = F.when(F.size("fields") == len(LINE_COLUMNS), F.col("reason")).when(~is_skipped, MALFORMED)
-    return type_fields(split).select(
+    return type_fields(split, date_format).select(
         "file_name",
         *LINE_COLUMNS,
         F.when(is_skipped, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(REJECTED).alias("outcome"),

@@ -90,7 +90,7 @@ def _or_fail(name: str, original: Column, converted: Column) -> Column:
     return F.when(original.isNotNull(), F.coalesce(converted, F.raise_error(message)))
 
 
-def type_fields(fields: DataFrame) -> DataFrame:
+def type_fields(fields: DataFrame, date_format: str | None = None) -> DataFrame:
     """Type the canonical columns of rows that hold them as text.
 
     Adds ``reason``, the name of the first field that cannot be read, which is null on a good row.
@@ -99,7 +99,7 @@ def type_fields(fields: DataFrame) -> DataFrame:
     text["invoice_date"] = F.trim("invoice_date")
     typed = {
         "quantity": parse_whole_number(F.col("quantity_text"), "int"),
-        "invoice_date": parse_timestamp(F.col("invoice_date_text")),
+        "invoice_date": parse_timestamp(F.col("invoice_date_text"), date_format),
         "unit_price": parse_number(F.col("unit_price_text")),
         "customer_id": parse_whole_number(F.col("customer_id_text"), "bigint"),
     }

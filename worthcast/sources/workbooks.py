@@ -74,14 +74,15 @@ def _identified_by_path(files: DataFrame) -> DataFrame:
     return files.select(F.xxhash64("file_name").alias("workbook_id"), "file_name", F.col("content").alias("file_bytes"))
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, date_format: str | None = None) -> DataFrame:
     """One record for each file and one for each of its non-empty data rows, told apart by ``outcome``.
 
     A row is ``accepted``, or ``rejected`` with the unreadable field in ``reason`` and its cells in ``raw_cells``.
     A file is ``ok``, ``unreadable`` or ``missing_columns``, with details in ``reason`` and a ``digest`` of its bytes.
     """
     records = files.select("workbook_id", "file_name", "file_bytes").mapInArrow(_decode_batches, _CELLS_SCHEMA)
-    typed = type_fields(records.withColumns({name: F.get("cells", i) for i, name in enumerate(LINE_COLUMNS)}))
+    fields = {name: F.get("cells", place) for place, name in enumerate(LINE_COLUMNS)}
+    typed = type_fields(records.withColumns(fields), date_format)
     rejected = F.col("reason").isNotNull()
     has_content = F.greatest(*[F.col(name).isNotNull() for name in ("status", "reason", *LINE_COLUMNS)])
     return typed.where(has_content).select(

@@ -34,6 +34,7 @@ def store_clean_workbooks(files: DataFrame, store: Store, settings: Settings = D
     """Land each arriving workbook once, with its quarantine, and append its clean lines to ``CLEAN_WORKBOOK_LINES``."""
 
     def apply(changes: Changes, batch: DataFrame) -> None:
-        changes.append(CLEAN_WORKBOOK_LINES, clean_lines(add_workbooks(changes, batch), settings.cancellation_prefix))
+        lines = add_workbooks(changes, batch, settings.date_format)
+        changes.append(CLEAN_WORKBOOK_LINES, clean_lines(lines, settings.cancellation_prefix))
 
     return start_stream(files, store, apply, settings.poll_seconds)
