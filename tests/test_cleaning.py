@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, at, line, lines_table
 from worthcast.errors import InputError
 from worthcast.execution import small_table
 from worthcast.operators.cleaning import clean_lines, count_by_rule, removed_lines
-from worthcast.plans.common import raw_history
+from worthcast.plans.inputs import raw_history
 from worthcast.plans.preparation import cleaning_funnel
 from worthcast.sources.schema import conform_lines
 from worthcast.storage.sinks import read_published

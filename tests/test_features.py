@@ -12,8 +12,8 @@ from worthcast.operators.cleaning import clean_lines
 from worthcast.operators.features import FEATURE_TABLE_COLUMNS, attach_target, customer_tables
 from worthcast.operators.periods import cutoff_date, describe_windows, is_past
 from worthcast.operators.retention import overall_retention
-from worthcast.plans.common import build_customers
 from worthcast.plans.customers import rolling_training_tables
+from worthcast.plans.inputs import build_customers
 from worthcast.plans.preparation import split_by_time
 
 CUTOFF = at("2011-02-28 12:00")

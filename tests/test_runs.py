@@ -92,6 +92,11 @@ def test_the_run_ranks_features_as_the_single_job_does(spark, model_dir, small_d
     assert_same_rows(written.items(), ranking)
 
 
+def test_a_saved_forest_is_examined_as_it_was_trained(spark, scored, model_dir, small_dir):
+    predictions = frame(ensembles.predict_forest(spark, small_dir, Settings(model_dir=model_dir, seed=1, trees=1)))
+    pd.testing.assert_frame_equal(predictions[["is_test", "predicted_clv"]], scored[["is_test", "predicted_clv"]])
+
+
 def test_the_run_summary(model_dir, small_dir):
     ((clean_lines, latest, cutoff, customers, retention),) = _report(model_dir, "run_summary").itertuples()
     (bounds,), (rate,) = by_sql("window_bounds", small_dir).fetchall(), by_sql("retention_rate", small_dir).fetchall()
@@ -137,8 +142,8 @@ def test_a_restarted_command_leaves_one_complete_set_of_outputs(spark, tmp_path)
 def test_the_corrected_history_can_be_scored_from_the_command_line(spark, model_dir, small_dir, tmp_path):
     output = ["--output", str(tmp_path)]
     assert main(["job", "apply_invoice_corrections", "--input", small_dir, *output], spark) == 0
-    history = ["--format", "history", "--input", str(tmp_path / "history")]
-    assert main(["score", "--model", model_dir, *history, *output], spark) == 0
+    history = ["--format", "stored", "--input", str(tmp_path / "history")]
+    assert main(["score", "--model-dir", model_dir, *history, *output], spark) == 0
 
     corrected = read_published(spark, str(tmp_path / "results/apply_invoice_corrections"))
     write_part(tmp_path, "invoice_lines", corrected.select(*LINE_COLUMNS).collect(), LINE_SCHEMA)
@@ -151,8 +156,8 @@ def test_the_corrected_history_can_be_scored_from_the_command_line(spark, model_
     [
         (["run", "--test-share", "1.5"], "test_share must lie strictly between 0 and 1"),
         (["run", "--horizon-months", "600"], "found no training customers"),
-        (["run", "--format", "history"], "there is no stored history"),
-        (["score", "--model", "nowhere"], "there is no complete forest model in nowhere"),
+        (["run", "--format", "stored"], "there is no complete table"),
+        (["score", "--model-dir", "nowhere"], "there is no complete forest model in nowhere"),
     ],
 )
 def test_a_mistake_ends_the_command_with_a_plain_message(spark, small_dir, tmp_path, capsys, arguments, message):
@@ -160,6 +165,22 @@ def test_a_mistake_ends_the_command_with_a_plain_message(spark, small_dir, tmp_p
     assert message in capsys.readouterr().err
 
 
+def test_superseded_results_are_listed_but_left_in_place(spark, small_dir, tmp_path, capsys):
+    for _ in range(2):
+        main(["job", "retention_rate", "--input", small_dir, "--output", str(tmp_path)], spark)
+    capsys.readouterr()
+    folder = tmp_path / "results/retention_rate"
+    assert main(["superseded", str(folder)], spark) == 0
+    assert capsys.readouterr().out.splitlines() == [str(folder / "v000001")]
+    assert (folder / "v000001").is_dir()
+
+
+def test_scoring_insists_on_a_model(capsys):
+    with pytest.raises(SystemExit):
+        main(["score", "--input", "lines", "--output", "out"])
+    assert "required: --model-dir" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [row.split(maxsplit=1)[0] for row in capsys.readouterr().out.splitlines()] == list(jobs())

@@ -15,7 +15,7 @@ from worthcast.errors import SettingsError
 from worthcast.operators.baskets import frequent_pairs
 from worthcast.operators.cleaning import clean_lines
 from worthcast.plans import baseline, customers, loyalty, sales, segmentation
-from worthcast.session import SHARED_FOLDER_SETTING, shared_folder
+from worthcast.session import SHARED_FOLDER_SETTING, shared_folder, task_memory_mb
 
 
 @pytest.fixture
@@ -91,6 +91,19 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert stored.count() == 3
 
 
+@pytest.mark.parametrize(
+    ("master", "options", "megabytes"),
+    [
+        ("local[8]", {}, 128),
+        ("local[8]", {"spark.driver.memory": "32G"}, 4096),
+        ("yarn", {"spark.driver.memory": "32g", "spark.executor.memory": "6000mb", "spark.executor.cores": "4"}, 1500),
+    ],
+)
+def test_the_memory_of_a_task_follows_the_session(master, options, megabytes):
+    session = mock.Mock(conf=options, sparkContext=mock.Mock(master=master, defaultParallelism=8))
+    assert task_memory_mb(session) == megabytes
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(conf={}, sparkContext=mock.Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingsError, match=SHARED_FOLDER_SETTING):

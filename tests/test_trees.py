@@ -50,6 +50,13 @@ def test_a_forest_without_splits_ranks_the_features_by_name(spark, planted):
     assert ranking.collect() == [(name, 0.0, 0.0, rank) for rank, name in enumerate(sorted(FEATURES), start=1)]
 
 
+def test_little_memory_gives_the_same_forest(planted, monkeypatch):
+    settings = Settings(trees=3, max_depth=3)
+    roomy = fit_forest(planted, settings)
+    monkeypatch.setattr("worthcast.models.trees.task_memory_mb", lambda spark: 0)
+    assert_same_rows(predict(fit_forest(planted, settings), planted), predict(roomy, planted))
+
+
 def test_the_forest_does_not_depend_on_row_order_or_partitioning(planted, forest):
     again = fit_forest(training_rows(planted).repartition(7).sortWithinPartitions(F.desc("aov")), SMALL_FOREST)
     assert_same_rows(predict(again, planted), predict(forest, planted))

@@ -10,7 +10,7 @@ from worthcast.incremental import history
 from worthcast.incremental.customers import seed_customers, stored_features, update_customers
 from worthcast.incremental.tier_history import record_run, tier_stretches
 from worthcast.plans import upkeep
-from worthcast.plans.common import clean_history, raw_history
+from worthcast.plans.inputs import clean_history, raw_history
 from worthcast.sources.feed import FEED_SCHEMA, Batch, read_feed
 from worthcast.sources.schema import LINE_SCHEMA
 from worthcast.sources.tables import read_table

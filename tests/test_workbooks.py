@@ -7,8 +7,9 @@ from tests.ledgers import HEADER, Markup, workbook
 from tests.support import assert_same_rows, at, frame, line
 from worthcast.execution import small_table
 from worthcast.incremental.landing import landed_workbooks, workbook_quarantine
-from worthcast.plans.common import open_store, raw_history
+from worthcast.plans.common import open_store
 from worthcast.plans.ingestion import ingest_workbooks, workbook_audit
+from worthcast.plans.inputs import raw_history
 from worthcast.sources.schema import LINE_COLUMNS
 from worthcast.sources.workbooks import WORKBOOK_SCHEMA, audit_workbooks, decode_workbooks, received_workbooks
 

@@ -1,25 +1,25 @@
 """The command line: the whole run, scoring with a saved forest, and any single job by name."""
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import fields
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthcast.config import Settings
+from worthcast.config import MODEL_SETTINGS, Settings
 from worthcast.errors import WorthcastError
-from worthcast.incremental.history import stored_lines
 from worthcast.plans.catalog import jobs
 from worthcast.plans.ingestion import ingest_csv_exports, ingest_workbooks
+from worthcast.plans.inputs import lines_stored_in
 from worthcast.plans.runs import forecast_lines, run_on_lines
 from worthcast.session import build_session
 from worthcast.sources.tables import read_lines
 from worthcast.storage.releases import superseded_folders
 from worthcast.storage.sinks import publish_table
-from worthcast.storage.store import Store
 
 log = logging.getLogger("worthcast")
 
@@ -27,7 +27,7 @@ _LINE_SOURCES = {
     "parquet": lambda spark, path, settings: read_lines(spark, path, settings.date_format),
     "xlsx": ingest_workbooks,
     "csv": ingest_csv_exports,
-    "history": lambda spark, path, _settings: stored_lines(Store(spark, path)),
+    "stored": lambda spark, path, _settings: lines_stored_in(spark, path),
 }
 
 
@@ -35,8 +35,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, in ``spark`` or else in a session of its own, and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name:30}{job.__doc__.splitlines()[0]}")
+        print(_describe_jobs(options.name))
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
@@ -48,12 +47,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
+def _describe_jobs(name: str | None) -> str:
+    if name:
+        return inspect.getdoc(jobs()[name])
+    return "\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     run_on_lines(_input_lines(spark, options), _settings(options)).show(options.show)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    forecast_lines(_input_lines(spark, options), options.model, _settings(options)).show(options.show)
+    forecast_lines(_input_lines(spark, options), options.model_dir, _settings(options)).show(options.show)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,7 +77,8 @@ def _input_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(**{setting.name: getattr(options, setting.name) for setting in fields(Settings)})
+    names = {setting.name for setting in fields(Settings)}
+    return Settings(**{name: value for name, value in vars(options).items() if name in names})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,34 +87,35 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="go from invoice lines to tiered customers, reports and a saved forest")
     score = commands.add_parser("score", help="forecast every customer with a saved forest")
-    score.add_argument("--model", required=True, help="folder of a saved forest, such as OUTPUT/clv_run")
+    score.add_argument("--model-dir", required=True, help="folder of the forest, such as OUTPUT/clv_run")
     for command in (run, score):
-        command.add_argument(
-            "--input", required=True, help="a Parquet table, a folder of xlsx or CSV files, or OUTPUT/history"
-        )
+        command.add_argument("--input", required=True, help="a Parquet table, a folder of files, or a job's output")
         command.add_argument("--format", choices=list(_LINE_SOURCES), default="parquet")
+    _add_settings(run, {"date_format", "strict_tiers", *MODEL_SETTINGS})
+    _add_settings(score, {"date_format", "strict_tiers"})
 
     job = commands.add_parser("job", help="run one job and store its result")
     job.add_argument("name", choices=list(jobs()), metavar="NAME", help="one of the names that 'jobs' lists")
     job.add_argument("--input", required=True, help="the data folder")
+    _add_settings(job, {setting.name for setting in fields(Settings)} - {"output_dir"})
 
     for command, execute in ((run, _run), (score, _score), (job, _job)):
         command.add_argument("--output", dest="output_dir", required=True, help="folder for everything written")
         command.add_argument("--show", type=int, default=10, help="result rows to print")
         command.set_defaults(execute=execute)
-        _add_settings(command)
 
-    commands.add_parser("jobs", help="list the jobs")
+    listing = commands.add_parser("jobs", help="list the jobs, or describe one")
+    listing.add_argument("name", nargs="?", choices=list(jobs()), metavar="NAME")
     superseded = commands.add_parser("superseded", help="list the old releases of an output that may be deleted")
     superseded.add_argument("folder", help="the folder of one output, such as OUTPUT/clv_run")
     superseded.set_defaults(execute=_superseded)
     return parser
 
 
-def _add_settings(command: argparse.ArgumentParser) -> None:
+def _add_settings(command: argparse.ArgumentParser, names: Container[str]) -> None:
     group = command.add_argument_group("settings")
     for setting in fields(Settings):
-        if setting.name != "output_dir":
+        if setting.name in names:
             kind = (get_args(setting.type) or [setting.type])[0]
             reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
             flag = "--" + setting.name.replace("_", "-")

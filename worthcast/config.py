@@ -1,11 +1,16 @@
 """Settings shared by all jobs."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from worthcast.errors import SettingsError
 
 CANCELLATION_PREFIX = "C"
 
+# The settings that shape the customer tables, and those that shape a model. Both are saved with what they shaped.
+FEATURE_SETTINGS = ("cancellation_prefix", "horizon_months", "aov_basis")
+MODEL_SETTINGS = (*FEATURE_SETTINGS, "test_share", "seed", "trees", "max_depth", "max_bins", "min_leaf")
+
 
 def _setting(default, description: str):
     return field(default=default, metadata={"help": description})
@@ -16,6 +21,9 @@ class Settings:
     """What a run may vary. Every field is also a command-line option."""
 
     output_dir: str | None = _setting(None, "folder for what a job stores; a new one in the shared folder if unset")
+    lines_dir: str | None = _setting(None, "landed, cleaned or merged lines to read instead of invoice_lines")
+    customers_dir: str | None = _setting(None, "output of training_table, to use instead of building it again")
+    model_dir: str | None = _setting(None, "a saved forest, such as OUTPUT/clv_run, to score with or to examine")
     date_format: str | None = _setting(None, "Spark pattern of invoice dates that come as text, such as d/M/yyyy H:mm")
     cancellation_prefix: str = _setting(CANCELLATION_PREFIX, "start of the invoice numbers that mark cancellations")
     horizon_months: int = _setting(3, "length of the period whose revenue is predicted")
@@ -50,5 +58,9 @@ class Settings:
         if broken:
             raise SettingsError("; ".join(broken))
 
+    def subset(self, names: Iterable[str]) -> dict:
+        """Some of the settings, by name."""
+        return {name: getattr(self, name) for name in names}
+
 
 DEFAULTS = Settings()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.config import CANCELLATION_PREFIX
-from worthcast.errors import NotPublishedError
 from worthcast.functions.dates import month_label, month_start
 from worthcast.functions.money import line_value, total
 from worthcast.incremental.intake import SEED_BATCH
@@ -74,8 +73,6 @@ def _reissued_lines(corrections: DataFrame) -> DataFrame:
 
 def stored_lines(store: Store) -> DataFrame:
     """All lines as they stand now, uncleaned. Those of a reissued invoice carry its ``correction_id``."""
-    if SEED_BATCH not in store.batches:
-        raise NotPublishedError(f"there is no stored history in {store.root}")
     return store.read(HISTORY).drop("line_id")
 
 

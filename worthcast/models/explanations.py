@@ -22,19 +22,20 @@ _EXACT = "decimal(38,18)"
 def permutation_errors(model: PipelineModel, held_out: DataFrame, seed: int, repeats: int = 5) -> DataFrame:
     """Per feature, how much the log RMSE grows when its values are permuted among all held-out customers.
 
-    ``held_out`` must have the ``split_position`` values 1 to n. A permutation ranks the customers by a hash, and each
-    hands their values to the customer whose position equals that rank.
+    Each repeat ranks the customers by a hash of its own, and each customer hands their values to the one who holds
+    the same rank by id.
     """
     repeat, feature = F.col("repeat"), F.col("feature")
-    draws = held_out.select("customer_id", *FEATURES, F.explode(F.lit(list(range(repeats)))).alias("repeat"))
+    takers = number_rows(held_out.select("customer_id", LABEL, *FEATURES), ["customer_id"])
+    draws = takers.select("customer_id", *FEATURES, F.explode(F.lit(list(range(repeats)))).alias("repeat"))
     donors = number_rows(draws, [repeat, F.xxhash64(F.lit(seed), repeat, "customer_id"), "customer_id"]).select(
         repeat,
-        (F.col("position") - repeat * F.expr(f"positions div {repeats}")).alias("split_position"),
+        (F.col("position") - repeat * F.expr(f"positions div {repeats}")).alias("position"),
         F.struct(*FEATURES).alias("donor"),
     )
     shuffled = F.when(repeat == 0, F.lit([_UNSHUFFLED, *FEATURES])).otherwise(F.lit(list(FEATURES)))
     variants = (
-        spread(materialize(held_out.select("split_position", LABEL, *FEATURES).join(donors, "split_position")))
+        spread(materialize(takers.join(donors, "position")))
         .withColumn("feature", F.explode(shuffled))
         .withColumns({name: F.when(feature == name, F.col("donor")[name]).otherwise(F.col(name)) for name in FEATURES})
     )

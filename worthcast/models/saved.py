@@ -6,23 +6,11 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from worthcast.config import DEFAULTS, Settings
+from worthcast.config import DEFAULTS, MODEL_SETTINGS, Settings
 from worthcast.errors import NotPublishedError
 from worthcast.models.linear import LinearModel
 from worthcast.storage.releases import Release, current_release, publish
 
-_MODEL_SETTINGS = (
-    "cancellation_prefix",
-    "horizon_months",
-    "aov_basis",
-    "test_share",
-    "seed",
-    "trees",
-    "max_depth",
-    "max_bins",
-    "min_leaf",
-)
-
 
 class SavedForest(NamedTuple):
     """A loaded forest and the settings under which its features must be built."""
@@ -42,7 +30,7 @@ class SavedBaseline(NamedTuple):
 def add_forest(release: Release, model: PipelineModel, settings: Settings) -> None:
     """Write a forest into an open release, next to whatever else the run produces."""
     model.save(release.path("forest"))
-    release.notes["forest"] = {"settings": _model_settings(settings)}
+    release.notes["forest"] = {"settings": settings.subset(MODEL_SETTINGS)}
 
 
 def save_forest(spark: SparkSession, folder: str, model: PipelineModel, settings: Settings) -> None:
@@ -59,8 +47,9 @@ def load_forest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
 
 def save_baseline(spark: SparkSession, folder: str, model: LinearModel, edges: list[float], settings: Settings) -> None:
     """Publish a linear model together with the tier edges of its scores."""
+    baseline = {"model": asdict(model), "edges": edges, "settings": settings.subset(MODEL_SETTINGS)}
     with publish(spark, folder) as release:
-        release.notes["baseline"] = {"model": asdict(model), "edges": edges, "settings": _model_settings(settings)}
+        release.notes["baseline"] = baseline
 
 
 def load_baseline(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> SavedBaseline:
@@ -74,7 +63,3 @@ def _find(spark: SparkSession, folder: str, kind: str) -> tuple[Release, dict]:
     if kind not in release.notes:
         raise NotPublishedError(f"the latest output in {folder} holds no {kind} model")
     return release, release.notes[kind]
-
-
-def _model_settings(settings: Settings) -> dict:
-    return {name: getattr(settings, name) for name in _MODEL_SETTINGS}

@@ -1,5 +1,7 @@
 """Tree ensembles of log future value, trained by MLlib over all training customers."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -11,12 +13,14 @@ from worthcast.execution import small_table, spread
 from worthcast.models.layout import fixed_layout
 from worthcast.models.linear import in_currency
 from worthcast.operators.features import FEATURES, LABEL
+from worthcast.session import task_memory_mb
 from worthcast.sources.schema import require_columns
 
 VECTOR = "feature_vector"
 
-# Enough room for split statistics to grow one level of all trees in a single pass.
-_SPLIT_MEMORY_MB = 512
+# The part of a task's memory that split statistics may take. Less room costs more passes but gives the same trees.
+_SPLIT_MEMORY_SHARE = 1 / 8
+_MAX_SPLIT_MEMORY_MB = 256
 _LABEL_STEP = 2**-16
 
 
@@ -36,7 +40,7 @@ def tree_samples(training: DataFrame, *keep: str) -> DataFrame:
     return training.select("customer_id", *keep, *FEATURES, label.alias(LABEL))
 
 
-def forest_regressor(settings: Settings = DEFAULTS) -> RandomForestRegressor:
+def forest_regressor(spark: SparkSession, settings: Settings = DEFAULTS) -> RandomForestRegressor:
     """A bagged forest that tries every feature at every split, where MLlib's default would try a third of them."""
     return RandomForestRegressor(
         featuresCol=VECTOR,
@@ -49,13 +53,13 @@ def forest_regressor(settings: Settings = DEFAULTS) -> RandomForestRegressor:
         featureSubsetStrategy="all",
         seed=settings.seed,
         cacheNodeIds=True,
-        maxMemoryInMB=_SPLIT_MEMORY_MB,
+        maxMemoryInMB=min(math.ceil(task_memory_mb(spark) * _SPLIT_MEMORY_SHARE), _MAX_SPLIT_MEMORY_MB),
     )
 
 
 def fit_forest(training: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel:
     """Fit the forest on all of ``training``."""
-    return _fit(forest_regressor(settings), training)
+    return _fit(forest_regressor(training.sparkSession, settings), training)
 
 
 def fit_boosted_trees(

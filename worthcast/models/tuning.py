@@ -39,7 +39,7 @@ def cross_validate_forests(
     vectors, fold = assembler().transform(layout), F.col("split_position") % folds
 
     def fold_error(candidate: Settings, held_out: int) -> float:
-        forest = forest_regressor(candidate).fit(vectors.where(fold != held_out))
+        forest = forest_regressor(training.sparkSession, candidate).fit(vectors.where(fold != held_out))
         return log_rmse(forest.transform(vectors.where(fold == held_out)))
 
     candidates = [replace(settings, max_depth=depth, min_leaf=leaf) for depth, leaf in product(depths, leaf_sizes)]

@@ -16,35 +16,38 @@ from worthcast.models.linear import fit_least_squares
 from worthcast.models.validation import backtest, cross_validate
 from worthcast.operators.cleaning import clean_lines
 from worthcast.operators.features import FEATURES, LABEL, attach_target
-from worthcast.plans.common import (
-    baseline_tiers,
-    build_customers,
-    clean_history,
-    rolling_cutoffs,
-    rolling_tables,
-    split_customers,
-    train_baseline,
-)
+from worthcast.plans.common import baseline_tiers, train_baseline
+from worthcast.plans.inputs import clean_history, history_customers, rolling_cutoffs, rolling_tables, split_customers
 from worthcast.sources.feed import read_feed
 
 
 def holdout_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each past customer their model inputs and their side of the split, which is the same on every run."""
-    customers = build_customers(clean_history(spark, data_dir, settings), settings)
+    """Give each past customer their model inputs and their side of the split, which is the same on every run.
+
+    ``split_position`` is the place in an order shuffled by the seed, and the first ``test_share`` of it is held out.
+    ``features`` holds recency, frequency, monetary value, order value and tenure, in that order.
+    """
+    customers = history_customers(spark, data_dir, settings)
     return number_holdout(customers.labelled, settings).select(
         "customer_id", "split_position", "is_test", F.array(*FEATURES).alias("features"), F.col(LABEL).alias("label")
     )
 
 
 def fit_linear(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit least squares of log future value on the training customers, and report its intercept and coefficients."""
+    """Fit least squares of log future value on the training customers, and report its intercept and coefficients.
+
+    A coefficient is the change in ``ln(1 + future_clv)`` for one day, invoice or unit of currency more.
+    """
     model, _ = train_baseline(spark, data_dir, settings)
     terms = {"intercept": model.intercept, **model.coefficients}
     return small_table(spark, terms.items(), "term string, coefficient double")
 
 
 def predict_linear(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Set the baseline's unclipped predictions for the held-out customers beside their real future value."""
+    """Set the baseline's unclipped predictions for the held-out customers beside their real future value.
+
+    A prediction in currency can be slightly negative, or huge for an outlier.
+    """
     _, customers = train_baseline(spark, data_dir, settings)
     return held_out_rows(customers.labelled).select("customer_id", "future_clv", "predicted_log", "predicted_clv")
 
@@ -56,26 +59,41 @@ def linear_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def decile_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how much real revenue a campaign reaches by working down the held-out customers in order of prediction."""
+    """Show how much real revenue a campaign reaches by working down the held-out customers in order of prediction.
+
+    One row per tenth, best first. ``captured_pct`` is the share of all revenue reached so far, and ``lift`` the tenth's
+    mean revenue as a multiple of everyone's.
+    """
     _, customers = train_baseline(spark, data_dir, settings)
     return money_as_double(lift_by_decile(held_out_rows(customers.labelled)))
 
 
 def cross_validate_linear(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Test the baseline on each fifth of the customers in turn, to see how much one holdout can mislead."""
-    customers = build_customers(clean_history(spark, data_dir, settings), settings)
+    """Test the baseline on each fifth of the customers in turn, to see how much one holdout can mislead.
+
+    One row per fold, with errors in log units.
+    """
+    customers = history_customers(spark, data_dir, settings)
     return cross_validate(number_holdout(customers.labelled, settings))
 
 
 def linear_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Test the baseline as it would be used: fitted at one cutoff, forecasting the period after the next."""
+    """Test the baseline as it would be used: fitted at one cutoff, forecasting the period after the next.
+
+    One row per rolling cutoff that has an earlier one, with errors in log units. A positive ``bias`` means that the
+    model expected too much.
+    """
     clean = clean_history(spark, data_dir, settings)
     tables = rolling_tables(clean, rolling_cutoffs(clean, settings), settings)
     return backtest(reduce(DataFrame.union, tables.values()), settings.horizon_months)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check a forecast made at the end of the history, tier by tier, against the sales that the feed then brought."""
+    """Check a forecast made at the end of the history, tier by tier, against the sales that the feed then brought.
+
+    The baseline scores today's features, and the feed's clean lines within one horizon give the real values. Customers
+    who are new in the feed had no forecast and are left out.
+    """
     _, customers = train_baseline(spark, data_dir, settings)
     moment, made_at = F.col("invoice_date"), shop_time(customers.latest)
     sales = (
@@ -88,8 +106,12 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def metric_confidence_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put 95% bootstrap intervals around retention and the baseline's log errors, to tell noise from change."""
-    customers = split_customers(clean_history(spark, data_dir, settings), settings).labelled
+    """Put 95% bootstrap intervals around retention and the baseline's log errors, to tell noise from change.
+
+    Customers are resampled while the model stays fixed. The draws follow from the seed, so a rerun gives the same
+    bounds.
+    """
+    customers = split_customers(spark, data_dir, settings)
     if customers.isEmpty():
         errors = [unknown_interval("mae_log"), unknown_interval("rmse_log")]
     else:

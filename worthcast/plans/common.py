@@ -1,77 +1,35 @@
-"""The first steps that most jobs share."""
+"""Steps that several jobs share: the fitted models, the baseline's tiers, and where output goes."""
 
-from datetime import datetime
-from typing import NamedTuple
+from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from worthcast.config import Settings
-from worthcast.functions.dates import shop_time
-from worthcast.models.holdout import mark_holdout, training_rows
+from worthcast.models.holdout import training_rows
 from worthcast.models.linear import LinearModel, fit_least_squares
-from worthcast.operators.cleaning import clean_lines
-from worthcast.operators.features import customer_tables
-from worthcast.operators.periods import cutoff_dates, months_before_latest
+from worthcast.models.saved import load_forest
+from worthcast.models.trees import fit_forest
 from worthcast.operators.tiers import assign_tiers, tier_edges
+from worthcast.plans.inputs import Customers, history_customers, split_customers
 from worthcast.session import fresh_folder
-from worthcast.sources.tables import read_lines, table_path
 from worthcast.storage.store import Store
 
 
-class Customers(NamedTuple):
-    """The training table as of ``cutoff``, and today's features as of the ``latest`` of ``line_count`` lines."""
-
-    labelled: DataFrame
-    current: DataFrame
-    cutoff: datetime | None
-    latest: datetime | None
-    line_count: int
-
-
-def raw_history(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The ``invoice_lines`` table, with its columns and types checked."""
-    return read_lines(spark, table_path(data_dir, "invoice_lines"), settings.date_format)
-
-
-def clean_history(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The clean lines of ``invoice_lines``."""
-    return clean_lines(raw_history(spark, data_dir, settings), settings.cancellation_prefix)
-
-
-def build_customers(clean: DataFrame, settings: Settings) -> Customers:
-    """The customer tables, with the cutoff one horizon before the newest line."""
-    cutoff, line_count = clean.agg(months_before_latest(settings.horizon_months), F.count("*")).first()
-    tables = customer_tables(clean, [cutoff], settings.aov_basis)
-    return Customers(tables.training[0], tables.current, cutoff, tables.latest, line_count)
-
-
-def split_customers(clean: DataFrame, settings: Settings) -> Customers:
-    """``build_customers`` with ``is_test`` on the training table."""
-    customers = build_customers(clean, settings)
-    return customers._replace(labelled=mark_holdout(customers.labelled, settings))
-
-
-def rolling_cutoffs(clean: DataFrame, settings: Settings, periods: int = 4) -> dict[int, datetime | None]:
-    """Cutoffs one horizon apart, oldest first, keyed by their distance in months from the newest line."""
-    months_back = [period * settings.horizon_months for period in range(periods, 0, -1)]
-    return dict(zip(months_back, cutoff_dates(clean, months_back), strict=True))
-
-
-def rolling_tables(clean: DataFrame, cutoffs: dict[int, datetime | None], settings: Settings) -> dict[int, DataFrame]:
-    """The training table at each of ``rolling_cutoffs``, led by ``months_back`` and ``cutoff_date``."""
-    tables = customer_tables(clean, list(cutoffs.values()), settings.aov_basis).training
-    return {
-        months: table.select(F.lit(months).alias("months_back"), shop_time(cutoff).alias("cutoff_date"), "*")
-        for (months, cutoff), table in zip(cutoffs.items(), tables, strict=True)
-    }
-
-
 def train_baseline(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[LinearModel, Customers]:
     """The linear model, and both customer tables scored by it."""
-    customers = split_customers(clean_history(spark, data_dir, settings), settings)
+    customers = history_customers(spark, data_dir, settings).with_holdout(settings)
     model = fit_least_squares(training_rows(customers.labelled))
-    return model, customers._replace(labelled=model.score(customers.labelled), current=model.score(customers.current))
+    return model, replace(customers, labelled=model.score(customers.labelled), current=model.score(customers.current))
+
+
+def obtain_forest(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[PipelineModel, DataFrame]:
+    """The forest in ``settings.model_dir`` or else a newly fitted one, and the split training table that suits it."""
+    if settings.model_dir:
+        saved = load_forest(spark, settings.model_dir, settings)
+        return saved.model, split_customers(spark, data_dir, saved.settings)
+    customers = split_customers(spark, data_dir, settings)
+    return fit_forest(training_rows(customers), settings), customers
 
 
 def baseline_is_strict(settings: Settings) -> bool:

@@ -9,40 +9,64 @@ from pyspark.sql import functions as F
 from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.money import money_as_double, ratio
 from worthcast.operators.diagnostics import correlate_columns, describe_columns, measure_drift
-from worthcast.operators.features import FEATURE_TABLE_COLUMNS, FEATURES, LABEL, customer_tables, future_value
+from worthcast.operators.features import FEATURE_TABLE_COLUMNS, FEATURES, LABEL, future_value
 from worthcast.operators.periods import cutoff_date, is_past
 from worthcast.operators.rhythm import purchase_gaps
-from worthcast.plans.common import build_customers, clean_history, output_folder, rolling_cutoffs, rolling_tables
+from worthcast.plans.common import output_folder
+from worthcast.plans.inputs import (
+    build_customers,
+    clean_history,
+    current_features,
+    history_customers,
+    rolling_cutoffs,
+    rolling_tables,
+    save_customers,
+)
 from worthcast.storage.releases import find_release
 from worthcast.storage.sinks import publish_table, read_published
 
 
 def training_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store one row per past customer: five features from before the cutoff, and revenue since then as the label."""
-    customers = build_customers(clean_history(spark, data_dir, settings), settings)
-    return publish_table(customers.labelled, output_folder(spark, settings, "training_table"))
+    """Store one row per past customer: five features from before the cutoff, and revenue since then as the label.
+
+    Today's features are stored alongside. With ``customers_dir`` pointing to this output, the model jobs start from it
+    instead of the lines.
+    """
+    folder = output_folder(spark, settings, "training_table")
+    save_customers(build_customers(clean_history(spark, data_dir, settings), settings), folder, settings)
+    return read_published(spark, folder)
 
 
 def preview_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the features of the five past customers with the smallest ids, as a quick look at a run."""
-    customers = build_customers(clean_history(spark, data_dir, settings), settings)
+    customers = history_customers(spark, data_dir, settings)
     return customers.labelled.select(*FEATURE_TABLE_COLUMNS).orderBy("customer_id").limit(5)
 
 
 def future_clv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Total each customer's revenue from the cutoff on, including the newcomers that the training table omits."""
+    """Total each customer's revenue from the cutoff on, including the newcomers that the training table omits.
+
+    Only customers who bought in that period appear; ``has_past`` is false for the newcomers.
+    """
     clean = clean_history(spark, data_dir, settings)
     return money_as_double(future_value(clean, cutoff_date(clean, settings.horizon_months)))
 
 
 def current_customer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build today's features from the whole history, adding ``aov_order``, the mean value per invoice."""
-    features = customer_tables(clean_history(spark, data_dir, settings), aov_basis=settings.aov_basis).current
+    """Build today's features from the whole history, adding ``aov_order``, the mean value per invoice.
+
+    This is what a trained model is applied to. ``aov_order`` is null for a customer without a numbered invoice.
+    """
+    features = current_features(spark, data_dir, settings)
     return features.withColumn("aov_order", ratio(F.col("monetary_value"), F.col("frequency")))
 
 
 def purchase_gap_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Describe each past customer's rhythm by the gaps between their purchase dates, as candidate features."""
+    """Describe each past customer's rhythm by the gaps between their purchase dates, as candidate features.
+
+    Gaps are in calendar days and use only lines before the cutoff. They are null for a customer who bought on one date
+    only.
+    """
     clean = clean_history(spark, data_dir, settings)
     return purchase_gaps(clean.where(is_past(cutoff_date(clean, settings.horizon_months))))
 
@@ -69,18 +93,28 @@ def _cutoff_name(cutoff: datetime | None, months_back: int) -> str:
 
 
 def feature_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Summarise the features and the label, showing how much skew the label's logarithm removes."""
-    customers = build_customers(clean_history(spark, data_dir, settings), settings)
+    """Summarise the features and the label, showing how much skew the label's logarithm removes.
+
+    One row per column of the training table. Medians are exact; deviation and skew are those of the population.
+    """
+    customers = history_customers(spark, data_dir, settings)
     return describe_columns(customers.labelled, [*FEATURES, "future_clv", LABEL])
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Correlate the features and the label by value and by rank; the latter is not swayed by a few huge accounts."""
-    customers = build_customers(clean_history(spark, data_dir, settings), settings)
+    """Correlate the features and the label by value and by rank; the latter is not swayed by a few huge accounts.
+
+    One row for each two columns of the training table, with nulls where one of them is constant.
+    """
+    customers = history_customers(spark, data_dir, settings)
     return correlate_columns(customers.labelled, [*FEATURES, LABEL])
 
 
 def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare today's features with those the models learn from, decile by decile, to tell when to retrain."""
-    customers = build_customers(clean_history(spark, data_dir, settings), settings)
+    """Compare today's features with those the models learn from, decile by decile, to tell when to retrain.
+
+    One row per feature and tenth of its training values. ``psi``, the population stability index, is the same on all
+    rows of a feature; by a common rule of thumb, above 0.25 is a large shift.
+    """
+    customers = history_customers(spark, data_dir, settings)
     return measure_drift(customers.labelled, customers.current, FEATURES)

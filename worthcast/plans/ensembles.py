@@ -1,6 +1,5 @@
 """Jobs around the forest and its boosted challenger: training, comparing, tuning and explaining."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from worthcast.config import DEFAULTS, Settings
@@ -13,7 +12,8 @@ from worthcast.models.saved import save_forest
 from worthcast.models.trees import fit_boosted_trees, fit_forest, rank_features, score_customers
 from worthcast.models.tuning import best_candidate, cross_validate_forests, log_rmse
 from worthcast.operators.tiers import tier_customers
-from worthcast.plans.common import build_customers, clean_history, output_folder, raw_history, split_customers
+from worthcast.plans.common import obtain_forest, output_folder
+from worthcast.plans.inputs import history_customers, raw_history, split_customers
 from worthcast.plans.reports import write_feature_importance, write_model_results
 from worthcast.plans.runs import compare_with_baseline, forecast_lines
 from worthcast.storage.releases import publish
@@ -22,14 +22,17 @@ _PREDICTION_COLUMNS = ("customer_id", "is_test", "future_clv", "predicted_log",
 
 
 def predict_forest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit the forest on the training customers and predict all past customers, marking the held-out ones."""
-    forest, customers = _train_forest(spark, data_dir, settings)
+    """Fit the forest on the training customers and predict all past customers, marking the held-out ones.
+
+    The trees are averaged in log units, and only then is the result turned into currency.
+    """
+    forest, customers = obtain_forest(spark, data_dir, settings)
     return score_customers(forest, customers).select(*_PREDICTION_COLUMNS)
 
 
 def compare_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the errors in currency of the linear baseline and the forest on the same held-out customers."""
-    forest, customers = _train_forest(spark, data_dir, settings)
+    forest, customers = obtain_forest(spark, data_dir, settings)
     held_out = score_customers(forest, held_out_rows(customers))
     results = materialize(compare_with_baseline(customers, held_out))
     with publish(spark, output_folder(spark, settings, "model_results")) as release:
@@ -38,8 +41,11 @@ def compare_models(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the features ranked by how much their splits reduce the forest's training error."""
-    forest, _ = _train_forest(spark, data_dir, settings)
+    """Write the features ranked by how much their splits reduce the forest's training error.
+
+    Shares add up to 1. They favour features with many distinct values, which ``permutation_importance`` does not.
+    """
+    forest, _ = obtain_forest(spark, data_dir, settings)
     ranking = rank_features(spark, forest)
     with publish(spark, output_folder(spark, settings, "feature_importance")) as release:
         write_feature_importance(release, ranking)
@@ -51,22 +57,32 @@ def tier_holdout_check(spark: SparkSession, data_dir: str, settings: Settings =
 
     The whole run tiers both kinds alike. The gap between them shows how much of the tiers' sharpness is memory.
     """
-    forest, customers = _train_forest(spark, data_dir, settings)
+    forest, customers = obtain_forest(spark, data_dir, settings)
     tiered = tier_customers(materialize(score_customers(forest, customers)), strict=bool(settings.strict_tiers))
     return money_as_double(accuracy_by_tier(tiered, "is_test"))
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Train and save a forest, then forecast every customer's coming months from the saved files alone."""
-    forest, _ = _train_forest(spark, data_dir, settings)
-    model_dir = output_folder(spark, settings, "forest")
-    save_forest(spark, model_dir, forest, settings)
+    """Train and save a forest, then forecast every customer's coming months from the saved files alone.
+
+    With ``model_dir`` set, that forest is used and nothing is trained. Customers are tiered at the quartiles of the new
+    scores.
+    """
+    model_dir = settings.model_dir
+    if model_dir is None:
+        forest, _ = obtain_forest(spark, data_dir, settings)
+        model_dir = output_folder(spark, settings, "forest")
+        save_forest(spark, model_dir, forest, settings)
     return forecast_lines(raw_history(spark, data_dir, settings), model_dir, settings)
 
 
 def tune_forest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Choose the forest's depth and leaf size on the training customers, then refit, test and save the winner."""
-    customers = _numbered_customers(spark, data_dir, settings)
+    """Choose the forest's depth and leaf size on the training customers, then refit, test and save the winner.
+
+    One row per setting tried, with its mean log RMSE over three folds. Only the winner has a ``test_rmse``, because the
+    held-out customers must not sway the choice.
+    """
+    customers = materialize(number_holdout(history_customers(spark, data_dir, settings).labelled, settings))
     training = training_rows(customers)
     errors = cross_validate_forests(training, settings)
     best = best_candidate(errors)
@@ -84,9 +100,11 @@ def tune_forest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure what each feature adds on unseen customers, by how much shuffling it worsens the forest's error."""
-    customers = _numbered_customers(spark, data_dir, settings)
-    forest = fit_forest(training_rows(customers), settings)
+    """Measure what each feature adds on unseen customers, by how much shuffling it worsens the forest's error.
+
+    Errors are log RMSE, averaged over five shuffles. An increase near or below 0 means that the feature could go.
+    """
+    forest, customers = obtain_forest(spark, data_dir, settings)
     return permutation_errors(forest, held_out_rows(customers), settings.seed)
 
 
@@ -95,22 +113,12 @@ def explain_forest_scores(spark: SparkSession, data_dir: str, settings: Settings
 
     The effects are exact Shapley values and add up to the whole difference, in currency and in log units.
     """
-    forest, customers = _train_forest(spark, data_dir, settings)
+    forest, customers = obtain_forest(spark, data_dir, settings)
     return shapley_effects(forest, customers, training_rows(customers))
 
 
 def boosted_clv_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict all past customers with gradient-boosted trees, on the same split as the forest they challenge."""
-    customers = split_customers(clean_history(spark, data_dir, settings), settings).labelled
+    customers = split_customers(spark, data_dir, settings)
     model = fit_boosted_trees(training_rows(customers), settings)
     return score_customers(model, customers).select(*_PREDICTION_COLUMNS)
-
-
-def _train_forest(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[PipelineModel, DataFrame]:
-    customers = split_customers(clean_history(spark, data_dir, settings), settings).labelled
-    return fit_forest(training_rows(customers), settings), customers
-
-
-def _numbered_customers(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    customers = build_customers(clean_history(spark, data_dir, settings), settings)
-    return materialize(number_holdout(customers.labelled, settings))

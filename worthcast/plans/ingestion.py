@@ -31,7 +31,11 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def workbook_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell for each workbook whether it loads, which headers it lacks, how many rows fail and what it is a copy of."""
+    """Tell for each workbook whether it loads, which headers it lacks, how many rows fail and what it is a copy of.
+
+    ``status`` is ``ok``, ``unreadable`` or ``missing_columns``. ``copy_of`` names the lowest id among files with the
+    same bytes, and is null on that file itself.
+    """
     return audit_workbooks(decode_workbooks(spread(received_workbooks(spark, data_dir)), settings.date_format))
 
 
@@ -47,6 +51,10 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def csv_export_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the CSV lines that cannot be loaded, each with the reason, for their senders to repair."""
+    """List the CSV lines that cannot be loaded, each with the reason, for their senders to repair.
+
+    ``reason`` is ``malformed`` or the name of the first unreadable field. Lines that are readable but no sales, such as
+    cancellations, are left to cleaning.
+    """
     records = parse_exports(spread(received_exports(spark, data_dir)), settings.date_format)
     return records.where(F.col("outcome") == REJECTED).select("file_name", "raw_text", "reason")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.money import money_as_double
 from worthcast.models.saved import load_baseline, save_baseline
-from worthcast.plans.common import baseline_edges, clean_history, open_store, train_baseline
+from worthcast.plans.common import baseline_edges, open_store, train_baseline
+from worthcast.plans.inputs import clean_history
 from worthcast.sources.feed import stream_feed
 from worthcast.sources.workbooks import arriving_workbooks
 from worthcast.storage.merges import current_rows
@@ -45,14 +46,22 @@ def stream_clean_lines(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep lines, units and revenue per day and country current, setting aside lines sent over a week late."""
+    """Keep lines, units and revenue per day and country current, setting aside lines sent over a week late.
+
+    Lateness is judged by a line's own ``sent_at``, not by when the job sees it, so totals do not depend on how the feed
+    is batched.
+    """
     store = open_store(spark, settings, "live_daily_revenue")
     track_daily_revenue(stream_feed(spark, data_dir, settings.files_per_batch), store, settings).awaitTermination()
     return money_as_double(current_rows(store, DAILY_REVENUE))
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag sales that are cancelled within a day, typically typing errors, before they inflate a customer's value."""
+    """Flag sales that are cancelled within a day, typically typing errors, before they inflate a customer's value.
+
+    One row per sale and cancellation of the same customer and product. Lines sent more than a week from their date are
+    ignored.
+    """
     store = open_store(spark, settings, "live_quick_cancellations")
     feed = stream_feed(spark, data_dir, settings.files_per_batch)
     track_quick_cancellations(feed, store, settings).awaitTermination()
@@ -77,7 +86,11 @@ def stream_customer_scores(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def stream_returning_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Spot known customers as they come back, so that they can be taken off win-back lists at once."""
+    """Spot known customers as they come back, so that they can be taken off win-back lists at once.
+
+    One row per customer of the history with a later sale in the feed: when they came back, after how many days, and
+    what they have spent since.
+    """
     store = open_store(spark, settings, "live_returning_customers")
     feed = stream_feed(spark, data_dir, settings.files_per_batch)
     track_returns(feed, clean_history(spark, data_dir, settings), store, settings).awaitTermination()

@@ -9,57 +9,87 @@ from worthcast.models.churn import fit_churn, fit_spend, predict_churn, predict_
 from worthcast.models.holdout import training_rows
 from worthcast.models.lifetime import project_value
 from worthcast.operators import retention
-from worthcast.operators.features import customer_tables
 from worthcast.operators.periods import cutoff_date
 from worthcast.operators.rhythm import overdue_top_spenders, return_curve
-from worthcast.plans.common import clean_history, split_customers
+from worthcast.plans.inputs import clean_history, current_features, split_customers
 
 
 def retention_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Report the share of past customers who bought again from the cutoff on, and the share who did not."""
+    """Report the share of past customers who bought again from the cutoff on, and the share who did not.
+
+    Customers who first bought in that period do not count.
+    """
     clean = clean_history(spark, data_dir, settings)
     return retention.overall_retention(clean, cutoff_date(clean, settings.horizon_months))
 
 
 def retention_by_horizon(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show retention and mean future value for horizons of one to twelve months, to help choose one."""
+    """Show retention and mean future value for horizons of one to twelve months, to help choose one.
+
+    Each horizon has its own cutoff and thus its own past customers. The mean includes those who bought nothing.
+    """
     return retention.retention_per_horizon(clean_history(spark, data_dir, settings))
 
 
 def retention_by_country(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare markets by how many of their past customers return and what those customers are worth."""
+    """Compare markets by how many of their past customers return and what those customers are worth.
+
+    A customer counts once, with all their revenue, in the country where they spent most before the cutoff.
+    """
     clean = clean_history(spark, data_dir, settings)
     return retention.retention_per_market(clean, cutoff_date(clean, settings.horizon_months))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Follow each month's new customers through every later month: how many buy, and their value so far."""
+    """Follow each month's new customers through every later month: how many buy, and their value so far.
+
+    One row per cohort and month since, up to the end of the data, quiet months included. ``value_per_customer`` is
+    cumulative and shared over the whole cohort.
+    """
     return money_as_double(retention.follow_cohorts(clean_history(spark, data_dir, settings)))
 
 
 def monthly_customer_flow(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Explain each month's number of buyers by the customers gained, kept, won back and lost."""
+    """Explain each month's number of buyers by the customers gained, kept, won back and lost.
+
+    Retained customers also bought in the previous month, returned ones only before it, and lapsed ones in it but not
+    now.
+    """
     return retention.customer_flow(clean_history(spark, data_dir, settings))
 
 
 def monthly_revenue_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Explain each month's change in revenue by customers gained, won back, spending more or less, and lost."""
+    """Explain each month's change in revenue by customers gained, won back, spending more or less, and lost.
+
+    All amounts are positive: previous + new + returned + expansion - contraction - lapsed gives the month's revenue.
+    """
     return money_as_double(retention.revenue_bridge(clean_history(spark, data_dir, settings)))
 
 
 def time_to_second_purchase(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate the share of first-time buyers who are still away after each number of days."""
+    """Estimate the share of first-time buyers who are still away after each number of days.
+
+    ``still_away`` is a Kaplan-Meier estimate, in which a recent newcomer counts only for as long as they have been
+    observed. Several purchases on the first date are one visit.
+    """
     return return_curve(clean_history(spark, data_dir, settings))
 
 
 def at_risk_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the top spenders who have been silent for over twice their usual gap, in the order to call them."""
-    return overdue_top_spenders(customer_tables(clean_history(spark, data_dir, settings)).current)
+    """List the top spenders who have been silent for over twice their usual gap, in the order to call them.
+
+    Top spenders are those above the upper quartile. The usual gap is their tenure spread over the intervals between
+    their invoices, so it takes two invoices at least a day apart.
+    """
+    return overdue_top_spenders(current_features(spark, data_dir, settings))
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each past customer the probability of buying nothing within the horizon, beside what really happened."""
-    customers = with_churn_label(split_customers(clean_history(spark, data_dir, settings), settings).labelled)
+    """Give each past customer the probability of buying nothing within the horizon, beside what really happened.
+
+    A logistic regression learns from the training customers; judge it on the rows with ``is_test``.
+    """
+    customers = with_churn_label(split_customers(spark, data_dir, settings))
     predictions = predict_churn(fit_churn(training_rows(customers)), customers)
     return predictions.select("customer_id", "is_test", "churned", "churn_probability")
 
@@ -69,7 +99,7 @@ def expected_customer_value(spark: SparkSession, data_dir: str, settings: Settin
 
     It is the probability that they buy at all times what such a customer spends when they do.
     """
-    customers = with_churn_label(split_customers(clean_history(spark, data_dir, settings), settings).labelled)
+    customers = with_churn_label(split_customers(spark, data_dir, settings))
     training = training_rows(customers)
     churn, spend = run_together(spark, [lambda: fit_churn(training), lambda: fit_spend(training)])
     return predict_expected_value(churn, spend, customers).select(
@@ -78,5 +108,9 @@ def expected_customer_value(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def long_run_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Project each customer's revenue over 3, 12 and 36 months from how equally idle customers went on to behave."""
+    """Project each customer's revenue over 3, 12 and 36 months from how equally idle customers went on to behave.
+
+    ``months_idle`` counts the months since the last purchase, up to six, and alone decides the values. Nothing is
+    discounted.
+    """
     return project_value(clean_history(spark, data_dir, settings))

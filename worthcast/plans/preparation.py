@@ -7,41 +7,64 @@ from worthcast.functions.money import money_as_double
 from worthcast.operators.cleaning import count_by_rule, removed_lines
 from worthcast.operators.periods import cutoff_date, describe_windows, label_windows
 from worthcast.operators.quality import profile_columns, repeat_impact
-from worthcast.plans.common import clean_history, output_folder, raw_history
+from worthcast.plans.common import output_folder
+from worthcast.plans.inputs import clean_history, raw_history
 from worthcast.storage.sinks import publish_table
 
 
 def input_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the missing, blank and distinct values of every raw column, to catch a broken delivery before a run."""
+    """Count the missing, blank and distinct values of every raw column, to catch a broken delivery before a run.
+
+    One row per column. NaN counts as missing, text of nothing but spaces as blank, and distinct counts are exact.
+    """
     return profile_columns(raw_history(spark, data_dir, settings))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the real sales, with their revenue: no guests, no cancellations, no zero or negative amounts."""
+    """Store the real sales, with their revenue: no guests, no cancellations, no zero or negative amounts.
+
+    Prices are rounded to four decimals first. Undated and repeated lines stay, and so do the sales behind
+    cancellations. Other jobs read the stored table when ``lines_dir`` points to it.
+    """
     clean = money_as_double(clean_history(spark, data_dir, settings))
     return publish_table(clean, output_folder(spark, settings, "clean_lines"))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Account for every line that cleaning drops, rule by rule, and store those lines for inspection."""
+    """Account for every line that cleaning drops, rule by rule, and store those lines for inspection.
+
+    One row per rule. A line is ``failing`` under every rule that it breaks but ``removed`` only by the first, so the
+    removed and the finally remaining lines add up to the input.
+    """
     lines = raw_history(spark, data_dir, settings)
     publish_table(removed_lines(lines, settings.cancellation_prefix), output_folder(spark, settings, "removed_lines"))
     return count_by_rule(lines, settings.cancellation_prefix)
 
 
 def repeated_line_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show whose revenue is inflated by identical lines, which cleaning keeps because they may be real."""
+    """Show whose revenue is inflated by identical lines, which cleaning keeps because they may be real.
+
+    Lines are identical if all eight columns are, and all but one of them are extra. Only customers with an extra line
+    appear.
+    """
     return money_as_double(repeat_impact(clean_history(spark, data_dir, settings)))
 
 
 def window_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Report a run's latest, cutoff and snapshot dates and how many clean lines are past, future or undated."""
+    """Report a run's latest, cutoff and snapshot dates and how many clean lines are past, future or undated.
+
+    The cutoff lies one horizon before the newest clean line. The snapshot, from which recency is counted, lies a day
+    after the newest past line.
+    """
     clean = clean_history(spark, data_dir, settings)
     return describe_windows(clean, cutoff_date(clean, settings.horizon_months))
 
 
 def split_by_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the dated clean lines in a past and a future folder, so that features cannot see the label's period."""
+    """Store the dated clean lines in a past and a future folder, so that features cannot see the label's period.
+
+    A line exactly on the cutoff is future.
+    """
     clean = clean_history(spark, data_dir, settings)
     lines = label_windows(clean, cutoff_date(clean, settings.horizon_months)).select(
         "time_window", "customer_id", "invoice_no", "stock_code", "invoice_date", "revenue"

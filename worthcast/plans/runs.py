@@ -19,8 +19,9 @@ from worthcast.operators.cleaning import clean_lines
 from worthcast.operators.features import FEATURE_TABLE_COLUMNS, TRAINING_TABLE_COLUMNS, customer_tables
 from worthcast.operators.tiers import SCORE, assign_tiers, count_tiers, summarize_tiers, tier_customers, tier_edges
 from worthcast.plans import reports
-from worthcast.plans.common import Customers, output_folder, raw_history, split_customers
+from worthcast.plans.common import output_folder
 from worthcast.plans.ingestion import ingest_csv_exports, ingest_workbooks
+from worthcast.plans.inputs import Customers, build_customers, history_customers
 from worthcast.storage.releases import Release, publish
 from worthcast.storage.sinks import publish_table
 
@@ -28,12 +29,20 @@ log = logging.getLogger(__name__)
 
 
 def clv_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Go from landed invoice lines to scored and tiered customers, their reports and a saved forest."""
-    return run_on_lines(raw_history(spark, data_dir, settings), settings)
+    """Go from landed invoice lines to scored and tiered customers, their reports and a saved forest.
+
+    Returns the training table with ``is_test``, the forest's ``predicted_clv`` and ``segment``. ``run_on_lines`` tells
+    what is published.
+    """
+    return _run(history_customers(spark, data_dir, settings), settings)
 
 
 def clv_run_from_workbooks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Do the whole run on xlsx ledgers, landing them first so that each file is decoded only once."""
+    """Do the whole run on xlsx ledgers, landing them first so that each file is decoded only once.
+
+    Quarantined files and rows have no effect on the result. A ledger that was sent twice counts twice;
+    ``workbook_audit`` finds those.
+    """
     return run_on_lines(ingest_workbooks(spark, data_dir, settings), settings)
 
 
@@ -49,8 +58,11 @@ def run_on_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     scored too, so the tiers look sharper than a true forecast would; ``is_test`` marks the honest scores, and
     ``forecast_lines`` makes a true forecast.
     """
-    spark = lines.sparkSession
-    customers = split_customers(clean_lines(lines, settings.cancellation_prefix), settings)
+    return _run(build_customers(clean_lines(lines, settings.cancellation_prefix), settings), settings)
+
+
+def _run(customers: Customers, settings: Settings) -> DataFrame:
+    spark, customers = customers.labelled.sparkSession, customers.with_holdout(settings)
     forest = fit_forest(training_rows(customers.labelled), settings)
     with publish(spark, output_folder(spark, settings, "clv_run")) as release:
         tiered, *_ = run_together(

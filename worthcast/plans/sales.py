@@ -6,65 +6,104 @@ from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.money import money_as_double
 from worthcast.operators import baskets, cancellations, products, revenue
 from worthcast.operators.periods import is_past
-from worthcast.plans.common import baseline_tiers, clean_history, output_folder, raw_history, train_baseline
+from worthcast.plans.common import baseline_tiers, output_folder, train_baseline
+from worthcast.plans.inputs import clean_history, raw_history
 from worthcast.storage.sinks import publish_table
 
 
 def invoice_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Roll the clean lines up to invoices, the grain at which an order has a value."""
+    """Roll the clean lines up to invoices, the grain at which an order has a value.
+
+    An invoice is a number used by one customer, and is dated by its earliest line. Lines without a number are left out.
+    """
     return money_as_double(revenue.total_invoices(clean_history(spark, data_dir, settings)))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Track the median, 90th and 99th percentile of order value by month, beside the mean that hides them."""
+    """Track the median, 90th and 99th percentile of order value by month, beside the mean that hides them.
+
+    Count and mean are exact. A percentile is off by at most one in two thousand of the month's invoices.
+    """
     return revenue.order_value_quantiles(revenue.total_invoices(clean_history(spark, data_dir, settings)))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank all customers by revenue with running shares, which shows how much the business rests on a few."""
+    """Rank all customers by revenue with running shares, which shows how much the business rests on a few.
+
+    A row says that the top ``customer_pct`` of customers bring ``cumulative_pct`` of revenue. Equal totals are ranked
+    by id.
+    """
     return money_as_double(revenue.rank_by_revenue(clean_history(spark, data_dir, settings)))
 
 
 def top_customers_by_country(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Name the ten largest accounts of each delivery country, with their share of its revenue."""
+    """Name the ten largest accounts of each delivery country, with their share of its revenue.
+
+    Only deliveries to that country count, so one customer can appear under several.
+    """
     return money_as_double(revenue.top_customers(clean_history(spark, data_dir, settings)))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Prepare a dashboard's revenue, buyers, invoices and order value by month and country, with all totals."""
+    """Prepare a dashboard's revenue, buyers, invoices and order value by month and country, with all totals.
+
+    Totals carry ``ALL``. Buyers and invoices are counted afresh for each total, so rows must not be added up.
+    """
     return money_as_double(revenue.cube_by_month_and_country(clean_history(spark, data_dir, settings)))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store a small sketch of each country's monthly buyers, and estimate longer periods from the sketches alone."""
+    """Store a small sketch of each country's monthly buyers, and estimate longer periods from the sketches alone.
+
+    One row per country and month, with its buyers in the month, the trailing three months and all time so far.
+    Estimates are typically within one percent.
+    """
     sketches = revenue.sketch_buyers(clean_history(spark, data_dir, settings))
     return revenue.estimate_buyers(publish_table(sketches, output_folder(spark, settings, "buyer_sketches")))
 
 
 def net_customer_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Net each customer's cancellations against their sales, to show how far merely dropping them overstates value."""
+    """Net each customer's cancellations against their sales, to show how far merely dropping them overstates value.
+
+    Dates play no part. The net is negative for a customer who cancelled more than the history shows them buying.
+    """
     lines = raw_history(spark, data_dir, settings)
     return money_as_double(cancellations.net_value(lines, settings.cancellation_prefix))
 
 
 def match_cancellations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Trace each cancelled line to the customer's latest earlier purchase of the same product."""
+    """Trace each cancelled line to the customer's latest earlier purchase of the same product.
+
+    Quantities are not compared, and one sale may serve several cancellations. Among simultaneous sales the highest
+    invoice number wins. Without a sale, its columns are null.
+    """
     return cancellations.trace_to_sales(raw_history(spark, data_dir, settings), settings.cancellation_prefix)
 
 
 def segment_top_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the ten products that each value tier spent most on before the cutoff, to stock its campaigns."""
+    """List the ten products that each value tier spent most on before the cutoff, to stock its campaigns.
+
+    Delivery charges are no products. ``share_pct`` is the product's part of all that the tier spent on products.
+    """
     _, customers = train_baseline(spark, data_dir, settings)
     past = clean_history(spark, data_dir, settings).where(is_past(customers.cutoff))
     return money_as_double(products.top_products(past, baseline_tiers(customers.labelled, settings)))
 
 
 def product_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the products that share at least three baskets, with their lift, as candidates for bundles."""
+    """Find the products that share at least three baskets, with their lift, as candidates for bundles.
+
+    A lift above 1 means that two products meet more often than their popularity explains. Counts are exact and cover
+    baskets of any size.
+    """
     return baskets.frequent_pairs(clean_history(spark, data_dir, settings))
 
 
 def cross_sell_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Offer each customer three products they have not bought that often go with what they have."""
+    """Offer each customer three products they have not bought that often go with what they have.
+
+    Every product owned votes for its ten most frequent partners in ``product_pairs``, with the baskets they share.
+    Customers for whom nothing new gets a vote have no offer.
+    """
     clean = clean_history(spark, data_dir, settings)
     return products.recommend(clean, baskets.frequent_pairs(clean))

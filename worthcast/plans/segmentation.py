@@ -12,19 +12,16 @@ from worthcast.models.clusters import cluster_customers
 from worthcast.models.holdout import mark_holdout, training_rows
 from worthcast.models.linear import fit_least_squares
 from worthcast.operators import tiers
-from worthcast.operators.features import customer_tables
 from worthcast.operators.quantiles import quantiles
 from worthcast.plans.common import (
     baseline_edges,
     baseline_is_strict,
     baseline_tiers,
-    clean_history,
     open_store,
     output_folder,
-    rolling_cutoffs,
-    rolling_tables,
     train_baseline,
 )
+from worthcast.plans.inputs import clean_history, current_features, rolling_cutoffs, rolling_tables
 from worthcast.plans.reports import write_segment_summary
 from worthcast.sources.tables import has_table, read_table
 from worthcast.storage.releases import publish
@@ -32,13 +29,20 @@ from worthcast.storage.sinks import write_csv
 
 
 def quantile_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Sort past customers into Low, Mid, High and VIP at the exact quartiles of their predicted value."""
+    """Sort past customers into Low, Mid, High and VIP at the exact quartiles of their predicted value.
+
+    A score on a quartile goes to the lower tier, so equal scores stay together and tiers may differ in size. Equal
+    quartiles fail the job unless ``strict_tiers`` is off.
+    """
     _, customers = train_baseline(spark, data_dir, settings)
     return baseline_tiers(customers.labelled, settings).select("customer_id", tiers.SCORE, "segment", "segment_rank")
 
 
 def approx_quantile_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tier past customers at sketched quartiles, which take a single pass, and show the edges used."""
+    """Tier past customers at sketched quartiles, which take a single pass, and show the edges used.
+
+    Each edge is off by at most one in ten thousand customers. Equal edges leave tiers empty.
+    """
     _, customers = train_baseline(spark, data_dir, settings)
     edges = tiers.approximate_tier_edges(customers.labelled)
     shown = [F.lit(edge).alias(f"edge_{share}") for share, edge in zip((25, 50, 75), edges[1:-1], strict=True)]
@@ -46,7 +50,10 @@ def approx_quantile_segments(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def segment_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the mean predicted value, frequency, spend and recency of each tier."""
+    """Write the mean predicted value, frequency, spend and recency of each tier.
+
+    All four tiers always have a row; an empty one has null means.
+    """
     _, customers = train_baseline(spark, data_dir, settings)
     summary = materialize(tiers.summarize_tiers(baseline_tiers(customers.labelled, settings)))
     with publish(spark, output_folder(spark, settings, "segment_summary")) as release:
@@ -78,7 +85,11 @@ def campaign_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def segment_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the moves between tiers from the cutoff to today, with the same model scoring both dates."""
+    """Count the moves between tiers from the cutoff to today, with the same model scoring both dates.
+
+    Each date is tiered at its own quartiles. Customers who first bought since the cutoff come from ``New``, and shares
+    add up to 100 for each origin.
+    """
     _, customers = train_baseline(spark, data_dir, settings)
     return tiers.count_moves(baseline_tiers(customers.labelled, settings), baseline_tiers(customers.current, settings))
 
@@ -104,10 +115,17 @@ def segment_history(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Grade every customer from 1 to 4 on recency, frequency and spend: a segmentation that needs no model."""
-    return tiers.grade_rfm(customer_tables(clean_history(spark, data_dir, settings)).current)
+    """Grade every customer from 1 to 4 on recency, frequency and spend: a segmentation that needs no model.
+
+    Grades are quartiles of today's features, and 4 is always best. ``rfm_code`` joins the three digits.
+    """
+    return tiers.grade_rfm(current_features(spark, data_dir, settings))
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find four natural groups by recency, frequency and spend, which unlike tiers need not be equal in size."""
-    return cluster_customers(customer_tables(clean_history(spark, data_dir, settings)).current, settings.seed)
+    """Find four natural groups by recency, frequency and spend, which unlike tiers need not be equal in size.
+
+    The ``z_`` columns are the standardised logarithms that k-means works on. Cluster 1 spends least, and a large
+    ``distance`` marks a customer who is untypical of their group.
+    """
+    return cluster_customers(current_features(spark, data_dir, settings), settings.seed)

@@ -6,14 +6,19 @@ from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.money import money_as_double
 from worthcast.incremental import history
 from worthcast.incremental.customers import seed_customers, stored_features, update_customers
-from worthcast.plans.common import clean_history, open_store, raw_history
+from worthcast.plans.common import open_store
+from worthcast.plans.inputs import clean_history, raw_history
 from worthcast.sources.feed import monthly_batches, read_feed
 from worthcast.sources.tables import read_table
 from worthcast.storage.store import Store
 
 
 def merge_feed_into_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add each feed line to the stored history once, late lines under their own month, and summarise the months."""
+    """Add each feed line to the stored history once, late lines under their own month, and summarise the months.
+
+    The history is stored on the first run. The feed is merged by the month it was sent in, and a line is known by its
+    ``line_id`` alone.
+    """
     store = _stored_history(spark, data_dir, settings)
     for batch in monthly_batches(read_feed(spark, data_dir)):
         history.merge_batch(store, batch)
@@ -21,14 +26,22 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def apply_invoice_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bring reissued and voided invoices into the stored history, and return all its lines, uncleaned."""
+    """Bring reissued and voided invoices into the stored history, and return all its lines, uncleaned.
+
+    An invoice's most recently issued correction replaces all its lines, whenever it arrives. Reissued lines carry its
+    ``correction_id``.
+    """
     store = _stored_history(spark, data_dir, settings)
     history.apply_corrections(store, read_table(spark, data_dir, "invoice_corrections"))
     return history.stored_lines(store)
 
 
 def upsert_customer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the customer features current from the feed, reading the history only on the first run."""
+    """Keep the customer features current from the feed, reading the history only on the first run.
+
+    The result equals today's features built afresh from history and feed together, plus each customer's first and last
+    purchase.
+    """
     store = open_store(spark, settings, "customer_features")
     seed_customers(store, clean_history(spark, data_dir, settings))
     for batch in monthly_batches(read_feed(spark, data_dir)):

@@ -1,5 +1,6 @@
-"""The Spark session and the folder that its executors share."""
+"""The Spark session, the folder that its executors share, and the memory that they have."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -10,14 +11,13 @@ from worthcast.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MEGABYTES = {"k": 2**-10, "": 1, "m": 1, "g": 2**10, "t": 2**20}
 _SESSION_DEFAULTS = {
     "spark.app.name": "worthcast",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # A task that writes up to five years of monthly folders then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "64",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -46,3 +46,13 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/worthcast-{uuid.uuid4().hex}"
+
+
+def task_memory_mb(spark: SparkSession) -> float:
+    """An executor's heap divided by its cores, as far as the session's settings tell."""
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        heap, cores = spark.conf.get("spark.driver.memory", "1g"), spark.sparkContext.defaultParallelism
+    else:
+        heap, cores = spark.conf.get("spark.executor.memory", "1g"), int(spark.conf.get("spark.executor.cores", "1"))
+    amount, unit = re.match(r"(\d+)([kmgt]?)", heap.strip().lower()).groups()
+    return int(amount) * _MEGABYTES[unit] / cores

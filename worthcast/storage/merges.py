@@ -33,7 +33,7 @@ def insert_new(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
     Copies of a row fall in the same partition, so only the batch's own partitions are searched.
     """
     key, store = list(table.key), changes.store
-    partitions = table.partitioning.values_in(rows) if table.partitioning and store.folders(table) else None
+    partitions = table.partitioning.values_in(rows) if table.partitioning and store.holds(table) else None
     # Narrowing the stored keys to the batch first lets a small batch be joined without shuffling the table.
     known = store.read(table, partitions).select(key).join(rows.select(key).distinct(), key, "left_semi")
     return changes.append(table, rows.dropDuplicates(key).join(known, key, "left_anti"))

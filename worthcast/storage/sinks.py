@@ -3,26 +3,41 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from worthcast.storage.releases import current_release, publish
+from worthcast.errors import NotPublishedError
+from worthcast.storage.releases import Release, current_release, publish
 
 # Quotes are doubled, as spreadsheets expect, and spaces around values are kept.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_MAIN_TABLE = "data"
+
 
 def publish_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the current Parquet table under ``root``, and return them as stored."""
-    spark = rows.sparkSession
-    with publish(spark, root) as release:
-        rows.write.parquet(release.path("data"), partitionBy=list(partition_by))
-        release.notes.update(schema=rows.schema.toNullable().toDDL(), columns=rows.columns)
-    return read_published(spark, root)
+    with publish(rows.sparkSession, root) as release:
+        add_table(release, rows, partition_by=partition_by)
+    return released_table(rows.sparkSession, release)
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The table that ``publish_table`` last completed under ``root``."""
-    release = current_release(spark, root, "table")
-    return spark.read.schema(release.notes["schema"]).parquet(release.path("data")).select(release.notes["columns"])
+    return released_table(spark, current_release(spark, root, "table"))
+
+
+def add_table(release: Release, rows: DataFrame, name: str = _MAIN_TABLE, partition_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table into an open release. Its schema is noted, so that it can be read even if it is empty."""
+    rows.write.parquet(release.path(name), partitionBy=list(partition_by))
+    release.notes.setdefault("schemas", {})[name] = rows.schema.toNullable().toDDL()
+
+
+def released_table(spark: SparkSession, release: Release, name: str = _MAIN_TABLE) -> DataFrame:
+    """A table that ``add_table`` wrote, with its columns in their original order."""
+    if name not in release.notes.get("schemas", {}):
+        raise NotPublishedError(f"the latest output in {release.root} is not a table")
+    schema = StructType.fromDDL(release.notes["schemas"][name])
+    return spark.read.schema(schema).parquet(release.path(name)).select(schema.names)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

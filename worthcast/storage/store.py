@@ -61,11 +61,15 @@ class Store:
     @property
     def batches(self) -> list[str]:
         """The names of the named batches finished so far, oldest first."""
-        return self._release.notes["batches"] if self._release else []
+        return self._release.notes.get("batches", []) if self._release else []
 
     @property
     def _tables(self) -> dict[str, list[str]]:
-        return self._release.notes["tables"] if self._release else {}
+        return self._release.notes.get("tables", {}) if self._release else {}
+
+    def holds(self, table: Table) -> bool:
+        """Whether any finished batch has written to a table."""
+        return table.name in self._tables
 
     def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that hold a table or some of its partitions, relative to the root and oldest first."""
