@@ -1,6 +1,7 @@
 """The shared session and data folders."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import hypothesis
@@ -8,6 +9,7 @@ import pytest
 
 from tests import awkward_shop
 from worthcast import Settings
+from worthcast.plans.catalog import jobs
 from worthcast.session import build_session
 from worthcast.storage.store import Store
 
@@ -22,7 +24,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -69,3 +71,26 @@ def settings(tmp_path) -> Settings:
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return awkward_shop.build(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark):
+    """The future columns and rows of the job ``name`` on the data folder fixture ``shop``, for each test of a module.
+
+    On little data a job mostly waits for Spark's scheduler, so a few run side by side. Streams take turns, and read
+    one file per micro-batch.
+    """
+
+    def run(name: str, data_dir: str) -> tuple[list[str], list]:
+        result = jobs()[name](spark, data_dir, Settings(files_per_batch=1))
+        return result.columns, result.collect()
+
+    batches, streams, started = ThreadPoolExecutor(3), ThreadPoolExecutor(1), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            shop, name = test.callspec.params["shop"], test.callspec.params["name"]
+            pool = streams if name.startswith("stream_") else batches
+            started[shop, name] = pool.submit(run, name, request.getfixturevalue(shop))
+    yield started
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)

@@ -2,16 +2,14 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
-from worthcast import Settings
-from worthcast.plans.catalog import jobs, sql_statements
+from tests.support import assert_same_rows, by_sql
+from worthcast.plans.catalog import sql_statements
 
 
 @pytest.mark.parametrize("name", sql_statements())
-def test_on_the_sample_shop(spark, medium_dir, name):
-    assert_matches_sql(jobs()[name](spark, medium_dir), name, medium_dir)
-
-
-@pytest.mark.parametrize("name", sql_statements())
-def test_on_awkward_rows_with_streams_taking_one_file_at_a_time(spark, awkward_dir, name):
-    assert_matches_sql(jobs()[name](spark, awkward_dir, Settings(files_per_batch=1)), name, awkward_dir)
+@pytest.mark.parametrize("shop", ["medium_dir", "awkward_dir"])
+def test_the_job_agrees_with_its_sql(request, started_jobs, shop, name):
+    columns, rows = started_jobs[shop, name].result()
+    expected = by_sql(name, request.getfixturevalue(shop))
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())

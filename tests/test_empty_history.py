@@ -20,15 +20,15 @@ FIXED_ROWS = {
     "retention_rate": [(0, 0, None, None)],
     "retention_by_horizon": [(None, 0, 0, None, None)] * 12,
 }
-NO_ROWS = """
-    apply_invoice_corrections approx_active_customers at_risk_customers clean_transactions cohort_retention
-    cross_sell_offers cross_validate_linear feature_drift holdout_split ingest_csv_exports ingest_workbooks
-    linear_backtest long_run_value match_cancellations merge_feed_into_history monthly_revenue_bridge
-    revenue_concentration revenue_cube rfm_clusters rfm_scores rolling_training_tables split_by_time
-    stream_daily_revenue stream_quick_cancellations stream_returning_customers time_to_second_purchase training_table
-    upsert_customer_features workbook_audit
+NEED_CUSTOMERS = """
+    approx_quantile_segments boosted_clv_model campaign_list churn_prediction clv_run clv_run_from_csv_exports
+    clv_run_from_workbooks compare_models decile_lift expected_customer_value explain_forest_scores feature_importance
+    fit_linear forecast_accuracy linear_metrics permutation_importance predict_forest predict_linear quantile_segments
+    score_with_saved_model segment_distribution segment_history segment_migration segment_summary segment_top_products
+    stream_customer_scores tier_holdout_check tune_forest
 """.split()
-NEED_CUSTOMERS = "churn_prediction clv_run clv_run_from_workbooks fit_linear segment_history tune_forest".split()
+
+pytestmark = pytest.mark.parametrize("shop", ["empty_dir"])
 
 
 @pytest.fixture(scope="module")
@@ -47,17 +47,19 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", FIXED_ROWS)
-def test_fixed_reports_end_in_zero_counts_and_null_figures(spark, empty_dir, name):
+def test_fixed_reports_end_in_zero_counts_and_null_figures(started_jobs, shop, name):
+    _, rows = started_jobs[shop, name].result()
     width = len(FIXED_ROWS[name][0])
-    assert [row[-width:] for row in jobs()[name](spark, empty_dir).collect()] == FIXED_ROWS[name]
-
-
-@pytest.mark.parametrize("name", NO_ROWS)
-def test_other_results_are_empty(spark, empty_dir, name):
-    assert jobs()[name](spark, empty_dir).collect() == []
+    assert [row[-width:] for row in rows] == FIXED_ROWS[name]
 
 
 @pytest.mark.parametrize("name", NEED_CUSTOMERS)
-def test_models_say_that_they_lack_customers(spark, empty_dir, name):
+def test_models_say_that_they_lack_customers(started_jobs, shop, name):
     with pytest.raises(NotEnoughCustomersError, match="no training customers"):
-        jobs()[name](spark, empty_dir)
+        started_jobs[shop, name].result()
+
+
+@pytest.mark.parametrize("name", sorted(jobs().keys() - FIXED_ROWS - set(NEED_CUSTOMERS)))
+def test_all_other_results_are_empty(started_jobs, shop, name):
+    _, rows = started_jobs[shop, name].result()
+    assert rows == []

@@ -157,11 +157,14 @@ def test_the_corrected_history_can_be_scored_from_the_command_line(spark, model_
         (["run", "--test-share", "1.5"], "test_share must lie strictly between 0 and 1"),
         (["run", "--horizon-months", "600"], "found no training customers"),
         (["run", "--format", "stored"], "there is no complete table"),
+        (["run", "--input", "nowhere"], "Path does not exist"),
         (["score", "--model-dir", "nowhere"], "there is no complete forest model in nowhere"),
     ],
 )
 def test_a_mistake_ends_the_command_with_a_plain_message(spark, small_dir, tmp_path, capsys, arguments, message):
-    assert main([*arguments, "--input", f"{small_dir}/invoice_lines.parquet", "--output", str(tmp_path)], spark) == 1
+    command, *mistake = arguments
+    paths = ["--input", f"{small_dir}/invoice_lines.parquet", "--output", str(tmp_path)]
+    assert main([command, *paths, *mistake], spark) == 1
     assert message in capsys.readouterr().err
 
 

@@ -8,6 +8,7 @@ from collections.abc import Container, Sequence
 from dataclasses import fields
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from worthcast.config import MODEL_SETTINGS, Settings
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     log.setLevel(logging.INFO)
     try:
         options.execute(spark or build_session(), options)
-    except WorthcastError as error:
+    except (WorthcastError, AnalysisException) as error:
         print(f"worthcast: {error}", file=sys.stderr)
         return 1
     return 0
