@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthcast.functions.dates import month_start, shift_months, shop_time
+from worthcast.functions.dates import month_start
 from worthcast.sources.schema import LINE_SCHEMA
 from worthcast.sources.tables import stream_table, table_path
 
@@ -34,11 +34,13 @@ def monthly_batches(feed: DataFrame) -> list[Batch]:
 
     A batch's name includes a checksum of its ids, so a month that has grown since it was merged is not skipped.
     """
-    sent_at = F.col("sent_at")
-    months = feed.groupBy(month_start(sent_at)).agg(F.count("*"), F.sum(F.xxhash64("line_id").cast("decimal(20,0)")))
+    sent_at, line_id = F.col("sent_at"), F.col("line_id")
+    months = feed.groupBy(month_start(sent_at)).agg(
+        F.count("*"), F.sum(F.xxhash64(line_id).cast("decimal(20,0)")), F.min(line_id), F.max(line_id)
+    )
     batches = []
-    for month, size, checksum in sorted(months.collect()):
-        start = shop_time(month)
-        rows = feed.where((sent_at >= start) & (sent_at < shift_months(start, 1)))
+    for month, size, checksum, first_id, last_id in sorted(months.collect()):
+        # Spark cannot skip Parquet row groups by a zoneless timestamp, but it can by the month's range of ids.
+        rows = feed.where(line_id.between(first_id, last_id) & (month_start(sent_at) == month))
         batches.append(Batch(f"{month:%Y-%m}:{size}:{checksum}", rows))
     return batches

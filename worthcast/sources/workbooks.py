@@ -40,15 +40,17 @@ _CELLS_SCHEMA = (
     "workbook_id bigint, file_name string, status string, problem string, digest binary, "
     "row_no int, cells array<string>"
 )
-_CELLS_TYPES = {
-    "workbook_id": pa.int64(),
-    "file_name": pa.string(),
-    "status": pa.string(),
-    "problem": pa.string(),
-    "digest": pa.binary(),
-    "row_no": pa.int32(),
-    "cells": pa.list_(pa.string()),
-}
+_CELLS_ARROW_SCHEMA = pa.schema(
+    {
+        "workbook_id": pa.int64(),
+        "file_name": pa.string(),
+        "status": pa.string(),
+        "problem": pa.string(),
+        "digest": pa.binary(),
+        "row_no": pa.int32(),
+        "cells": pa.list_(pa.string()),
+    }
+)
 _ROWS_PER_BATCH = 10_000
 
 
@@ -120,41 +122,40 @@ def audit_workbooks(records: DataFrame) -> DataFrame:
 
 
 def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = _records(file for batch in batches for file in batch.to_pylist())
-    while chunk := list(islice(records, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=pa.schema(_CELLS_TYPES))
-
-
-def _records(files: Iterable[dict]) -> Iterator[tuple]:
-    for file in files:
-        identity = (file["workbook_id"], file["file_name"])
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        identity, content = (file["workbook_id"], file["file_name"]), file["file_bytes"]
         try:
-            missing, rows = _read_ledger(file["file_bytes"])
-            status, problem = (FILE_MISSING_COLUMNS, ",".join(missing)) if missing else (FILE_OK, None)
+            # Rows wait, packed, for the sheet's end, so that a file that turns out to be damaged gives none at all.
+            decoded = list(_packed(identity, _read_ledger(content)))
         except DAMAGE as error:
-            status, problem, rows = FILE_UNREADABLE, repr(error), []
-        yield *identity, status, problem, hashlib.sha256(file["file_bytes"]).digest(), None, None
-        for row_no, cells in rows:
-            yield *identity, None, None, None, row_no, cells
+            decoded = _packed(identity, [_file_record(content, FILE_UNREADABLE, repr(error))])
+        yield from decoded
 
 
-def _read_ledger(content: bytes) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
-    """The required headers that a file lacks or else its rows, as text in canonical column order.
+def _packed(identity: tuple[int, str], records: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    records = (identity + record for record in records)
+    while chunk := list(islice(records, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_CELLS_ARROW_SCHEMA)
 
-    The sheet is read to its end first, so a file that turns out to be damaged gives no rows at all.
-    """
+
+def _read_ledger(content: bytes) -> Iterator[tuple]:
+    """The records of a file's rows, with their cells as text in canonical column order, and then the file's own."""
     sheet = FirstSheet(content)
     number_as_text = {"string": plain_digits, "timestamp_ntz": sheet.date_text}
     layout = [(HEADERS[name], number_as_text.get(kind, str)) for name, kind in LINE_TYPES.items()]
-    columns, rows = {}, []
+    columns, missing = {}, [HEADERS[name] for name in REQUIRED_COLUMNS]
     for row_no, cells in sheet.rows():
         if row_no == 1:
             columns = {text: column for column, (text, _) in reversed(cells.items())}
-        elif cells:
+            missing = [header for header in missing if header not in columns]
+        elif cells and not missing:
             fields = []
             for header, convert in layout:
                 text, is_number = cells.get(columns.get(header), (None, False))
                 fields.append(convert(text) if is_number else text)
-            rows.append((row_no, fields))
-    missing = [HEADERS[name] for name in REQUIRED_COLUMNS if HEADERS[name] not in columns]
-    return missing, [] if missing else rows
+            yield None, None, None, row_no, fields
+    yield _file_record(content, FILE_MISSING_COLUMNS, ",".join(missing)) if missing else _file_record(content, FILE_OK)
+
+
+def _file_record(content: bytes, status: str, problem: str | None = None) -> tuple:
+    return status, problem, hashlib.sha256(content).digest(), None, None
