@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from worthcast.execution import small_table
-from worthcast.plans.catalog import sql_statement
+from worthcast.plans.statements import sql_statement
 from worthcast.sources.schema import LINE_SCHEMA
 from worthcast.storage import files
 

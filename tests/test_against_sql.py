@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows, by_sql
-from worthcast.plans.catalog import sql_statements
+from worthcast.plans.statements import sql_statements
 
 
 @pytest.mark.parametrize("name", sql_statements())

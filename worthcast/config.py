@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from worthcast.errors import SettingsError
 
+# How the invoice number of a cancellation starts.
 CANCELLATION_PREFIX = "C"
 
 # The settings that shape the customer tables, and those that shape a model. Both are saved with what they shaped.

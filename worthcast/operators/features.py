@@ -13,6 +13,7 @@ from worthcast.functions.money import ratio
 from worthcast.operators.cleaning import dated
 from worthcast.operators.periods import is_past, snapshot_after
 
+# What the models see, in the order of their input vector.
 FEATURES = ("recency", "frequency", "monetary_value", "aov", "tenure_days")
 LABEL = "future_clv_log"
 FEATURE_TABLE_COLUMNS = ("customer_id", "recency", "tenure_days", "frequency", "monetary_value", "aov")

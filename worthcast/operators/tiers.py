@@ -10,6 +10,7 @@ from worthcast.execution import small_table
 from worthcast.functions.money import percent
 from worthcast.operators.quantiles import QUARTILES, as_series, edges_below, quantiles
 
+# The value tiers, from the lowest quarter of scores to the highest.
 TIERS = ("Low", "Mid", "High", "VIP")
 EDGE_SHARES = (0.0, *QUARTILES, 1.0)
 SCORE = "predicted_clv"

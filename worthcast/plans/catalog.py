@@ -1,9 +1,7 @@
-"""Finding the jobs by name, and the SQL that states their results."""
+"""Finding the jobs by name."""
 
 import inspect
-import re
 from collections.abc import Callable
-from importlib import resources
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +20,6 @@ from worthcast.plans import (
 )
 
 _MODULES = (runs, ingestion, preparation, customers, baseline, ensembles, segmentation, loyalty, sales, upkeep, live)
-_SQL = resources.files(__package__) / "sql"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -36,26 +33,3 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters) == ["spark", "data_dir", "settings"]
     }
-
-
-def sql_statements() -> dict[str, str]:
-    """By job, a DuckDB query over views named after the input tables that gives its result under default settings."""
-    return {name: sql_statement(name) for name in jobs() if (_SQL / f"{name}.sql").is_file()}
-
-
-def sql_statement(name: str) -> str:
-    """One SQL file as a whole query.
-
-    The files named on its ``-- uses:`` line become common table expressions, under an alias if ``as`` gives one.
-    """
-    steps: dict[str, str] = {}
-
-    def include(file: str, alias: str | None = None) -> None:
-        text = (_SQL / f"{file}.sql").read_text(encoding="utf-8")
-        for uses in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-            for used in uses.split(", "):
-                include(*used.split(" as "))
-        steps.setdefault(alias or file, text)
-
-    include(name)
-    return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"

@@ -64,15 +64,15 @@ def conform_lines(raw: DataFrame, date_format: str | None = None, headers: Mappi
     lines = raw.withColumnsRenamed({header: name for name, header in headers.items() if name not in raw.columns})
     require_columns(lines, REQUIRED_COLUMNS, "the invoice lines")
     found = {column.name: column.dataType for column in lines.schema}
-    return lines.select([_conformed(name, found.get(name), date_format).alias(name) for name in LINE_COLUMNS])
+    unfit = [name for name, kind in LINE_TYPES.items() if (name, kind) not in lines.dtypes]
+    converted = {name: _conformed(name, found.get(name), date_format) for name in unfit}
+    return lines.withColumns(converted).select(*LINE_COLUMNS)
 
 
 def _conformed(name: str, found: T.DataType | None, date_format: str | None) -> Column:
     column, wanted = F.col(name), LINE_TYPES[name]
     if found is None or isinstance(found, T.NullType):
         return F.lit(None).cast(wanted)
-    if found.simpleString() == wanted:
-        return column
     if isinstance(found, _CASTABLE_FROM[wanted]):
         return _or_fail(name, column, column.try_cast(wanted))
     if wanted in ("int", "bigint") and isinstance(found, T.FractionalType):
