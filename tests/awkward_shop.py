@@ -23,9 +23,9 @@ _PRICES = [*[0.1, 0.2, 0.3, 2.5] * 5, 1.00005, 0.00005, 0.00004, 0.0, -0.0, -1.0
 _QUANTITIES = [*[1, 2, 3] * 5, 600, 0, -1, -(2**31), None]
 
 
-def build(data_dir) -> str:
+def build(data_dir, seed: int = 5) -> str:
     """Write the shop's tables into ``data_dir``. The feed comes in three shuffled files."""
-    chance = random.Random(5)
+    chance = random.Random(seed)
     history = [row for _ in range(700) for row in _invoice(chance, range(-560, 1, 2))]
     history += chance.sample(history, 100)
     # The newest line, one exactly on the cutoff, and one in the hour that the test session's time zone skips.

@@ -18,7 +18,7 @@ class Markup(str):
     """A cell given as the XML that follows its address, such as ``t="e"><v>#N/A</v>``."""
 
 
-def workbook(rows, from_1904: bool = False, cut_sheet: bool = False) -> bytes:
+def workbook(rows, from_1904: bool = False, cut_sheet: bool = False, compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A workbook whose first tab holds ``rows``. A second, empty tab is stored under the first one's usual name."""
     origin, strings = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30), {}
 
@@ -54,7 +54,7 @@ def workbook(rows, from_1904: bool = False, cut_sheet: bool = False) -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for name, text in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), text, zipfile.ZIP_DEFLATED)
+            archive.writestr(zipfile.ZipInfo(name), text, compression)
     return packed.getvalue()
 
 

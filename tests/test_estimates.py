@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import awkward_shop
 from tests.support import by_sql, frame
 from worthcast.execution import small_table
 from worthcast.models.bootstrap import error_intervals
@@ -146,3 +147,15 @@ def test_expected_values_add_up_to_the_revenue_of_held_out_customers(spark, larg
     assert held_out["expected_clv"].sum() == pytest.approx(held_out["future_clv"].sum(), rel=0.15)
     quarters = held_out.groupby(pd.qcut(held_out["expected_clv"], 4), observed=True)
     assert quarters["future_clv"].mean().is_monotonic_increasing
+
+
+def test_spend_is_the_smeared_log_fit_even_when_amounts_differ_widely(spark, tmp_path):
+    data_dir = awkward_shop.build(tmp_path, seed=11)
+    customers = frame(by_sql("split_customers", data_dir))
+    buyers = customers[~customers["is_test"] & (customers["future_clv"] > 0)]
+    weights = np.linalg.lstsq(_design(buyers), np.log(buyers["future_clv"]))[0]
+    smearing = np.mean(buyers["future_clv"] / np.exp(_design(buyers) @ weights))
+
+    found = frame(loyalty.expected_customer_value(spark, data_dir))
+    assert list(found["spend_if_active"]) == pytest.approx(smearing * np.exp(_design(customers) @ weights))
+    assert list(found["expected_clv"]) == pytest.approx(list(found.eval("spend_if_active * (1 - churn_probability)")))

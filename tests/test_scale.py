@@ -83,6 +83,19 @@ def test_pairs_stay_exact_when_large_baskets_are_sliced(spark, min_baskets):
     assert_same_rows(frequent_pairs(clean_lines(lines_table(spark, rows)), min_baskets, slice_size=8), expected)
 
 
+@pytest.mark.parametrize("job", [baseline.holdout_split, sales.revenue_concentration])
+def test_ranks_hold_when_all_shuffle_files_are_lost_between_steps(spark, small_dir, monkeypatch, job):
+    shuffles, frame_type = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), type(spark.range(0))
+    executor = spark.conf.get("spark.executor.id")
+
+    def collect_after_a_loss(rows, collect=frame_type.collect):
+        shuffles.removeOutputsOnExecutor(executor)
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", collect_after_a_loss)
+    assert_matches_sql(job(spark, small_dir), job.__name__, small_dir)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     before = set(folder.glob("*/rdd-*"))

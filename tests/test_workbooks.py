@@ -2,6 +2,7 @@
 
 import math
 import os
+import zipfile
 
 from tests.ledgers import HEADER, Markup, workbook
 from tests.support import assert_same_rows, at, frame, line
@@ -87,6 +88,15 @@ def test_the_audit_judges_every_file_and_finds_copies(spark):
     ]
 
 
+def test_no_flipped_byte_stops_the_job_or_lets_part_of_a_file_through(spark):
+    methods = (zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    intact = [workbook([HEADER, line(), line()], compression=method) for method in methods]
+    damaged = [good[:i] + bytes([good[i] ^ 255]) + good[i + 1 :] for good in intact for i in range(0, len(good), 5)]
+    audit = frame(audit_workbooks(_decoded(spark, *damaged)), "workbook_id")
+    assert len(audit) == len(damaged)
+    assert set(zip(audit["status"], audit["accepted_rows"], strict=True)) == {("ok", 2), ("unreadable", 0)}
+
+
 def test_a_history_survives_the_round_trip_through_a_folder_of_workbooks(spark, small_dir, settings, tmp_path):
     def as_cell(value):
         return None if value == "" or (isinstance(value, float) and math.isnan(value)) else value

@@ -1,18 +1,17 @@
 """Whether a customer buys in the coming period, and how much they spend if they do.
 
-Both are generalised linear models of ``ln(1 + x)`` of the features, which tames their long tails.
+Both are regressions on ``ln(1 + x)`` of the features, which tames their long tails.
 """
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.errors import NotEnoughCustomersError
-from worthcast.execution import materialize
 from worthcast.models.holdout import require_customers
 from worthcast.operators.features import FEATURES
 
@@ -36,11 +35,18 @@ def predict_churn(model: PipelineModel, customers: DataFrame) -> DataFrame:
 
 
 def fit_spend(training: DataFrame) -> PipelineModel:
-    """Gamma regression of the mean future revenue of the customers who did buy."""
-    buyers = materialize(training.where(~F.col("churned")).select(*FEATURES, F.col("future_clv").alias("label")))
+    """A model of ``spend_if_active``, the mean future revenue of customers who do buy.
+
+    Least squares on its logarithm gives a typical spend. Duan's smearing factor, the mean ratio of real to typical
+    spend, turns that into a mean. Unlike a gamma regression, this cannot diverge on wildly different amounts.
+    """
+    buyers = training.where(~F.col("churned")).withColumn("label", F.log("future_clv"))
     if buyers.isEmpty():
         raise NotEnoughCustomersError("no training customer bought again, so there is no spend to learn from")
-    return _on_logged_features(GeneralizedLinearRegression(family="gamma", link="log")).fit(buyers)
+    typical = _on_logged_features(LinearRegression()).fit(buyers)
+    smearing = typical.transform(buyers).agg(F.avg(F.exp(F.col("label") - F.col("prediction")))).first()[0]
+    to_mean = SQLTransformer(statement=f"SELECT *, {smearing!r}D * exp(prediction) AS spend_if_active FROM __THIS__")
+    return PipelineModel([*typical.stages, to_mean])
 
 
 def predict_expected_value(churn: PipelineModel, spend: PipelineModel, customers: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def predict_expected_value(churn: PipelineModel, spend: PipelineModel, customers
     Undoing the logarithm of a predicted log value falls far short of mean revenue, above all when many customers
     bring none. This product estimates the mean itself, so it may be added up into a budget.
     """
-    columns = [*customers.columns, "churn_probability", F.col("prediction").alias("spend_if_active")]
+    columns = [*customers.columns, "churn_probability", "spend_if_active"]
     predictions = spend.transform(predict_churn(churn, customers)).select(columns)
     return predictions.withColumn("expected_clv", (1 - F.col("churn_probability")) * F.col("spend_if_active"))
 

@@ -1,6 +1,7 @@
 """Cell values of an xlsx file's first sheet. Runs inside tasks; typing and validation are left to Spark."""
 
 import io
+import lzma
 import math
 import posixpath
 import zipfile
@@ -17,6 +18,7 @@ from xml.etree import ElementTree
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
