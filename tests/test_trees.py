@@ -50,6 +50,12 @@ def test_a_forest_without_splits_ranks_the_features_by_name(spark, planted):
     assert ranking.collect() == [(name, 0.0, 0.0, rank) for rank, name in enumerate(sorted(FEATURES), start=1)]
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_a_handful_of_customers_keeps_predictions_within_their_labels(planted, size):
+    few = planted.where(F.col("customer_id") < size).withColumn(LABEL, F.lit(4.2))
+    assert list(frame(predict(fit_forest(few), few))["predicted_log"]) == pytest.approx([4.2] * size)
+
+
 def test_little_memory_gives_the_same_forest(planted, monkeypatch):
     settings = Settings(trees=3, max_depth=3)
     roomy = fit_forest(planted, settings)

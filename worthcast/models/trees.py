@@ -21,6 +21,9 @@ VECTOR = "feature_vector"
 # The part of a task's memory that split statistics may take. Less room costs more passes but gives the same trees.
 _SPLIT_MEMORY_SHARE = 1 / 8
 _MAX_SPLIT_MEMORY_MB = 256
+# MLlib draws each row's weight on its own, so with fewer customers a tree could get none at all and predict 0.
+_MIN_CUSTOMERS_TO_BOOTSTRAP = 16
+
 _LABEL_STEP = 2**-16
 
 
@@ -59,7 +62,10 @@ def forest_regressor(spark: SparkSession, settings: Settings = DEFAULTS) -> Rand
 
 def fit_forest(training: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel:
     """Fit the forest on all of ``training``."""
-    return _fit(forest_regressor(training.sparkSession, settings), training)
+    samples = fixed_layout(tree_samples(training))
+    regressor = forest_regressor(training.sparkSession, settings)
+    regressor.setBootstrap(samples.count() >= _MIN_CUSTOMERS_TO_BOOTSTRAP)
+    return Pipeline(stages=[assembler(), regressor]).fit(samples)
 
 
 def fit_boosted_trees(
@@ -77,10 +83,6 @@ def fit_boosted_trees(
         stepSize=0.1,
         seed=settings.seed,
     )
-    return _fit(regressor, training)
-
-
-def _fit(regressor: RandomForestRegressor | GBTRegressor, training: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assembler(), regressor]).fit(fixed_layout(tree_samples(training)))
 
 
