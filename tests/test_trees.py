@@ -109,7 +109,7 @@ def test_effects_are_the_mean_gain_over_all_orders_of_the_features(spark, plante
     own, typical = frame(customers)[list(FEATURES)], frame(planted)[list(FEATURES)].median()
     blends = {blend for _, row in own.iterrows() for blend in product(*zip(row, typical, strict=True))}
     scored_blends = predict(forest, small_table(spark, blends, _FEATURE_SCHEMA)).collect()
-    score = {row[: len(FEATURES)]: row["predicted_clv"] for row in scored_blends}
+    score = {row[: len(FEATURES)]: row["predicted_log"] for row in scored_blends}
 
     def score_with(row, names) -> float:
         return score[tuple((row if name in names else typical)[name] for name in FEATURES)]
@@ -117,7 +117,7 @@ def test_effects_are_the_mean_gain_over_all_orders_of_the_features(spark, plante
     for (customer, row), name in product(own.iterrows(), FEATURES):
         before = [order[: order.index(name)] for order in permutations(FEATURES)]
         expected = fmean(score_with(row, {*names, name}) - score_with(row, names) for names in before)
-        assert effects["effect_clv"][customer, name] == pytest.approx(expected, abs=1e-9)
+        assert effects["effect_log"][customer, name] == pytest.approx(expected, abs=1e-9)
 
 
 def test_effects_add_up_to_each_customers_score(spark, small_dir):
@@ -126,6 +126,7 @@ def test_effects_add_up_to_each_customers_score(spark, small_dir):
     per_customer = effects.groupby("customer_id")
     assert list(per_customer["effect_clv"].sum() + per_customer["typical_clv"].first()) == pytest.approx(list(scores))
     assert effects["effect_clv"].abs().groupby("customer_id").is_monotonic_decreasing.all()
+    assert np.sign(effects["effect_clv"]).equals(np.sign(effects["effect_log"]))
 
 
 def test_the_jobs_that_judge_the_forest_agree_with_its_predictions(spark, awkward_dir):

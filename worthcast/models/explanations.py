@@ -18,6 +18,10 @@ _UNSHUFFLED = "none"
 # Sums in this type do not depend on row order, so a feature without influence shows exactly 0.
 _EXACT = "decimal(38,18)"
 
+# A blend has one bit per feature, which is set where it takes the customer's own value instead of the typical one.
+_BLENDS = list(range(2 ** len(FEATURES)))
+_ALL_TYPICAL, _ALL_OWN = _BLENDS[0], _BLENDS[-1]
+
 
 def permutation_errors(model: PipelineModel, held_out: DataFrame, seed: int, repeats: int = 5) -> DataFrame:
     """Per feature, how much the log RMSE grows when its values are permuted among all held-out customers.
@@ -57,51 +61,60 @@ def shapley_effects(model: PipelineModel, customers: DataFrame, training: DataFr
 
     The typical customer has the median of every feature in ``training``. With five features there are only 32 blends
     of own and typical values, so all are scored, and a feature's Shapley value is a weighted sum of those scores.
-    One row per customer and feature: ``effect_clv`` adds up to ``predicted_clv - typical_clv``, ``effect_log`` does
-    the same in log units, and ``effect_rank`` 1 marks the customer's strongest effect in either direction.
+
+    One row per customer and feature. ``effect_log`` is that value, and ``effect_clv`` the same share of
+    ``predicted_clv - typical_clv``. ``effect_rank`` 1 marks the customer's strongest effect in either direction.
     """
     medians = {name: values[0] for name, values in quantiles(as_series(training, FEATURES), [0.5]).items()}
-    blend, all_own = F.col("blend"), 2 ** len(FEATURES) - 1
-    blends = (
-        spread(customers)
-        .select("customer_id", *FEATURES, F.explode(F.lit(list(range(all_own + 1)))).alias("blend"))
-        .withColumns(
-            {
-                name: F.when(F.bit_get(blend, F.lit(bit)) == 1, F.col(name)).otherwise(medians[name])
-                for bit, name in enumerate(FEATURES)
-            }
-        )
-    )
 
     def in_blend(number: int, name: str) -> Column:
-        return F.max(F.when(blend == number, F.col(name)))
+        return F.max(F.when(F.col("blend") == number, F.col(name)))
 
     def effect(bit: int, name: str) -> Column:
-        weight = F.lit([_shapley_weight(number, bit) for number in range(all_own + 1)])[blend]
-        in_currency = F.sum(weight * F.col("predicted_clv"))
+        weight = F.lit([_shapley_weight(number, bit) for number in _BLENDS])[F.col("blend")]
+        value = F.sum(weight * F.col("predicted_log"))
         return F.struct(
-            (-F.abs(in_currency)).alias("weakness"),
+            (-F.abs(value)).alias("weakness"),
             F.lit(name).alias("feature"),
-            in_blend(all_own, name).alias("feature_value"),
+            in_blend(_ALL_OWN, name).alias("feature_value"),
             F.lit(medians[name]).alias("typical_value"),
-            in_currency.alias("effect_clv"),
-            F.sum(weight * F.col("predicted_log")).alias("effect_log"),
+            value.alias("effect_log"),
         )
 
+    gap = F.col("gap_log")
+    currency_per_log_unit = (1 + F.col("typical_clv")) * F.coalesce(F.try_divide(F.expm1(gap), gap), F.lit(1))
     return (
-        predict(model, blends)
+        predict(model, _blended(customers, medians))
         .groupBy("customer_id")
         .agg(
             F.sort_array(F.array(*[effect(bit, name) for bit, name in enumerate(FEATURES)])).alias("effects"),
-            in_blend(0, "predicted_clv").alias("typical_clv"),
-            in_blend(all_own, "predicted_clv").alias("predicted_clv"),
+            in_blend(_ALL_TYPICAL, "predicted_clv").alias("typical_clv"),
+            in_blend(_ALL_OWN, "predicted_clv").alias("predicted_clv"),
+            (in_blend(_ALL_OWN, "predicted_log") - in_blend(_ALL_TYPICAL, "predicted_log")).alias("gap_log"),
         )
         .select("*", F.posexplode("effects").alias("place", "effect"))
-        .select("customer_id", "effect.*", (F.col("place") + 1).alias("effect_rank"), "typical_clv", "predicted_clv")
+        .select(
+            "customer_id",
+            "effect.*",
+            (F.col("effect.effect_log") * currency_per_log_unit).alias("effect_clv"),
+            (F.col("place") + 1).alias("effect_rank"),
+            "typical_clv",
+            "predicted_clv",
+        )
         .drop("weakness")
     )
 
 
+def _blended(customers: DataFrame, typical: dict[str, float]) -> DataFrame:
+    blend = F.col("blend")
+    values = {
+        name: F.when(F.bit_get(blend, F.lit(bit)) == 1, F.col(name)).otherwise(typical[name])
+        for bit, name in enumerate(FEATURES)
+    }
+    copies = spread(customers).select("customer_id", *FEATURES, F.explode(F.lit(_BLENDS)).alias("blend"))
+    return copies.withColumns(values)
+
+
 def _shapley_weight(blend: int, bit: int) -> float:
     """The signed weight of a blend's score in the Shapley value of the feature at ``bit``."""
     other_own_values = (blend & ~(1 << bit)).bit_count()

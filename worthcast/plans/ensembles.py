@@ -111,7 +111,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, settings: Setting
 def explain_forest_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how much each feature puts each past customer's forest score above or below a typical customer's.
 
-    The effects are exact Shapley values and add up to the whole difference, in currency and in log units.
+    The effects are exact Shapley values of the log score, also shown in currency. Both add up to the whole difference.
     """
     forest, customers = obtain_forest(spark, data_dir, settings)
     return shapley_effects(forest, customers, training_rows(customers))
