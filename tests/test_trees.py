@@ -13,13 +13,14 @@ from worthcast.errors import InputError, NotPublishedError
 from worthcast.execution import materialize, small_table
 from worthcast.models.explanations import permutation_errors, shapley_effects
 from worthcast.models.holdout import held_out_rows, number_holdout, training_rows
+from worthcast.models.layout import default_partitions
 from worthcast.models.saved import load_forest, save_forest
 from worthcast.models.trees import fit_forest, predict, rank_features, tree_samples
 from worthcast.models.tuning import best_candidate
 from worthcast.operators.features import FEATURES, LABEL
 from worthcast.plans import ensembles
 
-SMALL_FOREST = Settings(trees=10, max_depth=4, aov_basis="order")
+SMALL_FOREST = Settings(trees=10, max_depth=4, aov_basis="order", fit_partitions=5)
 _FEATURE_SCHEMA = ", ".join(f"{name} double" for name in FEATURES)
 
 
@@ -50,10 +51,18 @@ def test_a_forest_without_splits_ranks_the_features_by_name(spark, planted):
     assert ranking.collect() == [(name, 0.0, 0.0, rank) for rank, name in enumerate(sorted(FEATURES), start=1)]
 
 
-@pytest.mark.parametrize("size", [1, 3])
-def test_a_handful_of_customers_keeps_predictions_within_their_labels(planted, size):
-    few = planted.where(F.col("customer_id") < size).withColumn(LABEL, F.lit(4.2))
-    assert list(frame(predict(fit_forest(few), few))["predicted_log"]) == pytest.approx([4.2] * size)
+@pytest.mark.parametrize("size", [1, 3, 15, 16])
+def test_a_handful_of_customers_is_bagged_too_and_predicted_within_their_labels(planted, size):
+    few = planted.where(F.col("customer_id") < size).withColumn(LABEL, 4.2 + F.col("customer_id") / 100)
+    forest = fit_forest(few)
+    scored = frame(predict(forest, few))
+    assert scored["predicted_log"].between(scored[LABEL].min(), scored[LABEL].max()).all()
+    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.stages[1].trees[:30]}) > size
+
+
+def test_the_partitions_of_a_fit_follow_the_setting_or_else_the_customers(planted):
+    assert tree_samples(planted, SMALL_FOREST).rows.rdd.getNumPartitions() == SMALL_FOREST.fit_partitions
+    assert [default_partitions(size) for size in (1, 12_000, 10**6, 10**9)] == [1, 8, 71, 2237]
 
 
 def test_little_memory_gives_the_same_forest(planted, monkeypatch):
@@ -69,7 +78,7 @@ def test_the_forest_does_not_depend_on_row_order_or_partitioning(planted, forest
 
 
 def test_the_labels_that_trees_see_add_up_alike_in_any_order(planted):
-    labels, seen = frame(planted)[LABEL], frame(tree_samples(planted))[LABEL]
+    labels, seen = frame(planted)[LABEL], frame(tree_samples(planted).rows)[LABEL]
     assert list(seen) == pytest.approx(list(labels), abs=1e-5)
     assert seen.between(labels.min(), labels.max()).all()
     inner = np.sort(seen)[1:-1]
@@ -168,6 +177,12 @@ def test_tuning_tests_and_saves_only_the_best_setting(spark, small_dir, tmp_path
     assert best["test_rmse"] == pytest.approx(rmse(held_out["predicted_log"], np.log1p(held_out["future_clv"])))
 
 
+def test_the_tuned_forest_is_at_most_two_percent_worse_than_the_baseline(spark, large_dir):
+    linear = frame(by_sql("baseline_scores", large_dir)).query("is_test")
+    best = ensembles.tune_forest(spark, large_dir).where("is_best").first()
+    assert best["test_rmse"] <= 1.02 * rmse(linear["predicted_log"], linear[LABEL])
+
+
 def test_a_tie_in_tuning_goes_to_the_simpler_forest():
     errors = {Settings(max_depth=depth, min_leaf=leaf): 1.0 for depth, leaf in product([10, 5], [1, 20])}
     assert best_candidate(errors) == Settings(max_depth=5, min_leaf=20)

@@ -10,7 +10,8 @@ CANCELLATION_PREFIX = "C"
 
 # The settings that shape the customer tables, and those that shape a model. Both are saved with what they shaped.
 FEATURE_SETTINGS = ("cancellation_prefix", "horizon_months", "aov_basis")
-MODEL_SETTINGS = (*FEATURE_SETTINGS, "test_share", "seed", "trees", "max_depth", "max_bins", "min_leaf")
+FOREST_SETTINGS = ("trees", "max_depth", "max_bins", "min_leaf", "fit_partitions")
+MODEL_SETTINGS = (*FEATURE_SETTINGS, "test_share", "seed", *FOREST_SETTINGS)
 
 
 def _setting(default, description: str):
@@ -35,6 +36,9 @@ class Settings:
     max_depth: int = _setting(10, "depth limit of the forest's trees, at most 30")
     max_bins: int = _setting(32, "split candidates per feature")
     min_leaf: int = _setting(1, "fewest customers in a leaf of the forest")
+    fit_partitions: int | None = _setting(
+        None, "tasks that share the training of trees; if unset, it grows with the square root of the customers"
+    )
     strict_tiers: bool | None = _setting(
         None, "fail on equal quartiles instead of leaving tiers empty; if unset, only for linear scores"
     )
@@ -52,6 +56,7 @@ class Settings:
             "max_depth must lie between 1 and 30": 1 <= self.max_depth <= 30,
             "max_bins must be at least 2": self.max_bins >= 2,
             "min_leaf must be at least 1": self.min_leaf >= 1,
+            "fit_partitions must be at least 1": self.fit_partitions is None or self.fit_partitions >= 1,
             "poll_seconds must be at least 1": self.poll_seconds is None or self.poll_seconds >= 1,
             "files_per_batch must be at least 1": self.files_per_batch is None or self.files_per_batch >= 1,
         }

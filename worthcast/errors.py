@@ -17,6 +17,10 @@ class NotEnoughCustomersError(WorthcastError, ValueError):
     """There are too few training customers to fit a model."""
 
 
+class NotSettledError(WorthcastError, ArithmeticError):
+    """An iteration did not settle within its limit of steps."""
+
+
 class EqualEdgesError(WorthcastError, ValueError):
     """So many scores are equal that the quartiles do not separate four tiers."""
 

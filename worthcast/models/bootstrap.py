@@ -28,25 +28,27 @@ def retention_interval(customers: DataFrame, seed: int) -> tuple:
 def error_intervals(predictions: DataFrame, seed: int, block_size: int = _BLOCK_SIZE) -> list[tuple]:
     """The intervals of the mean absolute and root mean squared error in log units.
 
-    Customers are hashed into blocks, and each task resamples its own block for all replicates, so a customer is
-    shuffled once instead of once per replicate. Blocks are random subsets, which leaves the spread of the whole
-    sample intact.
+    Customers are hashed into blocks, and each task draws from its own block for all replicates, so a customer is
+    shuffled once instead of once per replicate. How many of a replicate's draws fall on each block is multinomial,
+    which makes this the plain bootstrap for any number of blocks.
     """
     error = F.col("error")
     errors = predictions.select("customer_id", F.abs(F.col("predicted_log") - F.col(LABEL)).alias("error"))
     size, mae, mean_square = errors.agg(F.count("*"), F.avg(error), F.avg(error * error)).first()
+    sizes = np.zeros(math.ceil(size / block_size), np.int64)
+    blocks = errors.withColumn("block", F.pmod(F.xxhash64("customer_id"), len(sizes))).groupBy("block")
+    for block, customers in blocks.count().collect():
+        sizes[block] = customers
 
     def resample(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        values = block.sort_by("customer_id")["error"].to_numpy()
-        random = np.random.default_rng([seed, key[0].as_py()])
-        draws = (random.choice(values, len(values)) for _ in range(_REPLICATES))
+        values, number = block.sort_by("customer_id")["error"].to_numpy(), key[0].as_py()
+        random = np.random.default_rng([seed, number])
+        draws = (random.choice(values, count) for count in block_draws(sizes, number, seed))
         absolute, squared = zip(*[(draw.sum(), np.square(draw).sum()) for draw in draws], strict=True)
         return pa.table({"replicate": np.arange(_REPLICATES), "absolute": absolute, "squared": squared})
 
     replicates = (
-        errors.withColumn("block", F.pmod(F.xxhash64("customer_id"), math.ceil(size / block_size)))
-        .groupBy("block")
-        .applyInArrow(resample, "replicate bigint, absolute double, squared double")
+        blocks.applyInArrow(resample, "replicate bigint, absolute double, squared double")
         .groupBy("replicate")
         .agg((F.sum("absolute") / size).alias("mae"), F.sqrt(F.sum("squared") / size).alias("rmse"))
         .collect()
@@ -57,6 +59,20 @@ def error_intervals(predictions: DataFrame, seed: int, block_size: int = _BLOCK_
     ]
 
 
+def block_draws(sizes: np.ndarray, block: int, seed: int) -> np.ndarray:
+    """One block's count in each replicate's multinomial draw over blocks of these ``sizes``.
+
+    The draws are halved again and again by seeded binomials. All tasks agree on them, but each follows only its half.
+    """
+    first, stop, draws = 0, len(sizes), np.full(_REPLICATES, sizes.sum())
+    while stop - first > 1:
+        middle = (first + stop) // 2
+        share = sizes[first:middle].sum() / sizes[first:stop].sum()
+        lower = np.random.default_rng([seed, first, stop]).binomial(draws, share)
+        first, stop, draws = (first, middle, lower) if block < middle else (middle, stop, draws - lower)
+    return draws
+
+
 def unknown_interval(metric: str) -> tuple:
     """The row of a metric that no customer contributes to."""
     return metric, 0, None, None, None

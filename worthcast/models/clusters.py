@@ -12,7 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthcast.models.layout import fixed_layout
+from worthcast.errors import NotSettledError
+from worthcast.models.layout import default_partitions, fixed_layout
 from worthcast.operators.diagnostics import standardize
 from worthcast.operators.quantiles import as_series, edges_below, quantiles
 
@@ -49,10 +50,12 @@ def _first_grouping(points: DataFrame, clusters: int, seed: int) -> Column:
     shares = [k / clusters for k in range(1, clusters)]
     by_spend = edges_below(F.col("z_monetary"), quantiles(as_series(points, ["z_monetary"]), shares)["z_monetary"])
     scatter = F.count("*") * sum(F.var_pop(axis) for axis in _AXES)
-    cost = sum(group[1] for group in points.groupBy(by_spend.alias("group")).agg(scatter).collect())
+    groups = points.groupBy(by_spend.alias("group")).agg(scatter.alias("cost"), F.count("*").alias("size")).collect()
+    cost, size = (sum(group[name] for group in groups) for name in ("cost", "size"))
     if cost == 0:
         return by_spend
-    vectors = fixed_layout(points.select("customer_id", array_to_vector(F.array(*_AXES)).alias("features")))
+    vectors = points.select("customer_id", array_to_vector(F.array(*_AXES)).alias("features"))
+    vectors = fixed_layout(vectors, default_partitions(size))
     model = KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=_CENTRE_TOLERANCE).fit(vectors)
     centres = {cluster: centre.tolist() for cluster, centre in enumerate(model.clusterCenters())}
     return _nearest(centres) if model.summary.trainingCost <= cost else by_spend
@@ -84,8 +87,8 @@ def _settle(points: DataFrame, proposal: Column, clusters: int, tolerance: float
         elif len(centres) < clusters and any(move["reach"] > _SAME_POINT for move in moves):
             proposal = _split_off_farthest(points, membership, centres)
         else:
-            break
-    return membership, centres
+            return membership, centres
+    raise NotSettledError(f"customers still change clusters after {_MAX_STEPS} steps; allow a larger tolerance")
 
 
 def _split_off_farthest(points: DataFrame, membership: Column, centres: Centres) -> Column:

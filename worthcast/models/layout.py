@@ -5,21 +5,16 @@ import math
 from pyspark.sql import DataFrame
 
 from worthcast.execution import materialize
-from worthcast.models.holdout import require_customers
 
-# Every partition sends split statistics for every tree node, so partitions are kept few and large.
-_CUSTOMERS_PER_PARTITION = 500_000
-# A table too small to fill several such partitions is still shared among a few tasks.
-_SMALL_FIT_TASKS = 8
-_SMALL_FIT_CUSTOMERS_PER_TASK = 250
+# Every partition sends statistics for every tree node, so the count and the size of partitions grow together.
+_CUSTOMERS_PER_PARTITION_SQUARED = 200
 
 
-def fixed_layout(customers: DataFrame, concurrent_fits: int = 1) -> DataFrame:
+def default_partitions(customers: int) -> int:
+    """8 partitions for twelve thousand customers, 71 for a million and 2,237 for a billion."""
+    return math.ceil(math.sqrt(customers / _CUSTOMERS_PER_PARTITION_SQUARED))
+
+
+def fixed_layout(customers: DataFrame, partitions: int) -> DataFrame:
     """Store customers in partitions and an order that depend on their ids only, not on the input or the cluster."""
-    size = customers.count()
-    require_customers(size)
-    partitions = max(
-        math.ceil(size / _CUSTOMERS_PER_PARTITION),
-        min(math.ceil(size / _SMALL_FIT_CUSTOMERS_PER_TASK), _SMALL_FIT_TASKS // concurrent_fits),
-    )
     return materialize(customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))

@@ -1,16 +1,18 @@
 """Tree ensembles of log future value, trained by MLlib over all training customers."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
 from worthcast.execution import small_table, spread
-from worthcast.models.layout import fixed_layout
+from worthcast.models.holdout import require_customers
+from worthcast.models.layout import default_partitions, fixed_layout
 from worthcast.models.linear import in_currency
 from worthcast.operators.features import FEATURES, LABEL
 from worthcast.session import task_memory_mb
@@ -21,34 +23,53 @@ VECTOR = "feature_vector"
 # The part of a task's memory that split statistics may take. Less room costs more passes but gives the same trees.
 _SPLIT_MEMORY_SHARE = 1 / 8
 _MAX_SPLIT_MEMORY_MB = 256
-# MLlib draws each row's weight on its own, so with fewer customers a tree could get none at all and predict 0.
-_MIN_CUSTOMERS_TO_BOOTSTRAP = 16
 
 _LABEL_STEP = 2**-16
 
 
+class TreeSamples(NamedTuple):
+    """Stored training customers, and the range of their labels."""
+
+    rows: DataFrame
+    lowest: float
+    highest: float
+
+
 def assembler() -> VectorAssembler:
     """The step that packs the five features for MLlib."""
     return VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR)
 
 
-def tree_samples(training: DataFrame, *keep: str) -> DataFrame:
+def tree_samples(training: DataFrame, settings: Settings = DEFAULTS) -> TreeSamples:
     """The columns that trees learn from, with labels rounded, within their range, to a fine binary grid.
 
     Tasks' sums are merged in whatever order they arrive, and rounding noise would then decide between equally good
-    splits. Sums of such labels have no noise, so a rerun grows the same trees.
+    splits. On this grid the sums of squares are exact up to a few hundred thousand customers, so a rerun grows the same
+    trees. With more, noise can still break an exact tie in the nodes near the root.
     """
-    lowest, highest = map(F.lit, training.agg(F.min(LABEL), F.max(LABEL)).first())
-    label = F.least(F.greatest(F.rint(F.col(LABEL) / _LABEL_STEP) * _LABEL_STEP, lowest), highest)
-    return training.select("customer_id", *keep, *FEATURES, label.alias(LABEL))
+    size, lowest, highest = training.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
+    require_customers(size)
+    label = F.least(F.greatest(F.rint(F.col(LABEL) / _LABEL_STEP) * _LABEL_STEP, F.lit(lowest)), F.lit(highest))
+    rows = training.select("customer_id", *FEATURES, label.alias(LABEL))
+    return TreeSamples(fixed_layout(rows, settings.fit_partitions or default_partitions(size)), lowest, highest)
+
+
+def fit_forest(training: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel:
+    """Fit the forest on all of ``training``."""
+    return grow_forest(tree_samples(training, settings), settings)
 
 
-def forest_regressor(spark: SparkSession, settings: Settings = DEFAULTS) -> RandomForestRegressor:
-    """A bagged forest that tries every feature at every split, where MLlib's default would try a third of them."""
-    return RandomForestRegressor(
+def grow_forest(samples: TreeSamples, settings: Settings) -> PipelineModel:
+    """A bagged forest that tries every feature at every split, where MLlib's default would try a third of them.
+
+    MLlib draws each row's weight on its own, so a tree may get no row at all and predict 0. The model's last stage
+    therefore bounds the mean of the trees by the range of the labels.
+    """
+    split_memory = math.ceil(task_memory_mb(samples.rows.sparkSession) * _SPLIT_MEMORY_SHARE)
+    forest = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol=LABEL,
-        predictionCol="predicted_log",
+        predictionCol="tree_mean",
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
@@ -56,16 +77,11 @@ def forest_regressor(spark: SparkSession, settings: Settings = DEFAULTS) -> Rand
         featureSubsetStrategy="all",
         seed=settings.seed,
         cacheNodeIds=True,
-        maxMemoryInMB=min(math.ceil(task_memory_mb(spark) * _SPLIT_MEMORY_SHARE), _MAX_SPLIT_MEMORY_MB),
+        maxMemoryInMB=min(split_memory, _MAX_SPLIT_MEMORY_MB),
     )
-
-
-def fit_forest(training: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel:
-    """Fit the forest on all of ``training``."""
-    samples = fixed_layout(tree_samples(training))
-    regressor = forest_regressor(training.sparkSession, settings)
-    regressor.setBootstrap(samples.count() >= _MIN_CUSTOMERS_TO_BOOTSTRAP)
-    return Pipeline(stages=[assembler(), regressor]).fit(samples)
+    bounded = f"least(greatest(tree_mean, {samples.lowest!r}D), {samples.highest!r}D)"
+    bound = SQLTransformer(statement=f"SELECT * EXCEPT (tree_mean), {bounded} AS predicted_log FROM __THIS__")
+    return Pipeline(stages=[assembler(), forest, bound]).fit(samples.rows)
 
 
 def fit_boosted_trees(
@@ -83,7 +99,7 @@ def fit_boosted_trees(
         stepSize=0.1,
         seed=settings.seed,
     )
-    return Pipeline(stages=[assembler(), regressor]).fit(fixed_layout(tree_samples(training)))
+    return Pipeline(stages=[assembler(), regressor]).fit(tree_samples(training, settings).rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -99,7 +115,7 @@ def score_customers(model: PipelineModel, customers: DataFrame) -> DataFrame:
 
 def rank_features(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's share of the error reduction made by the trees' splits, ranked with ties by name."""
-    packer, ensemble = model.stages
+    packer, ensemble, *_ = model.stages
     shares = zip(packer.getInputCols(), ensemble.featureImportances.toArray().tolist(), strict=True)
     ranked = enumerate(sorted(shares, key=lambda item: (-item[1], item[0])), start=1)
     return small_table(

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from worthcast.config import DEFAULTS, Settings
 from worthcast.execution import run_together
 from worthcast.models.holdout import require_customers
-from worthcast.models.layout import fixed_layout
-from worthcast.models.trees import assembler, forest_regressor, tree_samples
+from worthcast.models.trees import grow_forest, predict, tree_samples
 from worthcast.operators.features import LABEL
 
 # A fit pauses between tree levels, so a few at a time keep the executors busy.
@@ -34,17 +33,16 @@ def cross_validate_forests(
     folds: int = 3,
 ) -> dict[Settings, float]:
     """The mean log RMSE over folds, by ``split_position``, of each combination of depth and leaf size."""
-    layout = fixed_layout(tree_samples(training, "split_position"), _CONCURRENT_FITS)
-    require_customers(layout.count(), needed=folds)
-    vectors, fold = assembler().transform(layout), F.col("split_position") % folds
+    require_customers(training.count(), needed=folds)
+    spark, fold = training.sparkSession, F.col("split_position") % folds
+    samples = run_together(spark, [partial(tree_samples, training.where(fold != k), settings) for k in range(folds)])
 
     def fold_error(candidate: Settings, held_out: int) -> float:
-        forest = forest_regressor(training.sparkSession, candidate).fit(vectors.where(fold != held_out))
-        return log_rmse(forest.transform(vectors.where(fold == held_out)))
+        return log_rmse(predict(grow_forest(samples[held_out], candidate), training.where(fold == held_out)))
 
     candidates = [replace(settings, max_depth=depth, min_leaf=leaf) for depth, leaf in product(depths, leaf_sizes)]
     trials = sorted(product(candidates, range(folds)), key=lambda trial: -trial[0].max_depth)
-    results = run_together(training.sparkSession, [partial(fold_error, *trial) for trial in trials], _CONCURRENT_FITS)
+    results = run_together(spark, [partial(fold_error, *trial) for trial in trials], _CONCURRENT_FITS)
     errors = dict(zip(trials, results, strict=True))
     return {candidate: fmean(errors[candidate, k] for k in range(folds)) for candidate in candidates}
 
