@@ -12,7 +12,7 @@ from worthcast import Settings
 from worthcast.execution import small_table
 from worthcast.models.evaluation import error_metrics
 from worthcast.models.holdout import mark_holdout, number_holdout
-from worthcast.models.linear import fit_least_squares
+from worthcast.models.linear import Factors, fit_least_squares, merge, solve
 from worthcast.operators.features import FEATURES, LABEL
 
 _SCHEMA = "customer_id bigint, " + ", ".join(f"{name} double" for name in (*FEATURES, LABEL))
@@ -50,6 +50,28 @@ def test_collinear_and_constant_features_still_give_the_least_error(spark, size)
     assert list(predicted) == pytest.approx(design @ np.linalg.lstsq(design, labels)[0])
 
 
+@pytest.mark.parametrize("spend", [1e9, 1e11, 5012345678900.0])
+def test_one_enormous_customer_leaves_the_error_at_its_least(spark, spend):
+    chance = np.random.default_rng(3)
+    features = chance.lognormal(size=(1200, 5)) * [100, 3, 500, 10, 200]
+    labels = features @ [-0.004, 0.1, 5e-4, -0.01, 0.001] + chance.normal(size=1200)
+    features[700, 2:4] = spend
+    customers = _customers(spark, features, labels).repartition(5)
+    design = np.column_stack([np.ones(1200), features / np.linalg.norm(features, axis=0)])
+    least = np.square(design @ np.linalg.lstsq(design, labels)[0] - labels).sum()
+    predicted = frame(fit_least_squares(customers).score(customers))["predicted_log"]
+    assert np.square(predicted - labels).sum() == pytest.approx(least, rel=1e-9)
+
+
+def test_no_outlier_is_large_enough_to_hide_a_feature():
+    chance = np.random.default_rng(4)
+    rows = np.column_stack([np.ones(300), chance.uniform(1, 100, (300, 5)), np.zeros(300)])
+    rows[:, -1] = 2 + rows[:, 3] - rows[:, 4]
+    rows[150, 3:5], rows[150, -1] = 2e23, 2
+    model = solve(merge(Factors(100, part, part / part.max(axis=1, keepdims=True)) for part in np.split(rows, 3)))
+    assert [model.intercept, *model.coefficients.values()] == pytest.approx([2, 0, 0, 1, -1, 0], abs=1e-9)
+
+
 @pytest.mark.parametrize(
     ("pairs", "expected"),
     [

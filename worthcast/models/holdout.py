@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
 from worthcast.errors import NotEnoughCustomersError
+from worthcast.execution import materialize
 from worthcast.operators.ordering import number_rows
 from worthcast.operators.quantiles import as_series, order_statistics
 
@@ -28,7 +29,10 @@ def number_holdout(customers: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 
 def mark_holdout(customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the same ``is_test`` as ``number_holdout`` without a sort, by finding the hash at the boundary."""
+    """Add the same ``is_test`` as ``number_holdout`` without a sort, by finding the hash at the boundary.
+
+    The result is stored, so that later passes need not hash again.
+    """
     share = _exact_share(settings)
 
     def around_boundary(size: int) -> list[int]:
@@ -41,7 +45,7 @@ def mark_holdout(customers: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     boundary = order_statistics(as_series(customers.select(lead.alias("lead")), ["lead"]), around_boundary)["lead"]
     if len(set(boundary)) < 2:
         return number_holdout(customers, settings).drop("split_position")
-    return customers.withColumn("is_test", lead <= boundary[0])
+    return materialize(customers.withColumn("is_test", lead <= boundary[0]))
 
 
 def training_rows(customers: DataFrame) -> DataFrame:

@@ -1,22 +1,26 @@
 """The linear baseline: ordinary least squares of log future value on the five features.
 
-Spark reduces the customers to a 7 x 7 matrix of summed products, which is then solved locally. Such matrices add up,
-so one pass serves every fold of a cross-validation, and collinear features still get an exact solution.
+Each task reduces its customers to the triangular factor of a QR decomposition, seven rows that have the same least
+squares as all of them. Factors merge by the same reduction, so one pass serves every fold of a cross-validation.
+Unlike sums of products, they keep what ordinary customers say even beside one whose spend is a mistyped barcode.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.models.holdout import require_customers
 from worthcast.operators.features import FEATURES, LABEL
 
-_TERMS = ("1", *FEATURES, LABEL)
-# Variation this small, relative to a column's size, is taken for floating-point noise.
-_NOISE = 1e-13
+_WIDTH = 1 + len(FEATURES) + 1
+# What is left of a column beside the earlier ones is rounding noise if it is this small a part of the column.
+_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,18 @@ class LinearModel:
         return in_currency(customers.withColumn("predicted_log", self.prediction()))
 
 
+class Factors(NamedTuple):
+    """What a fit needs of ``size`` customers' rows (1, features, label).
+
+    ``fit`` is the factor of those rows. ``balanced`` is that of the rows scaled to equal size, which has the same
+    linear dependencies among its columns, but no outlier that could feign one.
+    """
+
+    size: int
+    fit: np.ndarray
+    balanced: np.ndarray
+
+
 def in_currency(predictions: DataFrame) -> DataFrame:
     """Add ``predicted_clv``, the unclipped inverse of the label's logarithm."""
     return predictions.withColumn("predicted_clv", F.expm1("predicted_log"))
@@ -42,32 +58,72 @@ def in_currency(predictions: DataFrame) -> DataFrame:
 
 def fit_least_squares(training: DataFrame) -> LinearModel:
     """Fit on all of ``training``."""
-    products = product_sums(training, F.lit(0).alias("everyone"))
-    require_customers(len(products))
-    return solve(products[0])
-
-
-def product_sums(customers: DataFrame, group: Column | str) -> dict[int, np.ndarray]:
-    """For each of a few groups, the sums of all products of 1, the features and the label. Cell [0, 0] is its size."""
-    sums = [F.expr(f"sum(double({a}) * double({b}))") for a, b in combinations_with_replacement(_TERMS, 2)]
-    upper = np.triu_indices(len(_TERMS))
-    matrices = {}
-    for key, *values in customers.groupBy(group).agg(*sums).collect():
-        matrices[key] = np.empty((len(_TERMS), len(_TERMS)))
-        matrices[key][upper] = matrices[key].T[upper] = values
-    return matrices
-
-
-def solve(products: np.ndarray) -> LinearModel:
-    """The least-squares model behind one matrix of ``product_sums``. A constant feature gets no weight."""
-    moments = products / products[0, 0]
-    means = moments[0, 1:]
-    covariance = moments[1:, 1:] - np.outer(means, means)
-    varies = np.diag(covariance) > _NOISE * np.diag(moments)[1:]
-    weights = np.zeros(len(FEATURES))
-    if varies[-1]:
-        used = np.flatnonzero(varies[:-1])
-        scale = np.sqrt(np.diag(covariance)[used])
-        correlation = covariance[np.ix_(used, used)] / np.outer(scale, scale)
-        weights[used] = np.linalg.lstsq(correlation, covariance[used, -1] / scale, rcond=_NOISE)[0] / scale
-    return LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(FEATURES, weights.tolist(), strict=True)))
+    factors = factor_groups(training, F.lit(0))
+    require_customers(len(factors))
+    return solve(factors[0])
+
+
+def factor_groups(customers: DataFrame, group: Column) -> dict[int, Factors]:
+    """The factors of each of a few numbered groups. One small row per task and group is collected."""
+
+    def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = defaultdict(list)
+        for batch in batches:
+            keys, *columns = (column.to_numpy() for column in batch.columns)
+            for key in np.unique(keys).tolist():
+                rows = np.column_stack(columns)[keys == key]
+                balanced = rows / np.abs(rows[:, :-1]).max(axis=1, keepdims=True)
+                so_far[key] = [merge([*so_far[key], Factors(len(rows), rows, balanced)])]
+        for key, [(size, fit, balanced)] in so_far.items():
+            yield pa.record_batch({"key": [key], "size": [size], "fit": [fit.ravel()], "balanced": [balanced.ravel()]})
+
+    terms = customers.select(group.alias("key"), F.lit(1.0).alias("one"), *FEATURES, LABEL)
+    reduced = terms.mapInArrow(reduce_task, "key bigint, size bigint, fit array<double>, balanced array<double>")
+    parts = defaultdict(list)
+    for key, size, *matrices in reduced.collect():
+        parts[key].append(Factors(size, *(np.reshape(matrix, (-1, _WIDTH)) for matrix in matrices)))
+    return {key: merge(factors) for key, factors in parts.items()}
+
+
+def merge(parts: Iterable[Factors]) -> Factors:
+    """The factors of several sets of customers together."""
+    sizes, *stacks = zip(*parts, strict=True)
+    return Factors(sum(sizes), *(_triangulate(np.vstack(stack), _WIDTH)[0] for stack in stacks))
+
+
+def solve(factors: Factors) -> LinearModel:
+    """The least-squares model. A feature that is constant, or follows from earlier ones, gets no weight."""
+    used = [0]
+    if _adds_to(factors.balanced, used, _WIDTH - 1):
+        for column in range(1, _WIDTH - 1):
+            used += [column] * _adds_to(factors.balanced, used, column)
+    triangle, pivots = _triangulate(factors.fit[:, [*used, -1]], len(used))
+    weights = np.zeros(_WIDTH - 1)
+    for row, pivot in zip(triangle[::-1], pivots[::-1], strict=True):
+        weights[used[pivot]] = (row[-1] - row[:-1] @ weights[used]) / row[pivot]
+    return LinearModel(float(weights[0]), dict(zip(FEATURES, weights[1:].tolist(), strict=True)))
+
+
+def _adds_to(matrix: np.ndarray, used: list[int], column: int) -> bool:
+    remainder = np.linalg.qr(matrix[:, [*used, column]], mode="r")[len(used) :, -1]
+    return bool(np.linalg.norm(remainder) > _NOISE * np.linalg.norm(matrix[:, column]))
+
+
+def _triangulate(rows: np.ndarray, columns: int) -> tuple[np.ndarray, list[int]]:
+    """Reflect ``rows`` until one is left for each of the first ``columns``; return those and the column each leads.
+
+    Every reflection starts from the largest remaining entry, which keeps small rows accurate beside huge ones.
+    """
+    rows, pivots = np.array(rows, float), []
+    for step in range(min(len(rows), columns)):
+        rest = rows[step:]
+        row, column = divmod(int(np.abs(rest[:, :columns]).argmax()), columns)
+        if not rest[row, column]:
+            break
+        rest[[0, row]] = rest[[row, 0]]
+        mirror = rest[:, column] / rest[0, column]
+        mirror[0] += np.linalg.norm(mirror)
+        rest -= np.outer(mirror, 2 / (mirror @ mirror) * (mirror @ rest))
+        rest[1:, column] = 0
+        pivots.append(column)
+    return rows[: len(pivots)], pivots

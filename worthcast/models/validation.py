@@ -2,34 +2,33 @@
 
 from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.execution import small_table
 from worthcast.models.evaluation import error_metrics
-from worthcast.models.linear import product_sums, solve
+from worthcast.models.linear import Factors, factor_groups, merge, solve
 from worthcast.operators.features import LABEL
 
 
 def cross_validate(numbered: DataFrame, folds: int = 5) -> DataFrame:
     """Log errors of each fold, by ``split_position``, under a model fitted on the other folds."""
     customers = numbered.withColumn("fold", (F.col("split_position") % folds).cast("int"))
-    products = product_sums(customers, "fold")
-    others = {fold: [products[other] for other in sorted(products) if other != fold] for fold in products}
-    return _test_each(customers, "fold", {fold: sum(parts) for fold, parts in others.items() if parts}).drop("bias")
+    factors = factor_groups(customers, F.col("fold"))
+    others = {fold: [factors[other] for other in sorted(factors) if other != fold] for fold in factors}
+    return _test_each(customers, "fold", {fold: merge(parts) for fold, parts in others.items() if parts}).drop("bias")
 
 
 def backtest(rolling: DataFrame, step_months: int) -> DataFrame:
     """Log errors at each cutoff, by ``months_back``, under a model fitted at the cutoff ``step_months`` earlier."""
-    products = product_sums(rolling, "months_back")
-    return _test_each(rolling, "months_back", {months - step_months: matrix for months, matrix in products.items()})
+    factors = factor_groups(rolling, F.col("months_back"))
+    return _test_each(rolling, "months_back", {months - step_months: own for months, own in factors.items()})
 
 
-def _test_each(customers: DataFrame, group: str, training: Mapping[int, np.ndarray]) -> DataFrame:
+def _test_each(customers: DataFrame, group: str, training: Mapping[int, Factors]) -> DataFrame:
     """Judge every group in one pass, each by the model solved from its own entry in ``training``."""
-    predictions = [F.when(F.col(group) == key, solve(matrix).prediction()) for key, matrix in training.items()]
-    sizes = [(key, int(matrix[0, 0])) for key, matrix in training.items()]
+    predictions = [F.when(F.col(group) == key, solve(factors).prediction()) for key, factors in training.items()]
+    sizes = [(key, factors.size) for key, factors in training.items()]
     actual, predicted = F.col(LABEL), F.col("predicted_log")
     errors = (
         customers.withColumn("predicted_log", F.coalesce(*predictions, F.lit(None).cast("double")))
