@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests import awkward_shop
 from tests.support import by_sql, frame
+from worthcast.errors import NotSettledError
 from worthcast.execution import small_table
-from worthcast.models.bootstrap import error_intervals
+from worthcast.models.bootstrap import block_draws, error_intervals
 from worthcast.models.churn import fit_churn, predict_churn
 from worthcast.models.clusters import cluster_customers
 from worthcast.operators.features import FEATURES, LABEL
@@ -91,6 +92,21 @@ def test_resampling_in_blocks_keeps_the_spread_and_ignores_row_order(spark):
     assert error_intervals(predictions.repartition(5), seed=1, block_size=200)[0] == pytest.approx(mae)
 
 
+def test_the_draws_of_a_replicate_fall_on_the_blocks_multinomially():
+    sizes = np.array([100, 0, 300, 50, 550])
+    draws = np.array([block_draws(sizes, block, seed=1) for block in np.flatnonzero(sizes)])
+    shares = sizes[sizes > 0] / 1000
+    assert set(draws.sum(axis=0)) == {1000}
+    assert draws.mean(axis=1) == pytest.approx(1000 * shares, rel=0.02)
+    assert draws.var(axis=1) == pytest.approx(1000 * shares * (1 - shares), rel=0.15)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("worthcast.models.clusters._MAX_STEPS", 1)
+    with pytest.raises(NotSettledError):
+        segmentation.rfm_clusters(spark, small_dir)
+
+
 def test_clusters_are_settled_and_tighter_than_spend_quartiles(spark, medium_dir):
     found = frame(segmentation.rfm_clusters(spark, medium_dir))
     logs = np.log1p(frame(by_sql("current_customer_features", medium_dir))[["recency", "frequency", "monetary_value"]])
@@ -144,8 +160,8 @@ def test_churn_copes_with_one_class_and_with_separable_classes(spark, rule):
 
 def test_expected_values_add_up_to_the_revenue_of_held_out_customers(spark, large_dir):
     held_out = frame(loyalty.expected_customer_value(spark, large_dir).where("is_test"))
-    assert held_out["expected_clv"].sum() == pytest.approx(held_out["future_clv"].sum(), rel=0.15)
-    quarters = held_out.groupby(pd.qcut(held_out["expected_clv"], 4), observed=True)
+    assert held_out["backtest_clv"].sum() == pytest.approx(held_out["future_clv"].sum(), rel=0.15)
+    quarters = held_out.groupby(pd.qcut(held_out["backtest_clv"], 4), observed=True)
     assert quarters["future_clv"].mean().is_monotonic_increasing
 
 
@@ -157,5 +173,8 @@ def test_spend_is_the_smeared_log_fit_even_when_amounts_differ_widely(spark, tmp
     smearing = np.mean(buyers["future_clv"] / np.exp(_design(buyers) @ weights))
 
     found = frame(loyalty.expected_customer_value(spark, data_dir))
-    assert list(found["spend_if_active"]) == pytest.approx(smearing * np.exp(_design(customers) @ weights))
+    today = frame(by_sql("current_customer_features", data_dir))
+    assert list(found.index) == list(today.index)
+    assert list(found.dropna().index) == list(customers.index)
+    assert list(found["spend_if_active"]) == pytest.approx(smearing * np.exp(_design(today) @ weights))
     assert list(found["expected_clv"]) == pytest.approx(list(found.eval("spend_if_active * (1 - churn_probability)")))

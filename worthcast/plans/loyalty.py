@@ -11,7 +11,7 @@ from worthcast.models.lifetime import project_value
 from worthcast.operators import retention
 from worthcast.operators.periods import cutoff_date
 from worthcast.operators.rhythm import overdue_top_spenders, return_curve
-from worthcast.plans.inputs import clean_history, current_features, split_customers
+from worthcast.plans.inputs import clean_history, current_features, history_customers, split_customers
 
 
 def retention_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -95,15 +95,18 @@ def churn_prediction(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def expected_customer_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast each past customer's mean revenue within the horizon, which unlike a score adds up to real totals.
+    """Forecast every customer's mean revenue in the coming horizon, which unlike a score adds up to a budget.
 
-    It is the probability that they buy at all times what such a customer spends when they do.
+    ``expected_clv`` is the probability that they buy at all times what such a customer spends when they do, from
+    today's features. ``backtest_clv`` is what the same models forecast at the cutoff, beside the real ``future_clv``;
+    judge them on the rows with ``is_test``. These three are null for customers who came after the cutoff.
     """
-    customers = with_churn_label(split_customers(spark, data_dir, settings))
-    training = training_rows(customers)
+    customers = history_customers(spark, data_dir, settings).with_holdout(settings)
+    training = with_churn_label(training_rows(customers.labelled))
     churn, spend = run_together(spark, [lambda: fit_churn(training), lambda: fit_spend(training)])
-    return predict_expected_value(churn, spend, customers).select(
-        "customer_id", "is_test", "future_clv", "churn_probability", "spend_if_active", "expected_clv"
+    forecast, backtest = (predict_expected_value(churn, spend, rows) for rows in (customers.current, customers.labelled))
+    return forecast.select("customer_id", "churn_probability", "spend_if_active", "expected_clv").join(
+        backtest.selectExpr("customer_id", "is_test", "future_clv", "expected_clv AS backtest_clv"), "customer_id", "left"
     )
 
 

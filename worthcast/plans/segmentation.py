@@ -1,5 +1,6 @@
 """Jobs that group customers: value tiers on the linear baseline's scores, and two groupings that need no label."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from worthcast.sources.tables import has_table, read_table
 from worthcast.storage.releases import publish
 from worthcast.storage.sinks import write_csv
 
+log = logging.getLogger(__name__)
+
 
 def quantile_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sort past customers into Low, Mid, High and VIP at the exact quartiles of their predicted value.
@@ -74,8 +77,11 @@ def campaign_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     The plan is the ``segment_actions`` table, or a standard one if the data folder has none.
     """
     _, customers = train_baseline(spark, data_dir, settings)
-    has_plan = has_table(spark, data_dir, "segment_actions")
-    actions = read_table(spark, data_dir, "segment_actions") if has_plan else tiers.standard_actions(spark)
+    if has_table(spark, data_dir, "segment_actions"):
+        actions = read_table(spark, data_dir, "segment_actions")
+    else:
+        log.warning("%s has no table segment_actions, so the campaign lists follow the standard plan", data_dir)
+        actions = tiers.standard_actions(spark)
     campaigns = tiers.attach_actions(baseline_tiers(customers.labelled, settings), actions).select(
         "customer_id", tiers.SCORE, "segment", "objective", "campaign_action"
     )
