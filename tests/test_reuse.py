@@ -4,10 +4,11 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, line, write_part
 from worthcast import Settings
 from worthcast.errors import NotPublishedError, SettingsError
 from worthcast.plans import baseline, customers, ingestion, preparation, sales, segmentation
+from worthcast.sources.schema import LINE_SCHEMA
 
 NO_DATA = "no such folder"
 
@@ -41,3 +42,17 @@ def test_jobs_can_start_from_landed_files(spark, small_dir, settings):
     landed = ingestion.ingest_workbooks(spark, small_dir, settings)
     profile = preparation.input_profile(spark, NO_DATA, Settings(lines_dir=f"{settings.output_dir}/landed_workbooks"))
     assert profile.first()["row_count"] == landed.count()
+
+
+def test_a_stored_cutoff_is_reused_only_for_the_same_lines_and_settings(spark, settings, tmp_path):
+    def newest_cutoff_files(settings: Settings) -> set[str]:
+        rolling = customers.rolling_training_tables(spark, str(tmp_path), settings)
+        expected = customers.training_table(spark, str(tmp_path), settings)
+        assert_same_rows(rolling.where("months_back = 3").select(expected.columns), expected)
+        return set(rolling.inputFiles())
+
+    write_part(tmp_path, "invoice_lines", [line(), line(), line(when="2023-09-01")], LINE_SCHEMA)
+    first = newest_cutoff_files(settings)
+    assert newest_cutoff_files(settings) == first
+    write_part(tmp_path, "invoice_lines", [line(2)], LINE_SCHEMA, part=1)
+    assert first != newest_cutoff_files(settings) != newest_cutoff_files(replace(settings, aov_basis="order"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthcast.config import DEFAULTS, Settings
+from worthcast.config import DEFAULTS, FEATURE_SETTINGS, Settings
 from worthcast.functions.money import money_as_double, ratio
 from worthcast.operators.diagnostics import correlate_columns, describe_columns, measure_drift
 from worthcast.operators.features import FEATURE_TABLE_COLUMNS, FEATURES, LABEL, future_value
@@ -22,8 +22,8 @@ from worthcast.plans.inputs import (
     rolling_tables,
     save_customers,
 )
-from worthcast.storage.releases import find_release
-from worthcast.storage.sinks import publish_table, read_published
+from worthcast.storage.releases import find_release, publish
+from worthcast.storage.sinks import add_table, read_published
 
 
 def training_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,20 +74,30 @@ def purchase_gap_features(spark: SparkSession, data_dir: str, settings: Settings
 def rolling_training_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Backfill the training table as it stood one to four horizons ago, one folder per cutoff.
 
-    Cutoffs that an earlier run completed are kept as they are.
+    A cutoff that an earlier run completed is kept if it was built from the same lines with the same settings.
     """
     clean = clean_history(spark, data_dir, settings)
     cutoffs = rolling_cutoffs(clean, settings)
+    built_from = {"lines": _fingerprint(clean), "settings": settings.subset(FEATURE_SETTINGS)}
     root = output_folder(spark, settings, "rolling_training_tables")
     folders = {months: f"{root}/{_cutoff_name(cutoff, months)}" for months, cutoff in cutoffs.items()}
-    missing = [months for months, folder in folders.items() if find_release(spark, folder) is None]
+    stored = {months: find_release(spark, folder) for months, folder in folders.items()}
+    missing = [months for months, found in stored.items() if not found or found.notes.get("built_from") != built_from]
     if missing:
         tables = rolling_tables(clean, cutoffs, settings)
         for months in missing:
-            publish_table(tables[months], folders[months])
+            with publish(spark, folders[months]) as release:
+                add_table(release, tables[months])
+                release.notes["built_from"] = built_from
     return reduce(DataFrame.union, [read_published(spark, folder) for folder in folders.values()])
 
 
+def _fingerprint(clean: DataFrame) -> str:
+    """A checksum of all that the customer tables take from the lines, whatever their order."""
+    line_hash = F.xxhash64("customer_id", "invoice_no", "invoice_date", "quantity", "unit_price")
+    return "{}:{}".format(*clean.agg(F.count("*"), F.sum(line_hash.cast("decimal(20,0)"))).first())
+
+
 def _cutoff_name(cutoff: datetime | None, months_back: int) -> str:
     return f"{cutoff:%Y-%m-%dT%H%M%S}_{months_back}m" if cutoff else f"undated_{months_back}m"
 
