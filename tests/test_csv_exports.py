@@ -6,12 +6,14 @@ import math
 from datetime import datetime
 from decimal import Decimal
 
-from tests.support import assert_same_rows, at, frame, stopped_before_commit
+import pytest
+
+from tests.support import assert_same_rows, at, frame, stopped_before_commit, write_part
 from worthcast.execution import small_table
 from worthcast.incremental.landing import export_quarantine
 from worthcast.plans.common import open_store
 from worthcast.plans.ingestion import csv_export_rejects, ingest_csv_exports
-from worthcast.sources.csv_exports import parse_exports, received_exports
+from worthcast.sources.csv_exports import export_lines, parse_exports, received_exports
 from worthcast.sources.schema import LINE_COLUMNS
 
 _GOOD = dict(zip(LINE_COLUMNS, ["100", "A", "Mug", "1", "2023-03-14 09:20:00", "2.5", "7", "Ixandria"], strict=True))
@@ -110,7 +112,8 @@ def _read_locally(text: str) -> list | str:
 
 
 def test_the_sample_exports_read_as_they_do_with_pythons_parsers(spark, medium_dir):
-    lines = [row for row in received_exports(spark, medium_dir).collect() if row[1] and row[1][:9] != "InvoiceNo"]
+    received = received_exports(spark, medium_dir).select("file_name", "raw_text").collect()
+    lines = [row for row in received if row[1] and row[1][:9] != "InvoiceNo"]
     readings = [(name, text, _read_locally(text)) for name, text in lines]
     accepted = [(name, *reading) for name, _, reading in readings if isinstance(reading, list)]
     assert_same_rows(ingest_csv_exports(spark, medium_dir), accepted)
@@ -129,4 +132,41 @@ def test_a_folder_is_landed_once_across_stops_and_reruns(spark, settings, tmp_pa
 
     assert list(frame(ingest_csv_exports(spark, str(folder), settings)).index) == [1, 2]
     quarantine = export_quarantine(open_store(spark, settings, "landed_exports"))
-    assert quarantine.select("raw_text", "reason").collect() == [("oops", "malformed")]
+    assert_same_rows(quarantine.drop("file_name"), [("oops", "malformed"), ("not an export", "malformed")])
+
+
+def test_every_file_is_accounted_for_and_a_changed_one_replaces_its_lines(spark, settings, tmp_path):
+    def export(*customers: int) -> bytes:
+        return "".join(f"{_text(customer_id=str(customer))}\n" for customer in customers).encode()
+
+    def deliver(contents: dict[str, bytes]) -> tuple[list[int], list[str]]:
+        for name, content in contents.items():
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).write_bytes(content)
+        landed = frame(ingest_csv_exports(spark, str(tmp_path), settings)).index
+        unreadable = export_quarantine(open_store(spark, settings, "landed_exports")).where("reason = 'unreadable_file'")
+        return list(landed), sorted(row["file_name"].rpartition("/")[2] for row in unreadable.collect())
+
+    readable = {name: export(n) for n, name in enumerate(["a.csv", "b.Csv", "c.txt", "march/d.csv", "_e.csv"])}
+    damaged = {"empty.csv": b"", "ledger.xlsx": b"PK\x03\x04\x14\x00", "cut.gz": gzip.compress(export(5))[:-6]}
+    assert deliver(readable | damaged) == ([0, 1, 2, 3, 4, 5], ["cut.gz", "empty.csv", "ledger.xlsx"])
+    changed = {"a.csv": export(0, 6), "b.Csv": export(77), "empty.csv": export(8), "cut.gz": gzip.compress(export(5))}
+    assert deliver(changed) == deliver({}) == ([0, 2, 3, 4, 5, 6, 8, 77], ["ledger.xlsx"])
+
+
+def test_later_lines_of_a_known_export_are_landed(spark, settings, tmp_path):
+    for line_no in (2, 1):
+        rows = [("a.csv", line_no, _text())]
+        write_part(tmp_path, "export_lines", rows, "file_name string, line_no int, raw_text string", line_no)
+        landed = ingest_csv_exports(spark, str(tmp_path), settings)
+    assert landed.count() == 2
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 3, 7])
+def test_a_file_read_in_pieces_gives_each_line_once(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr("worthcast.sources.csv_exports.PIECE_BYTES", piece_bytes)
+    content = "é1\r\n\r\n\na longer line\rb\n\nlast".encode("utf-8-sig")
+    (tmp_path / "plain").write_bytes(content)
+    (tmp_path / "packed").write_bytes(gzip.compress(content))
+    lines = export_lines(received_exports(spark, str(tmp_path))).orderBy("file_name", "position").collect()
+    assert [row["raw_text"] for row in lines] == ["é1", "", "", "a longer line", "b", "", "last"] * 2

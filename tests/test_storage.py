@@ -1,6 +1,7 @@
 """Releases and stored tables: all or nothing, one writer, and little rewriting."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, stopped_before_commit
 from worthcast.errors import ConcurrentWriteError, NotPublishedError
 from worthcast.execution import small_table
-from worthcast.storage import merges
-from worthcast.storage.releases import publish, superseded_folders
+from worthcast.storage import files, merges
+from worthcast.storage.releases import LATEST, find_release, publish, superseded_folders
 from worthcast.storage.sinks import publish_table, read_published
-from worthcast.storage.store import Partitioning, Store, Table
+from worthcast.storage.store import Partitioning, Store, Table, by_hash_of
 
 EVENTS = Table("events", "id int, kind string", ("id",), Partitioning("kind_of", lambda: F.col("kind")))
 TOTALS = Table("totals", "id int, amount bigint, revision bigint", ("id",))
@@ -76,3 +77,49 @@ def test_compaction_touches_only_crowded_partitions(store, monkeypatch):
         _insert(store, [row])
     assert store.folders(EVENTS) == ["v000001/events/kind_of=quiet", "v000005/events/kind_of=busy"]
     assert_same_rows(store.read(EVENTS), rows)
+
+
+def test_a_commit_takes_the_same_steps_after_five_thousand_releases_as_after_ten(spark, store):
+    def file_operations(releases: int) -> int:
+        for number in range(1, releases + 1):
+            Path(store.root, f"v{number:06d}").mkdir(parents=True, exist_ok=True)
+        merges.run_batch(store, lambda changes: None)
+        with (
+            mock.patch.object(files, "list_names", side_effect=AssertionError("the releases were listed")),
+            mock.patch.object(files, "_locate", wraps=files._locate) as operation,
+        ):
+            merges.run_batch(store, lambda changes: None)
+        return operation.call_count
+
+    assert file_operations(10) == file_operations(5000)
+
+
+@pytest.mark.parametrize("content", ["", '{"number": 1}', '{"number": 9}'])
+def test_a_wrong_pointer_to_the_latest_release_does_no_harm(spark, tmp_path, content):
+    for _ in range(3):
+        with publish(spark, str(tmp_path)):
+            pass
+    (tmp_path / LATEST).write_text(content)
+    assert find_release(spark, str(tmp_path)).number == 3
+
+
+def test_a_lookup_opens_only_the_partitions_of_its_keys_and_pushes_their_range(spark, store, capsys):
+    table = Table("amounts", "id bigint, revision bigint", ("id",), by_hash_of("id"))
+    merges.run_batch(store, lambda changes: merges.upsert(changes, table, spark.range(2000)))
+    found = merges.look_up(store, table, spark.range(77, 78))
+    (path,) = found.inputFiles()
+    ids = [row.id for row in spark.read.parquet(path).collect()]
+    assert ids == sorted(ids) and len(ids) < 400
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(id,77), LessThanOrEqual(id,77)" in capsys.readouterr().out
+    assert found.collect() == [(77, 1)]
+
+
+def test_a_batch_writes_one_file_per_partition_however_many_tasks_it_has(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    store = Store(session, str(tmp_path))
+    _insert(store, [(key, "abc"[key % 3]) for key in range(3000)])
+    _add(store, [(key, 1) for key in range(3000)])
+    assert [store.read(table).select("_metadata.file_path").distinct().count() for table in (EVENTS, TOTALS)] == [3, 1]

@@ -51,11 +51,12 @@ def test_a_running_stream_takes_in_files_as_they_arrive(spark, store, tmp_path):
     write_part(tmp_path, "invoice_feed", [], FEED_SCHEMA)
     stream = store_clean_feed(stream_feed(spark, str(tmp_path)), store, Settings(poll_seconds=1))
     try:
+        stream.processAllAvailable()
         for part in (1, 2):
             write_part(tmp_path, "outbox", [(part, at("2023-01-10"), *line())], FEED_SCHEMA, part)
             shutil.move(tmp_path / f"outbox.parquet/part-{part}.parquet", tmp_path / "invoice_feed.parquet")
             stream.processAllAvailable()
-            assert store.read(CLEAN_FEED_LINES).count() == part
+            assert store.read(CLEAN_FEED_LINES).count() == len(list(Path(store.root).glob("v*"))) == part
     finally:
         stream.stop()
 

@@ -1,5 +1,7 @@
 """Stored tables come out the same whatever the order of batches, and however often a job is stopped or repeated."""
 
+import os
+
 import pytest
 
 from tests.awkward_shop import CORRECTION_SCHEMA
@@ -60,13 +62,34 @@ def test_corrections_may_come_in_any_order_twice_or_cut_short(spark, awkward_dir
     assert_matches_sql(history.stored_lines(store), "apply_invoice_corrections", awkward_dir)
 
 
-def test_a_corrected_invoice_is_final_and_other_months_keep_their_files(spark, store):
-    other = line(invoice="2", when="2023-02-10")
+def test_a_correction_stands_for_its_whole_invoice_and_rewrites_no_file(spark, store):
+    other = line(invoice="2")
     history.seed_history(store, lines_table(spark, [line(invoice="1"), other]))
+    before = store.read(history.HISTORY).inputFiles()
     history.apply_corrections(store, small_table(spark, [(5, "1", SENT, True, *[None] * 4)], CORRECTION_SCHEMA))
+    assert store.read(history.HISTORY).inputFiles() == before
     history.merge_batch(store, Batch("late", small_table(spark, [(1, SENT, *line(invoice="1"))], FEED_SCHEMA)))
     assert history.stored_lines(store).collect() == [(*other, None)]
-    assert store.folders(history.HISTORY) == ["v000001/lines/invoice_month=2023-02-01"]
+    assert history.summarize_history(store).select("history_lines", "feed_lines").collect() == [(2, 1)]
+
+
+def test_every_feed_line_is_stored_also_after_corrections(spark, awkward_dir, settings):
+    upkeep.apply_invoice_corrections(spark, awkward_dir, settings)
+    months = upkeep.merge_feed_into_history(spark, awkward_dir, settings)
+    assert_matches_sql(months, "merge_feed_into_history", awkward_dir)
+
+
+def test_a_rerun_does_not_open_feed_files_that_were_merged_before(spark, settings, tmp_path):
+    write_part(tmp_path, "invoice_lines", [line()], LINE_SCHEMA)
+    write_part(tmp_path, "invoice_feed", [(0, SENT, *line())], FEED_SCHEMA)
+    os.utime(merged := tmp_path / "invoice_feed.parquet/part-0.parquet", (0, 86_400))
+    upkeep.merge_feed_into_history(spark, str(tmp_path), settings)
+    # Blanked for the test, so that opening it would fail.
+    merged.write_bytes(bytes(merged.stat().st_size))
+    os.utime(merged, (0, 86_400))
+    write_part(tmp_path, "invoice_feed", [(1, SENT, *line())], FEED_SCHEMA, part=1)
+    for _ in range(2):
+        assert upkeep.merge_feed_into_history(spark, str(tmp_path), settings).first()["feed_lines"] == 2
 
 
 def test_tier_history_opens_a_row_for_each_change_and_ignores_repeated_runs(spark, store):

@@ -4,13 +4,16 @@ import math
 import os
 import zipfile
 
+import pytest
+
 from tests.ledgers import HEADER, Markup, workbook
 from tests.support import assert_same_rows, at, frame, line
 from worthcast.execution import small_table
-from worthcast.incremental.landing import landed_workbooks, workbook_quarantine
+from worthcast.incremental.landing import changed_files, workbook_quarantine
 from worthcast.plans.common import open_store
 from worthcast.plans.ingestion import ingest_workbooks, workbook_audit
 from worthcast.plans.inputs import raw_history
+from worthcast.plans.live import stream_workbook_ingest
 from worthcast.sources.schema import LINE_COLUMNS
 from worthcast.sources.workbooks import WORKBOOK_SCHEMA, audit_workbooks, decode_workbooks, received_workbooks
 
@@ -37,6 +40,7 @@ def test_every_kind_of_cell(spark):
         ("description", Markup('t="inlineStr"><is><r><t>Tea </t></r><r><t>cup</t></r></is>'), "Tea cup"),
         ("description", Markup('t="inlineStr"><is><t>茶</t><rPh><t>ちゃ</t></rPh></is>'), "茶"),
         ("description", Markup('t="str"><f>A1</f><v>computed</v>'), "computed"),
+        ("description", "a_x000D__x000a_b _x005F_x000D_ _xD83D__xDE00_ _x12_", "a\r\nb _x000D_ 😀 _x12_"),
         ("quantity", " 12 ", 12),
         ("quantity", Markup('t="e"><v>#N/A</v>'), None),
         ("quantity", 0.5, "rejected"),
@@ -119,8 +123,8 @@ def test_a_rerun_lands_only_new_files_and_keeps_the_quarantine(spark, settings,
     ingest_workbooks(spark, str(tmp_path), settings)
     deliver("second one.XLSX", workbook([HEADER, line(3)]), day=2)
 
-    opened = received_workbooks(spark, str(tmp_path), landed_workbooks(open_store(spark, settings, "landed_workbooks")))
-    assert opened.count() == 2
+    received = received_workbooks(spark, str(tmp_path), except_in=settings.output_dir)
+    assert changed_files(open_store(spark, settings, "landed_workbooks"), received).count() == 1
     for _ in range(2):
         assert list(frame(ingest_workbooks(spark, str(tmp_path), settings)).index) == [1, 3]
     broken, rejected = workbook_quarantine(open_store(spark, settings, "landed_workbooks")).orderBy("row_no").collect()
@@ -128,6 +132,43 @@ def test_a_rerun_lands_only_new_files_and_keeps_the_quarantine(spark, settings,
     assert (rejected["row_no"], rejected["reason"], rejected["raw_cells"][5]) == (3, "unit_price", "free")
 
 
+def _mixed_folder(folder) -> str:
+    contents = {
+        "_north.xlsx": workbook([HEADER, line(1)]),
+        "_sub folder/.south é%20.XlSx": workbook([HEADER, line(2)]),
+        "cut.xlsx": workbook([HEADER, line(3)])[:-40],
+        "empty.xlsx": b"",
+        "old.xls": b"\xd0\xcf\x11\xe0",
+    }
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "output"), [(ingest_workbooks, "landed_workbooks"), (stream_workbook_ingest, "live_workbooks")]
+)
+def test_every_file_is_landed_or_quarantined_and_a_new_version_replaces_the_old(spark, settings, tmp_path, job, output):
+    def landed_and_set_aside() -> tuple[int, list[str]]:
+        landed = job(spark, folder, settings).count()
+        quarantine = workbook_quarantine(open_store(spark, settings, output)).collect()
+        return landed, sorted(row["file_name"].rpartition("/")[2] for row in quarantine)
+
+    folder = _mixed_folder(tmp_path / "drop")
+    assert landed_and_set_aside() == (2, ["cut.xlsx", "empty.xlsx", "old.xls"])
+    for name in ("cut.xlsx", "_north.xlsx"):
+        (tmp_path / "drop" / name).write_bytes(workbook([HEADER, line(333)]))
+    assert landed_and_set_aside() == landed_and_set_aside() == (3, ["empty.xlsx", "old.xls"])
+
+
+def test_the_audit_has_a_row_for_every_file_of_a_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("worthcast.sources.workbooks.MAX_FILE_BYTES", 9999)
+    (tmp_path / "film.mp4").write_bytes(bytes(10_000))
+    audit = workbook_audit(spark, _mixed_folder(tmp_path))
+    assert sorted(row["status"] for row in audit.collect()) == ["ok"] * 2 + ["unreadable"] * 4
+
+
 def test_the_audit_of_the_sample_agrees_with_what_is_landed(spark, medium_dir):
     audit = workbook_audit(spark, medium_dir)
     landed = ingest_workbooks(spark, medium_dir).groupBy("workbook_id").count()

@@ -1,7 +1,8 @@
 """How a DataFrame is held, spread and shared among tasks. Nothing here changes a result."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +23,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while a block reads them several times. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a stored input before costly per-row work. A large input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.config import CANCELLATION_PREFIX
+from worthcast.execution import held
 from worthcast.functions.dates import shop_time
 from worthcast.functions.money import MONEY_TYPE
 from worthcast.incremental.intake import COUNTED_LINES, SEED_BATCH
@@ -15,17 +16,26 @@ from worthcast.operators.cleaning import clean_lines, dated
 from worthcast.operators.features import FEATURE_TABLE_COLUMNS, with_features
 from worthcast.sources.feed import Batch
 from worthcast.storage.merges import accumulate, current_rows, insert_new, run_batch
-from worthcast.storage.store import Changes, Store, Table
+from worthcast.storage.store import Changes, Store, Table, by_hash_of
 
 _FOLDS = {"first_purchase": F.min, "last_purchase": F.max, "frequency": F.sum, "line_count": F.sum, "revenue": F.sum}
 
+BY_CUSTOMER = by_hash_of("customer_id")
+
 CUSTOMER_TOTALS = Table(
     "customer_totals",
     "customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, frequency bigint, "
     f"line_count bigint, revenue {MONEY_TYPE}, revision bigint",
     key=("customer_id",),
+    partitioning=BY_CUSTOMER,
+)
+# Invoice numbers lead the key because they rise over time, so that a batch of new ones skips the old files.
+COUNTED_INVOICES = Table(
+    "counted_invoices",
+    "customer_id bigint, invoice_no string",
+    key=("invoice_no", "customer_id"),
+    partitioning=by_hash_of("invoice_no", "customer_id"),
 )
-COUNTED_INVOICES = Table("counted_invoices", "customer_id bigint, invoice_no string", key=("customer_id", "invoice_no"))
 
 
 def seed_customers(store: Store, clean: DataFrame) -> None:
@@ -35,7 +45,8 @@ def seed_customers(store: Store, clean: DataFrame) -> None:
 
 def update_customers(store: Store, batch: Batch, prefix: str = CANCELLATION_PREFIX) -> None:
     """Take in a batch of the feed, unless that has been done."""
-    run_batch(store, lambda changes: add_feed_lines(changes, clean_lines(batch.rows, prefix)), batch.name)
+    with held(clean_lines(batch.rows, prefix).drop("stock_code", "description")) as clean:
+        run_batch(store, lambda changes: add_feed_lines(changes, clean), batch.name)
 
 
 def add_feed_lines(changes: Changes, clean_feed: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
-"""The stored sales history: uncleaned lines by invoice month, extended by the feed and amended by corrections."""
+"""The stored sales history: uncleaned lines by invoice month, extended by the feed and amended by corrections.
+
+Lines are only ever added. Corrections are a table of their own that is laid over the lines on reading, so neither kind
+of change rewrites a file, and they may come in any order.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.config import CANCELLATION_PREFIX
+from worthcast.execution import broadcast_if_small, held, materialize
 from worthcast.functions.dates import month_label, month_start
 from worthcast.functions.money import line_value, total
 from worthcast.incremental.intake import SEED_BATCH
@@ -12,11 +17,11 @@ from worthcast.operators.ordering import top_per_group
 from worthcast.sources.feed import Batch
 from worthcast.sources.schema import LINE_SCHEMA
 from worthcast.storage.merges import current_rows, insert_new, run_batch, upsert
-from worthcast.storage.store import Changes, Partitioning, Store, Table
+from worthcast.storage.store import Partitioning, Store, Table, by_hash_of
 
 _BY_MONTH = Partitioning("invoice_month", lambda: month_start(F.col("invoice_date")))
 
-HISTORY = Table("lines", f"{LINE_SCHEMA}, line_id bigint, correction_id bigint", ("line_id",), _BY_MONTH)
+HISTORY = Table("lines", f"{LINE_SCHEMA}, line_id bigint", ("line_id",), _BY_MONTH)
 CORRECTIONS = Table(
     "corrections",
     "invoice_no string, correction_id bigint, issued_at timestamp_ntz, is_void boolean, invoice_date timestamp_ntz, "
@@ -24,29 +29,26 @@ CORRECTIONS = Table(
     "new_lines array<struct<stock_code: string, description: string, quantity: int, unit_price: double>>, "
     "revision bigint",
     key=("invoice_no",),
+    partitioning=by_hash_of("invoice_no"),
 )
 
 
 def seed_history(store: Store, lines: DataFrame) -> None:
     """Store the lines that predate the feed, unless that has been done."""
-    rows = lines.withColumns({"line_id": F.lit(None), "correction_id": F.lit(None)})
-    run_batch(store, lambda changes: changes.append(HISTORY, rows), SEED_BATCH)
+    rows = lines.withColumn("line_id", F.lit(None))
+    run_batch(store, lambda changes: changes.append(HISTORY, rows, in_place=True), SEED_BATCH)
 
 
 def merge_batch(store: Store, batch: Batch) -> None:
-    """Add a batch's new ``line_id`` values, each to its own invoice month. No stored file is rewritten.
-
-    A corrected invoice is final, so its lines are ignored. The feed and the corrections can thus come in any order.
-    """
-    rows = batch.rows.join(store.read(CORRECTIONS), "invoice_no", "left_anti").withColumn("correction_id", F.lit(None))
-    run_batch(store, lambda changes: insert_new(changes, HISTORY, rows), batch.name)
+    """Add a batch's new ``line_id`` values, each to its own invoice month."""
+    with held(batch.rows.drop("sent_at")) as rows:
+        run_batch(store, lambda changes: insert_new(changes, HISTORY, rows), batch.name)
 
 
 def apply_corrections(store: Store, corrections: DataFrame) -> None:
-    """Replace, insert or void whole invoices, rewriting only the months that hold one of their old lines.
+    """Replace, insert or void whole invoices.
 
-    The latest ``issued_at`` wins, then the larger ``correction_id``. Winners are stored with the lines, so an older
-    correction that arrives later is recognised and dropped.
+    The latest ``issued_at`` wins, then the larger ``correction_id``. An older correction that arrives later is dropped.
     """
     precedence = F.struct("issued_at", "correction_id")
     standing = current_rows(store, CORRECTIONS, among=corrections).select("invoice_no", precedence.alias("standing"))
@@ -55,29 +57,29 @@ def apply_corrections(store: Store, corrections: DataFrame) -> None:
         .join(standing, "invoice_no", "left")
         .where(F.col("standing").isNull() | (precedence > F.col("standing")))
     )
+    run_batch(store, lambda changes: upsert(changes, CORRECTIONS, newer))
 
-    def correct(changes: Changes) -> None:
-        winners = upsert(changes, CORRECTIONS, newer)
-        months = _BY_MONTH.values_in(store.read(HISTORY).join(winners, "invoice_no", "left_semi"))
-        untouched = store.read(HISTORY, months).join(winners, "invoice_no", "left_anti")
-        corrected = untouched.unionByName(_reissued_lines(winners), allowMissingColumns=True)
-        changes.replace(HISTORY, store.folders(HISTORY, months), corrected)
 
-    run_batch(store, correct)
+def corrected_invoices(store: Store) -> DataFrame:
+    """The ``invoice_no`` of each invoice that has a correction, ready to be joined to the lines."""
+    numbers = store.read(CORRECTIONS).select("invoice_no").distinct()
+    return broadcast_if_small(materialize(numbers)) if store.holds(CORRECTIONS) else numbers
 
 
-def _reissued_lines(corrections: DataFrame) -> DataFrame:
+def reissued_lines(store: Store) -> DataFrame:
+    """The lines that the standing corrections add, with their ``correction_id``."""
     head = ("invoice_no", "invoice_date", "customer_id", "country", "correction_id")
-    return corrections.where(~F.col("is_void")).select(*head, F.inline(F.array_compact("new_lines")))
+    return current_rows(store, CORRECTIONS).where("NOT is_void").select(*head, F.inline(F.array_compact("new_lines")))
 
 
 def stored_lines(store: Store) -> DataFrame:
-    """All lines as they stand now, uncleaned. Those of a reissued invoice carry its ``correction_id``."""
-    return store.read(HISTORY).drop("line_id")
+    """All lines as they stand now, uncleaned. A correction stands for its whole invoice, late feed lines included."""
+    uncorrected = store.read(HISTORY).drop("line_id").join(corrected_invoices(store), "invoice_no", "left_anti")
+    return uncorrected.unionByName(reissued_lines(store), allowMissingColumns=True)
 
 
 def summarize_history(store: Store, prefix: str = CANCELLATION_PREFIX) -> DataFrame:
-    """Per invoice month: the stored lines by origin, and the number and revenue of the clean ones."""
+    """Per invoice month, before corrections: the stored lines by origin, and the number and revenue of the clean ones."""
     from_feed, clean = F.col("line_id").isNotNull(), is_clean(prefix)
     months = (
         store.read(HISTORY)

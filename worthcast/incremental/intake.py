@@ -1,14 +1,19 @@
-"""The record of which feed lines a job has counted.
+"""The record of which feed files and lines a job has counted.
 
 A redelivery can come at any time, so no ``line_id`` may ever be forgotten. But a copy carries the original
 ``sent_at``, so only the weeks that a batch was sent in need to be searched for it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import functions as F
 
+from worthcast.execution import materialize
 from worthcast.functions.dates import week_start
 from worthcast.functions.money import MONEY_TYPE
-from worthcast.storage.store import Partitioning, Table
+from worthcast.sources.feed import Batch, feed_files, monthly_batches, read_feed
+from worthcast.storage.merges import run_batch
+from worthcast.storage.store import Partitioning, Store, Table
 
 # The name of the batch in which a store takes in the history, before any of the feed.
 SEED_BATCH = "history"
@@ -22,3 +27,15 @@ COUNTED_LINES = Table(
     key=("line_id",),
     partitioning=BY_SENT_WEEK,
 )
+MERGED_FILES = Table("merged_files", "path string, length bigint, changed_at bigint")
+
+
+def take_in_feed(store: Store, data_dir: str, merge: Callable[[Batch], None]) -> None:
+    """Hand ``merge`` the feed month by month, leaving unopened the files that are older than every unmerged one."""
+    listing = feed_files(store.spark, data_dir)
+    new_files = materialize(listing.join(store.read(MERGED_FILES), listing.columns, "left_anti"))
+    if (oldest := new_files.agg(F.min("changed_at")).first()[0]) is None:
+        return
+    for batch in monthly_batches(read_feed(store.spark, data_dir, changed_from=oldest)):
+        merge(batch)
+    run_batch(store, lambda changes: changes.append(MERGED_FILES, new_files))

@@ -1,17 +1,25 @@
 """Landing received files as typed tables, each file once.
 
 Files are decoded in a single pass into one table per kind. Its ``outcome`` folders keep the accepted lines apart
-from the quarantine: rejected rows and, for workbooks, unusable files.
+from the quarantine: rejected rows and unusable files. When a file in a folder changes, its new version is landed and
+the rows of the old one are left out from then on.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthcast.execution import spread
-from worthcast.sources.csv_exports import parse_exports
+from worthcast.execution import broadcast_if_small, materialize
+from worthcast.sources.csv_exports import export_lines, parse_exports
+from worthcast.sources.folders import is_listing
 from worthcast.sources.schema import ACCEPTED, LINE_COLUMNS, LINE_SCHEMA, REJECTED
-from worthcast.sources.workbooks import FILE_MISSING_COLUMNS, FILE_OUTCOMES, FILE_UNREADABLE, decode_workbooks
-from worthcast.storage.merges import run_batch
+from worthcast.sources.workbooks import (
+    FILE_MISSING_COLUMNS,
+    FILE_OUTCOMES,
+    FILE_UNREADABLE,
+    decode_workbooks,
+    workbook_files,
+)
+from worthcast.storage.merges import current_rows, run_batch, upsert
 from worthcast.storage.store import Changes, Partitioning, Store, Table
 
 _BY_OUTCOME = Partitioning("outcome", lambda: F.col("outcome"))
@@ -22,59 +30,87 @@ WORKBOOK_RECORDS = Table(
     partitioning=_BY_OUTCOME,
 )
 EXPORT_RECORDS = Table(
-    "export_records", f"file_name string, {LINE_SCHEMA}, reason string, raw_text string", partitioning=_BY_OUTCOME
+    "export_records",
+    f"file_id bigint, file_name string, position bigint, {LINE_SCHEMA}, reason string, raw_text string",
+    partitioning=_BY_OUTCOME,
 )
-EXPORT_FILES = Table("export_files", "file_name string")
+FILE_VERSIONS = Table(
+    "file_versions", "file_id bigint, file_name string, is_replaced boolean, revision bigint", key=("file_id",)
+)
+
+
+def changed_files(store: Store, listing: DataFrame) -> DataFrame:
+    """The listed files that are new, or not in the version that the store has."""
+    return listing.join(current_rows(store, FILE_VERSIONS).where("NOT is_replaced"), "file_id", "left_anti")
+
+
+def without_replaced(store: Store, rows: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose file, identified by ``id_column``, has not been replaced by another version."""
+    if not store.holds(FILE_VERSIONS):
+        return rows
+    replaced = materialize(current_rows(store, FILE_VERSIONS).where("is_replaced").select("file_id").toDF(id_column))
+    return rows.join(broadcast_if_small(replaced), id_column, "left_anti")
 
 
-def landed_workbooks(store: Store) -> DataFrame:
-    """The id and name of every workbook taken in so far, usable or not."""
-    return store.read(WORKBOOK_RECORDS, FILE_OUTCOMES).select("workbook_id", "file_name")
+def _note_versions(changes: Changes, listing: DataFrame) -> DataFrame:
+    """Make the listed versions the current ones of their files, and return those that have never been landed."""
+    store = changes.store
+    changed = changed_files(store, listing).select("file_id", "file_name", F.lit(False).alias("is_replaced"))
+    outdated = current_rows(store, FILE_VERSIONS).where("NOT is_replaced").join(changed, "file_name", "left_semi")
+    upsert(changes, FILE_VERSIONS, changed.unionByName(outdated.withColumn("is_replaced", F.lit(True))))
+    return listing.join(store.read(FILE_VERSIONS), "file_id", "left_anti")
 
 
-def add_workbooks(changes: Changes, files: DataFrame, date_format: str | None = None) -> DataFrame:
+def add_workbooks(changes: Changes, received: DataFrame, date_format: str | None = None) -> DataFrame:
     """Land the workbooks that the store has not seen, as part of an open batch, and return their accepted lines."""
-    landed = landed_workbooks(changes.store)
-    new_files = spread(files).join(landed, landed.columns, "left_anti")
-    changes.append(WORKBOOK_RECORDS, decode_workbooks(new_files, date_format))
+    if is_listing(received):
+        new_files = workbook_files(_note_versions(changes, received))
+    else:
+        landed = changes.store.read(WORKBOOK_RECORDS, FILE_OUTCOMES)
+        new_files = workbook_files(received).join(landed, ["workbook_id", "file_name"], "left_anti")
+    changes.append(WORKBOOK_RECORDS, decode_workbooks(new_files, date_format), in_place=True)
     return _line_columns(changes.added(WORKBOOK_RECORDS, [ACCEPTED]))
 
 
-def land_workbooks(store: Store, files: DataFrame, date_format: str | None = None) -> None:
+def land_workbooks(store: Store, received: DataFrame, date_format: str | None = None) -> None:
     """``add_workbooks`` as a batch of its own."""
-    run_batch(store, lambda changes: add_workbooks(changes, files, date_format))
+    run_batch(store, lambda changes: add_workbooks(changes, received, date_format))
 
 
 def workbook_lines(store: Store) -> DataFrame:
     """The accepted lines of all landed workbooks, with the file and sheet row they came from."""
-    return _line_columns(store.read(WORKBOOK_RECORDS, [ACCEPTED]))
+    return _line_columns(without_replaced(store, store.read(WORKBOOK_RECORDS, [ACCEPTED]), "workbook_id"))
 
 
 def workbook_quarantine(store: Store) -> DataFrame:
     """What was set aside, and why. A whole file has no ``row_no``."""
     set_aside = store.read(WORKBOOK_RECORDS, [REJECTED, FILE_UNREADABLE, FILE_MISSING_COLUMNS])
-    return set_aside.select("workbook_id", "file_name", "row_no", "reason", "raw_cells")
+    columns = ["workbook_id", "file_name", "row_no", "reason", "raw_cells"]
+    return without_replaced(store, set_aside, "workbook_id").select(columns)
 
 
-def land_exports(store: Store, export_lines: DataFrame, date_format: str | None = None) -> None:
-    """Land the lines of the CSV exports whose file names the store has not seen."""
-    new_lines = spread(export_lines).join(store.read(EXPORT_FILES), "file_name", "left_anti")
+def land_exports(store: Store, received: DataFrame, date_format: str | None = None) -> None:
+    """Land the files of a folder, or the lines of a table of exports, that the store has not seen."""
 
     def land(changes: Changes) -> None:
-        records = changes.append(EXPORT_RECORDS, parse_exports(new_lines, date_format))
-        changes.append(EXPORT_FILES, records.select("file_name").distinct())
+        if is_listing(received):
+            new_lines = export_lines(_note_versions(changes, received))
+        else:
+            new_lines = export_lines(received).join(store.read(EXPORT_RECORDS), ["file_name", "position"], "left_anti")
+        changes.append(EXPORT_RECORDS, parse_exports(new_lines, date_format), in_place=True)
 
     run_batch(store, land)
 
 
 def exported_lines(store: Store) -> DataFrame:
     """The accepted lines of all landed exports, with their file's name."""
-    return store.read(EXPORT_RECORDS, [ACCEPTED]).select("file_name", *LINE_COLUMNS)
+    return without_replaced(store, store.read(EXPORT_RECORDS, [ACCEPTED]), "file_id").select("file_name", *LINE_COLUMNS)
 
 
 def export_quarantine(store: Store) -> DataFrame:
-    """The rejected lines of all landed exports, as received."""
-    return store.read(EXPORT_RECORDS, [REJECTED]).select("file_name", "raw_text", "reason")
+    """The rejected lines of all landed exports, as received. A file that is empty or no text has no ``raw_text``."""
+    rejected = without_replaced(store, store.read(EXPORT_RECORDS, [REJECTED]), "file_id")
+    return rejected.select("file_name", "raw_text", "reason")
 
 
 def _line_columns(records: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthcast.config import CANCELLATION_PREFIX
-from worthcast.execution import broadcast_if_small, materialize
+from worthcast.execution import broadcast_if_small, materialize, task_count
 from worthcast.functions.dates import SECONDS_PER_DAY, seconds_between, time_slot, whole_days
 from worthcast.functions.money import is_positive_price, line_value, percent, total
 from worthcast.operators.cleaning import dated, is_cancellation, is_clean
 
 _PRODUCT_KEY = ["customer_id", "stock_code"]
 _SLOTS_PER_DAY = 6
+_SALTS = 64
 
 
 def net_value(lines: DataFrame, prefix: str = CANCELLATION_PREFIX) -> DataFrame:
@@ -86,12 +87,14 @@ def pair_within_a_day(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Pair feed sales with the cancellations of the same customer and product 0 to 24 hours later.
 
     The join key includes a slot of a few hours, and a cancellation visits the slots of the day before it. So a
-    customer's lines never all meet, and nearly every candidate is a result.
+    customer's lines never all meet, and nearly every candidate is a result. The sales of a slot are salted too, and a
+    cancellation visits only the salts in use, so the pairs of a busy product are built by many tasks.
     """
     slot = time_slot(F.col("invoice_date"), SECONDS_PER_DAY // _SLOTS_PER_DAY)
     sold = sales.select(
         *_PRODUCT_KEY,
         slot.alias("slot"),
+        F.pmod(F.xxhash64("line_id"), _SALTS).alias("salt"),
         F.col("line_id").alias("sale_line_id"),
         F.col("invoice_date").alias("sold_at"),
         F.col("revenue").alias("sale_revenue"),
@@ -103,8 +106,11 @@ def pair_within_a_day(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
         F.col("invoice_date").alias("cancelled_at"),
     )
     sold_at, cancelled_at = F.col("sold_at"), F.col("cancelled_at")
+    key, tasks = [*_PRODUCT_KEY, "slot", "salt"], task_count(sales.sparkSession)
+    salted = cancelled.join(sold.select(key).distinct(), key[:-1])
     return (
-        sold.join(cancelled, [*_PRODUCT_KEY, "slot"])
+        sold.repartition(tasks, *key)
+        .join(salted.repartition(tasks, *key), key)
         .where(cancelled_at.between(sold_at, sold_at + F.expr("INTERVAL 24 HOURS")))
         .withColumn("minutes_after", F.floor(seconds_between(sold_at, cancelled_at) / 60))
         .select("sale_line_id", "cancel_line_id", *_PRODUCT_KEY, "minutes_after", "sale_revenue")

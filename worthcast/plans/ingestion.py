@@ -4,29 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
-from worthcast.execution import spread
-from worthcast.incremental.landing import (
-    EXPORT_FILES,
-    exported_lines,
-    land_exports,
-    land_workbooks,
-    landed_workbooks,
-    workbook_lines,
-)
+from worthcast.incremental.landing import exported_lines, land_exports, land_workbooks, workbook_lines
 from worthcast.plans.common import open_store
-from worthcast.sources.csv_exports import parse_exports, received_exports
+from worthcast.sources.csv_exports import export_lines, parse_exports, received_exports
 from worthcast.sources.schema import REJECTED
-from worthcast.sources.workbooks import audit_workbooks, decode_workbooks, received_workbooks
+from worthcast.sources.workbooks import audit_workbooks, decode_workbooks, received_workbooks, workbook_files
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Land xlsx ledgers as one typed table, so that no later job has to open a spreadsheet.
 
-    Bad files and rows are quarantined with a reason, and files landed by an earlier run are skipped. Nothing is
-    cleaned yet. Returns all accepted lines with the workbook and sheet row they came from.
+    Bad files and rows are quarantined with a reason, and files landed by an earlier run are skipped. A file that has
+    changed under its name replaces its earlier version. Nothing is cleaned yet. Returns all accepted lines with the
+    workbook and sheet row they came from.
     """
     store = open_store(spark, settings, "landed_workbooks")
-    land_workbooks(store, received_workbooks(spark, data_dir, landed_workbooks(store)), settings.date_format)
+    land_workbooks(store, received_workbooks(spark, data_dir, settings.output_dir), settings.date_format)
     return workbook_lines(store)
 
 
@@ -36,25 +29,26 @@ def workbook_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     ``status`` is ``ok``, ``unreadable`` or ``missing_columns``. ``copy_of`` names the lowest id among files with the
     same bytes, and is null on that file itself.
     """
-    return audit_workbooks(decode_workbooks(spread(received_workbooks(spark, data_dir)), settings.date_format))
+    files = workbook_files(received_workbooks(spark, data_dir, settings.output_dir))
+    return audit_workbooks(decode_workbooks(files, settings.date_format))
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Land CSV exports under the canonical schema.
 
-    Unreadable lines are quarantined with their text, and files landed by an earlier run are skipped. Returns all
-    accepted lines, uncleaned, with their file's name.
+    Unreadable lines are quarantined with their text, and lines landed by an earlier run are skipped. A file that has
+    changed under its name replaces its earlier version. Returns all accepted lines, uncleaned, with their file's name.
     """
     store = open_store(spark, settings, "landed_exports")
-    land_exports(store, received_exports(spark, data_dir, store.read(EXPORT_FILES)), settings.date_format)
+    land_exports(store, received_exports(spark, data_dir, settings.output_dir), settings.date_format)
     return exported_lines(store)
 
 
 def csv_export_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the CSV lines that cannot be loaded, each with the reason, for their senders to repair.
 
-    ``reason`` is ``malformed`` or the name of the first unreadable field. Lines that are readable but no sales, such as
-    cancellations, are left to cleaning.
+    ``reason`` is ``malformed``, the name of the first unreadable field, or ``unreadable_file`` for a file that is empty
+    or no text. Lines that are readable but no sales, such as cancellations, are left to cleaning.
     """
-    records = parse_exports(spread(received_exports(spark, data_dir)), settings.date_format)
+    records = parse_exports(export_lines(received_exports(spark, data_dir, settings.output_dir)), settings.date_format)
     return records.where(F.col("outcome") == REJECTED).select("file_name", "raw_text", "reason")

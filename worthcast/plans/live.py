@@ -12,21 +12,19 @@ from worthcast.models.saved import load_baseline, save_baseline
 from worthcast.plans.common import baseline_edges, open_store, train_baseline
 from worthcast.plans.inputs import clean_history
 from worthcast.sources.feed import stream_feed
-from worthcast.sources.workbooks import arriving_workbooks
 from worthcast.storage.merges import current_rows
 from worthcast.storage.releases import find_release
 from worthcast.streaming.customers import CUSTOMER_SCORES, returned_customers, track_returns, track_scores
-from worthcast.streaming.lines import CLEAN_FEED_LINES, CLEAN_WORKBOOK_LINES, store_clean_feed, store_clean_workbooks
+from worthcast.streaming.lines import CLEAN_FEED_LINES, clean_workbook_lines, store_clean_feed, store_clean_workbooks
 from worthcast.streaming.sales import DAILY_REVENUE, QUICK_CANCELLATIONS, track_daily_revenue, track_quick_cancellations
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn each arriving workbook into clean lines once, quarantining what is bad, and total them per workbook."""
     store = open_store(spark, settings, "live_workbooks")
-    files = arriving_workbooks(spark, data_dir, settings.files_per_batch)
-    store_clean_workbooks(files, store, settings).awaitTermination()
+    store_clean_workbooks(data_dir, store, settings).awaitTermination()
     return (
-        store.read(CLEAN_WORKBOOK_LINES)
+        clean_workbook_lines(store)
         .groupBy("workbook_id")
         .agg(
             F.count("*").alias("clean_lines"),

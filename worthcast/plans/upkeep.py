@@ -6,9 +6,9 @@ from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.money import money_as_double
 from worthcast.incremental import history
 from worthcast.incremental.customers import seed_customers, stored_features, update_customers
+from worthcast.incremental.intake import take_in_feed
 from worthcast.plans.common import open_store
 from worthcast.plans.inputs import clean_history, raw_history
-from worthcast.sources.feed import monthly_batches, read_feed
 from worthcast.sources.tables import read_table
 from worthcast.storage.store import Store
 
@@ -20,8 +20,7 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, settings: Settin
     ``line_id`` alone.
     """
     store = _stored_history(spark, data_dir, settings)
-    for batch in monthly_batches(read_feed(spark, data_dir)):
-        history.merge_batch(store, batch)
+    take_in_feed(store, data_dir, lambda batch: history.merge_batch(store, batch))
     return money_as_double(history.summarize_history(store, settings.cancellation_prefix))
 
 
@@ -44,8 +43,7 @@ def upsert_customer_features(spark: SparkSession, data_dir: str, settings: Setti
     """
     store = open_store(spark, settings, "customer_features")
     seed_customers(store, clean_history(spark, data_dir, settings))
-    for batch in monthly_batches(read_feed(spark, data_dir)):
-        update_customers(store, batch, settings.cancellation_prefix)
+    take_in_feed(store, data_dir, lambda batch: update_customers(store, batch, settings.cancellation_prefix))
     return stored_features(store, settings.aov_basis)
 
 

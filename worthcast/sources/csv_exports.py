@@ -4,50 +4,113 @@ Lines are split here, not by Spark's CSV reader, which repairs an unclosed quote
 field made a record unreadable.
 """
 
+import codecs
+import gzip
+import io
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthcast.sources.folders import read_folder
+from worthcast.execution import spread
+from worthcast.sources.folders import dealt_out, is_listing, list_files
 from worthcast.sources.schema import ACCEPTED, HEADERS, LINE_COLUMNS, REJECTED, type_fields
 from worthcast.sources.tables import has_table, read_table
+from worthcast.storage.files import arrow_location
 
 SKIPPED = "skipped"
 MALFORMED = "malformed"
+UNREADABLE_FILE = "unreadable_file"
+PIECE_BYTES = 64 * 2**20
 
 _ARCHIVE = "export_lines"
+_LINE_SCHEMA = "file_id bigint, file_name string, position bigint, raw_text string"
+_LINE_ARROW_SCHEMA = pa.schema(
+    {"file_id": pa.int64(), "file_name": pa.string(), "position": pa.int64(), "raw_text": pa.string()}
+)
+_LINES_PER_BATCH = 10_000
+_READ_BYTES = 2**20
+_GZIP_START = b"\x1f\x8b"
 # Possessive quantifiers keep matching linear in the length of the line.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
-def received_exports(spark: SparkSession, folder: str, landed: DataFrame | None = None) -> DataFrame:
-    """One row per text line: of the CSV files in ``folder``, or of its ``export_lines`` table if it has one.
+def received_exports(spark: SparkSession, folder: str, except_in: str | None = None) -> DataFrame:
+    """The ``export_lines`` table of ``folder`` if it has one, or else ``list_files`` of it."""
+    if has_table(spark, folder, _ARCHIVE):
+        return read_table(spark, folder, _ARCHIVE)
+    return list_files(spark, folder, except_in)
+
 
-    ``landed`` spares old files from being opened, as in ``read_folder``.
+def export_lines(received: DataFrame) -> DataFrame:
+    """One row per text line of ``received_exports``, with its ``position``: a line number, or a byte offset in a file.
+
+    Every listed file is read, whatever its name, as plain or gzipped UTF-8; large plain ones by several tasks. A line
+    without ``raw_text`` stands for a file that is empty or no text, or for the lost rest of a damaged archive.
     """
-    if has_table(spark, folder, _ARCHIVE):
-        return read_table(spark, folder, _ARCHIVE).select("file_name", "raw_text")
-    lines = read_folder(spark, folder, "text", landed, pathGlobFilter="*.{csv,CSV,csv.gz}")
-    return lines.select("file_name", F.col("value").alias("raw_text"))
+    if not is_listing(received):
+        return spread(received.selectExpr("bigint(NULL) AS file_id", "file_name", "line_no AS position", "raw_text"))
+    pieces = received.withColumn("start", F.explode(F.sequence(F.lit(0), "size", F.lit(PIECE_BYTES))))
+    return dealt_out(pieces).mapInArrow(_read_pieces, _LINE_SCHEMA)
+
+
+def _read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lines = (
+        (piece["file_id"], piece["file_name"], *line)
+        for batch in batches
+        for piece in batch.to_pylist()
+        for line in _read_piece(piece["file_name"], piece["start"])
+    )
+    while chunk := list(islice(lines, _LINES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_LINE_ARROW_SCHEMA)
+
+
+def _read_piece(uri: str, start: int) -> Iterator[tuple[int, str | None]]:
+    """The offset and text of each line that begins within ``PIECE_BYTES`` of ``start``."""
+    file_system, path = arrow_location(uri)
+    with io.BufferedReader(file_system.open_input_file(path), _READ_BYTES) as file:
+        opening = file.readline(64)
+        is_packed, is_text = opening.startswith(_GZIP_START), bool(opening) and b"\0" not in opening
+        if start and (is_packed or not is_text):
+            return
+        if not (is_packed or is_text):
+            yield 0, None
+            return
+        position = file.seek(max(start - 1, 0))
+        # Latin-1 makes a character of each byte, so that lengths are offsets. Any of the three line endings counts.
+        with io.TextIOWrapper(gzip.open(file) if is_packed else file, "latin-1", newline="") as lines:
+            position += len(lines.readline()) if start else 0
+            try:
+                while (is_packed or position < start + PIECE_BYTES) and (line := lines.readline()):
+                    text = line.rstrip("\r\n").encode("latin-1")
+                    yield position, (text if position else text.removeprefix(codecs.BOM_UTF8)).decode(errors="replace")
+                    position += len(line)
+            except (gzip.BadGzipFile, EOFError, zlib.error):
+                yield position, None
 
 
-def parse_exports(export_lines: DataFrame, date_format: str | None = None) -> DataFrame:
+def parse_exports(lines: DataFrame, date_format: str | None = None) -> DataFrame:
     """One record per line, typed by the canonical schema, whose ``outcome`` accounts for it.
 
     Empty lines and headers are ``skipped``; the others are ``accepted`` or ``rejected``. A rejected record keeps its
-    ``raw_text`` and has a ``reason``: ``malformed`` for broken quoting or a wrong field count, otherwise the first
-    unreadable field.
+    ``raw_text`` and has a ``reason``: ``malformed`` for broken quoting or a wrong field count, ``unreadable_file``
+    without a text, and otherwise the first unreadable field. Columns other than ``raw_text`` are passed on.
     """
     text = F.col("raw_text")
     is_skipped = (text == "") | text.startswith(HEADERS["invoice_no"])
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
     fields = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), quoted_fields)
-    split = export_lines.select("file_name", "raw_text", F.when(~is_skipped, fields).alias("fields")).withColumns(
+    split = lines.withColumn("fields", F.when(~is_skipped, fields)).withColumns(
         {name: _unquoted(F.get("fields", place)) for place, name in enumerate(LINE_COLUMNS)}
     )
-    reason = F.when(F.size("fields") == len(LINE_COLUMNS), F.col("reason")).when(~is_skipped, MALFORMED)
+    is_complete = F.size("fields") == len(LINE_COLUMNS)
+    reason = F.when(text.isNull(), UNREADABLE_FILE).when(is_complete, F.col("reason")).when(~is_skipped, MALFORMED)
     return type_fields(split, date_format).select(
-        "file_name",
+        *lines.drop("raw_text").columns,
         *LINE_COLUMNS,
         F.when(is_skipped, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(REJECTED).alias("outcome"),
         reason.alias("reason"),

@@ -19,9 +19,18 @@ class Batch(NamedTuple):
     rows: DataFrame
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything delivered so far, redeliveries included."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "invoice_feed"))
+def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``path``, ``length`` and ``changed_at``, in microseconds, of the feed's files. None of them is opened."""
+    listing = spark.read.load(table_path(data_dir, "invoice_feed"), "binaryFile")
+    return listing.select("path", "length", F.unix_micros("modificationTime").alias("changed_at"))
+
+
+def read_feed(spark: SparkSession, data_dir: str, changed_from: int | None = None) -> DataFrame:
+    """Everything delivered so far, redeliveries included, or only what is in files changed from some moment on."""
+    feed = spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "invoice_feed"))
+    if changed_from is None:
+        return feed
+    return feed.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(changed_from)))
 
 
 def stream_feed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:

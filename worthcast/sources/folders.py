@@ -1,30 +1,71 @@
-"""Drop folders, which only ever gain files."""
+"""Drop folders, listed as a table and read on the executors.
 
+Spark's file readers pass over empty files and names that start with ``_`` or a dot. Every received file must be
+accounted for, so folders are reached through PyArrow's file systems instead.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from worthcast.errors import InputError
+from worthcast.execution import materialize, small_table, task_count
+from worthcast.storage.files import arrow_location, exists, qualified
+
 # A file that is moved in keeps its old timestamp, and by default a stream skips files a week older than its newest.
 _ANY_AGE = "36500d"
+_ENTRY_SCHEMA = "file_name string, size bigint, changed_at bigint"
+_ENTRY_ARROW_SCHEMA = pa.schema({"file_name": pa.string(), "size": pa.int64(), "changed_at": pa.int64()})
 
 
-def read_folder(
-    spark: SparkSession, folder: str, file_format: str, landed: DataFrame | None = None, **options: str | bool
-) -> DataFrame:
-    """The rows of a folder's files, each with the file's path in ``file_name``.
+def list_files(spark: SparkSession, folder: str, except_in: str | None = None) -> DataFrame:
+    """Every file in and below ``folder``: its URI as ``file_name``, its ``size``, and a ``file_id``.
 
-    ``landed`` names, in the same way, files that need not be read again. Those older than every new file are not even
-    opened, so the cost of a rerun follows what has arrived since. The caller must still leave out the others.
+    The id changes with the file's size or modification time, so a file that is sent again under its name is a new one.
+    ``except_in`` leaves out a subfolder, such as the job's own output.
     """
-    file_name, changed_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    rows = spark.read.load(folder, file_format, **options)
-    if landed is not None:
-        listing = spark.read.load(folder, "binaryFile", **options).select(
-            file_name.alias("file_name"), F.unix_micros(changed_at).alias("micros")
-        )
-        oldest_new = listing.join(landed, "file_name", "left_anti").agg(F.min("micros")).first()[0]
-        rows = rows.where(changed_at >= F.timestamp_micros(F.lit(oldest_new).cast("bigint")))
-    return rows.withColumn("file_name", file_name)
+    if not exists(spark, folder):
+        raise InputError(f"{folder} does not exist")
+    skipped = (arrow_location(qualified(spark, except_in))[1] + "/",) if except_in else ()
+    root = small_table(spark, [(qualified(spark, folder), None, None)], _ENTRY_SCHEMA)
+    top = root.mapInArrow(partial(_open_folders, recursive=False, skipped=skipped), _ENTRY_SCHEMA)
+    shared = top.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    files = shared.mapInArrow(partial(_open_folders, recursive=True, skipped=skipped), _ENTRY_SCHEMA).dropna(subset="size")
+    return materialize(files.select(F.xxhash64(*files.columns).alias("file_id"), "file_name", "size"))
+
+
+def is_listing(received: DataFrame) -> bool:
+    """Whether these are rows of ``list_files``, as opposed to a table that holds the files' content."""
+    return received.columns == ["file_id", "file_name", "size"]
+
+
+def dealt_out(listing: DataFrame) -> DataFrame:
+    """The rows spread over many tasks. They are tiny, but each stands for a file to read."""
+    return listing.repartition(task_count(listing.sparkSession), *listing.columns)
+
+
+def _open_folders(
+    batches: Iterator[pa.RecordBatch], *, recursive: bool, skipped: tuple[str, ...]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each entry without a size by what it contains, or by its details if it is a file."""
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid())
+        for uri in batch["file_name"].filter(batch["size"].is_null()).to_pylist():
+            file_system, path = arrow_location(uri)
+            itself = file_system.get_file_info(path)
+            found = [itself] if itself.is_file else file_system.get_file_info(FileSelector(path, recursive=recursive))
+            entries = [
+                {"file_name": uri + quote(item.path.removeprefix(path)), "size": item.size, "changed_at": item.mtime_ns}
+                for item in found
+                if item.type in (FileType.File, FileType.Directory) and not f"{item.path}/".startswith(skipped)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY_ARROW_SCHEMA)
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

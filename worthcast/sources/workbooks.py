@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthcast.execution import materialize
-from worthcast.sources.folders import file_stream, read_folder
+from worthcast.execution import materialize, spread
+from worthcast.sources.folders import dealt_out, is_listing, list_files
 from worthcast.sources.schema import (
     ACCEPTED,
     HEADERS,
@@ -23,19 +23,20 @@ from worthcast.sources.schema import (
     REQUIRED_COLUMNS,
     type_fields,
 )
-from worthcast.sources.tables import has_table, read_table, stream_table
+from worthcast.sources.tables import has_table, read_table
 from worthcast.sources.xlsx import DAMAGE, FirstSheet, plain_digits
+from worthcast.storage.files import arrow_location
 
+WORKBOOK_TABLE = "workbooks"
 WORKBOOK_SCHEMA = "workbook_id bigint, file_name string, file_bytes binary"
+# Several times what the million rows of a sheet take. A larger file in a folder is quarantined without being loaded.
+MAX_FILE_BYTES = 2**30
 
 FILE_OK = "ok"
 FILE_UNREADABLE = "unreadable"
 FILE_MISSING_COLUMNS = "missing_columns"
 FILE_OUTCOMES = (FILE_OK, FILE_UNREADABLE, FILE_MISSING_COLUMNS)
 
-_ARCHIVE = "workbooks"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
 _CELLS_SCHEMA = (
     "workbook_id bigint, file_name string, status string, problem string, digest binary, "
     "row_no int, cells array<string>"
@@ -54,26 +55,28 @@ _CELLS_ARROW_SCHEMA = pa.schema(
 _ROWS_PER_BATCH = 10_000
 
 
-def received_workbooks(spark: SparkSession, folder: str, landed: DataFrame | None = None) -> DataFrame:
-    """One row per workbook: the xlsx files in and below ``folder``, or its ``workbooks`` table if it has one.
-
-    ``landed`` spares old files from being opened, as in ``read_folder``.
-    """
-    if has_table(spark, folder, _ARCHIVE):
-        return read_table(spark, folder, _ARCHIVE)
-    return _identified_by_path(read_folder(spark, folder, "binaryFile", landed, **_FOLDER_OPTIONS))
+def received_workbooks(spark: SparkSession, folder: str, except_in: str | None = None) -> DataFrame:
+    """One row per workbook: the ``workbooks`` table of ``folder`` if it has one, or else ``list_files`` of it."""
+    if has_table(spark, folder, WORKBOOK_TABLE):
+        return read_table(spark, folder, WORKBOOK_TABLE)
+    return list_files(spark, folder, except_in)
 
 
-def arriving_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``received_workbooks`` as a stream. Senders must move files in whole, not write them in place."""
-    if has_table(spark, folder, _ARCHIVE):
-        return stream_table(spark, folder, _ARCHIVE, WORKBOOK_SCHEMA, files_per_batch)
-    files = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).load(folder, "binaryFile", **_FOLDER_OPTIONS)
-    return _identified_by_path(files.withColumn("file_name", F.col("_metadata.file_path")))
+def workbook_files(received: DataFrame) -> DataFrame:
+    """Rows of ``received_workbooks`` with their ``file_bytes``, spread over the tasks that will decode them."""
+    return dealt_out(received).mapInArrow(_read_files, WORKBOOK_SCHEMA) if is_listing(received) else spread(received)
 
 
-def _identified_by_path(files: DataFrame) -> DataFrame:
-    return files.select(F.xxhash64("file_name").alias("workbook_id"), "file_name", F.col("content").alias("file_bytes"))
+def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each listed file, or null for one that is too large to be a ledger."""
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        content = None
+        if file["size"] <= MAX_FILE_BYTES:
+            file_system, path = arrow_location(file["file_name"])
+            with file_system.open_input_file(path) as stream:
+                content = stream.read()
+        columns = [[file["file_id"]], [file["file_name"]], pa.array([content], pa.binary())]
+        yield pa.record_batch(columns, ["workbook_id", "file_name", "file_bytes"])
 
 
 def decode_workbooks(files: DataFrame, date_format: str | None = None) -> DataFrame:
@@ -124,6 +127,9 @@ def audit_workbooks(records: DataFrame) -> DataFrame:
 def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in (file for batch in batches for file in batch.to_pylist()):
         identity, content = (file["workbook_id"], file["file_name"]), file["file_bytes"]
+        if content is None:
+            yield from _packed(identity, [(FILE_UNREADABLE, "too large to be a workbook", None, None, None)])
+            continue
         try:
             # Rows wait, packed, for the sheet's end, so that a file that turns out to be damaged gives none at all.
             decoded = list(_packed(identity, _read_ledger(content)))

@@ -4,6 +4,7 @@ import io
 import lzma
 import math
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ _CHUNK_BYTES = 16_384
 _MAX_EXPONENT = 308
 # The 1900 date system counts a 29 February 1900 that never was.
 _FALSE_LEAP_DAY = 60
+# How the format spells UTF-16 code units that XML cannot hold, such as a carriage return.
+_ESCAPES = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 
 Cell = tuple[str, bool]
 """A cell's stored text, and whether the cell is numeric."""
@@ -110,9 +113,9 @@ class FirstSheet:
         yield from parent
 
     def _joined_text(self, item: ElementTree.Element) -> str:
-        text = item.findtext(self._tags["t"], "")
+        text = _unescaped(item.findtext(self._tags["t"], ""))
         for run in item.findall(self._tags["r"]):
-            text += run.findtext(self._tags["t"], "")
+            text += _unescaped(run.findtext(self._tags["t"], ""))
         return text
 
     def _cell_text(self, cell: ElementTree.Element, kind: str) -> str | None:
@@ -127,7 +130,7 @@ class FirstSheet:
             return "TRUE" if stored == "1" else "FALSE"
         if kind == "d":
             return _iso_date_text(stored)
-        return stored
+        return _unescaped(stored)
 
 
 def plain_digits(number: str) -> str:
@@ -140,6 +143,12 @@ def plain_digits(number: str) -> str:
     return number
 
 
+def _unescaped(text: str) -> str:
+    if "_x" not in text:
+        return text
+    return _ESCAPES.sub(lambda run: bytes.fromhex(re.sub("[_x]", "", run[0])).decode("utf-16-be", "replace"), text)
+
+
 def _iso_date_text(stored: str) -> str:
     try:
         moment = datetime.fromisoformat(stored.removesuffix("Z")) + timedelta(milliseconds=500)

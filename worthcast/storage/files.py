@@ -1,5 +1,6 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +15,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task reaches a ``qualified`` URI."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -53,10 +60,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     file_system, draft = _locate(spark, f"{path}.draft")
-    stream = file_system.create(draft, False)
+    overwrite_text(spark, f"{path}.draft", text)
+    if not file_system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"could not create {path}")
+
+
+def overwrite_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file in place. A reader may meet it unfinished."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, _locate(spark, path)[1]):
-        raise OSError(f"could not create {path}")

@@ -1,21 +1,25 @@
-"""Inserts and upserts whose writes grow with the batch, not with the table.
+"""Inserts and upserts whose reads and writes grow with the batch, not with the table.
 
 A table that takes upserts has a ``revision`` column. An upsert appends only the changed rows; readers keep each
 key's highest revision, and ``compact`` drops the others now and then.
 """
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthcast.storage import files
-from worthcast.storage.store import Changes, Store, Table, partition_of
+from worthcast.storage.store import UNPARTITIONED, Changes, Store, Table, partition_of
 
 REVISION = "revision"
 MAX_FOLDERS_PER_PARTITION = 64
 
+_MAX_KEY_RANGES = 32
+
 
 def run_batch(store: Store, step: Callable[[Changes], object], name: str | None = None) -> None:
     """Apply ``step`` as one batch and compact what it wrote to. A named batch that has finished before is skipped."""
@@ -28,15 +32,26 @@ def run_batch(store: Store, step: Callable[[Changes], object], name: str | None
 
 
 def insert_new(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
-    """Store each row whose key is not stored yet, once, and return those rows.
+    """Store each row whose key is not stored yet, once, and return those rows. ``rows`` is read several times."""
+    key = list(table.key)
+    return changes.append(table, rows.dropDuplicates(key).join(look_up(changes.store, table, rows), key, "left_anti"))
+
+
+def look_up(store: Store, table: Table, among: DataFrame) -> DataFrame:
+    """The stored rows whose key occurs in ``among``. Rows with equal keys must fall in the same partition.
 
-    Copies of a row fall in the same partition, so only the batch's own partitions are searched.
+    Only the partitions of ``among`` are opened, and the ranges of its keys are pushed into their sorted files.
     """
-    key, store = list(table.key), changes.store
-    partitions = table.partitioning.values_in(rows) if table.partitioning and store.holds(table) else None
-    # Narrowing the stored keys to the batch first lets a small batch be joined without shuffling the table.
-    known = store.read(table, partitions).select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return changes.append(table, rows.dropDuplicates(key).join(known, key, "left_anti"))
+    if not store.folders(table):
+        return store.read(table)
+    key, lead = list(table.key), F.col(table.key[0])
+    ranges = (table.partitioning or UNPARTITIONED).summarize(among, F.min(lead), F.max(lead))
+    bounds = sorted(ranges.values())
+    if len(bounds) > _MAX_KEY_RANGES:
+        bounds = [(bounds[0][0], max(highest for _, highest in bounds))]
+    in_range = reduce(or_, (lead.between(*ends) for ends in bounds), F.lit(False))
+    # Narrowing the stored rows to the batch first lets a small batch be joined without shuffling the table.
+    return store.read(table, ranges).where(in_range).join(among.select(key).distinct(), key, "left_semi")
 
 
 def upsert(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
@@ -46,9 +61,7 @@ def upsert(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
 
 def current_rows(store: Store, table: Table, among: DataFrame | None = None) -> DataFrame:
     """The latest row of every key, or only of the keys found in ``among``."""
-    key, stored = list(table.key), store.read(table)
-    if among is not None:
-        stored = stored.join(among.select(key).distinct(), key, "left_semi")
+    stored = store.read(table) if among is None else look_up(store, table, among)
     return _latest_revisions(stored, table).drop(REVISION)
 
 

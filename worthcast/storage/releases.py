@@ -2,21 +2,24 @@
 
 Each run writes a new numbered folder, ``v000001``, ``v000002`` and so on, and finishes it with a ``_RELEASE.json``
 file. Readers take the highest folder that has one. A stopped run is thus never seen, no data is moved, and nothing
-is ever deleted; ``superseded_folders`` tells an operator what may be.
+is ever deleted; ``superseded_folders`` tells an operator what may be. The file ``_LATEST`` tells where to start
+looking, so that neither writers nor readers slow down as releases pile up.
 """
 
 import json
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from worthcast.errors import ConcurrentWriteError, NotPublishedError
 from worthcast.storage import files
 
 MARKER = "_RELEASE.json"
+LATEST = "_LATEST"
 # The note in which a release names the earlier ones whose files it still uses.
 BUILDS_ON = "builds_on"
 
@@ -42,18 +45,19 @@ class Release:
 @contextmanager
 def publish(spark: SparkSession, root: str) -> Iterator[Release]:
     """Open a new release, which becomes the current one if the block ends without an error."""
-    release = Release(root, max(_numbers(spark, root), default=0) + 1)
+    release = Release(root, _highest_number(spark, root) + 1)
     if not files.claim(spark, release.path("_STARTED")):
         raise ConcurrentWriteError(f"another job is writing to {root}")
+    files.overwrite_text(spark, f"{root}/{LATEST}", json.dumps({"number": release.number}))
     yield release
-    if max(_numbers(spark, root)) != release.number:
+    if _highest_number(spark, root) != release.number:
         raise ConcurrentWriteError(f"a later job has started writing to {root}")
     files.write_text(spark, release.path(MARKER), json.dumps(release.notes, indent=1))
 
 
 def find_release(spark: SparkSession, root: str) -> Release | None:
     """The current release under ``root``, if any is complete."""
-    for number in sorted(_numbers(spark, root), reverse=True):
+    for number in range(_highest_number(spark, root), 0, -1):
         marker = Release(root, number).path(MARKER)
         if files.exists(spark, marker):
             return Release(root, number, json.loads(files.read_text(spark, marker)))
@@ -75,5 +79,16 @@ def superseded_folders(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{name}" for name in older if name not in current.notes.get(BUILDS_ON, ())]
 
 
+def _highest_number(spark: SparkSession, root: str) -> int:
+    """The highest number claimed so far, or 0. Only if ``LATEST`` is missing or wrong is the folder listed."""
+    if files.exists(spark, f"{root}/{LATEST}"):
+        with suppress(ValueError, Py4JJavaError):
+            number = json.loads(files.read_text(spark, f"{root}/{LATEST}"))["number"]
+            named, following = (files.exists(spark, Release(root, number + step).path("")) for step in (0, 1))
+            if named and not following:
+                return number
+    return max(_numbers(spark, root), default=0)
+
+
 def _numbers(spark: SparkSession, root: str) -> list[int]:
     return [int(name[1:]) for name in files.list_names(spark, root) if re.fullmatch(r"v\d{6,}", name)]

@@ -20,24 +20,34 @@ from worthcast.storage.releases import BUILDS_ON, Release, find_release, publish
 
 # What Spark calls the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_KEY_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders called ``<name>=<value>``, where the value is a date or a plain word derived from the row."""
+    """Folders called ``<name>=<value>``, where the value is a date, a number or a plain word derived from the row."""
 
     name: str
     value: Callable[[], Column]
 
-    def values_in(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
-        values = rows.select(self.value().alias("value")).distinct().select(F.col("value").cast("string"))
-        return [value or _NULL_PARTITION for (value,) in values.collect()]
+    def summarize(self, rows: DataFrame, *aggregates: Column) -> dict[str, list]:
+        """The partitions that ``rows`` belong to, each with the aggregates of its rows."""
+        groups = rows.groupBy(self.value().alias("value")).agg(F.count("*"), *aggregates)
+        named = groups.withColumn("value", F.col("value").cast("string"))
+        return {value or _NULL_PARTITION: found for value, _, *found in named.collect()}
+
+
+UNPARTITIONED = Partitioning("_whole", lambda: F.lit(0))
+
+
+def by_hash_of(*key: str) -> Partitioning:
+    """A fixed number of equally large partitions."""
+    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(F.concat_ws("/", *key)), _KEY_BUCKETS))
 
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of a stored table."""
+    """The declaration of a stored table. Its files are sorted by ``key``."""
 
     name: str
     schema: str
@@ -108,13 +118,17 @@ class Changes:
         self.folders: dict[Table, list[str]] = {}
         self._written: dict[Table, list[str]] = {}
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as ``added`` does."""
-        return self.replace(table, [], rows)
+    def append(self, table: Table, rows: DataFrame, *, in_place: bool = False) -> DataFrame:
+        """Add rows, and return them as ``added`` does.
+
+        Rows are gathered by partition, so that files are few and large however many tasks the rows come from.
+        ``in_place`` saves that shuffle and the sort, for a bulk load of which each task meets only a few partitions.
+        """
+        return self.replace(table, [], rows, in_place=in_place)
 
-    def replace(self, table: Table, folders: Iterable[str], rows: DataFrame) -> DataFrame:
-        """Retire some of a table's folders and add ``rows``. The other folders keep their files."""
-        self._written[table] = self._write(table, rows)
+    def replace(self, table: Table, folders: Iterable[str], rows: DataFrame, *, in_place: bool = False) -> DataFrame:
+        """Retire some of a table's folders and ``append`` rows. The other folders keep their files."""
+        self._written[table] = self._write(table, rows, in_place)
         self.folders[table] = sorted(set(self.store.folders(table)).difference(folders)) + self._written[table]
         return self.added(table)
 
@@ -122,20 +136,23 @@ class Changes:
         """What this batch has written to a table, read back so that later steps do not compute it again."""
         return self.store.read_folders(table, _within(self._written[table], partitions))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, in_place: bool) -> list[str]:
         path, relative = self.release.path(table.name), f"{self.release.name}/{table.name}"
         columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(table.schema)]
+        partitioning = table.partitioning or UNPARTITIONED
+        rows = rows.select(*columns, partitioning.value().alias(partitioning.name))
+        if not in_place:
+            rows = rows.hint("rebalance", partitioning.name).sortWithinPartitions(partitioning.name, *table.key)
         if table.partitioning is None:
-            rows.select(*columns).write.parquet(path)
+            rows.drop(partitioning.name).write.parquet(path)
             return [relative]
-        partition = table.partitioning.name
-        # Rows are written where they are. Ledgers arrive roughly in time order, so a task meets few partitions.
-        rows.select(*columns, table.partitioning.value().alias(partition)).write.parquet(path, partitionBy=partition)
+        rows.write.parquet(path, partitionBy=partitioning.name)
         return sorted(f"{relative}/{name}" for name in files.list_names(self.store.spark, path) if partition_of(name))
 
 
 def _within(folders: list[str], partitions: Iterable[str] | None) -> list[str]:
+    """The folders that may hold rows of these partitions. An unpartitioned one may hold any."""
     if partitions is None:
         return folders
-    wanted = set(partitions)
+    wanted = {*partitions, ""}
     return [folder for folder in folders if partition_of(folder) in wanted]

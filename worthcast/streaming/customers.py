@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from worthcast.config import DEFAULTS, Settings
+from worthcast.execution import materialize
 from worthcast.functions.dates import whole_days
 from worthcast.functions.money import MONEY_TYPE
-from worthcast.incremental.customers import add_feed_lines, seed_customers
+from worthcast.incremental.customers import BY_CUSTOMER, add_feed_lines, seed_customers
 from worthcast.incremental.intake import COUNTED_LINES, SEED_BATCH
 from worthcast.models.saved import SavedBaseline
 from worthcast.operators.cleaning import clean_lines, dated
 from worthcast.operators.features import with_features
 from worthcast.operators.tiers import assign_tiers
-from worthcast.storage.merges import accumulate, current_rows, insert_new, run_batch, upsert
+from worthcast.storage.merges import accumulate, current_rows, insert_new, look_up, run_batch, upsert
 from worthcast.storage.store import Changes, Store, Table
 from worthcast.streaming.runner import start_stream
 
@@ -22,13 +23,15 @@ CUSTOMER_SCORES = Table(
     "customer_id bigint, last_purchase timestamp_ntz, tenure_days bigint, frequency bigint, monetary_value double, "
     "aov double, predicted_clv double, segment string, revision bigint",
     key=("customer_id",),
+    partitioning=BY_CUSTOMER,
 )
-LAST_SEEN = Table("last_seen", "customer_id bigint, last_seen timestamp_ntz")
+LAST_SEEN = Table("last_seen", "customer_id bigint, last_seen timestamp_ntz", ("customer_id",), BY_CUSTOMER)
 RETURNS = Table(
     "returns",
     f"customer_id bigint, last_seen timestamp_ntz, returned_at timestamp_ntz, revenue_since {MONEY_TYPE}, "
     "revision bigint",
     key=("customer_id",),
+    partitioning=BY_CUSTOMER,
 )
 
 
@@ -50,11 +53,11 @@ def track_returns(
     """Upsert into ``RETURNS`` each customer of the history who buys after their last purchase there."""
 
     def apply(changes: Changes, batch: DataFrame) -> None:
-        purchases = (
-            insert_new(changes, COUNTED_LINES, batch)
-            .groupBy("customer_id", F.col("invoice_date").alias("returned_at"))
+        lines = insert_new(changes, COUNTED_LINES, batch)
+        purchases = materialize(
+            lines.groupBy("customer_id", F.col("invoice_date").alias("returned_at"))
             .agg(F.sum("revenue").alias("revenue_since"))
-            .join(store.read(LAST_SEEN), "customer_id")
+            .join(look_up(store, LAST_SEEN, lines), "customer_id")
             .where(F.col("returned_at") > F.col("last_seen"))
         )
         accumulate(changes, RETURNS, purchases, {"last_seen": F.max, "returned_at": F.min, "revenue_since": F.sum})

@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.money import MONEY_TYPE
 from worthcast.incremental.intake import BY_SENT_WEEK
-from worthcast.incremental.landing import add_workbooks
+from worthcast.incremental.landing import add_workbooks, without_replaced
 from worthcast.operators.cleaning import clean_lines
 from worthcast.sources.feed import FEED_SCHEMA
 from worthcast.sources.schema import LINE_SCHEMA
+from worthcast.sources.tables import has_table, stream_table
+from worthcast.sources.workbooks import WORKBOOK_SCHEMA, WORKBOOK_TABLE
 from worthcast.storage.merges import insert_new
 from worthcast.storage.store import Changes, Store, Table
-from worthcast.streaming.runner import start_stream
+from worthcast.streaming.runner import start_stream, watch_folder
 
 CLEAN_FEED_LINES = Table("clean_feed_lines", f"{FEED_SCHEMA}, revenue {MONEY_TYPE}", ("line_id",), BY_SENT_WEEK)
 CLEAN_WORKBOOK_LINES = Table(
@@ -30,11 +32,22 @@ def store_clean_feed(feed: DataFrame, store: Store, settings: Settings = DEFAULT
     return start_stream(clean, store, apply, settings.poll_seconds)
 
 
-def store_clean_workbooks(files: DataFrame, store: Store, settings: Settings = DEFAULTS) -> StreamingQuery:
-    """Land each arriving workbook once, with its quarantine, and append its clean lines to ``CLEAN_WORKBOOK_LINES``."""
+def store_clean_workbooks(folder: str, store: Store, settings: Settings = DEFAULTS) -> StreamingQuery:
+    """Land each arriving workbook once, with its quarantine, and append its clean lines to ``CLEAN_WORKBOOK_LINES``.
+
+    Workbooks are the files of ``folder``, or the rows of its table of workbooks if it has one.
+    """
 
     def apply(changes: Changes, batch: DataFrame) -> None:
         lines = add_workbooks(changes, batch, settings.date_format)
-        changes.append(CLEAN_WORKBOOK_LINES, clean_lines(lines, settings.cancellation_prefix))
+        changes.append(CLEAN_WORKBOOK_LINES, clean_lines(lines, settings.cancellation_prefix), in_place=True)
+
+    if not has_table(store.spark, folder, WORKBOOK_TABLE):
+        return watch_folder(folder, store, apply, settings)
+    arriving = stream_table(store.spark, folder, WORKBOOK_TABLE, WORKBOOK_SCHEMA, settings.files_per_batch)
+    return start_stream(arriving, store, apply, settings.poll_seconds)
+
 
-    return start_stream(files, store, apply, settings.poll_seconds)
+def clean_workbook_lines(store: Store) -> DataFrame:
+    """What ``store_clean_workbooks`` has stored, without the lines of files that have since been replaced."""
+    return without_replaced(store, store.read(CLEAN_WORKBOOK_LINES), "workbook_id")

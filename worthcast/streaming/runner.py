@@ -1,26 +1,55 @@
-"""Connecting a stream to a store."""
+"""Connecting a stream, or a watched folder, to a store."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from worthcast.config import Settings
+from worthcast.execution import held, materialize
+from worthcast.incremental.landing import changed_files
+from worthcast.sources.folders import list_files
 from worthcast.storage.merges import run_batch
 from worthcast.storage.store import Changes, Store
 
+Apply = Callable[[Changes, DataFrame], object]
 
-def start_stream(
-    rows: DataFrame, store: Store, apply: Callable[[Changes, DataFrame], object], poll_seconds: int | None = None
-) -> StreamingQuery:
-    """Apply each micro-batch as one batch of ``store``.
+
+def start_stream(rows: DataFrame, store: Store, apply: Apply, poll_seconds: int | None = None) -> StreamingQuery:
+    """Apply each micro-batch that has rows as one batch of ``store``.
 
     Spark replays a micro-batch that was cut short, so ``apply`` must ignore rows that it has stored before. Without
     ``poll_seconds`` the stream ends once it has taken in everything that had arrived.
     """
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
-        run_batch(store, lambda changes: apply(changes, batch))
+        with held(batch):
+            if not batch.isEmpty():
+                run_batch(store, lambda changes: apply(changes, batch))
+
+    return _start(rows, commit, f"{store.root}/_stream", poll_seconds)
+
+
+def watch_folder(folder: str, store: Store, apply: Apply, settings: Settings) -> StreamingQuery:
+    """On every trigger, list ``folder`` and apply its new and changed files as batches. ``apply`` must land them.
+
+    Spark's own file source would take a path only once, and never see an empty or underscored file.
+    """
+
+    def commit(_tick: DataFrame, _batch_id: int) -> None:
+        listing = list_files(store.spark, folder, settings.output_dir)
+
+        def next_files() -> DataFrame:
+            changed, most = changed_files(store, listing), settings.files_per_batch
+            return materialize(changed.orderBy("file_name").limit(most) if most else changed)
+
+        while not (files := next_files()).isEmpty():
+            run_batch(store, lambda changes: apply(changes, files))
+
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return _start(ticks, commit, f"{store.root}/_ticks", settings.poll_seconds)
+
 
+def _start(rows: DataFrame, commit: Callable, checkpoint: str, poll_seconds: int | None) -> StreamingQuery:
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/_stream")
-    return writer.trigger(**trigger).start()
+    return rows.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -70,7 +70,7 @@ def track_quick_cancellations(feed: DataFrame, store: Store, settings: Settings
 
     def apply(changes: Changes, batch: DataFrame) -> None:
         new = insert_new(changes, PRODUCT_EVENTS, batch)
-        weeks = [date.fromisoformat(week) for week in _BY_INVOICE_WEEK.values_in(new)]
+        weeks = [date.fromisoformat(week) for week in _BY_INVOICE_WEEK.summarize(new)]
         old = store.read(PRODUCT_EVENTS, [str(week + timedelta(weeks=step)) for week in weeks for step in (-1, 0, 1)])
         is_sale = F.col("is_sale")
         with_new_sale = pair_within_a_day(new.where(is_sale), new.union(old).where(~is_sale))
