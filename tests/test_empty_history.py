@@ -25,7 +25,7 @@ NEED_CUSTOMERS = """
     clv_run_from_workbooks compare_models decile_lift expected_customer_value explain_forest_scores feature_importance
     fit_linear forecast_accuracy linear_metrics permutation_importance predict_forest predict_linear quantile_segments
     score_with_saved_model segment_distribution segment_history segment_migration segment_summary segment_top_products
-    stream_customer_scores tier_holdout_check tune_forest
+    retrain_and_promote stream_customer_scores tier_holdout_check tune_forest
 """.split()
 
 pytestmark = pytest.mark.parametrize("shop", ["empty_dir"])

@@ -10,7 +10,7 @@ from worthcast.execution import small_table
 from worthcast.models.evaluation import lift_by_decile
 from worthcast.models.validation import backtest
 from worthcast.operators.features import FEATURES, LABEL
-from worthcast.plans import baseline, customers, live, loyalty, sales
+from worthcast.plans import baseline, customers, live, loyalty, preparation, sales
 from worthcast.sources.feed import FEED_SCHEMA
 from worthcast.sources.schema import LINE_SCHEMA
 
@@ -133,6 +133,15 @@ def test_cancellations_of_either_sign_are_netted(run):
     assert_same_rows(run(sales.net_customer_value, lines), [(1, 8.0, 4.0, 4.0, 50.0), (2, 0.0, 2.5, -2.5, None)])
 
 
+def test_suspects_start_at_exactly_fifty_times_the_median(run):
+    lines = [line(quantity=quantity) for quantity in (1, 1, 1, 2, 74, 75)] + [line(code=None, quantity=146)]
+    lines += [line(2, code="a", price=price) for price in (0.007, 0.0071, 0.3, 0.4, 17.4999, 17.5)]
+    lines += [line(3, code="only", quantity=9999)]
+    found = run(preparation.suspect_lines, lines).drop("invoice_no", "stock_code", "invoice_date", "revenue")
+    expected = [(2, 1, price, 1.0, 0.35, False, True, 100 * price / 35.714) for price in (0.007, 17.5)]
+    assert_same_rows(found, [(1, 75, 1.0, 1.5, 1.0, True, False, 25.0), *expected])
+
+
 def test_totals_of_the_cube_count_a_customer_and_an_invoice_once(run):
     lines = [line(country=" X ", price=2.0), line(country="", price=4.0), line(2, None, None, country="x")]
     assert sorted(run(sales.revenue_cube, lines).collect()) == [

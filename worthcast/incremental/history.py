@@ -13,7 +13,7 @@ from worthcast.functions.dates import month_label, month_start
 from worthcast.functions.money import line_value, total
 from worthcast.incremental.intake import SEED_BATCH
 from worthcast.operators.cleaning import is_clean
-from worthcast.operators.ordering import top_per_group
+from worthcast.operators.ledger import correction_precedence, reissued_lines, winning_corrections
 from worthcast.sources.feed import Batch
 from worthcast.sources.schema import LINE_SCHEMA
 from worthcast.storage.merges import current_rows, insert_new, run_batch, upsert
@@ -50,10 +50,10 @@ def apply_corrections(store: Store, corrections: DataFrame) -> None:
 
     The latest ``issued_at`` wins, then the larger ``correction_id``. An older correction that arrives later is dropped.
     """
-    precedence = F.struct("issued_at", "correction_id")
+    precedence = correction_precedence()
     standing = current_rows(store, CORRECTIONS, among=corrections).select("invoice_no", precedence.alias("standing"))
     newer = (
-        top_per_group(corrections, "invoice_no", [precedence.desc()], 1, "place")
+        winning_corrections(corrections)
         .join(standing, "invoice_no", "left")
         .where(F.col("standing").isNull() | (precedence > F.col("standing")))
     )
@@ -66,16 +66,10 @@ def corrected_invoices(store: Store) -> DataFrame:
     return broadcast_if_small(materialize(numbers)) if store.holds(CORRECTIONS) else numbers
 
 
-def reissued_lines(store: Store) -> DataFrame:
-    """The lines that the standing corrections add, with their ``correction_id``."""
-    head = ("invoice_no", "invoice_date", "customer_id", "country", "correction_id")
-    return current_rows(store, CORRECTIONS).where("NOT is_void").select(*head, F.inline(F.array_compact("new_lines")))
-
-
 def stored_lines(store: Store) -> DataFrame:
     """All lines as they stand now, uncleaned. A correction stands for its whole invoice, late feed lines included."""
     uncorrected = store.read(HISTORY).drop("line_id").join(corrected_invoices(store), "invoice_no", "left_anti")
-    return uncorrected.unionByName(reissued_lines(store), allowMissingColumns=True)
+    return uncorrected.unionByName(reissued_lines(current_rows(store, CORRECTIONS)), allowMissingColumns=True)
 
 
 def summarize_history(store: Store, prefix: str = CANCELLATION_PREFIX) -> DataFrame:

@@ -14,6 +14,7 @@ from worthcast.sources.folders import is_listing
 from worthcast.sources.schema import ACCEPTED, LINE_COLUMNS, LINE_SCHEMA, REJECTED
 from worthcast.sources.workbooks import (
     FILE_MISSING_COLUMNS,
+    FILE_OK,
     FILE_OUTCOMES,
     FILE_UNREADABLE,
     decode_workbooks,
@@ -26,7 +27,8 @@ _BY_OUTCOME = Partitioning("outcome", lambda: F.col("outcome"))
 
 WORKBOOK_RECORDS = Table(
     "workbook_records",
-    f"workbook_id bigint, file_name string, row_no int, {LINE_SCHEMA}, reason string, raw_cells array<string>",
+    f"workbook_id bigint, file_name string, row_no int, {LINE_SCHEMA}, reason string, raw_cells array<string>, "
+    "digest binary",
     partitioning=_BY_OUTCOME,
 )
 EXPORT_RECORDS = Table(
@@ -82,6 +84,14 @@ def workbook_lines(store: Store) -> DataFrame:
     return _line_columns(without_replaced(store, store.read(WORKBOOK_RECORDS, [ACCEPTED]), "workbook_id"))
 
 
+def mark_resent(store: Store, lines: DataFrame) -> DataFrame:
+    """Add ``is_resent``: whether a line's workbook has the same bytes as a landed one with a smaller id."""
+    files = without_replaced(store, store.read(WORKBOOK_RECORDS, [FILE_OK]), "workbook_id")
+    originals = materialize(files.groupBy("digest").agg(F.min("workbook_id").alias("original")))
+    copies = files.join(originals, "digest").where("workbook_id > original").selectExpr("workbook_id", "true AS is_resent")
+    return lines.join(broadcast_if_small(materialize(copies)), "workbook_id", "left").fillna({"is_resent": False})
+
+
 def workbook_quarantine(store: Store) -> DataFrame:
     """What was set aside, and why. A whole file has no ``row_no``."""
     set_aside = store.read(WORKBOOK_RECORDS, [REJECTED, FILE_UNREADABLE, FILE_MISSING_COLUMNS])

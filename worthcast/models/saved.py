@@ -1,6 +1,7 @@
 """Models on disk, each with the settings that shaped it. A newer save in the same folder replaces an older one."""
 
 from dataclasses import asdict, replace
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -13,10 +14,11 @@ from worthcast.storage.releases import Release, current_release, publish
 
 
 class SavedForest(NamedTuple):
-    """A loaded forest and the settings under which its features must be built."""
+    """A loaded forest, the settings under which its features must be built, and its cutoff if that was saved."""
 
     model: PipelineModel
     settings: Settings
+    cutoff: datetime | None
 
 
 class SavedBaseline(NamedTuple):
@@ -27,22 +29,25 @@ class SavedBaseline(NamedTuple):
     settings: Settings
 
 
-def add_forest(release: Release, model: PipelineModel, settings: Settings) -> None:
+def add_forest(release: Release, model: PipelineModel, settings: Settings, cutoff: datetime | None = None) -> None:
     """Write a forest into an open release, next to whatever else the run produces."""
     model.save(release.path("forest"))
-    release.notes["forest"] = {"settings": settings.subset(MODEL_SETTINGS)}
+    release.notes["forest"] = {"settings": settings.subset(MODEL_SETTINGS), "cutoff": cutoff and cutoff.isoformat()}
 
 
-def save_forest(spark: SparkSession, folder: str, model: PipelineModel, settings: Settings) -> None:
+def save_forest(
+    spark: SparkSession, folder: str, model: PipelineModel, settings: Settings, cutoff: datetime | None = None
+) -> None:
     """Publish a forest on its own."""
     with publish(spark, folder) as release:
-        add_forest(release, model, settings)
+        add_forest(release, model, settings, cutoff)
 
 
 def load_forest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> SavedForest:
     """The current forest in ``folder``. Its own settings take precedence over those given."""
     release, notes = _find(spark, folder, "forest")
-    return SavedForest(PipelineModel.load(release.path("forest")), replace(settings, **notes["settings"]))
+    cutoff = datetime.fromisoformat(notes["cutoff"]) if notes.get("cutoff") else None
+    return SavedForest(PipelineModel.load(release.path("forest")), replace(settings, **notes["settings"]), cutoff)
 
 
 def save_baseline(spark: SparkSession, folder: str, model: LinearModel, edges: list[float], settings: Settings) -> None:

@@ -13,13 +13,27 @@ from worthcast.plans import (
     live,
     loyalty,
     preparation,
+    promotion,
     runs,
     sales,
     segmentation,
     upkeep,
 )
 
-_MODULES = (runs, ingestion, preparation, customers, baseline, ensembles, segmentation, loyalty, sales, upkeep, live)
+_MODULES = (
+    runs,
+    ingestion,
+    preparation,
+    customers,
+    baseline,
+    ensembles,
+    promotion,
+    segmentation,
+    loyalty,
+    sales,
+    upkeep,
+    live,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -14,6 +14,7 @@ from worthcast.incremental.landing import EXPORT_RECORDS, WORKBOOK_RECORDS, expo
 from worthcast.models.holdout import mark_holdout
 from worthcast.operators.cleaning import clean_lines
 from worthcast.operators.features import customer_tables
+from worthcast.operators.ledger import current_lines
 from worthcast.operators.periods import cutoff_dates, months_before_latest
 from worthcast.sources.schema import conform_lines
 from worthcast.sources.tables import read_lines, table_path
@@ -48,12 +49,13 @@ def raw_history(spark: SparkSession, data_dir: str, settings: Settings) -> DataF
 
 
 def lines_stored_in(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines in the output folder of a job that lands, cleans, merges or corrects them."""
+    """The lines in the output folder of a job that lands, cleans, merges, corrects or consolidates them."""
     store = Store(spark, folder)
     for table, read in _LINE_READERS.items():
         if store.holds(table):
             return conform_lines(read(store))
-    return conform_lines(read_published(spark, folder))
+    lines = read_published(spark, folder)
+    return conform_lines(current_lines(lines) if "status" in lines.columns else lines)
 
 
 def clean_history(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

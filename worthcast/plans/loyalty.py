@@ -8,6 +8,7 @@ from worthcast.functions.money import money_as_double
 from worthcast.models.churn import fit_churn, fit_spend, predict_churn, predict_expected_value, with_churn_label
 from worthcast.models.holdout import training_rows
 from worthcast.models.lifetime import project_value
+from worthcast.models.purchasing import forecast_purchases
 from worthcast.operators import retention
 from worthcast.operators.periods import cutoff_date
 from worthcast.operators.rhythm import overdue_top_spenders, return_curve
@@ -110,6 +111,15 @@ def expected_customer_value(spark: SparkSession, data_dir: str, settings: Settin
     )
 
 
+def probabilistic_clv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell from purchase histories alone who is still active, and how often and for how much they will buy.
+
+    No period is set aside for a label, so this also serves a history shorter than the horizon. ``purchase_params``
+    (r, alpha, a, b) and ``spend_params`` (p, q, gamma) are the fitted BG/NBD and gamma-gamma models, with time in days.
+    """
+    return forecast_purchases(clean_history(spark, data_dir, settings), settings.horizon_months)
+
+
 def long_run_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Project each customer's revenue over 3, 12 and 36 months from how equally idle customers went on to behave.
 

@@ -7,6 +7,7 @@ from worthcast.functions.money import money_as_double
 from worthcast.operators.cleaning import count_by_rule, removed_lines
 from worthcast.operators.periods import cutoff_date, describe_windows, label_windows
 from worthcast.operators.quality import profile_columns, repeat_impact
+from worthcast.operators.suspects import find_suspects
 from worthcast.plans.common import output_folder
 from worthcast.plans.inputs import clean_history, raw_history
 from worthcast.storage.sinks import publish_table
@@ -50,6 +51,15 @@ def repeated_line_impact(spark: SparkSession, data_dir: str, settings: Settings
     return money_as_double(repeat_impact(clean_history(spark, data_dir, settings)))
 
 
+def suspect_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the clean lines that look mistyped, before they distort a customer's value.
+
+    A quantity is odd from 50 times its product's median on, and a price from 50 times or a fiftieth of it.
+    ``customer_share_pct`` tells how much of the customer's revenue hangs on the line.
+    """
+    return money_as_double(find_suspects(clean_history(spark, data_dir, settings)))
+
+
 def window_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report a run's latest, cutoff and snapshot dates and how many clean lines are past, future or undated.
 

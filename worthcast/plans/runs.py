@@ -69,7 +69,7 @@ def _run(customers: Customers, settings: Settings) -> DataFrame:
             spark,
             [
                 lambda: _score_and_report(release, forest, customers.labelled, settings),
-                lambda: add_forest(release, forest, settings),
+                lambda: add_forest(release, forest, settings, customers.cutoff),
                 lambda: reports.write_run_summary(release, _summarize_run(customers)),
             ],
         )
@@ -121,7 +121,7 @@ def forecast_lines(lines: DataFrame, model_dir: str, settings: Settings = DEFAUL
     Nothing is trained. The tiered customers are stored under ``forecast`` and returned.
     """
     spark = lines.sparkSession
-    forest, settings = load_forest(spark, model_dir, settings)
+    forest, settings, _ = load_forest(spark, model_dir, settings)
     features = customer_tables(clean_lines(lines, settings.cancellation_prefix), aov_basis=settings.aov_basis).current
     tiered = tier_customers(materialize(score_customers(forest, features)), strict=bool(settings.strict_tiers))
     forecast = tiered.select(*FEATURE_TABLE_COLUMNS, SCORE, "segment")

@@ -1,15 +1,23 @@
 """Jobs that fold the feed and the back office's corrections into stored tables. A rerun does only what is left."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worthcast.config import DEFAULTS, Settings
 from worthcast.functions.money import money_as_double
 from worthcast.incremental import history
 from worthcast.incremental.customers import seed_customers, stored_features, update_customers
 from worthcast.incremental.intake import take_in_feed
-from worthcast.plans.common import open_store
+from worthcast.incremental.landing import land_workbooks, mark_resent, workbook_lines
+from worthcast.operators.ledger import build_ledger
+from worthcast.plans.common import open_store, output_folder
+from worthcast.plans.ingestion import ingest_csv_exports
 from worthcast.plans.inputs import clean_history, raw_history
+from worthcast.sources.feed import distinct_lines, read_feed
 from worthcast.sources.tables import read_table
+from worthcast.sources.workbooks import received_workbooks
+from worthcast.storage.releases import publish
+from worthcast.storage.sinks import add_table, released_table, write_report
 from worthcast.storage.store import Store
 
 
@@ -47,6 +55,29 @@ def upsert_customer_features(spark: SparkSession, data_dir: str, settings: Setti
     return stored_features(store, settings.aov_basis)
 
 
+def consolidate_ledger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the lines of history, feed, corrections, workbooks and CSV exports as one ledger, with their origins.
+
+    Nothing is cleaned or dropped: a line's ``status`` says if a correction has ``superseded`` it or its workbook was
+    ``resent``. With ``lines_dir`` pointing to this output, other jobs read the remaining, ``current`` lines. A report of
+    the lines per origin and status is published with it, and bad files and rows go to the quarantines of the ingests.
+    """
+    landed = open_store(spark, settings, "landed_workbooks")
+    land_workbooks(landed, received_workbooks(spark, data_dir, settings.output_dir), settings.date_format)
+    ledger = build_ledger(
+        history=raw_history(spark, data_dir, settings),
+        feed=distinct_lines(read_feed(spark, data_dir)),
+        corrections=read_table(spark, data_dir, "invoice_corrections"),
+        workbooks=mark_resent(landed, workbook_lines(landed)),
+        exports=ingest_csv_exports(spark, data_dir, settings),
+    )
+    with publish(spark, output_folder(spark, settings, "ledger")) as release:
+        add_table(release, ledger)
+        counts = released_table(spark, release).groupBy("origin", "status").agg(F.count("*").alias("lines"))
+        write_report(counts, release.path("line_counts"), counts.columns, F.struct("origin", "status"))
+    return released_table(spark, release)
+
+
 def _stored_history(spark: SparkSession, data_dir: str, settings: Settings) -> Store:
     store = open_store(spark, settings, "history")
     history.seed_history(store, raw_history(spark, data_dir, settings))

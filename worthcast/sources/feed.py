@@ -33,6 +33,11 @@ def read_feed(spark: SparkSession, data_dir: str, changed_from: int | None = Non
     return feed.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(changed_from)))
 
 
+def distinct_lines(feed: DataFrame) -> DataFrame:
+    """Each line once, however often it was delivered."""
+    return feed.dropDuplicates(["line_id"])
+
+
 def stream_feed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed as a stream of arriving files."""
     return stream_table(spark, data_dir, "invoice_feed", FEED_SCHEMA, files_per_batch)
