@@ -144,7 +144,8 @@ def test_every_file_is_accounted_for_and_a_changed_one_replaces_its_lines(spark,
             (tmp_path / name).parent.mkdir(exist_ok=True)
             (tmp_path / name).write_bytes(content)
         landed = frame(ingest_csv_exports(spark, str(tmp_path), settings)).index
-        unreadable = export_quarantine(open_store(spark, settings, "landed_exports")).where("reason = 'unreadable_file'")
+        quarantine = export_quarantine(open_store(spark, settings, "landed_exports"))
+        unreadable = quarantine.where("reason = 'unreadable_file'")
         return list(landed), sorted(row["file_name"].rpartition("/")[2] for row in unreadable.collect())
 
     readable = {name: export(n) for n, name in enumerate(["a.csv", "b.Csv", "c.txt", "march/d.csv", "_e.csv"])}

@@ -116,7 +116,8 @@ def test_exactly_twice_the_usual_gap_is_not_yet_at_risk(run):
     days = {3: ("01", "11"), 2: ("02", "12"), 1: ("01", "11"), 4: ("01", "01")}
     lines = [line(who, f"2023-01-{day}", str(n), price=50.0) for who in days for n, day in enumerate(days[who])]
     lines += [line(customer, "2023-01-31") for customer in range(10, 22)]
-    assert_same_rows(run(loyalty.at_risk_customers, lines), [(1, 21, 100.0, 10.0, 2.1, 1), (3, 21, 100.0, 10.0, 2.1, 2)])
+    expected = [(1, 21, 100.0, 10.0, 2.1, 1), (3, 21, 100.0, 10.0, 2.1, 2)]
+    assert_same_rows(run(loyalty.at_risk_customers, lines), expected)
 
 
 def test_a_cancellation_takes_the_latest_sale_and_of_those_the_greatest_number_as_text(run):

@@ -73,7 +73,7 @@ def stored_lines(store: Store) -> DataFrame:
 
 
 def summarize_history(store: Store, prefix: str = CANCELLATION_PREFIX) -> DataFrame:
-    """Per invoice month, before corrections: the stored lines by origin, and the number and revenue of the clean ones."""
+    """Per invoice month, before corrections: the lines by origin, and the number and revenue of the clean ones."""
     from_feed, clean = F.col("line_id").isNotNull(), is_clean(prefix)
     months = (
         store.read(HISTORY)

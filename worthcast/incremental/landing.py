@@ -88,8 +88,9 @@ def mark_resent(store: Store, lines: DataFrame) -> DataFrame:
     """Add ``is_resent``: whether a line's workbook has the same bytes as a landed one with a smaller id."""
     files = without_replaced(store, store.read(WORKBOOK_RECORDS, [FILE_OK]), "workbook_id")
     originals = materialize(files.groupBy("digest").agg(F.min("workbook_id").alias("original")))
-    copies = files.join(originals, "digest").where("workbook_id > original").selectExpr("workbook_id", "true AS is_resent")
-    return lines.join(broadcast_if_small(materialize(copies)), "workbook_id", "left").fillna({"is_resent": False})
+    copies = files.join(originals, "digest").where("workbook_id > original")
+    resent = materialize(copies.selectExpr("workbook_id", "true AS is_resent"))
+    return lines.join(broadcast_if_small(resent), "workbook_id", "left").fillna({"is_resent": False})
 
 
 def workbook_quarantine(store: Store) -> DataFrame:

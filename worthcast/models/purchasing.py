@@ -102,8 +102,8 @@ def _log_gamma(values: np.ndarray) -> np.ndarray:
 
 def _purchase_log_likelihood(params, repeats: np.ndarray, span: np.ndarray, silence: np.ndarray) -> np.ndarray:
     (r, alpha, a, b), (counts, count_of) = params, np.unique(repeats, return_inverse=True)
-    rising = [_log_gamma(start + counts) - math.lgamma(start) for start in (r, b, a + b)]
-    until_last = (rising[0] + rising[1] - rising[2])[count_of] - r * np.log1p(span / alpha) - repeats * np.log(alpha + span)
+    from_r, from_b, from_both = (_log_gamma(start + counts) - math.lgamma(start) for start in (r, b, a + b))
+    until_last = (from_r + from_b - from_both)[count_of] - r * np.log1p(span / alpha) - repeats * np.log(alpha + span)
     stayed_silent = -(r + repeats) * np.log1p(silence / (alpha + span))
     left = np.where(repeats > 0, np.log(a / (b + np.abs(repeats - 1))), -np.inf)
     return until_last + np.logaddexp(stayed_silent, left)

@@ -15,7 +15,7 @@ def product_medians(clean: DataFrame) -> DataFrame:
 
     Lines are counted per distinct value, and the counts are ranked in sorted ranges, so no task gathers a busy product.
     """
-    values = F.create_map(*(part for name in _MEASURES.items() for part in (F.lit(name[0]), F.col(name[1]))))
+    values = F.map_from_arrays(F.lit(list(_MEASURES)), F.array(*_MEASURES.values()))
     measured = clean.dropna(subset="stock_code").select("stock_code", F.explode(values).alias("measure", "value"))
     series, size = ["stock_code", "measure"], F.col("count")
     ranked = number_rows(materialize(measured.groupBy(*series, "value").count()), [*series, "value"], running="count")
@@ -41,6 +41,7 @@ def find_suspects(clean: DataFrame, factor: int = 50) -> DataFrame:
     suspects = materialize(judged.where("odd_quantity OR odd_price"))
 
     concerned = broadcast_if_small(materialize(suspects.select("customer_id").distinct()))
-    spend = lines.join(concerned, "customer_id", "left_semi").groupBy("customer_id").agg(F.sum("revenue").alias("spend"))
+    their_lines = lines.join(concerned, "customer_id", "left_semi")
+    spend = their_lines.groupBy("customer_id").agg(F.sum("revenue").alias("spend"))
     share = percent(F.col("revenue"), F.col("spend")).alias("customer_share_pct")
     return suspects.join(materialize(spend), "customer_id").select(*lines.columns, *_MEASURES, *flags, share)

@@ -105,10 +105,13 @@ def expected_customer_value(spark: SparkSession, data_dir: str, settings: Settin
     customers = history_customers(spark, data_dir, settings).with_holdout(settings)
     training = with_churn_label(training_rows(customers.labelled))
     churn, spend = run_together(spark, [lambda: fit_churn(training), lambda: fit_spend(training)])
-    forecast, backtest = (predict_expected_value(churn, spend, rows) for rows in (customers.current, customers.labelled))
-    return forecast.select("customer_id", "churn_probability", "spend_if_active", "expected_clv").join(
-        backtest.selectExpr("customer_id", "is_test", "future_clv", "expected_clv AS backtest_clv"), "customer_id", "left"
+    forecast = predict_expected_value(churn, spend, customers.current).select(
+        "customer_id", "churn_probability", "spend_if_active", "expected_clv"
     )
+    backtest = predict_expected_value(churn, spend, customers.labelled).selectExpr(
+        "customer_id", "is_test", "future_clv", "expected_clv AS backtest_clv"
+    )
+    return forecast.join(backtest, "customer_id", "left")
 
 
 def probabilistic_clv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -52,8 +52,8 @@ def challenge(lines: DataFrame, champion_dir: str, service_dir: str, settings: S
     customers = build_customers(clean_lines(lines, settings.cancellation_prefix), settings).with_holdout(settings)
     challenger = fit_forest(training_rows(customers.labelled), settings)
     past = materialize(_predicted_by_both(champion, challenger, customers.labelled))
-    squared_errors = [F.pow(F.col(name) - F.col(LABEL), 2) for name in ("champion_log", "challenger_log")]
-    champion_rmse, challenger_rmse = held_out_rows(past).agg(*(F.sqrt(F.avg(error)) for error in squared_errors)).first()
+    errors = [F.sqrt(F.avg(F.pow(F.col(name) - F.col(LABEL), 2))) for name in ("champion_log", "challenger_log")]
+    champion_rmse, challenger_rmse = held_out_rows(past).agg(*errors).first()
     promoted = challenger_rmse < champion_rmse
     winner, runner_up = (challenger, champion) if promoted else (champion, challenger)
 

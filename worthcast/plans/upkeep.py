@@ -59,8 +59,8 @@ def consolidate_ledger(spark: SparkSession, data_dir: str, settings: Settings =
     """Store the lines of history, feed, corrections, workbooks and CSV exports as one ledger, with their origins.
 
     Nothing is cleaned or dropped: a line's ``status`` says if a correction has ``superseded`` it or its workbook was
-    ``resent``. With ``lines_dir`` pointing to this output, other jobs read the remaining, ``current`` lines. A report of
-    the lines per origin and status is published with it, and bad files and rows go to the quarantines of the ingests.
+    ``resent``. With ``lines_dir`` pointing to this output, other jobs read the remaining, ``current`` lines. The counts
+    per origin and status are published with it, and bad files and rows go to the quarantines of the ingests.
     """
     landed = open_store(spark, settings, "landed_workbooks")
     land_workbooks(landed, received_workbooks(spark, data_dir, settings.output_dir), settings.date_format)

@@ -36,8 +36,9 @@ def list_files(spark: SparkSession, folder: str, except_in: str | None = None) -
     root = small_table(spark, [(qualified(spark, folder), None, None)], _ENTRY_SCHEMA)
     top = root.mapInArrow(partial(_open_folders, recursive=False, skipped=skipped), _ENTRY_SCHEMA)
     shared = top.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    files = shared.mapInArrow(partial(_open_folders, recursive=True, skipped=skipped), _ENTRY_SCHEMA).dropna(subset="size")
-    return materialize(files.select(F.xxhash64(*files.columns).alias("file_id"), "file_name", "size"))
+    entries = shared.mapInArrow(partial(_open_folders, recursive=True, skipped=skipped), _ENTRY_SCHEMA)
+    file_id = F.xxhash64(*entries.columns).alias("file_id")
+    return materialize(entries.dropna(subset="size").select(file_id, "file_name", "size"))
 
 
 def is_listing(received: DataFrame) -> bool:
