@@ -32,7 +32,7 @@ def test_statistics_and_base_rules_on_odd_rows(spark):
     rows += [(5, "a a a a\n\n \n \nb\nb \nb\nb"), *ODD_ROWS]
     verdicts = judge_quality(documents(spark, rows))
     assert bag(verdicts, *COLUMNS) == Counter(plain_statistics(*row) for row in rows)
-    assert set(bag(verdicts.where("base_failed"), "kept", "distance")) == {(False, None)}
+    assert set(bag(verdicts, "base_failed", "kept", "distance")) == {(True, False, None), (False, True, None)}
 
 
 def test_a_text_is_judged_within_its_own_language_and_source(spark):
@@ -41,12 +41,14 @@ def test_a_text_is_judged_within_its_own_language_and_source(spark):
 
     rows = [(seed, text(seed, "w"), "en", None) for seed in range(60)]
     rows += [(seed, text(seed, "w" * 12), None, "en") for seed in range(100, 160)]
-    # A fifth of the first group, enough to hide from an ordinary covariance. The last group is too small to estimate.
+    # A fifth of the first group, enough to hide from an ordinary covariance.
     rows += [(seed, text(seed, "w" * 12), "en", None) for seed in range(200, 215)]
-    rows += [(300, text(300, "w" * 11 + "#"), None, "en"), (400, text(400, "###"), "fr", "rare")]
+    rows += [(300, text(300, "w" * 11 + "#"), None, "en")]
+    # A rare source goes by its language, and a rare language by the corpus.
+    rows += [(400, text(400, "w"), None, "rare"), (401, text(401, "w" * 12), None, "rare")]
+    rows += [(500, text(500, "###"), "fr", "rare"), (501, text(501, "w" * 12), "fr", "rare")]
     verdicts = judge_quality(documents(spark, rows)).collect()
-    assert {row.doc_id for row in verdicts if not row.kept} == {*range(200, 215), 300}
-    assert [row.doc_id for row in verdicts if row.distance is None] == [400]
+    assert {row.doc_id for row in verdicts if not row.kept} == {*range(200, 215), 300, 400, 500}
 
 
 def test_the_search_finds_the_subset_with_the_least_determinant():
@@ -58,10 +60,11 @@ def test_the_search_finds_the_subset_with_the_least_determinant():
 def test_a_group_in_many_parts_is_estimated_from_all_its_rows(spark, monkeypatch):
     monkeypatch.setattr(robust, "PART_ROWS", 300)
     draw, estimator = np.random.default_rng(5), Estimator([0.001, 0.001])
-    points = np.vstack([draw.multivariate_normal([1, 2], [[4, 1.8], [1.8, 1]], 3600), draw.normal([4, -2], 0.1, (400, 2))])
+    usual = draw.multivariate_normal([1, 2], [[4, 1.8], [1.8, 1]], 3600)
+    points = np.vstack([usual, draw.normal([4, -2], 0.1, (400, 2))])
     rows = [("big", index, point.tolist()) for index, point in enumerate(points)] + [("same", 1, [1.0, 1.0])] * 900
     vectors = materialize(small_table(spark, rows, "group string, draw bigint, vector array<double>"))
-    estimates = estimate_groups(vectors, estimator, least_rows=10)
+    estimates = estimate_groups(vectors, estimator)
     big, same = estimates.orderBy("group").collect()
     assert same.centre == pytest.approx([1, 1])
 

@@ -1,7 +1,8 @@
 """Rejecting documents whose text statistics are outliers for their language and source.
 
 Fixed limits cannot suit every language and site. So each group gets a robust estimate of its typical statistics and of
-how they vary together, which junk cannot pull towards itself, and a document is judged by its distance from that.
+how they vary together, which junk cannot pull towards itself, and a document is judged by its Mahalanobis
+distance from that.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.errors import SettingsError
-from worthcast.llm.dataflow import per_text, store
+from worthcast.llm.dataflow import broadcast_if_measured_small, per_key, per_text, store
 from worthcast.llm.robust import Estimator, chi_square_quantile, estimate_groups, with_distances
 from worthcast.llm.words import Words, window_hashes
 
@@ -38,7 +39,7 @@ class QualityRules:
     least_words: int = 50
     most_repeat_percent: int = 50
     group_by: Sequence[str] = ("lang", "source")
-    least_group_rows: int = 12
+    least_group_rows: int = 30
     support: float = 0.75
     coverage: float = 0.9999
     floors: Sequence[float] = (0.5, 0.05, 0.05, 0.15, 0.12)
@@ -68,23 +69,36 @@ def statistic_vector() -> Column:
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per row: ``doc_id``, the counts of ``text_statistics``, ``base_failed``, ``kept`` and the Mahalanobis ``distance``.
+    """Per row: ``doc_id``, the counts of ``text_statistics``, ``base_failed``, ``kept`` and the ``distance``.
 
-    A row that fails the base rules, as null and empty texts do, is not kept and takes no part in the estimates. A null
-    language or source is a group like any other. Rows of a group too small to estimate are kept. Both have a null
-    distance. Repeated rows count each time and get equal verdicts, ids may be null, and other columns are not read.
+    A row that fails the base rules, as null and empty texts do, is not kept, has a null distance and takes no part in
+    the estimates. A null language or source is a group like any other. A group too small to estimate is judged by its
+    whole language, or else by the whole corpus; if even that is too small, its rows are kept without a distance.
+    Repeated rows count each time and get equal verdicts, ids may be null, and other columns are not read.
     """
-    group, words = F.to_json(F.struct(*rules.group_by)), F.col("n_words")
-    texts = documents.select("doc_id", "text", group.alias("group"), F.xxhash64("doc_id", "text").alias("draw"))
+    keys, words = F.array(*(F.col(name).cast("string") for name in rules.group_by)), F.col("n_words")
+    groups = F.array(*(F.to_json(F.slice(keys, 1, depth)) for depth in range(len(rules.group_by), -1, -1)))
+    texts = documents.select("doc_id", "text", groups.alias("groups"), F.xxhash64("doc_id", "text").alias("draw"))
     failed = (words < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeat_percent * words)
     counted = text_statistics(texts).drop("text")
     described = store(counted.withColumns({"base_failed": failed, "vector": F.when(~failed, statistic_vector())}))
 
-    estimator = Estimator(rules.floors, rules.support)
-    estimates = estimate_groups(described.where("NOT base_failed"), estimator, rules.least_group_rows)
+    passed, estimator = described.where("NOT base_failed"), Estimator(rules.floors, rules.support)
+    chosen = _narrowest_usable(passed, rules.least_group_rows)
+    members = passed.select(F.explode("groups").alias("group"), "draw", "vector").join(chosen, "group", "semi")
+    estimates = estimate_groups(store(members), estimator)
+    measured = with_distances(described.join(chosen, "groups", "left"), estimates, estimator)
     is_near = F.col("distance") <= sqrt(chi_square_quantile(rules.coverage, len(rules.floors)))
     kept = (~F.col("base_failed") & F.coalesce(is_near, F.lit(True))).alias("kept")
-    return with_distances(described, estimates, estimator).select("doc_id", *_COUNTS, "base_failed", kept, "distance")
+    return measured.select("doc_id", *_COUNTS, "base_failed", kept, "distance")
+
+
+def _narrowest_usable(rows: DataFrame, least_rows: int) -> DataFrame:
+    """For each list of ever wider ``groups``, the first ``group`` that has enough rows."""
+    levels = rows.groupBy("groups").count().select("*", F.posexplode("groups").alias("width", "group"))
+    usable = per_key(levels, "group", F.sum("count").alias("size")).where(F.col("size") >= least_rows)
+    chosen = store(levels.join(usable, "group").groupBy("groups").agg(F.min_by("group", "width").alias("group")))
+    return broadcast_if_measured_small(chosen, 128 + 2 * F.octet_length(F.array_join("groups", "")))
 
 
 def _count(texts: pa.Array) -> list[np.ndarray]:

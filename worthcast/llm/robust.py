@@ -88,13 +88,13 @@ class Estimator:
         return min(map(settle, tried[:_FINALISTS]), key=by_determinant)
 
 
-def estimate_groups(vectors: DataFrame, estimator: Estimator, least_rows: int) -> DataFrame:
-    """For each ``group`` with ``least_rows`` or more, the ``centre``, ``whitening`` and ``log_det`` of ``vector``.
+def estimate_groups(vectors: DataFrame, estimator: Estimator) -> DataFrame:
+    """For each ``group``, the ``centre``, ``whitening`` and ``log_det`` of ``vector``.
 
     ``vectors`` also has ``draw``, a hash of the row that deals it to a part. It is read once per step, and a group
     takes steps until its determinant stops falling.
     """
-    moving, settled = store(_best_starts(vectors, estimator, least_rows)), []
+    moving, settled = store(_best_starts(vectors, estimator)), []
     while not settled or moving.count():
         stepped = store(_concentrate(vectors, moving, estimator))
         settled.append(stepped.where("settled").drop("settled"))
@@ -122,7 +122,7 @@ def _squared_distance(size: int) -> Column:
     return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))
 
 
-def _best_starts(vectors: DataFrame, estimator: Estimator, least_rows: int) -> DataFrame:
+def _best_starts(vectors: DataFrame, estimator: Estimator) -> DataFrame:
     """Per group, the estimate of the part in which the smallest determinant was found."""
 
     def search(part: pa.Table) -> pa.Table:
@@ -130,7 +130,7 @@ def _best_starts(vectors: DataFrame, estimator: Estimator, least_rows: int) -> D
         order = np.lexsort(points.T)
         return estimator.search(points[order], part["count"].to_numpy()[order]).as_row(part)
 
-    sizes = store(vectors.groupBy("group").count().where(F.col("count") >= least_rows))
+    sizes = store(vectors.groupBy("group").count())
     sized = vectors.join(broadcast_if_measured_small(sizes, F.octet_length("group") + 32), "group")
     parts = sized.groupBy("group", F.pmod("draw", F.ceil(F.col("count") / PART_ROWS)).alias("part"), "vector").count()
     spread = parts.repartition(task_count(vectors.sparkSession), "group", "part")
