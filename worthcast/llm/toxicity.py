@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from worthcast.llm.arrays import GOLDEN_GAMMA, Groups, as_lists, flatten, look_up, mix, portions, ranges
 from worthcast.llm.dataflow import broadcast_if_measured_small, byte_sizes, per_text, spare_name, store
 from worthcast.llm.logistic import Entries, fit_sparse_logistic, sigmoid
-from worthcast.llm.words import LEADING_BYTES, Words
+from worthcast.llm.words import LEADING_BYTES, Words, decoded
 
 # English identity terms. Those on a line can stand in for each other.
 IDENTITY_TERMS = (
@@ -87,7 +87,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     present = known.where("toxic IS NOT NULL").join(documents.select("doc_id"), "doc_id", "semi")
     chosen = store(present.orderBy(F.xxhash64("doc_id")).limit(training.sample_rows))
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sample = store(texts.join(broadcast_if_measured_small(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")))
+    labelled = texts.join(broadcast_if_measured_small(chosen), "doc_id")
+    one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    sample = store(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
     terms = pa.array([term for kind in training.identity_terms for term in kind], pa.string())
     features = np.union1d(_telling_features(sample, training.features), _occurrences(_words(terms))[1])
@@ -99,7 +101,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """Add the score, from 0 to 1, of each whole text. Nothing else is read; null and empty texts get the lowest score."""
+    """Add the score, from 0 to 1, of each whole text and nothing else. Null and empty texts get the lowest score."""
     return per_text(documents, lambda texts: [model.scores(texts)], f"{name} double")
 
 
@@ -109,18 +111,15 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return score_toxicity(documents, model, name).where(F.col(name) < threshold).drop(name)
 
 
-def _decoded(texts: pa.Array) -> list[str]:
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
-
-
 def _words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(pa.array(_decoded(texts), pa.large_string())), separators=_SEPARATORS)
+    return Words(pc.utf8_lower(pa.array(decoded(texts), pa.large_string())), separators=_SEPARATORS)
 
 
 def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every whole word and every beginning of one."""
     owners, hashes = [words.owners], [words.hashes()]
-    sizes, heads, word = words.ends - words.starts, words.eight_bytes(words.starts, words.ends), np.arange(len(words.ends))
+    sizes, heads = words.ends - words.starts, words.eight_bytes(words.starts, words.ends)
+    word = np.arange(len(sizes))
     for size in _BEGINNING_BYTES:
         word = word[sizes[word] >= size]
         beginning = mix(heads[word] & LEADING_BYTES[min(size, 8)])
@@ -184,7 +183,7 @@ def _swap_penalty(sample: DataFrame, features: np.ndarray, identity_terms: Seque
     """
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = counterfactuals((text for batch in batches for text in _decoded(batch["text"])), identity_terms)
+        pairs = counterfactuals((text for batch in batches for text in decoded(batch["text"])), identity_terms)
         while some := list(islice(pairs, 1024)):
             originals, swapped, shares = zip(*some, strict=True)
             change = _rates(pa.array(swapped), features).minus(_rates(pa.array(originals), features))

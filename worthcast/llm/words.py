@@ -17,14 +17,14 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, *, lower: bool = False, separators: bytes = WHITE_SPACE):
-        self.texts = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+        self.texts = _as_bytes(texts)
         # The padding lets eight bytes be read from any position.
         data = b" ".join([b"", *self.texts, b" " * 8])
         self.data = data.lower() if lower else data
         inside = np.frombuffer(self.data.translate(bytes(byte not in separators for byte in range(256))), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[0::2] + 1, edges[1::2] + 1
-        self.offsets = 1 + bounds_of([len(text) + 1 for text in self.texts])
+        self.offsets = 1 + bounds_of(np.fromiter(map(len, self.texts), np.int64) + 1)
         self.bounds = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.bounds)
         self.owners = np.repeat(np.arange(len(self.texts)), self.counts)
@@ -61,6 +61,15 @@ class Words:
         return groups.sizes[groups.of]
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """Texts as Python strings. A null is empty, and bytes that are not UTF-8 become replacement characters."""
+    return [text.decode(errors="replace") for text in _as_bytes(texts)]
+
+
+def _as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
+
+
 def window_hashes(word_hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """A hash of the ``width`` words from each word on. Different seeds give independent hashes."""
     hashes, covered = mix(word_hashes + np.uint64(seed)), 1
