@@ -8,13 +8,14 @@ from functools import cache
 from itertools import product
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from tests.llm.support import ODD_ROWS, bag, documents, library_ids, stored_rows, tokenizer_path
+from tests.llm.support import ODD_ROWS, bag, documents, library_ids, prose, stored_rows, tokenizer_path
 from worthcast.errors import SettingsError
 from worthcast.execution import small_table
 from worthcast.llm import queries
@@ -40,6 +41,12 @@ def test_any_text_gets_the_ids_of_the_library(kind, name, texts):
     assert encoder(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@pytest.mark.parametrize("kind", [TrieEncoder, Encoder])
+def test_every_character_of_the_european_scripts_beside_letters_digits_and_marks(kind):
+    texts = [f"{c} A{c}b 1{c}{c}2 .{c}' '{c} {c}'S" for c in map(chr, range(0x530))]
+    assert list(map(tuple, encoder_for(kind, FILES[0])(pa.array(texts)).to_pylist())) == library_ids(texts)
+
+
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=14))
 @settings(max_examples=150)
 def test_any_merge_list_encodes_like_the_library(choices):
@@ -80,10 +87,12 @@ def test_an_empty_table_stays_empty(spark):
     assert decode_documents(encode_documents(documents(spark, []))).collect() == []
 
 
-def test_a_full_memo_forgets_but_stays_right():
-    memo = Memo(lambda keys: [key.upper() for key in keys], entries=4)
-    for keys in ("abc", "cde", "afgh", "abcdefgh"):
-        assert "".join(memo(list(keys))) == keys.upper()
+def test_a_memo_stays_right_when_it_is_full_and_its_slots_collide():
+    memo = Memo(most_bytes=120, slots=5)
+    for seed in range(30):
+        words = prose(seed, seed, vocabulary=20).encode().split()
+        found = memo(lambda new: pc.binary_repeat(new, 4), pa.array([b" ".join(words), None]))
+        assert found.to_pylist() == [b"".join(word * 4 for word in words), b""]
 
 
 def test_a_tokenizer_with_other_rules_is_refused():

@@ -11,7 +11,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from math import inf
 
 import numpy as np
@@ -22,13 +21,12 @@ from pyspark.sql import DataFrame
 from worthcast.errors import SettingsError
 from worthcast.llm.arrays import as_lists, bounds_of
 from worthcast.llm.dataflow import per_text
-from worthcast.llm.tokenization import Encoder, Memo, load_tokenizer, pack_ids, read_tokenizer, unpack_ids
+from worthcast.llm.tokenization import Encoder, load_tokenizer, pack_ids, read_tokenizer, unpack_ids
 
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # Byte-level symbols lie below this code point. Adding it turns a symbol into its word-final form.
 _WORD_END = 0x200
 _KNOWN_PAIRS = 300_000
-_KNOWN_WORDS = 340_000
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str | None = None, *, packed: bool = False) -> DataFrame:
@@ -175,7 +173,7 @@ def _depth_first(trie: dict) -> Iterator[tuple[int, str]]:
 
 
 class TrieEncoder(Encoder):
-    """An encoder that splits texts into words as the tokenizer file says, and leaves those to ``Merges``."""
+    """An encoder that splits texts into pieces as the tokenizer file says, and leaves all of those to ``Merges``."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -189,19 +187,25 @@ class TrieEncoder(Encoder):
             raise SettingsError("the tokenizer must work on bytes")
         self._added = {token["content"]: array("I", [token["id"]]).tobytes() for token in added}
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, self._added)) or '(?!)'})")
-        self._words = Memo(Merges(settings["model"]).encode, _KNOWN_WORDS)
-
-    def encode(self, units: list[str]) -> list[bytes]:
-        normalizer, split_words = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
-        normalize = normalizer.normalize_str if normalizer else str
-        # Added tokens stand among the words as their ids, in bytes.
-        pieces, bounds = [], [0]
-        for unit in units:
-            for index, part in enumerate(self._added_pattern.split(unit)):
-                pieces += [self._added[part]] if index % 2 else [word for word, _ in split_words(normalize(part))]
-            bounds.append(len(pieces))
+        self._merges = Merges(settings["model"])
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        return self._merges.encode(pieces)
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        split = list(map(self._split, texts))
         ids = {added: added for added in self._added.values()}
-        words = list(set(pieces).difference(ids))
-        ids.update(zip(words, self._words(words), strict=True))
-        pieces = [ids[piece] for piece in pieces]
-        return [b"".join(pieces[start:stop]) for start, stop in pairwise(bounds)]
+        pieces = list(set().union(*split).difference(ids))
+        ids.update(zip(pieces, self.encode_pieces(pieces), strict=True))
+        return [b"".join(map(ids.get, own)) for own in split]
+
+    def _split(self, text: str) -> list[str | bytes]:
+        """The pieces of a text. Added tokens stand among them as their ids, in bytes."""
+        normalizer, pre_tokenizer, pieces = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, []
+        for index, part in enumerate(self._added_pattern.split(text)):
+            if index % 2:
+                pieces.append(self._added[part])
+            else:
+                normal = normalizer.normalize_str(part) if normalizer else part
+                pieces += [piece for piece, _ in pre_tokenizer.pre_tokenize_str(normal)]
+        return pieces

@@ -25,11 +25,17 @@ from worthcast.storage import files
 END_ID = 1
 SHARDS = range(64)
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_TABLE_BYTES = range(2**20, 256 * 2**20)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``. A small one in a few files is dealt out, since work on texts far outweighs its scan."""
+    """The table ``documents``. A small one in a few files is dealt out, since work on texts far outweighs its scan.
+
+    Unless the session has its own limit, batches for Python are from now on kept to 8 MB. Spark's 64 MB would sit in
+    several buffers per task at once, all outside the executor's heap.
+    """
+    spark.conf.set(_ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, "8m"))
     documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
     few_files = len(documents.inputFiles()) < cores
     if few_files and files.size_of(spark, table_path(data_dir, "documents")) in _SMALL_TABLE_BYTES:
@@ -50,8 +56,9 @@ def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary records, read them back, and give each one's place, length and checksum."""
     folder = fresh_folder(spark)
-    write_records(read_table(spark, data_dir, "documents"), folder, END_ID)
-    return read_records(spark, folder, packed=True).selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
+    write_records(read_documents(spark, data_dir), folder, END_ID)
+    records = read_records(spark, folder, packed=True)
+    return records.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,13 @@ from worthcast.execution import small_table, task_count
 from worthcast.llm.arrays import as_lists, bounds_of, changes, flatten, portions
 from worthcast.llm.dataflow import broadcast_if_measured_small, byte_sizes, keyed_texts, total
 from worthcast.llm.tokenization import Encoder, load_tokenizer, pack_ids, read_tokenizer
-from worthcast.storage import files
+from worthcast.storage.files import arrow_location, exists, qualified
 
 SHARD_TEXT_BYTES = 256 * 2**20
 
 _HEAD = "<q?B"
 _MASK_OFFSET = 0xA282EAD8
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 2 * 2**20
 _INDEX = "doc_id bigint, shard int, offset bigint, n_bytes bigint, n_tokens bigint, tokens_before bigint"
 _SHARDS = "shard int, n_records bigint, shard_tokens bigint, first_token bigint"
 
@@ -78,9 +78,9 @@ def write_records(
     is run again writes the same bytes.
     """
     spark, texts = documents.sparkSession, keyed_texts(documents)
-    if files.exists(spark, folder):
+    if exists(spark, folder):
         raise SettingsError(f"{folder} exists already")
-    definition, location = read_tokenizer(tokenizer_path), files.qualified(spark, folder)
+    definition, location = read_tokenizer(tokenizer_path), qualified(spark, folder)
     encoder, largest_id = Encoder(definition), max(end_id, *load_tokenizer(definition).get_vocab().values())
     id_type = "<u2" if largest_id < 2**16 else "<u4"
     if shards is None:
@@ -123,7 +123,7 @@ def write_records(
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per record: ``doc_id``, ``shard``, ``offset``, ``n_bytes``, ``n_tokens``, and ``start``, the ids before it."""
-    if not files.exists(spark, f"{folder}/shards/_SUCCESS"):
+    if not exists(spark, f"{folder}/shards/_SUCCESS"):
         raise NotPublishedError(f"{folder} holds no complete record set")
     shards = broadcast_if_measured_small(spark.read.schema(_SHARDS).parquet(f"{folder}/shards"))
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index").join(shards, "shard")
@@ -142,7 +142,7 @@ def fetch_records(entries: DataFrame, folder: str, *, packed: bool = False) -> D
 
     The ids are an array, or with ``packed`` a binary of little-endian unsigned 32-bit integers.
     """
-    location = files.qualified(entries.sparkSession, folder)
+    location = qualified(entries.sparkSession, folder)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,6 +170,4 @@ def _read_frames(location: str, entries: pa.RecordBatch) -> Iterator[bytes]:
 
 
 def _shard_file(location: str, shard: int) -> tuple[FileSystem, str]:
-    scheme, _, rest = location.partition(":")
-    file_system, folder = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-    return file_system, f"{folder}/records/shard-{shard:06d}.rec"
+    return arrow_location(f"{location}/records/shard-{shard:06d}.rec")

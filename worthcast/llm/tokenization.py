@@ -4,22 +4,27 @@ import json
 import os
 from array import array
 from collections.abc import Callable
-from itertools import islice
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 from worthcast.errors import SettingsError
 from worthcast.llm.arrays import as_lists, flatten
-from worthcast.llm.words import Words
+from worthcast.llm.words import Words, decoded
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_MEMO_ENTRIES = 690_000
-_MEMO_LONGEST_KEY = 64
-_WORDS_PER_CALL = 1024
+_PROBE = " a\tb.\n,1\x0b2\x0c's\r c "
+# Visible Latin and Cyrillic characters. They normalise one by one, and alike in every version of Unicode.
+_PLAIN_CHARACTERS = "".join(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x180), *range(0x400, 0x460)]))
+# A byte-level tokenizer spells a visible byte as itself, and the others as U+0100 and up.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = {byte: 0x100 + rank for rank, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -41,32 +46,58 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def drops_white_space(definition: str) -> bool:
-    """Whether the tokenizer marks word ends and discards white space, so that a text's ids are those of its words."""
-    if not json.loads(definition)["model"].get("end_of_word_suffix"):
-        return False
-    tokenizer, probe = load_tokenizer(definition), " a\tb.\n,1\x0b2\x0c's\r c "
-    whole, *words = tokenizer.encode_batch([probe, *probe.split()], add_special_tokens=False)
-    return whole.ids == [token for word in words for token in word.ids]
+def piece_pattern(settings: dict) -> str | None:
+    """The pattern of a byte-level tokenizer that lower-cases texts and keeps only its matches, none with white space.
+
+    For such a tokenizer, a text's ids are those of its words. Any other kind gives None.
+    """
+    match settings:
+        case {
+            "normalizer": {
+                "normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+            },
+            "pre_tokenizer": {
+                "pretokenizers": [
+                    {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            },
+            "added_tokens": added,
+        } if not regex.compile(pattern).groups and not any(token["normalized"] for token in added):
+            kept = [token["content"] for token in added] + regex.findall(pattern, _PROBE)
+            return None if regex.search(r"\s", "".join(kept)) else pattern
+    return None
 
 
 class Memo:
-    """Remembers what a function on lists of strings returned for each, within a bounded size."""
+    """Encodes texts word by word, remembering the ids of the words it has seen within ``most_bytes``.
 
-    def __init__(self, compute: Callable[[list], list[bytes]], entries: int = _MEMO_ENTRIES):
-        self._compute, self._entries, self._known = compute, entries, {}
+    A word's hash leads to one slot, and the entry there is compared in full. A collision only costs another encoding.
+    """
 
-    def __call__(self, distinct: list) -> list[bytes]:
-        if len(self._known) + len(distinct) > self._entries:
+    def __init__(self, most_bytes: int = 40 * 2**20, slots: int = 2**22):
+        self._most_bytes, self._entry_in_slot = most_bytes, np.zeros(slots, np.int32)
+        # Entry 0 is the empty word, which stands for a free slot.
+        self._words = self._ids = pa.array([b""])
+
+    def __call__(self, encode: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. ``encode`` gives those of distinct new words."""
+        split = Words(texts)
+        words, slots = split.spans(split.starts, split.ends).cast(pa.binary()), split.hashes() % len(self._entry_in_slot)
+        entries = self._entry_in_slot[slots]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        free, new = missing[entries[missing] == 0], words.take(missing).dictionary_encode()
+        entries[missing] = len(self._words) + new.indices.to_numpy()
+        self._entry_in_slot[slots[free]] = entries[free]
+        self._ids = pa.concat_arrays([self._ids, encode(new.dictionary)])
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        ids = unpack_ids(self._ids.take(entries))
+        while self._words.nbytes + self._ids.nbytes > self._most_bytes:
             # Frequent words tend to come early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._entries // 2))
-        results = list(map(self._known.get, distinct))
-        missing = [index for index, result in enumerate(results) if result is None]
-        for index, result in zip(missing, self._compute([distinct[index] for index in missing]), strict=True):
-            results[index] = result
-            if len(distinct[index]) <= _MEMO_LONGEST_KEY:
-                self._known[distinct[index]] = result
-        return results
+            kept = len(self._words) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._entry_in_slot[self._entry_in_slot >= kept] = 0
+        return pack_ids(as_lists(ids.values, ids.offsets.to_numpy()[split.bounds]))
 
 
 class Encoder:
@@ -76,33 +107,49 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._definition, self._by_word = definition, drops_white_space(definition)
-        self._tokenizer = self._memo = None
+        settings = json.loads(definition)
+        pattern, openers = piece_pattern(settings), {token["content"][0] for token in settings["added_tokens"]}
+        self._definition, self._pieces = definition, pattern and regex.compile(f"{pattern}|\n")
+        self._plain = frozenset(_PLAIN_CHARACTERS) - openers
+        self._tokenizer = self._known_words = self._known_pieces = None
 
     @property
     def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer, loaded by the first task that has a text."""
+        """The library's tokenizer, loaded by the first task that needs it."""
         if self._tokenizer is None:
             self._tokenizer = load_tokenizer(self._definition)
         return self._tokenizer
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        self._memo = self._memo or Memo(lambda new: self.encode([unit.decode(errors="replace") for unit in new]))
-        words = Words(texts)
-        if self._by_word:
-            units, bounds = words.spans(words.starts, words.ends), words.bounds
-        else:
-            units, bounds = pa.array(words.texts, pa.large_binary()), np.arange(len(texts) + 1)
-        coded = units.dictionary_encode()
-        encodings = self._memo(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = unpack_ids(pa.array(encodings, pa.large_binary()).take(coded.indices))
-        return as_lists(ids.values, ids.offsets.to_numpy()[bounds])
-
-    def encode(self, units: list[str]) -> list[bytes]:
-        """The ids of each word or text, as 32-bit integers."""
-        calls = (units[start : start + _WORDS_PER_CALL] for start in range(0, len(units), _WORDS_PER_CALL))
-        encodings = (self.tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return [array("I", encoding.ids).tobytes() for batch in encodings for encoding in batch]
+        if not self._pieces:
+            return unpack_ids(pa.array(self.encode_texts(decoded(texts)), pa.binary()))
+        if self._known_words is None:
+            self._known_words, self._known_pieces = Memo(), Memo()
+        return unpack_ids(self._known_words(self._encode_new_words, texts))
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit integers."""
+        return [array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces that have been normalised, split and spelled in byte symbols."""
+        tokenize = self.tokenizer.model.tokenize
+        return [array("I", [token.id for token in tokenize(piece)]).tobytes() for piece in pieces]
+
+    def _encode_new_words(self, new: pa.Array) -> pa.Array:
+        """Plain words are split all at once; the library would take longer to prepare each than to encode it."""
+        words = decoded(new)
+        is_plain = np.fromiter(map(self._plain.issuperset, words), bool)
+        lines = " ".join(self._pieces.findall("\n".join([*compress(words, is_plain), ""]).lower())).split("\n")[:-1]
+        plain = self._known_pieces(self._encode_new_pieces, pa.array(lines, pa.string()))
+        others = pa.array(self.encode_texts(list(compress(words, ~is_plain))), pa.binary())
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _encode_new_pieces(self, new: pa.Array) -> pa.Array:
+        spelled = (piece.decode("latin-1") for piece in new.to_numpy(zero_copy_only=False))
+        symbols = [piece if piece.isascii() else piece.translate(_BYTE_SYMBOLS) for piece in spelled]
+        return pa.array(self.encode_pieces(symbols), pa.binary())
 
 
 def pack_ids(ids: pa.ListArray) -> pa.Array:
