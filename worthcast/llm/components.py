@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthcast.llm.dataflow import store
+from worthcast.llm.dataflow import per_key, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+    return per_key(edges, "high", F.min("low").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

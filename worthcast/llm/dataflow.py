@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from worthcast.execution import BROADCAST_LIMIT_BYTES, materialize
 from worthcast.llm.arrays import portions
 
-_PORTION_BYTES = 2 * 2**20
+PORTION_BYTES = 2**20
+
 _BYTES_PER_ROW = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTINGS_LOCK = threading.Lock()
@@ -46,6 +47,15 @@ def broadcast_if_measured_small(stored: DataFrame, row_bytes: Column | int = _BY
     return F.broadcast(stored) if total(stored, F.lit(row_bytes)) <= BROADCAST_LIMIT_BYTES else stored
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by ``key``, for joining back to rows among which one key may be very frequent.
+
+    Spark splits a hot key over several tasks only if both sides enter the join through shuffles of their own. Returning
+    the key as an aggregate hides this side's partitioning, and so earns it that shuffle.
+    """
+    return rows.groupBy(F.col(key).alias("_key")).agg(F.max(key).alias(key), *aggregates).drop("_key")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A variant of ``name`` that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}
@@ -81,7 +91,7 @@ def byte_sizes(values: pa.Array) -> np.ndarray:
 def per_text(rows: DataFrame, work: Callable[..., Sequence], schema: str, *inputs: Column | str) -> DataFrame:
     """Add the columns of ``schema``, which ``work`` computes from Arrow arrays of ``inputs``, by default the text.
 
-    ``work`` sees about two megabytes of the first input at a time, or one longer value. Every task has its own copy of
+    ``work`` sees about a megabyte of the first input at a time, or one longer value. Every task has its own copy of
     ``work``, which may keep state between calls.
     """
     result_type = StructType.fromDDL(schema)
@@ -89,7 +99,7 @@ def per_text(rows: DataFrame, work: Callable[..., Sequence], schema: str, *input
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for part in portions(byte_sizes(columns[0]), _PORTION_BYTES):
+            for part in portions(byte_sizes(columns[0]), PORTION_BYTES):
                 yield pa.StructArray.from_arrays(work(*(column[part] for column in columns)), result_type.names)
 
     # Otherwise the optimiser may run the function once for a filter on its result and again for the result.

@@ -27,7 +27,15 @@ from worthcast.errors import SettingsError
 from worthcast.execution import task_count
 from worthcast.llm.arrays import GOLDEN_GAMMA, Groups, as_lists, bounds_of, changes, flatten, mix, ranges
 from worthcast.llm.components import connected_components
-from worthcast.llm.dataflow import attach, broadcast_if_measured_small, keyed_texts, per_text, spare_name, store
+from worthcast.llm.dataflow import (
+    attach,
+    broadcast_if_measured_small,
+    keyed_texts,
+    per_key,
+    per_text,
+    spare_name,
+    store,
+)
 from worthcast.llm.words import Words, window_hashes
 
 TILE_SIDE = 512
@@ -101,25 +109,22 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per id and text with words: ``n_shingles``, how many ``copies`` of the row exist, and its class's ``survivor``."""
-    texts = keyed_texts(documents)
+    """Per id and text with words: ``n_shingles``, the row's number of ``copies``, and its class's ``survivor``."""
     sketch_schema = "n_shingles bigint, digest binary, tokens array<bigint>"
-    sketches = per_text(texts, lambda batch: _sketch(batch, similarity), sketch_schema).where("n_shingles > 0")
-    sketches = store(sketches.drop("text").withColumn("node", F.monotonically_increasing_id()))
+    sketches = per_text(keyed_texts(documents), lambda texts: _sketch(texts, similarity), sketch_schema).drop("text")
+    sketches = store(sketches.where("n_shingles > 0").withColumn("node", F.monotonically_increasing_id()))
     nodes = store(sketches.groupBy("digest").agg(F.min("node").alias("node")))
 
     posted = store(_shared_tokens(sketches.join(broadcast_if_measured_small(nodes), "node", "semi"), similarity))
-    wanted = sketches.select("doc_id", "text_hash", "node").join(broadcast_if_measured_small(posted), "node", "semi")
-    sets = store(_shingle_table(texts, store(wanted), similarity))
-    hub_classes = connected_components(_hub_links(posted, sets, similarity))
-    links = _tile_links(_candidates(posted, hub_classes, similarity), sets, similarity)
-    classes = connected_components(hub_classes.union(links))
+    texts = store(_texts_of(sketches.join(broadcast_if_measured_small(posted), "node", "semi"), documents))
+    hub_classes = connected_components(_hub_links(posted, texts, similarity))
+    tile_links = _tile_links(_candidates(posted, hub_classes, similarity), texts, similarity)
+    classes = connected_components(hub_classes.union(tile_links))
 
     rows = sketches.groupBy("doc_id", "text_hash", "digest", "n_shingles").agg(F.count("*").alias("copies"))
     members = store(rows.join(_with_component(nodes, classes), "digest").drop("digest", "node"))
     rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
-    survivors = members.groupBy("component").agg(F.min(rank).alias("survivor"))
-    return store(members.join(survivors, "component").drop("component"))
+    return store(members.join(per_key(members, "component", F.min(rank).alias("survivor")), "component"))
 
 
 def _with_component(nodes: DataFrame, classes: DataFrame) -> DataFrame:
@@ -159,37 +164,42 @@ def _shared_tokens(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     ``prefix`` is how many of them the set is posted under, and ``centrality`` how common they are.
     """
     postings = sketches.select("node", "n_shingles", F.explode("tokens").alias("token"))
-    list_sizes = postings.groupBy("token").count().where("count > 1")
-    per_set = (postings.join(list_sizes.hint("shuffle_hash"), "token").groupBy("node", "n_shingles")).agg(
+    list_sizes = store(postings.groupBy("token").count().where("count > 1"))
+    shared = postings.join(list_sizes.hint("shuffle_hash"), "token").repartition("node")
+    per_set = shared.groupBy("node", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("count", "token"))).token.alias("tokens"),
         F.sum(F.floor(16 * F.log("count"))).alias("centrality"),
     )
     return per_set.withColumn("prefix", F.size("tokens") - similarity.matches + 1).where("prefix > 0")
 
 
-def _shingle_table(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full ``shingles`` of the wanted nodes. Reading their texts again is cheaper than storing every set."""
+def _texts_of(sketches: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``text`` of each sketch's ``node``. Full sets travel as their texts, which are half their size."""
+    wanted = broadcast_if_measured_small(store(sketches.select("doc_id", "text_hash", "node")))
+    found = attach(keyed_texts(documents), wanted, lambda sketch: {"node": sketch.node})
+    return found.where("node IS NOT NULL").select("node", "text").dropDuplicates(["node"])
 
-    def shingles(batch: pa.Array) -> list:
-        sets = _shingle_sets(batch, similarity.shingle_words)
-        return [as_lists(np.concatenate(sets), bounds_of([len(hashes) for hashes in sets]))]
 
-    found = attach(texts, broadcast_if_measured_small(wanted), lambda row: {"node": row.node}).where("node IS NOT NULL")
-    return per_text(found.dropDuplicates(["node"]), shingles, "shingles array<bigint>").select("node", "shingles")
+def _hub_links(posted: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Confirmed links from each set to its hub: the set that is the most central one in most of its lists."""
 
+    def confirm(*sides: pa.Array) -> list:
+        pairs = zip(*(_shingle_sets(side, similarity.shingle_words) for side in sides), strict=True)
+        common, both = np.array([(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in pairs]).T
+        return [similarity.reached(common, both - common)]
 
-def _hub_links(posted: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed links from each set to its hub: the set that is the most central one in most of its lists."""
     postings = posted.select("node", "centrality", F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token"))
-    leaders = postings.groupBy("token").agg(F.max(F.struct("centrality", "node")).alias("leader"))
+    leaders = per_key(postings, "token", F.max(F.struct("centrality", "node")).alias("leader"))
     votes = postings.join(leaders, "token").where("node <> leader.node").groupBy("node", "leader").count()
     hubs = votes.groupBy("node").agg(F.max(F.struct("count", "leader")).leader.node.alias("hub"))
-    sides = posted.select("node", "tokens").join(sets, "node")
-    pairs = hubs.join(sides, "node").join(sides.toDF("hub", "hub_tokens", "hub_shingles"), "hub")
-    collides = F.size(F.array_intersect("tokens", "hub_tokens")) >= similarity.matches
-    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("bigint")
-    confirmed = similarity.reached(common, F.size("shingles") - common + F.size("hub_shingles"))
-    return pairs.where(collides & confirmed).select("node", "hub")
+
+    signatures = posted.select("node", "tokens")
+    pairs = hubs.join(signatures, "node").join(signatures.toDF("hub", "hub_tokens"), "hub")
+    collisions = F.size(F.array_intersect("tokens", "hub_tokens"))
+    pairs = broadcast_if_measured_small(store(pairs.where(collisions >= similarity.matches).select("node", "hub")))
+    hub_texts = store(texts.toDF("hub", "hub_text").join(pairs, "hub", "semi"))
+    sides = texts.join(pairs, "node").join(hub_texts, "hub")
+    return per_text(sides, confirm, "linked boolean", "text", "hub_text").where("linked").select("node", "hub")
 
 
 def _tiles(posted: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -206,7 +216,8 @@ def _tiles(posted: DataFrame, classes: DataFrame, similarity: Similarity) -> Dat
     )
     postings = postings.select("*", F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("rank", "token"))
     class_weights = postings.groupBy("token", "component").agg(F.sum("weight").alias("weight"))
-    lists = class_weights.groupBy("token").agg(F.sum("weight").alias("all"), F.max(F.struct("weight", "component")).alias("top"))
+    top_class = F.max(F.struct("weight", "component")).alias("top")
+    lists = per_key(class_weights, "token", F.sum("weight").alias("all"), top_class)
     apart = F.when(F.col("all") > TILE_SIDE_SHINGLES, F.col("top.weight")).otherwise(0)
     plans = lists.where("all > top.weight").select(
         "token",
@@ -275,14 +286,15 @@ def _colliding(members: pa.StructArray, similarity: Similarity, matches: int) ->
     return found
 
 
-def _tile_links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _tile_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirm each tile's candidates on their full sets, which travel once per tile rather than once per pair."""
 
     def confirm(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("place").combine_chunks().to_batches()[0]
         nodes, places, classes = tile["node"].to_numpy(), tile["place"].to_numpy(), tile["component"].to_numpy().copy()
-        sizes = np.diff(tile["shingles"].offsets).astype(np.int64)
-        bounds, codes = bounds_of(sizes), Groups(flatten(tile["shingles"]).view(np.uint64)).of
+        sets = _shingle_sets(tile["text"], similarity.shingle_words)
+        sizes = np.array([len(shingles) for shingles in sets])
+        bounds, codes = bounds_of(sizes), Groups(np.concatenate(sets)).of
         holder, links = np.full(len(codes), -1, np.int32), []
         for member, partners in enumerate(tile["partners"]):
             others = np.searchsorted(places, partners.values.to_numpy())
@@ -297,5 +309,6 @@ def _tile_links(candidates: DataFrame, sets: DataFrame, similarity: Similarity)
                     links.append((nodes[member], nodes[other]))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "partner"])
 
-    tiles = candidates.join(sets, "node").repartition(task_count(sets.sparkSession), *_TILE)
+    candidates = broadcast_if_measured_small(store(candidates), 64 + 4 * F.size("partners"))
+    tiles = texts.join(candidates, "node").repartition(task_count(texts.sparkSession), *_TILE)
     return tiles.groupBy(*_TILE).applyInArrow(confirm, "node bigint, partner bigint")
