@@ -16,7 +16,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate, chain, pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +27,14 @@ from pyspark.sql import functions as F
 from worthcast.errors import InputError, NotPublishedError, SettingsError
 from worthcast.execution import small_table, task_count
 from worthcast.llm.arrays import as_lists, bounds_of, changes, flatten, portions
-from worthcast.llm.dataflow import broadcast_if_measured_small, byte_sizes, keyed_texts, total
+from worthcast.llm.dataflow import PORTION_BYTES, broadcast_if_measured_small, byte_sizes, keyed_texts, total
 from worthcast.llm.tokenization import Encoder, load_tokenizer, pack_ids, read_tokenizer
 from worthcast.storage.files import arrow_location, exists, qualified
 
-SHARD_TEXT_BYTES = 256 * 2**20
+SHARD_TEXT_BYTES = 128 * 2**20
 
 _HEAD = "<q?B"
 _MASK_OFFSET = 0xA282EAD8
-_PORTION_BYTES = 2 * 2**20
 _INDEX = "doc_id bigint, shard int, offset bigint, n_bytes bigint, n_tokens bigint, tokens_before bigint"
 _SHARDS = "shard int, n_records bigint, shard_tokens bigint, first_token bigint"
 
@@ -70,7 +68,7 @@ def write_records(
 ) -> None:
     """Encode every whole text, append ``end_id``, and write a record set in ascending ``doc_id`` into a new ``folder``.
 
-    By default there is a shard per 256 MB of text, and at least one per core. A null or empty text gives a record with
+    By default a shard takes up to 128 MB of text, and all cores get as many. A null or empty text gives a record with
     only the end id. Every repeated row gets its own record; equal ids are ordered by a hash of the text, and null ids
     come last. An empty table gives a valid set without records. Other columns are not read.
 
@@ -84,10 +82,11 @@ def write_records(
     encoder, largest_id = Encoder(definition), max(end_id, *load_tokenizer(definition).get_vocab().values())
     id_type = "<u2" if largest_id < 2**16 else "<u4"
     if shards is None:
-        shards = max(ceil(total(texts, F.octet_length("text")) / SHARD_TEXT_BYTES), spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        shards = cores * (total(texts, F.octet_length("text")) // (cores * SHARD_TEXT_BYTES) + 1)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in portions(byte_sizes(batch["text"]), _PORTION_BYTES))
+        parts = (batch[part] for batch in batches for part in portions(byte_sizes(batch["text"]), PORTION_BYTES))
         if (first := next(parts, None)) is None:
             return
         shard, tokens_before = TaskContext.get().partitionId(), 0
@@ -103,9 +102,16 @@ def write_records(
                 frames = [frame(doc_id, ids[start:stop]) for doc_id, (start, stop) in spans]
                 offsets = stream.tell() + bounds_of([len(record) for record in frames])
                 stream.write(b"".join(frames))
-                places = {"shard": np.full(len(part), shard, np.int32), "offset": offsets[:-1], "n_bytes": np.diff(offsets)}
-                tokens = {"n_tokens": np.diff(bounds), "tokens_before": tokens_before + bounds[:-1]}
-                yield pa.record_batch({"doc_id": part["doc_id"], **places, **tokens})
+                yield pa.record_batch(
+                    {
+                        "doc_id": part["doc_id"],
+                        "shard": np.full(len(part), shard, np.int32),
+                        "offset": offsets[:-1],
+                        "n_bytes": np.diff(offsets),
+                        "n_tokens": np.diff(bounds),
+                        "tokens_before": tokens_before + bounds[:-1],
+                    }
+                )
                 tokens_before += bounds[-1]
         file_system.move(draft, path)
 
@@ -134,7 +140,8 @@ def read_records(spark: SparkSession, folder: str, seed: int | None = None, *, p
     """Every record, with the columns of ``fetch_records``: as written, or in a shuffled order fixed by ``seed``."""
     index = read_index(spark, folder)
     order = F.col("start") if seed is None else F.xxhash64(F.lit(seed), "start")
-    return fetch_records(index.repartitionByRange(task_count(spark), order).sortWithinPartitions(order), folder, packed=packed)
+    entries = index.repartitionByRange(task_count(spark), order).sortWithinPartitions(order)
+    return fetch_records(entries, folder, packed=packed)
 
 
 def fetch_records(entries: DataFrame, folder: str, *, packed: bool = False) -> DataFrame:
@@ -146,12 +153,18 @@ def fetch_records(entries: DataFrame, folder: str, *, packed: bool = False) -> D
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch["n_bytes"].to_numpy(), _PORTION_BYTES):
+            for part in portions(batch["n_bytes"].to_numpy(), PORTION_BYTES):
                 doc_ids, sequences = zip(*map(unframe, _read_frames(location, batch[part])), strict=True)
                 bounds = bounds_of([len(sequence) for sequence in sequences])
                 ids = as_lists(np.concatenate(sequences).astype(np.int32), bounds)
-                columns = [pa.array(doc_ids, pa.int64()), batch["start"][part], np.diff(bounds)]
-                yield pa.record_batch([*columns, pack_ids(ids) if packed else ids], ["doc_id", "start", "n_tokens", "token_ids"])
+                yield pa.record_batch(
+                    {
+                        "doc_id": pa.array(doc_ids, pa.int64()),
+                        "start": batch["start"][part],
+                        "n_tokens": np.diff(bounds),
+                        "token_ids": pack_ids(ids) if packed else ids,
+                    }
+                )
 
     schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
     return entries.select("shard", "offset", "n_bytes", "start").mapInArrow(fetch, schema)

@@ -75,7 +75,7 @@ class Memo:
     A word's hash leads to one slot, and the entry there is compared in full. A collision only costs another encoding.
     """
 
-    def __init__(self, most_bytes: int = 40 * 2**20, slots: int = 2**22):
+    def __init__(self, most_bytes: int = 18 * 2**20, slots: int = 2**21):
         self._most_bytes, self._entry_in_slot = most_bytes, np.zeros(slots, np.int32)
         # Entry 0 is the empty word, which stands for a free slot.
         self._words = self._ids = pa.array([b""])
@@ -83,7 +83,8 @@ class Memo:
     def __call__(self, encode: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
         """The packed ids of each text. ``encode`` gives those of distinct new words."""
         split = Words(texts)
-        words, slots = split.spans(split.starts, split.ends).cast(pa.binary()), split.hashes() % len(self._entry_in_slot)
+        words = split.spans(split.starts, split.ends).cast(pa.binary())
+        slots = split.hashes() % len(self._entry_in_slot)
         entries = self._entry_in_slot[slots]
         missing = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
         free, new = missing[entries[missing] == 0], words.take(missing).dictionary_encode()

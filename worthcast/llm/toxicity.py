@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.llm.arrays import GOLDEN_GAMMA, Groups, as_lists, flatten, look_up, mix, portions, ranges
-from worthcast.llm.dataflow import broadcast_if_measured_small, byte_sizes, per_text, spare_name, store
+from worthcast.llm.dataflow import PORTION_BYTES, broadcast_if_measured_small, byte_sizes, per_text, spare_name, store
 from worthcast.llm.logistic import Entries, fit_sparse_logistic, sigmoid
 from worthcast.llm.words import LEADING_BYTES, Words, decoded
 
@@ -43,7 +43,6 @@ _SENTENCE_CONTEXT = 200
 _BEGINNING_BYTES = range(4, 13)
 _BASE_WORDS = 100
 _FILTER_BITS = 20
-_PORTION_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -147,7 +146,7 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(byte_sizes(batch["text"]), _PORTION_BYTES):
+            for part in portions(byte_sizes(batch["text"]), PORTION_BYTES):
                 owners, hashes = _occurrences(_words(batch["text"][part]))
                 once = Groups(hashes + owners.view(np.uint64) * GOLDEN_GAMMA).firsts
                 groups = Groups(hashes[once])
