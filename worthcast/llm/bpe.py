@@ -10,7 +10,7 @@ The ``tokenizers`` library supplies only the file's normaliser and pre-tokeniser
 import json
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import inf
 
 import numpy as np
@@ -29,19 +29,25 @@ _WORD_END = 0x200
 _KNOWN_PAIRS = 300_000
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str | None = None, *, packed: bool = False) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, tokenizer_path: str | None = None, *, packed: bool = False, and_decode: bool = False
+) -> DataFrame:
     """Add the ``token_ids`` of each whole text, and ``n_tokens``. No special tokens are added, and nothing is cut.
 
-    The ids are an array, or with ``packed`` a binary of little-endian unsigned 32-bit integers. Every row is returned.
-    A null or empty text has no ids. Nothing is shuffled: each task builds tries of the words that are new to it.
+    The ids are an array, or with ``packed`` a binary of little-endian unsigned 32-bit integers. ``and_decode`` adds
+    what ``decode_documents`` would, without a second Python worker per task. Every row is returned, and a null or empty
+    text has no ids. Nothing is shuffled: each task builds tries of the words that are new to it.
     """
-    encoder = TrieEncoder(read_tokenizer(tokenizer_path))
+    definition = read_tokenizer(tokenizer_path)
+    encoder, decode = TrieEncoder(definition), _decoding(definition) if and_decode else None
 
     def encode(texts: pa.Array) -> list:
         ids = encoder(texts)
-        return [pack_ids(ids) if packed else ids, pc.list_value_length(ids).cast(pa.int64())]
+        columns = [pack_ids(ids) if packed else ids, pc.list_value_length(ids).cast(pa.int64())]
+        return [*columns, decode(ids)] if decode else columns
 
-    return per_text(documents, encode, f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint")
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+    return per_text(documents, encode, f"{schema}, decoded string" if and_decode else schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -50,11 +56,16 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     Tokens go through the file's decoder, or are joined by spaces if it has none. Null and unknown ids are passed over,
     and a null or empty list gives the empty text.
     """
-    tokenizer = load_tokenizer(read_tokenizer(tokenizer_path))
+    decode = _decoding(read_tokenizer(tokenizer_path))
+    return per_text(encoded, lambda lists: [decode(lists)], "decoded string", "token_ids")
+
+
+def _decoding(definition: str) -> Callable[[pa.Array], pa.Array]:
+    tokenizer = load_tokenizer(definition)
     decoder, size = tokenizer.decoder, max(tokenizer.get_vocab().values()) + 1
     spellings = pa.array(map(tokenizer.id_to_token, range(size + 1)), pa.string())
 
-    def decode(lists: pa.Array) -> list:
+    def decode(lists: pa.Array) -> pa.Array:
         lists = lists if pa.types.is_list(lists.type) else unpack_ids(lists)
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = spellings.take(np.where((ids < 0) | (ids > size), size, ids))
@@ -62,10 +73,10 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
         if tokens.null_count:
             tokens, bounds = tokens.drop_null(), bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
         if decoder is None:
-            return [pc.binary_join(as_lists(tokens, bounds), " ")]
-        return [pa.array(map(decoder.decode, as_lists(tokens, bounds).to_pylist()), pa.string())]
+            return pc.binary_join(as_lists(tokens, bounds), " ")
+        return pa.array(map(decoder.decode, as_lists(tokens, bounds).to_pylist()), pa.string())
 
-    return per_text(encoded, decode, "decoded string", "token_ids")
+    return decode
 
 
 class Merges:

@@ -8,7 +8,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthcast.llm.bpe import decode_documents, encode_documents
+from worthcast.llm.bpe import encode_documents
 from worthcast.llm.decontamination import mark_contamination
 from worthcast.llm.language_model import score_against_others
 from worthcast.llm.near_duplicates import Similarity, mark_near_duplicates
@@ -37,10 +37,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spark.conf.set(_ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, "8m"))
     documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    few_files = len(documents.inputFiles()) < cores
-    if few_files and files.size_of(spark, table_path(data_dir, "documents")) in _SMALL_TABLE_BYTES:
-        return documents.repartition(cores)
-    return documents
+    is_small = files.size_of(spark, table_path(data_dir, "documents")) in _SMALL_TABLE_BYTES
+    return documents.repartition(cores) if is_small and len(documents.inputFiles()) < cores else documents
 
 
 def is_held_out() -> Column:
@@ -88,8 +86,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is text of the table ``benchmark``, and of which items."""
     marked = mark_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    items = F.size("item_ids").cast("bigint").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
-    return marked.select("doc_id", "n_words", "n_hit", *items, "contaminated")
+    items = "bigint(size(item_ids)) AS n_items", "sha2(array_join(item_ids, ','), 256) AS items_sha256"
+    return marked.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +110,7 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    decoded = decode_documents(encode_documents(read_documents(spark, data_dir), packed=True))
+    decoded = encode_documents(read_documents(spark, data_dir), packed=True, and_decode=True)
     return decoded.selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
