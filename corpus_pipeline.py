@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop toxic texts, near duplicates, repeated passages and benchmark leaks, and encode.
+"""From raw documents to token ids, without toxic texts, near duplicates, repeated passages and benchmark leaks.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with the tables ``labels``
 and ``benchmark``. All but the last return the columns they were given. Rows with a null, empty or blank text pass
@@ -8,7 +8,7 @@ through every stage and end with no tokens; an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthcast.llm.bpe import decode_documents, encode_documents
+from worthcast.llm.bpe import encode_documents
 from worthcast.llm.decontamination import drop_contaminated
 from worthcast.llm.near_duplicates import Similarity, drop_near_duplicates
 from worthcast.llm.queries import read_documents, toxicity_model
@@ -33,7 +33,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     ``n_chars`` follows a text that was cut.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("given")), 50, measure_longest=False)
+    wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("given"))
+    cut = remove_repeated_passages(wrapped, window=50, measure_longest=False)
     was_cut, row = F.col("n_removed") > 0, F.col("given").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -48,7 +49,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and the text that they decode to."""
-    return decode_documents(encode_documents(docs)).select("doc_id", "n_tokens", "token_ids", "decoded")
+    return encode_documents(docs, and_decode=True).select("doc_id", "n_tokens", "token_ids", "decoded")
 
 
 STAGES = [
