@@ -73,7 +73,8 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 
 def stored_rows(data_dir: str, table: str = "documents", columns=("doc_id", "text")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def assert_agrees_with_sql(result: DataFrame, name: str, data_dir: str) -> None:

@@ -57,7 +57,8 @@ def test_any_merge_list_encodes_like_the_library(choices):
             tokens = list(dict.fromkeys([*tokens, "".join(pair)]))
     vocabulary = {token: number for number, token in enumerate(tokens)}
     words = ["".join(letters) for size in range(1, 9) for letters in product("ab", repeat=size)]
-    found, library = Merges({"type": "BPE", "vocab": vocabulary, "merges": merges}).encode(words), BPE(vocabulary, merges)
+    found = Merges({"type": "BPE", "vocab": vocabulary, "merges": merges}).encode(words)
+    library = BPE(vocabulary, merges)
     assert [list(memoryview(ids).cast("I")) for ids in found] == [[t.id for t in library.tokenize(w)] for w in words]
 
 

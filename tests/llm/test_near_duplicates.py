@@ -47,8 +47,8 @@ def test_classes_match_all_pairs_when_lists_span_many_tiles(spark, monkeypatch):
 
 def test_exactly_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (5, text), (5, edited(text, 1, 1)), (7, edited(text, 2, 2)), (None, text), (3, edited(text, 3, 30))]
-    rows += [(None, other), (None, other), (8, None), (8, None), (9, " ")]
+    rows = [(5, text), (5, text), (5, edited(text, 1, 1)), (7, edited(text, 2, 2)), (None, text)]
+    rows += [(3, edited(text, 3, 30)), (None, other), (None, other), (8, None), (8, None), (9, " ")]
     table = documents(spark, rows)
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

@@ -24,7 +24,8 @@ PLANTED = [
 
 def write_tables(spark, folder, rows) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    write_part(folder, "labels", [(doc_id, int(ABUSE in text)) for doc_id, text in LABELLED], "doc_id bigint, toxic int")
+    labels = [(doc_id, int(ABUSE in text)) for doc_id, text in LABELLED]
+    write_part(folder, "labels", labels, "doc_id bigint, toxic int")
     write_part(folder, "benchmark", [(0, prose(99, 20))], BENCHMARK)
     return str(folder)
 
@@ -46,7 +47,8 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, tmp
     }
     assert tuple(docs.where("doc_id = 5").select("text", "n_chars").first()) == (prose(5, 100), len(prose(5, 100)))
     doc_ids, texts = zip(*docs.select("doc_id", "text").collect(), strict=True)
-    assert bag(encode(spark, docs, folder), "doc_id", "token_ids") == Counter(zip(doc_ids, library_ids(texts), strict=True))
+    expected = Counter(zip(doc_ids, library_ids(texts), strict=True))
+    assert bag(encode(spark, docs, folder), "doc_id", "token_ids") == expected
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Finding, hashing and grouping words inside a task, and the Spark steps around it."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,6 @@ def test_only_a_table_that_measures_small_is_broadcast(spark):
 
 def test_components_of_a_long_path_a_hub_and_loops(spark):
     path = np.random.default_rng(1).permutation(40).tolist()
-    links = [*zip(path, path[1:], strict=False), *((999, leaf) for leaf in range(100, 300)), (7000, 7000), *[(51, 50)] * 2]
+    links = [*pairwise(path), *((999, leaf) for leaf in range(100, 300)), (7000, 7000), *[(51, 50)] * 2]
     expected = {**dict.fromkeys(range(1, 40), 0), **dict.fromkeys([*range(101, 300), 999], 100), 51: 50}
     assert bag(connected_components(small_table(spark, links, "a bigint, b bigint"))) == Counter(expected.items())

@@ -108,7 +108,7 @@ def _findings(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFr
 
 
 def _positions(texts: DataFrame, window: int) -> DataFrame:
-    """A row per ``word``, with its position ``start`` in the text and its ``offset`` in a ``segment`` of words around it.
+    """A row per ``word``, with its position ``start`` in the text and its ``offset`` in a ``segment`` of words.
 
     Segments overlap by a window, and keep a row small however long its text is.
     """
@@ -133,8 +133,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _probe(positions: DataFrame, windows: DataFrame) -> DataFrame:
-    """The documents' phrases whose hash is that of a window. A word's hash tells which sizes of window begin with it."""
-    openings = windows.select(F.xxhash64(F.col("phrase")[0]).alias("opening"), F.size("phrase").alias("size")).distinct()
+    """The documents' phrases whose hash is that of a window. A word's hash tells which sizes to try from there."""
+    openings = windows.selectExpr("xxhash64(phrase[0]) AS opening", "size(phrase) AS size").distinct()
     opened = positions.join(F.broadcast(openings), F.xxhash64("word") == F.col("opening"))
     phrase = F.slice("segment", F.col("offset") + 1, F.col("size")).alias("phrase")
     hashes = F.broadcast(windows.select(F.xxhash64("phrase").alias("hash")))

@@ -151,9 +151,10 @@ class _Level:
 
         first, sizes = self._runs(words, starts[shared])
         first, sizes = first[sizes >= self.next_length], sizes[sizes >= self.next_length]
-        texts = [words.data[a:b] for a, b in zip(words.starts[first], words.ends[first + sizes - 1], strict=True)]
+        extents = zip(words.starts[first], words.ends[first + sizes - 1], strict=True)
+        texts = pa.array([words.data[start:end] for start, end in extents], pa.large_binary())
         keys, positions = origins(first)
-        survivors = pa.record_batch([*keys.columns, pa.array(texts, pa.large_binary()), positions], passages.schema.names)
+        survivors = pa.record_batch([*keys.columns, texts, positions], passages.schema.names)
         narrowed = {"block": block["block"], "rows": [pack(survivors)], "n_words": [sizes.sum()]}
 
         first, sizes = self._runs(words, starts[later & self.reported])
@@ -178,9 +179,8 @@ def _cut(texts: pa.Array, spans: pa.ListArray) -> list:
 
     text_ends = words.offsets[1:] - 1
     resumes = np.minimum(np.append(words.starts, len(words.data))[stops], text_ends[owners])
-    pieces = words.spans(
-        np.sort(np.concatenate([words.offsets[:-1], resumes])), np.sort(np.concatenate([words.starts[starts], text_ends]))
-    )
+    piece_starts, piece_ends = np.append(words.offsets[:-1], resumes), np.append(words.starts[starts], text_ends)
+    pieces = words.spans(np.sort(piece_starts), np.sort(piece_ends))
     span_bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     kept = pc.binary_join(as_lists(pieces.cast(pa.binary()), span_bounds + np.arange(len(texts) + 1)), b"")
     merged = [starts - words.bounds[owners], stops - words.bounds[owners]]
