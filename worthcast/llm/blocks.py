@@ -19,7 +19,8 @@ from worthcast.llm.arrays import as_lists, bounds_of, changes, flatten, portions
 from worthcast.llm.dataflow import byte_sizes, store
 from worthcast.llm.words import Words
 
-BLOCK_BYTES = 4 * 2**20
+# A little over half of an 8 MB batch, so that two blocks leave no small remainder.
+BLOCK_BYTES = 4_600_000
 KEYS_PER_PARTITION = 2**20
 
 
