@@ -14,7 +14,6 @@ compared with the whole list, in tiles of bounded size that return only the link
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import accumulate, pairwise
 from math import comb
 
@@ -38,17 +37,18 @@ from worthcast.llm.dataflow import (
 )
 from worthcast.llm.words import Words, window_hashes
 
-TILE_SIDE = 512
+TILE_SIDE = 256
 TILE_SIDE_SHINGLES = 2**19
 
 _TILE = ["token", "row", "column"]
 _CANDIDATES = "token bigint, row int, column int, node bigint, component bigint, place int, partners array<int>"
 _SHINGLES_PER_STEP = 1024
+_THRESHOLD_STEPS = 10**6
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """When two texts are near duplicates: their sets of ``shingle_words`` words have a Jaccard of ``threshold`` or more.
+    """Two texts are linked if their shingles of ``shingle_words`` words have a Jaccard of ``threshold`` or more.
 
     Words are separated by ASCII white space, with A to Z folded. A shorter text is one shingle. ``miss_rate`` bounds
     the chance that signatures of ``coordinates`` values hide a pair that is exactly at the threshold.
@@ -72,10 +72,9 @@ class Similarity:
         chances = (comb(size, hits) * chance**hits * (1 - chance) ** (size - hits) for hits in range(size))
         return sum(up_to <= self.miss_rate for up_to in accumulate(chances))
 
-    def reached(self, common, union):
-        """Whether ``common / union`` reaches the threshold, in integer arithmetic on columns or arrays."""
-        exact = Fraction(self.threshold).limit_denominator(10**6)
-        return common * exact.denominator >= union * exact.numerator
+    def reached(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
+        """Whether ``common / union`` reaches the threshold, taken to six decimals, in exact integer arithmetic."""
+        return common * _THRESHOLD_STEPS >= union * round(self.threshold * _THRESHOLD_STEPS)
 
 
 def mark_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -94,7 +93,7 @@ def mark_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class, one with its smallest id, and every row without words. Columns stay as they are."""
+    """Exactly one row of each class, one with its smallest id, and every row without words, all unchanged."""
     classes, name = broadcast_if_measured_small(_classes(documents, similarity)), spare_name(documents, "copies")
 
     def surviving_copies(found: Column) -> dict[str, Column]:
@@ -115,8 +114,11 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = store(sketches.where("n_shingles > 0").withColumn("node", F.monotonically_increasing_id()))
     nodes = store(sketches.groupBy("digest").agg(F.min("node").alias("node")))
 
-    posted = store(_shared_tokens(sketches.join(broadcast_if_measured_small(nodes), "node", "semi"), similarity))
-    texts = store(_texts_of(sketches.join(broadcast_if_measured_small(posted), "node", "semi"), documents))
+    def sketches_of(chosen: DataFrame) -> DataFrame:
+        return sketches.join(broadcast_if_measured_small(chosen.select("node")), "node", "semi")
+
+    posted = store(_shared_tokens(sketches_of(nodes), similarity))
+    texts = store(_texts_of(sketches_of(posted), documents))
     hub_classes = connected_components(_hub_links(posted, texts, similarity))
     tile_links = _tile_links(_candidates(posted, hub_classes, similarity), texts, similarity)
     classes = connected_components(hub_classes.union(tile_links))
@@ -144,8 +146,9 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> list:
-    """Each set's size, a digest of all of it, and its tokens: a hash of each minimum, above a byte for the coordinate."""
-    sets, coordinates = _shingle_sets(texts, similarity.shingle_words), np.arange(similarity.coordinates, dtype=np.uint64)
+    """Each set's size, its digest, and its tokens: a hash of each minimum, above a byte for the coordinate."""
+    sets = _shingle_sets(texts, similarity.shingle_words)
+    coordinates = np.arange(similarity.coordinates, dtype=np.uint64)
     permutations = mix((coordinates + 1) * GOLDEN_GAMMA)[:, None] | 1
     minima = np.full((len(sets), len(coordinates)), 2**64 - 1, np.uint64)
     for least, shingles in zip(minima, sets, strict=True):
@@ -202,19 +205,15 @@ def _hub_links(posted: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     return per_text(sides, confirm, "linked boolean", "text", "hub_text").where("linked").select("node", "hub")
 
 
-def _tiles(posted: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``members`` of every tile of the lists that hold more than one class.
+def _placements(posted: DataFrame, classes: DataFrame) -> DataFrame:
+    """The tiles that each posting goes to, in the lists that hold more than one class.
 
     A long list is cut into parts, its largest class apart from the rest. A tile pairs a part of the rest, its ``row``,
-    with that or a later part, its ``column``. A member carries the tokens ``earlier`` in its prefix, and as ``tags``
-    the coordinate and one byte of each shared token.
+    with that or a later part, its ``column``. So the largest class is never compared with itself.
     """
-    postings = _with_component(posted, classes).select(
-        "*",
-        F.greatest("n_shingles", F.lit(TILE_SIDE_SHINGLES // TILE_SIDE)).alias("weight"),
-        F.transform("tokens", lambda token: (token.bitwiseAND(0xFFFF) - 0x8000).cast("smallint")).alias("tags"),
-    )
-    postings = postings.select("*", F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("rank", "token"))
+    weight = F.greatest("n_shingles", F.lit(TILE_SIDE_SHINGLES // TILE_SIDE)).alias("weight")
+    prefix = F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("rank", "token")
+    postings = _with_component(posted, classes).select("node", "component", weight, prefix)
     class_weights = postings.groupBy("token", "component").agg(F.sum("weight").alias("weight"))
     top_class = F.max(F.struct("weight", "component")).alias("top")
     lists = per_key(class_weights, "token", F.sum("weight").alias("all"), top_class)
@@ -225,19 +224,25 @@ def _tiles(posted: DataFrame, classes: DataFrame, similarity: Similarity) -> Dat
         F.ceil((F.col("all") - apart) / TILE_SIDE_SHINGLES).cast("int").alias("outer"),
         F.ceil(apart / TILE_SIDE_SHINGLES).cast("int").alias("inner"),
     )
-    inside, draw = F.col("component").eqNullSafe(F.col("largest")), F.hash("node")
-    outer, inner = F.col("outer"), F.col("inner")
-    placed = postings.join(plans, "token").select(
-        "token",
-        F.struct(
-            F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("part"),
-            *("node", "component", "n_shingles", "tags"),
-            F.slice("tokens", 1, F.col("rank")).alias("earlier"),
-        ).alias("member"),
-        F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)).alias("other"),
+    inside, outer, inner = F.col("component").eqNullSafe(F.col("largest")), F.col("outer"), F.col("inner")
+    part = F.when(inside, outer + F.pmod(F.hash("node"), inner)).otherwise(F.pmod(F.hash("node"), outer))
+    other = F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1))
+    placed = postings.join(plans, "token").select("*", part.alias("part"), other.alias("other"))
+    return placed.selectExpr(
+        "node", "component", "token", "rank", "part", "least(part, other) AS row", "greatest(part, other) AS column"
     )
-    tiled = placed.withColumns({"row": F.least("member.part", "other"), "column": F.greatest("member.part", "other")})
-    spread = tiled.repartition(task_count(posted.sparkSession), *_TILE)
+
+
+def _tiles(posted: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``members`` of every tile, by part.
+
+    A member carries the tokens ``earlier`` in its prefix, and as ``tags`` the coordinate and a byte of each token.
+    """
+    tags = F.transform("tokens", lambda token: (token.bitwiseAND(0xFFFF) - 0x8000).cast("smallint"))
+    earlier = F.slice("tokens", 1, F.col("rank")).alias("earlier")
+    member = F.struct("part", "node", "component", "n_shingles", "tags", earlier).alias("member")
+    placed = _placements(posted, classes).join(posted.withColumn("tags", tags), "node").select(*_TILE, member)
+    spread = placed.repartition(task_count(posted.sparkSession), *_TILE)
     return spread.groupBy(*_TILE).agg(F.sort_array(F.collect_list("member")).alias("members"))
 
 
@@ -256,7 +261,7 @@ def _candidates(posted: DataFrame, classes: DataFrame, similarity: Similarity) -
                     lists = pa.array([partners.get(place, []) for place in places], pa.list_(pa.int32()))
                     yield pa.record_batch({**columns, "place": places, "partners": lists})
 
-    return _tiles(posted, classes, similarity).mapInArrow(merge, _CANDIDATES)
+    return _tiles(posted, classes).mapInArrow(merge, _CANDIDATES)
 
 
 def _colliding(members: pa.StructArray, similarity: Similarity, matches: int) -> dict[int, np.ndarray]:
@@ -277,12 +282,12 @@ def _colliding(members: pa.StructArray, similarity: Similarity, matches: int) ->
     found, second_part = {}, np.searchsorted(parts, parts[-1])
     for place, (start, stop) in zip(range(second_part or len(members) - 1), pairwise(bounds), strict=False):
         others, own = slice(second_part or place + 1, None), tokens[start:stop]
-        open_pairs = (components[others] != components[place]) & (met_before[own & 0xFF, others] != own[:, None]).all(axis=0)
-        if len(partners := places[others][open_pairs]):
-            fits = similarity.reached(np.minimum(sizes[partners], sizes[place]), np.maximum(sizes[partners], sizes[place]))
-            partners = partners[fits & ((signatures[partners] == signatures[place]).sum(axis=1) >= matches)]
-            if len(partners):
-                found[place] = partners
+        meet_first = (met_before[own & 0xFF, others] != own[:, None]).all(axis=0)
+        if not len(met := places[others][meet_first & (components[others] != components[place])]):
+            continue
+        sizes_fit = similarity.reached(np.minimum(sizes[met], sizes[place]), np.maximum(sizes[met], sizes[place]))
+        if len(partners := met[sizes_fit & ((signatures[met] == signatures[place]).sum(axis=1) >= matches)]):
+            found[place] = partners
     return found
 
 
