@@ -205,20 +205,39 @@ def _hub_links(posted: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     return per_text(sides, confirm, "linked boolean", "text", "hub_text").where("linked").select("node", "hub")
 
 
-def _placements(posted: DataFrame, classes: DataFrame) -> DataFrame:
-    """The tiles that each posting goes to, in the lists that hold more than one class.
+def _open_postings(posted: DataFrame, classes: DataFrame) -> DataFrame:
+    """The postings of the lists that hold more than one class, each with its ``rank`` in the set's prefix.
 
-    A long list is cut into parts, its largest class apart from the rest. A tile pairs a part of the rest, its ``row``,
-    with that or a later part, its ``column``. So the largest class is never compared with itself.
+    A large class of near copies fills dozens of lists with the same sets. Those that it dominates are united into one,
+    whose ``token`` is the node of the class's most central member in them.
     """
     weight = F.greatest("n_shingles", F.lit(TILE_SIDE_SHINGLES // TILE_SIDE)).alias("weight")
     prefix = F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("rank", "token")
-    postings = _with_component(posted, classes).select("node", "component", weight, prefix)
-    class_weights = postings.groupBy("token", "component").agg(F.sum("weight").alias("weight"))
-    top_class = F.max(F.struct("weight", "component")).alias("top")
-    lists = per_key(class_weights, "token", F.sum("weight").alias("all"), top_class)
+    postings = _with_component(posted, classes).select("node", "component", "centrality", weight, prefix)
+    is_united = (F.col("all") > TILE_SIDE_SHINGLES) & (3 * F.col("top.weight") > F.col("all"))
+    renamed = {
+        "token": F.when(is_united, F.col("top.leader.node")).otherwise(F.col("token")),
+        "rank": F.when(is_united, 0).otherwise(F.col("rank")),
+    }
+    return postings.join(_mixed_lists(postings), "token").withColumns(renamed).select(postings.columns).distinct()
+
+
+def _mixed_lists(postings: DataFrame) -> DataFrame:
+    """Per list with several classes: the weight of ``all`` its sets, and its ``top`` class with weight and leader."""
+    leader = F.max(F.struct("centrality", "node")).alias("leader")
+    classes = postings.groupBy("token", "component").agg(F.sum("weight").alias("weight"), leader)
+    top = F.max(F.struct("weight", "component", "leader")).alias("top")
+    return per_key(classes, "token", F.sum("weight").alias("all"), top).where("all > top.weight")
+
+
+def _placements(postings: DataFrame) -> DataFrame:
+    """The tiles that each posting goes to.
+
+    A long list is cut into parts, its largest class apart from the rest. A tile pairs a part of the rest, its ``row``,
+    with that or a later part, its ``column``. So the largest class is never compared with itself.
+    """
     apart = F.when(F.col("all") > TILE_SIDE_SHINGLES, F.col("top.weight")).otherwise(0)
-    plans = lists.where("all > top.weight").select(
+    plans = _mixed_lists(postings).select(
         "token",
         F.when(apart > 0, F.col("top.component")).alias("largest"),
         F.ceil((F.col("all") - apart) / TILE_SIDE_SHINGLES).cast("int").alias("outer"),
@@ -241,8 +260,8 @@ def _tiles(posted: DataFrame, classes: DataFrame) -> DataFrame:
     tags = F.transform("tokens", lambda token: (token.bitwiseAND(0xFFFF) - 0x8000).cast("smallint"))
     earlier = F.slice("tokens", 1, F.col("rank")).alias("earlier")
     member = F.struct("part", "node", "component", "n_shingles", "tags", earlier).alias("member")
-    placed = _placements(posted, classes).join(posted.withColumn("tags", tags), "node").select(*_TILE, member)
-    spread = placed.repartition(task_count(posted.sparkSession), *_TILE)
+    placed = _placements(store(_open_postings(posted, classes))).join(posted.withColumn("tags", tags), "node")
+    spread = placed.select(*_TILE, member).repartition(task_count(posted.sparkSession), *_TILE)
     return spread.groupBy(*_TILE).agg(F.sort_array(F.collect_list("member")).alias("members"))
 
 
