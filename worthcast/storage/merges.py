@@ -46,7 +46,7 @@ def look_up(store: Store, table: Table, among: DataFrame) -> DataFrame:
         return store.read(table)
     key, lead = list(table.key), F.col(table.key[0])
     ranges = (table.partitioning or UNPARTITIONED).summarize(among, F.min(lead), F.max(lead))
-    bounds = sorted(ranges.values())
+    bounds = sorted(ends for ends in ranges.values() if None not in ends)
     if len(bounds) > _MAX_KEY_RANGES:
         bounds = [(bounds[0][0], max(highest for _, highest in bounds))]
     in_range = reduce(or_, (lead.between(*ends) for ends in bounds), F.lit(False))
