@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthcast.llm.arrays import as_lists, bounds_of, changes, flatten, portions
-from worthcast.llm.dataflow import byte_sizes, store
+from worthcast.llm.dataflow import byte_sizes, return_free_memory, store
 from worthcast.llm.words import Words
 
 # A little over half of an 8 MB batch, so that two blocks leave no small remainder.
@@ -24,12 +24,12 @@ BLOCK_BYTES = 4_600_000
 KEYS_PER_PARTITION = 2**20
 
 
-def store_blocks(rows: DataFrame) -> DataFrame:
+def store_blocks(rows: DataFrame, block_bytes: int | None = None) -> DataFrame:
     """Store rows that have a ``text`` as ``block`` (a number), ``rows`` (for ``unpack``) and ``n_words``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(byte_sizes(batch["text"]), BLOCK_BYTES):
+            for part in portions(byte_sizes(batch["text"]), block_bytes or BLOCK_BYTES):
                 block = batch[part]
                 yield pa.record_batch({"rows": [pack(block)], "n_words": [len(Words(block["text"]).starts)]})
 
@@ -56,6 +56,7 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Reco
     for batch in batches:
         for block, packed in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
             yield block, unpack(packed)
+        return_free_memory()
 
 
 def partition_count(spark: SparkSession, keys: int) -> int:

@@ -26,7 +26,7 @@ from worthcast.llm.tokenization import Encoder, load_tokenizer, pack_ids, read_t
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # Byte-level symbols lie below this code point. Adding it turns a symbol into its word-final form.
 _WORD_END = 0x200
-_KNOWN_PAIRS = 300_000
+_KNOWN_PAIRS = 150_000
 
 
 def encode_documents(

@@ -1,5 +1,7 @@
 """Spark steps that the corpus operators share: storing a result, working on texts, and joining findings back."""
 
+import ctypes
+import sys
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -88,6 +90,13 @@ def byte_sizes(values: pa.Array) -> np.ndarray:
     return sizes.fill_null(0).to_numpy() + _BYTES_PER_ROW
 
 
+def return_free_memory() -> None:
+    """Hand what a worker has freed back to the system. Workers outlive their tasks, and would keep all their peaks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def per_text(rows: DataFrame, work: Callable[..., Sequence], schema: str, *inputs: Column | str) -> DataFrame:
     """Add the columns of ``schema``, which ``work`` computes from Arrow arrays of ``inputs``, by default the text.
 
@@ -101,6 +110,7 @@ def per_text(rows: DataFrame, work: Callable[..., Sequence], schema: str, *input
             columns = batch.flatten()
             for part in portions(byte_sizes(columns[0]), PORTION_BYTES):
                 yield pa.StructArray.from_arrays(work(*(column[part] for column in columns)), result_type.names)
+                return_free_memory()
 
     # Otherwise the optimiser may run the function once for a filter on its result and again for the result.
     function = F.arrow_udf(apply, result_type).asNondeterministic()

@@ -27,9 +27,19 @@ from worthcast.llm.blocks import (
     store_blocks,
     unpack,
 )
-from worthcast.llm.dataflow import attach, broadcast_if_measured_small, keyed_texts, per_text, store, total
+from worthcast.llm.dataflow import (
+    attach,
+    broadcast_if_measured_small,
+    keyed_texts,
+    per_text,
+    return_free_memory,
+    store,
+    total,
+)
 from worthcast.llm.words import Words, window_hashes
 
+# Long windows rarely repeat within a block, so larger blocks would cost memory without saving any shuffle.
+_BLOCK_BYTES = 2_300_000
 _ALONE, _FIRST, _LATER = np.arange(3, dtype=np.int8)
 _PACKETS = "partition int, block bigint, short array<int>"
 _FULL_PACKETS = f"{_PACKETS}, check array<bigint>, first_doc array<bigint>"
@@ -77,7 +87,7 @@ def find_repeats(documents: DataFrame, window: int = 50, *, longest: int | None
     if window < 1:
         raise SettingsError("a window needs at least one word")
     passages = keyed_texts(documents).where("doc_id IS NOT NULL").withColumn("first_word", F.lit(0).cast("bigint"))
-    candidates = store_blocks(passages)
+    candidates = store_blocks(passages, _BLOCK_BYTES)
     length, words, found = (window + 1) // 2, total(candidates, "n_words"), []
     while not found or (words and (longest is None or length <= longest)):
         reported = length >= window
@@ -136,6 +146,7 @@ class _Level:
         return reply_rows(received, "short", answers)
 
     def _keep_shared(self, block: pa.Table, replies: pa.Table) -> pa.Table:
+        return_free_memory()
         passages = unpack(block["rows"][0])
         words, starts, doc_ids, hashes, checks = self._windows(passages)
         groups, answers = Groups(hashes, checks), answers_in_order(replies)
