@@ -97,4 +97,4 @@ def test_a_restarted_backfill_completes_only_the_missing_cutoffs(spark, small_di
         rolling_training_tables(spark, small_dir, settings)
     assert_matches_sql(rolling_training_tables(spark, small_dir, settings), "rolling_training_tables", small_dir)
     cutoffs = sorted(Path(settings.output_dir, "rolling_training_tables").iterdir())
-    assert [len(list(folder.iterdir())) for folder in cutoffs] == [1, 1, 2, 1]
+    assert [len(list(folder.glob("v*"))) for folder in cutoffs] == [1, 1, 2, 1]
