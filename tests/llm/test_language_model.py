@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, folded, prose, stored_rows, windows_of, words_of
 from tests.support import assert_same_rows
-from worthcast.llm import blocks, queries
+from worthcast.llm import blocks, queries, routes
 from worthcast.llm.language_model import count_ngrams, score_against_others, score_documents
 
 
@@ -43,7 +43,9 @@ def assert_scored_by_the_others(result, rows, order: int) -> None:
     assert_same_rows(result, [plain_score(*row, counts, order, leave_out=True) for row in rows])
 
 
-def test_odd_rows_and_a_hot_word_across_many_blocks_and_partitions(spark, monkeypatch):
+@pytest.mark.parametrize("words_per_lane", [routes.WORDS_PER_LANE, 9000])
+def test_odd_rows_and_a_hot_word_across_many_blocks_and_partitions(spark, monkeypatch, words_per_lane):
+    monkeypatch.setattr(routes, "WORDS_PER_LANE", words_per_lane)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(blocks, "KEYS_PER_PARTITION", 3000)
     rows = [(seed, prose(seed, seed, vocabulary=12).replace("w1 ", "The the ")) for seed in range(80)] + ODD_ROWS
@@ -54,7 +56,9 @@ def test_the_sample_corpus(spark, small_dir):
     assert_scored_by_the_others(queries.backoff_scores(spark, small_dir), stored_rows(small_dir), 3)
 
 
-def test_counts_of_another_corpus_worked_by_hand(spark):
+@pytest.mark.parametrize("words_per_lane", [routes.WORDS_PER_LANE, 4])
+def test_counts_of_another_corpus_worked_by_hand(spark, monkeypatch, words_per_lane):
+    monkeypatch.setattr(routes, "WORDS_PER_LANE", words_per_lane)
     counts = count_ngrams(documents(spark, [(1, "a b c"), (2, "A b d"), (3, "b c"), (4, None)]))
     scored = score_documents(documents(spark, [(1, "a b c"), (2, "d b c"), (3, "a b new"), (4, "")]), counts)
     assert {row.doc_id: 10**row.log10_score for row in scored.collect()} == pytest.approx(

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import ODD_ROWS, assert_agrees_with_sql, bag, documents, plain_repeats, prose, words_of
-from worthcast.llm import blocks, queries, substrings
+from worthcast.llm import blocks, queries, routes, substrings
 from worthcast.llm.substrings import remove_repeated_passages
 
 
@@ -31,8 +31,10 @@ def test_passages_around_the_window_length_and_odd_rows(spark):
     assert_matches_plain_version(spark, rows + ODD_ROWS, 50)
 
 
+@pytest.mark.parametrize("words_per_lane", [routes.WORDS_PER_LANE, 800])
 @pytest.mark.parametrize("window", [1, 7])
-def test_dense_chance_repeats_across_many_blocks(spark, monkeypatch, window):
+def test_dense_chance_repeats_across_many_blocks(spark, monkeypatch, window, words_per_lane):
+    monkeypatch.setattr(routes, "WORDS_PER_LANE", words_per_lane)
     monkeypatch.setattr(substrings, "_BLOCK_BYTES", 900)
     monkeypatch.setattr(blocks, "KEYS_PER_PARTITION", 300)
     rows = [(seed % 50, prose(seed, seed, vocabulary=3)) for seed in range(70)]

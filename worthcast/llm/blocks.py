@@ -2,11 +2,11 @@
 
 A row per word would cost several times the corpus on disk. Instead, texts are stored in compressed *blocks*. A block
 reduces its keys to the distinct ones and sends them as one *packet* row of arrays per hash partition. Whatever a
-partition finds goes back in arrays of the same order, so no position or document has to travel with a key. However
-frequent a key is, it reaches its partition once per block.
+partition finds goes back in arrays of the same order, so no position or document has to travel with a key.
+``routes`` carries the packets.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from math import ceil
 
 import numpy as np
@@ -64,7 +64,7 @@ def partition_count(spark: SparkSession, keys: int) -> int:
     return max(ceil(keys / KEYS_PER_PARTITION), spark.sparkContext.defaultParallelism)
 
 
-def packets(block: int, hashes: np.ndarray, partitions: int, **columns: np.ndarray) -> pa.RecordBatch:
+def packets(block: int, hashes: np.ndarray, partitions: int, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
     """Cut ``columns``, which have a value for each of the sorted ``hashes``, into a row per hash partition.
 
     The partition follows from the upper 32 bits of a hash.

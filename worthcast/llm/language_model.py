@@ -5,10 +5,10 @@ times ``backoff`` for every order it had to step down. A word that was never see
 the corpus. Words are separated by ASCII white space, with A to Z folded; n-grams are identified by 64-bit hashes.
 
 The tables grow with the corpus, so they are never broadcast. They are partitioned by hash, one per order, and the
-exploded n-grams are shuffled to them as described in ``blocks``.
+exploded n-grams are shuffled to them as described in ``blocks`` and ``routes``.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,19 +20,11 @@ from pyspark.sql import functions as F
 
 from worthcast.errors import SettingsError
 from worthcast.llm.arrays import Groups, as_lists, changes, flatten, look_up
-from worthcast.llm.blocks import (
-    answers_in_order,
-    each_block,
-    packets,
-    partition_count,
-    reply_rows,
-    store_blocks,
-    unpack,
-)
+from worthcast.llm.blocks import answers_in_order, partition_count, reply_rows, store_blocks, unpack
 from worthcast.llm.dataflow import keyed_texts, store, total
+from worthcast.llm.routes import Keys, Route
 from worthcast.llm.words import Words, window_hashes
 
-_NGRAMS = "partition int, block bigint, ngrams array<bigint>, counts array<int>"
 _COUNT_TABLE = "partition int, ngrams array<bigint>, counts array<bigint>"
 _MATCHES = "partition int, block bigint, answers array<bigint>"
 _SCORES = "doc_id bigint, n_words bigint, n_backed_off bigint, n_unseen bigint, log10_score double"
@@ -50,7 +42,7 @@ class NgramCounts:
 def count_ngrams(corpus: DataFrame, order: int = 3) -> NgramCounts:
     """Count every n-gram of up to ``order`` words in all texts. Repeated rows count each time."""
     stored, n_words, partitions = _prepare(corpus)
-    tables = {n: store(_count_table(_explode(stored, n, partitions))) for n in _orders(order)}
+    tables = {n: store(_count_table(_explode(stored, n_words, n, partitions).packets)) for n in _orders(order)}
     return NgramCounts(tables, partitions, n_words)
 
 
@@ -61,8 +53,11 @@ def score_documents(documents: DataFrame, counts: NgramCounts, backoff: float =
     ``log10_score`` (the sum over all words) and ``perplexity``. Other columns are not read. Null ids and repeated rows
     are scored like any other. A null or empty text has no words, a score of 0 and a null perplexity.
     """
-    stored = store_blocks(keyed_texts(documents).drop("text_hash"))
-    matches = [_join(_explode(stored, n, counts.partitions), table, n) for n, table in counts.tables.items()]
+    stored, n_words, _ = _prepare(documents)
+    matches = []
+    for n, table in counts.tables.items():
+        route = _explode(stored, n_words, n, counts.partitions)
+        matches.append(_stored_matches(route, _join(route.packets, table), n))
     return _sum_per_document(stored, matches, counts.n_words, backoff, leave_out=False)
 
 
@@ -75,9 +70,10 @@ def score_against_others(documents: DataFrame, order: int = 3, backoff: float =
     stored, n_words, partitions = _prepare(documents)
     matches = []
     for n in _orders(order):
+        route = _explode(stored, n_words, n, partitions)
         # One shuffle feeds both sides. An n-gram seen once is unknown to all other rows, so the table needs no entry.
-        ngrams = _explode(stored, n, partitions).repartition("partition")
-        matches.append(_join(ngrams, _count_table(ngrams, least=2), n))
+        ngrams = route.packets.repartition("partition")
+        matches.append(_stored_matches(route, _join(ngrams, _count_table(ngrams, least=2)), n))
     return _sum_per_document(stored, matches, n_words, backoff, leave_out=True)
 
 
@@ -94,23 +90,21 @@ def _prepare(corpus: DataFrame) -> tuple[DataFrame, int, int]:
     return stored, n_words, partition_count(corpus.sparkSession, n_words)
 
 
-def _explode(stored: DataFrame, n: int, partitions: int) -> DataFrame:
-    """Every block's distinct n-grams with their counts there, by hash partition."""
+def _explode(stored: DataFrame, n_words: int, n: int, partitions: int) -> Route:
+    """Every block's distinct n-grams with their counts there, on the way to their hash partitions."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in each_block(batches):
-            words = Words(rows["text"], lower=True)
-            ngrams = np.sort(window_hashes(words.hashes(), n)[words.window_starts(n)])
-            firsts = np.flatnonzero(changes(ngrams))
-            counts = np.diff(firsts, append=len(ngrams)).astype(np.int32)
-            yield packets(block, ngrams[firsts], partitions, ngrams=ngrams[firsts], counts=counts)
+    def counted(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+        words = Words(rows["text"], lower=True)
+        ngrams = np.sort(window_hashes(words.hashes(), n)[words.window_starts(n)])
+        firsts = np.flatnonzero(changes(ngrams))
+        return {"hashes": ngrams[firsts], "counts": np.diff(firsts, append=len(ngrams)).astype(np.int32)}
 
-    return stored.mapInArrow(explode, _NGRAMS)
+    return Route(stored, n_words, Keys(counted, {"hashes": "bigint", "counts": "int"}, {"counts": np.add}), partitions)
 
 
 def _count_table(ngrams: DataFrame, least: int = 1) -> DataFrame:
     def add_up(received: pa.Table) -> pa.Table:
-        keys = flatten(received["ngrams"]).view(np.uint64)
+        keys = flatten(received["hashes"]).view(np.uint64)
         groups = Groups(keys)
         counts = groups.reduce(np.add, flatten(received["counts"]).astype(np.int64))
         keys, counts = keys[groups.firsts[counts >= least]], counts[counts >= least]
@@ -121,18 +115,21 @@ def _count_table(ngrams: DataFrame, least: int = 1) -> DataFrame:
     return ngrams.groupBy("partition").applyInArrow(add_up, _COUNT_TABLE)
 
 
-def _join(ngrams: DataFrame, table: DataFrame, n: int) -> DataFrame:
+def _join(ngrams: DataFrame, table: DataFrame) -> DataFrame:
     """Left-join n-grams with their count table, partition by partition. An unknown n-gram gets 0."""
 
     def match(received: pa.Table, known: pa.Table) -> pa.Table:
-        wanted = flatten(received["ngrams"]).view(np.uint64)
+        wanted = flatten(received["hashes"]).view(np.uint64)
         found, places = look_up(flatten(known["ngrams"]).view(np.uint64), wanted)
         counts = np.zeros(len(wanted), np.int64)
         counts[found] = flatten(known["counts"])[places]
-        return reply_rows(received, "ngrams", counts)
+        return reply_rows(received, "hashes", counts)
+
+    return ngrams.groupBy("partition").cogroup(table.groupBy("partition")).applyInArrow(match, _MATCHES)
+
 
-    joined = ngrams.groupBy("partition").cogroup(table.groupBy("partition")).applyInArrow(match, _MATCHES)
-    return store(joined.withColumn("n", F.lit(n)))
+def _stored_matches(route: Route, joined: DataFrame, n: int) -> DataFrame:
+    return store(route.back(joined).withColumn("n", F.lit(n)))
 
 
 def _sum_per_document(

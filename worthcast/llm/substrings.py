@@ -5,7 +5,6 @@ windows of one length, keeps just the passages made of shared ones, and hands th
 until no passage survives. Only the first level reads the whole corpus.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,16 +16,7 @@ from pyspark.sql import functions as F
 
 from worthcast.errors import SettingsError
 from worthcast.llm.arrays import Groups, as_lists, changes, flatten
-from worthcast.llm.blocks import (
-    answers_in_order,
-    each_block,
-    pack,
-    packets,
-    partition_count,
-    reply_rows,
-    store_blocks,
-    unpack,
-)
+from worthcast.llm.blocks import answers_in_order, pack, partition_count, reply_rows, store_blocks, unpack
 from worthcast.llm.dataflow import (
     attach,
     broadcast_if_measured_small,
@@ -36,13 +26,12 @@ from worthcast.llm.dataflow import (
     store,
     total,
 )
+from worthcast.llm.routes import Keys, Route
 from worthcast.llm.words import Words, window_hashes
 
 # Long windows rarely repeat within a block, so larger blocks would cost memory without saving any shuffle.
 _BLOCK_BYTES = 2_300_000
 _ALONE, _FIRST, _LATER = np.arange(3, dtype=np.int8)
-_PACKETS = "partition int, block bigint, short array<int>"
-_FULL_PACKETS = f"{_PACKETS}, check array<bigint>, first_doc array<bigint>"
 _REPLIES = "partition int, block bigint, answers array<tinyint>"
 _NARROWED = """
     block bigint, rows binary, n_words bigint,
@@ -91,9 +80,8 @@ def find_repeats(documents: DataFrame, window: int = 50, *, longest: int | None
     length, words, found = (window + 1) // 2, total(candidates, "n_words"), []
     while not found or (words and (longest is None or length <= longest)):
         reported = length >= window
-        partitions = partition_count(documents.sparkSession, words)
-        level = _Level(length, 2 * length if reported else window, reported, partitions)
-        narrowed = store(level.narrow(candidates))
+        level = _Level(length, 2 * length if reported else window, reported)
+        narrowed = store(level.narrow(candidates, words))
         if reported:
             found.append(narrowed.select(F.inline("repeats"), F.lit(length).alias("length")))
         candidates = narrowed.where("n_words > 0")
@@ -108,14 +96,20 @@ class _Level:
     length: int
     next_length: int
     reported: bool
-    partitions: int
 
-    def narrow(self, candidates: DataFrame) -> DataFrame:
+    def narrow(self, candidates: DataFrame, n_words: int) -> DataFrame:
         """The blocks reduced to the passages worth extending, each with the repeats found in it."""
-        candidates = candidates.select("block", "rows")
-        sent = candidates.mapInArrow(self._send, _FULL_PACKETS if self.reported else _PACKETS)
-        replies = sent.groupBy("partition").applyInArrow(lambda received: self._judge(received), _REPLIES)
-        paired = candidates.groupBy("block").cogroup(replies.groupBy("block"))
+        if self.reported:
+            types, folds = {"short": "int", "check": "bigint", "first_doc": "bigint"}, {"first_doc": np.minimum}
+        else:
+            types, folds = {"short": "int"}, {}
+        partitions = partition_count(candidates.sparkSession, n_words)
+        route = Route(candidates, n_words, Keys(self._distinct_windows, types, folds), partitions)
+        judged = route.packets.groupBy("partition").applyInArrow(
+            lambda received: reply_rows(received, "short", self._judge(received)), _REPLIES
+        )
+        replies = route.back(judged, lambda received, answers: np.maximum(answers, self._judge(received)))
+        paired = candidates.select("block", "rows").groupBy("block").cogroup(replies.groupBy("block"))
         return paired.applyInArrow(lambda block, answers: self._keep_shared(block, answers), _NARROWED)
 
     def _windows(self, passages: pa.RecordBatch):
@@ -125,25 +119,25 @@ class _Level:
         checks = window_hashes(word_hashes, self.length, seed=1)[starts] if self.reported else None
         return words, starts, passages["doc_id"].to_numpy()[words.owners[starts]], hashes, checks
 
-    def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, passages in each_block(batches):
-            _, _, doc_ids, hashes, checks = self._windows(passages)
-            groups = Groups(hashes, checks)
-            columns = {"short": hashes[groups.firsts].astype(np.uint32)}
-            if self.reported:
-                columns |= {"check": checks[groups.firsts], "first_doc": groups.reduce(np.minimum, doc_ids)}
-            yield packets(block, hashes[groups.firsts], self.partitions, **columns)
+    def _distinct_windows(self, passages: pa.RecordBatch) -> dict[str, np.ndarray]:
+        _, _, doc_ids, hashes, checks = self._windows(passages)
+        groups = Groups(hashes, checks)
+        distinct = hashes[groups.firsts]
+        arrays = {"hashes": distinct, "short": distinct.astype(np.uint32)}
+        if self.reported:
+            arrays |= {"check": checks[groups.firsts], "first_doc": groups.reduce(np.minimum, doc_ids)}
+        return arrays
 
-    def _judge(self, received: pa.Table) -> pa.Table:
+    def _judge(self, received: pa.Table) -> np.ndarray:
         """Tell each block whether another one has the window too, and whether in an earlier document."""
         short = flatten(received["short"])
         if not self.reported:
             groups = Groups(short.astype(np.uint64) << 32)
-            return reply_rows(received, "short", np.where(groups.sizes > 1, _FIRST, _ALONE)[groups.of])
+            return np.where(groups.sizes > 1, _FIRST, _ALONE)[groups.of]
         groups, doc_ids = Groups(flatten(received["check"]).view(np.uint64), short), flatten(received["first_doc"])
         answers = np.where(groups.sizes > 1, _FIRST, _ALONE)[groups.of]
         answers[groups.reduce(np.minimum, doc_ids)[groups.of] < doc_ids] = _LATER
-        return reply_rows(received, "short", answers)
+        return answers
 
     def _keep_shared(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         return_free_memory()
