@@ -75,13 +75,14 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 def attach(documents: DataFrame, findings: DataFrame, added: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Add columns made from the one row of ``findings`` that has a document's ``doc_id`` and ``text_hash``.
 
-    ``added`` gets that row as a struct, which is null for a document without findings.
+    ``added`` gets that row as a struct, which is null for a document without findings. Texts are hashed before the
+    join, so even if it shuffles, they travel only when something after it reads them.
     """
-    name = spare_name(documents, "found")
-    found = F.col(name)
-    same = F.col("doc_id").eqNullSafe(found.doc_id) & (F.xxhash64(F.col("text").cast("string")) == found.text_hash)
-    joined = documents.join(findings.select(F.struct("*").alias(name)), same, "left")
-    return joined.withColumns(dict(added(found))).drop(name)
+    name, own_hash = spare_name(documents, "found"), spare_name(documents, "text_hash")
+    found, hashed = F.col(name), documents.withColumn(own_hash, F.xxhash64(F.col("text").cast("string")))
+    same = F.col("doc_id").eqNullSafe(found.doc_id) & (F.col(own_hash) == found.text_hash)
+    joined = hashed.join(findings.select(F.struct("*").alias(name)), same, "left")
+    return joined.withColumns(dict(added(found))).drop(name, own_hash)
 
 
 def byte_sizes(values: pa.Array) -> np.ndarray:

@@ -55,13 +55,13 @@ def mark_contamination(
 
     def marks(found: Column) -> dict[str, Column]:
         return {
-            "n_words": F.coalesce(F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]+")), F.lit(0)).cast("bigint"),
             "n_hit": F.coalesce(F.array_size(found.hits), F.lit(0)).cast("bigint"),
             "item_ids": F.coalesce(found.item_ids, F.array()),
             "contaminated": rule.applies(found),
         }
 
-    return attach(documents, _findings(documents, benchmark, rule.window), marks)
+    n_words = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]+")), F.lit(0)).cast("bigint")
+    return attach(documents.withColumn("n_words", n_words), _findings(documents, benchmark, rule.window), marks)
 
 
 def drop_contaminated(
