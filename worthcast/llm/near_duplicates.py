@@ -94,15 +94,15 @@ def mark_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class, one with its smallest id, and every row without words, all unchanged."""
-    classes, name = broadcast_if_measured_small(_classes(documents, similarity)), spare_name(documents, "copies")
-
-    def surviving_copies(found: Column) -> dict[str, Column]:
-        survives = found.doc_id.eqNullSafe(found.survivor.doc_id) & (found.text_hash == found.survivor.text_hash)
-        return {name: F.when(found.isNull(), 1).when(survives, found.copies).otherwise(0)}
-
-    counted = attach(documents, classes, surviving_copies)
+    survivor, name = F.col("survivor"), spare_name(documents, "copies")
+    survives = F.col("doc_id").eqNullSafe(survivor.doc_id) & (F.col("text_hash") == survivor.text_hash)
+    surviving_copies = F.when(survives, F.col("copies")).otherwise(0).alias("copies")
+    # Most rows simply stay, so only the others are joined back.
+    others = _classes(documents, similarity).select("doc_id", "text_hash", surviving_copies).where("copies <> 1")
+    findings = broadcast_if_measured_small(others)
+    counted = attach(documents, findings, lambda found: {name: F.coalesce(found.copies, F.lit(1))})
     single = counted.where(F.col(name) == 1)
-    if classes.where("copies > 1").isEmpty():
+    if others.where("copies > 1").isEmpty():
         return single.drop(name)
     return single.union(counted.where(F.col(name) > 1).dropDuplicates(["doc_id", "text"])).drop(name)
 
