@@ -73,10 +73,14 @@ def test_a_correction_stands_for_its_whole_invoice_and_rewrites_no_file(spark, s
     assert history.summarize_history(store).select("history_lines", "feed_lines").collect() == [(2, 1)]
 
 
-def test_every_feed_line_is_stored_also_after_corrections(spark, awkward_dir, settings):
-    upkeep.apply_invoice_corrections(spark, awkward_dir, settings)
-    months = upkeep.merge_feed_into_history(spark, awkward_dir, settings)
-    assert_matches_sql(months, "merge_feed_into_history", awkward_dir)
+@pytest.mark.parametrize("shop", ["awkward_dir", "large_dir"])
+def test_every_feed_line_is_stored_also_after_corrections(spark, request, settings, shop):
+    data_dir = request.getfixturevalue(shop)
+    upkeep.apply_invoice_corrections(spark, data_dir, settings)
+    months = upkeep.merge_feed_into_history(spark, data_dir, settings)
+    assert_matches_sql(months, "merge_feed_into_history", data_dir)
+    sent = read_table(spark, data_dir, "invoice_feed").select("line_id").distinct().count()
+    assert sum(month["feed_lines"] for month in months.collect()) == sent
 
 
 def test_a_rerun_does_not_open_feed_files_that_were_merged_before(spark, settings, tmp_path):
