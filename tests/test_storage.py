@@ -123,3 +123,9 @@ def test_a_batch_writes_one_file_per_partition_however_many_tasks_it_has(spark,
     _insert(store, [(key, "abc"[key % 3]) for key in range(3000)])
     _add(store, [(key, 1) for key in range(3000)])
     assert [store.read(table).select("_metadata.file_path").distinct().count() for table in (EVENTS, TOTALS)] == [3, 1]
+
+
+def test_a_published_table_keeps_columns_with_dots_and_backticks_in_their_names(spark, tmp_path):
+    rows = spark.sql("SELECT 1 AS part, 2 AS `a.b`, 3 AS `c``d`")
+    stored = publish_table(rows, str(tmp_path / "table"), partition_by=["part"])
+    assert (stored.columns, stored.collect()) == (["part", "a.b", "c`d"], [(1, 2, 3)])

@@ -37,7 +37,8 @@ def released_table(spark: SparkSession, release: Release, name: str = _MAIN_TABL
     if name not in release.notes.get("schemas", {}):
         raise NotPublishedError(f"the latest output in {release.root} is not a table")
     schema = StructType.fromDDL(release.notes["schemas"][name])
-    return spark.read.schema(schema).parquet(release.path(name)).select(schema.names)
+    quoted = [f"`{column.replace('`', '``')}`" for column in schema.names]
+    return spark.read.schema(schema).parquet(release.path(name)).select(quoted)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
