@@ -29,13 +29,20 @@ _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_TABLE_BYTES = range(2**20, 256 * 2**20)
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``. A small one in a few files is dealt out, since work on texts far outweighs its scan.
+def keep_batches_small(spark: SparkSession) -> None:
+    """Keep batches for Python to 8 MB from now on, unless the session has its own limit.
 
-    Unless the session has its own limit, batches for Python are from now on kept to 8 MB. Spark's 64 MB would sit in
-    several buffers per task at once, all outside the executor's heap.
+    Spark's 64 MB would sit in several buffers per task at once, all outside the executor's heap.
     """
     spark.conf.set(_ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, "8m"))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``, in a session set to ``keep_batches_small``.
+
+    A small table in a few files is dealt out, since work on texts far outweighs its scan.
+    """
+    keep_batches_small(spark)
     documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
     is_small = files.size_of(spark, table_path(data_dir, "documents")) in _SMALL_TABLE_BYTES
     return documents.repartition(cores) if is_small and len(documents.inputFiles()) < cores else documents
