@@ -5,17 +5,24 @@ and ``benchmark``. All but the last return the columns they were given. Rows wit
 through every stage and end with no tokens; an empty table stays empty.
 """
 
+import argparse
+import sys
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worthcast.errors import SettingsError, WorthcastError
 from worthcast.llm.bpe import encode_documents
 from worthcast.llm.decontamination import drop_contaminated
 from worthcast.llm.near_duplicates import Similarity, drop_near_duplicates
-from worthcast.llm.queries import read_documents, toxicity_model
+from worthcast.llm.queries import keep_batches_small, read_documents, toxicity_model
 from worthcast.llm.substrings import remove_repeated_passages
 from worthcast.llm.toxicity import drop_toxic
-from worthcast.session import fresh_folder
+from worthcast.session import build_session, fresh_folder
 from worthcast.sources.tables import read_table
+from worthcast.storage.sinks import publish_table, read_published
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +66,51 @@ STAGES = [
     ("decontamination", without_benchmark_leaks),
     ("bpe", as_token_ids),
 ]
+STAGE_NAMES = [name for name, _ in STAGES]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is written to the shared folder and read from there."""
-    docs, folder = read_documents(spark, sf_dir), fresh_folder(spark)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return run_stages(spark, sf_dir, fresh_folder(spark))[STAGE_NAMES[-1]]
+
+
+def run_stages(
+    spark: SparkSession, data_dir: str, output_dir: str, from_stage: str = STAGE_NAMES[0]
+) -> dict[str, DataFrame]:
+    """Apply ``from_stage`` and all later stages, and return each one's result as stored under ``output_dir/<stage>``.
+
+    A stage's result appears whole or not at all, and overwrites nothing. To go on after a stop, or after only the
+    benchmark has changed, name a later ``from_stage``: it starts from the last complete result of the stage before it.
+    """
+    if from_stage not in STAGE_NAMES:
+        raise SettingsError(f"the stages are {', '.join(STAGE_NAMES)}")
+    keep_batches_small(spark)
+    if skipped := STAGE_NAMES[: STAGE_NAMES.index(from_stage)]:
+        docs = read_published(spark, f"{output_dir}/{skipped[-1]}")
+    else:
+        docs = read_documents(spark, data_dir)
+    results = {}
+    for name, stage in STAGES[len(skipped) :]:
+        docs = results[name] = publish_table(stage(spark, docs, data_dir), f"{output_dir}/{name}")
+    return results
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run the stages from the command line, print how many documents each one kept, and return the exit status."""
+    parser = argparse.ArgumentParser(description="Clean a text corpus and encode it as token ids.")
+    parser.add_argument("--input", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder that gets a subfolder per stage")
+    parser.add_argument("--from-stage", choices=STAGE_NAMES, default=STAGE_NAMES[0], help="reuse the stages before it")
+    options = parser.parse_args(arguments)
+    try:
+        results = run_stages(spark or build_session(), options.input, options.output, options.from_stage)
+    except (WorthcastError, AnalysisException) as error:
+        print(f"corpus_pipeline: {error}", file=sys.stderr)
+        return 1
+    for name, kept in results.items():
+        print(f"{name}: {kept.count()} documents")
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
