@@ -25,3 +25,13 @@ def test_a_report_without_texts_is_joined_without_shuffling_them(spark, small_di
     assert shuffled
     assert [columns for columns in shuffled if re.search(r"\btext#", columns)] == []
     assert_agrees_with_sql(report, name, small_dir)
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_passages_are_cut_with_one_shuffle_of_the_texts(spark, small_dir, capsys):
+    report = queries.repeated_passages(spark, small_dir)
+    report.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\btext#", plan)) == 1
+    assert_agrees_with_sql(report, "repeated_passages", small_dir)

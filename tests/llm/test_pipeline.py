@@ -5,6 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.support import BENCHMARK, ODD_ROWS, bag, documents, edited, library_ids, prose
 from tests.support import write_part
+from worthcast.storage.sinks import publish_table, read_published
 
 # The insult is made up for the test.
 ABUSE = " grumblefool" * 4
@@ -54,3 +55,18 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, tmp
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
     assert (result.columns, result.collect()) == (["doc_id", "n_tokens", "token_ids", "decoded"], [])
+
+
+def test_a_restart_goes_on_from_the_stored_result_of_the_stage_before(spark, tmp_path, capsys):
+    folder, output = write_tables(spark, tmp_path, []), str(tmp_path / "out")
+    publish_table(documents(spark, PLANTED[-2:]), f"{output}/repeated_passages")
+    assert corpus_pipeline.main(["--input", folder, "--output", output, "--from-stage", "decontamination"], spark) == 0
+    assert capsys.readouterr().out == "decontamination: 1 documents\nbpe: 1 documents\n"
+    encoded = read_published(spark, f"{output}/bpe")
+    assert bag(encoded, "doc_id", "token_ids") == Counter([(8, *library_ids([PLANTED[-1][1]]))])
+
+
+def test_a_restart_without_that_result_fails_with_a_message(spark, tmp_path, capsys):
+    arguments = ["--input", str(tmp_path), "--output", str(tmp_path / "out"), "--from-stage", "bpe"]
+    assert corpus_pipeline.main(arguments, spark) == 1
+    assert "no complete table" in capsys.readouterr().err
