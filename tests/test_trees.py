@@ -13,9 +13,9 @@ from worthcast.errors import InputError, NotPublishedError
 from worthcast.execution import materialize, small_table
 from worthcast.models.explanations import permutation_errors, shapley_effects
 from worthcast.models.holdout import held_out_rows, number_holdout, training_rows
-from worthcast.models.layout import default_partitions
+from worthcast.models.layout import default_partitions, forest_partitions
 from worthcast.models.saved import load_forest, save_forest
-from worthcast.models.trees import fit_forest, predict, rank_features, tree_samples
+from worthcast.models.trees import fit_forest, grow_forest, predict, rank_features, tree_samples
 from worthcast.models.tuning import best_candidate
 from worthcast.operators.features import FEATURES, LABEL
 from worthcast.plans import ensembles
@@ -65,6 +65,22 @@ def test_the_partitions_of_a_fit_follow_the_setting_or_else_the_customers(plante
     assert [default_partitions(size) for size in (1, 12_000, 10**6, 10**9)] == [1, 8, 71, 2237]
 
 
+def test_a_large_fit_keeps_similar_customers_together_whatever_their_order(spark):
+    features = {name: F.pmod(F.xxhash64("id", F.lit(name)), 1000) for name in FEATURES}
+    label = sum(features.values()) / 500
+    many = spark.range(48_000).withColumns({"customer_id": F.col("id"), **features, LABEL: label})
+    settings = Settings(trees=1, max_depth=7)
+    samples, again = (tree_samples(rows, settings) for rows in (many, many.repartition(7)))
+    placed = samples.rows.withColumn("part", F.spark_partition_id())
+    assert placed.toArrow().equals(again.rows.withColumn("part", F.spark_partition_id()).toArrow())
+    assert_same_rows(placed.groupBy("part").agg(F.count_distinct("customer_id")), [(part, 4000) for part in range(12)])
+
+    packer, trees, _ = grow_forest(samples, settings).stages
+    reached = trees.setLeafCol("leaf").transform(packer.transform(placed)).groupBy("leaf")
+    assert fmean(parts for _, parts in reached.agg(F.count_distinct("part")).collect()) < 6
+    assert [forest_partitions(size) for size in (1, 12_000, 10**6, 10**7, 10**9)] == [1, 8, 12, 67, 2237]
+
+
 def test_little_memory_gives_the_same_forest(planted, monkeypatch):
     settings = Settings(trees=3, max_depth=3)
     roomy = fit_forest(planted, settings)

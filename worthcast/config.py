@@ -37,7 +37,7 @@ class Settings:
     max_bins: int = _setting(32, "split candidates per feature")
     min_leaf: int = _setting(1, "fewest customers in a leaf of the forest")
     fit_partitions: int | None = _setting(
-        None, "tasks that share the training of trees; if unset, it grows with the square root of the customers"
+        None, "tasks that share the training of trees; if unset, it grows with the number of customers"
     )
     strict_tiers: bool | None = _setting(
         None, "fail on equal quartiles instead of leaving tiers empty; if unset, only for linear scores"

@@ -1,14 +1,26 @@
 """Making MLlib fits repeatable. MLlib draws its samples partition by partition, so a seed alone is not enough."""
 
 import math
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from worthcast.execution import materialize
+from worthcast.operators.ordering import number_rows
+from worthcast.operators.quantiles import as_series, edges_below, quantiles
 
 # Every partition sends statistics for every tree node, so the count and the size of partitions grow together.
 _CUSTOMERS_PER_PARTITION_SQUARED = 200
 
+# A forest has some 100,000 nodes. Beyond a few partitions, each needs this many customers to be worth its statistics.
+_FEW_PARTITIONS = 12
+_CUSTOMERS_PER_FOREST_PARTITION = 150_000
+
+# Customers count as alike if they fall in the same eighth of every feature.
+_GRADE_BITS = 3
+
 
 def default_partitions(customers: int) -> int:
     """8 partitions for twelve thousand customers, 71 for a million and 2,237 for a billion."""
@@ -18,3 +30,34 @@ def default_partitions(customers: int) -> int:
 def fixed_layout(customers: DataFrame, partitions: int) -> DataFrame:
     """Store customers in partitions and an order that depend on their ids only, not on the input or the cluster."""
     return materialize(customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))
+
+
+def forest_partitions(customers: int) -> int:
+    """8 partitions for twelve thousand customers, 12 for a million, 67 for ten million and 2,237 for a billion."""
+    worthwhile = max(_FEW_PARTITIONS, math.ceil(customers / _CUSTOMERS_PER_FOREST_PARTITION))
+    return min(default_partitions(customers), worthwhile)
+
+
+def forest_layout(customers: DataFrame, size: int, features: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Store ``size`` customers for a forest: by likeness, unless they are too few to repay the sorting."""
+    partitions = partitions or forest_partitions(size)
+    if default_partitions(size) <= _FEW_PARTITIONS:
+        return fixed_layout(customers, partitions)
+    return _layout_by_likeness(customers, features, partitions)
+
+
+def _layout_by_likeness(customers: DataFrame, features: Sequence[str], partitions: int) -> DataFrame:
+    """Store customers in equal stretches of the Z-order of their features, whatever the input's order or the cluster.
+
+    Similar customers take the same branches. A partition thus reaches few of a tree's nodes, and the statistics that
+    it sends for all the others are zeros, which compress to almost nothing.
+    """
+    edges = quantiles(as_series(customers, features), [grade / 2**_GRADE_BITS for grade in range(1, 2**_GRADE_BITS)])
+    graded = customers.withColumns({f"_grade_{name}": edges_below(F.col(name), edges[name]) for name in features})
+    cell = F.lit(0).cast("bigint")
+    for bit, name in product(reversed(range(_GRADE_BITS)), features):
+        cell = cell * 2 + F.bit_get(f"_grade_{name}", F.lit(bit))
+    numbered = number_rows(graded.select(*customers.columns, cell.alias("_cell")), ["_cell", "customer_id"])
+    stretch = F.expr(f"int((position - 1) * {partitions} div positions)")
+    dealt = numbered.repartitionById(partitions, stretch).sortWithinPartitions("position")
+    return materialize(dealt.select(customers.columns))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from worthcast.config import DEFAULTS, Settings
 from worthcast.execution import small_table, spread
 from worthcast.models.holdout import require_customers
-from worthcast.models.layout import default_partitions, fixed_layout
+from worthcast.models.layout import default_partitions, fixed_layout, forest_layout
 from worthcast.models.linear import in_currency
 from worthcast.operators.features import FEATURES, LABEL
 from worthcast.session import task_memory_mb
@@ -40,18 +40,22 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR)
 
 
-def tree_samples(training: DataFrame, settings: Settings = DEFAULTS) -> TreeSamples:
+def tree_samples(training: DataFrame, settings: Settings = DEFAULTS, *, boosted: bool = False) -> TreeSamples:
     """The columns that trees learn from, with labels rounded, within their range, to a fine binary grid.
 
     Tasks' sums are merged in whatever order they arrive, and rounding noise would then decide between equally good
     splits. On this grid the sums of squares are exact up to a few hundred thousand customers, so a rerun grows the same
     trees. With more, noise can still break an exact tie in the nodes near the root.
+
+    ``boosted`` trees are shallow and grow one at a time, so they do without the layout that a forest needs.
     """
     size, lowest, highest = training.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
     require_customers(size)
     label = F.least(F.greatest(F.rint(F.col(LABEL) / _LABEL_STEP) * _LABEL_STEP, F.lit(lowest)), F.lit(highest))
     rows = training.select("customer_id", *FEATURES, label.alias(LABEL))
-    return TreeSamples(fixed_layout(rows, settings.fit_partitions or default_partitions(size)), lowest, highest)
+    if boosted:
+        return TreeSamples(fixed_layout(rows, settings.fit_partitions or default_partitions(size)), lowest, highest)
+    return TreeSamples(forest_layout(rows, size, FEATURES, settings.fit_partitions), lowest, highest)
 
 
 def fit_forest(training: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel:
@@ -99,7 +103,7 @@ def fit_boosted_trees(
         stepSize=0.1,
         seed=settings.seed,
     )
-    return Pipeline(stages=[assembler(), regressor]).fit(tree_samples(training, settings).rows)
+    return Pipeline(stages=[assembler(), regressor]).fit(tree_samples(training, settings, boosted=True).rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
