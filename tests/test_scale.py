@@ -14,6 +14,7 @@ from worthcast import execution
 from worthcast.errors import SettingsError
 from worthcast.operators.baskets import frequent_pairs
 from worthcast.operators.cleaning import clean_lines
+from worthcast.operators.revenue import cube_by_month_and_country
 from worthcast.plans import baseline, customers, loyalty, sales, segmentation
 from worthcast.session import SHARED_FOLDER_SETTING, shared_folder, task_memory_mb
 
@@ -56,6 +57,24 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(sales.top_customers_by_country(spark, small_dir)))
 
 
+def test_the_cube_counts_exactly_without_copying_invoices_into_its_totals(spark, plan_of):
+    places = [("2023-01-10", "y"), ("2023-02-10", "x"), ("2023-02-11", " X"), ("2023-02-10", "y")]
+    rows = [line(when=when, country=country) for when, country in places] + [line(2, "2023-02-10", country="y")]
+    cube = cube_by_month_and_country(clean_lines(lines_table(spark, rows)))
+    copied = re.findall(r"\) Generate.*\nInput (.*)", plan_of(cube))
+    assert copied and not re.search("customer_id|invoice_no", "".join(copied))
+    assert sorted(cube.select("invoice_month", "country", "line_count", "customers", "invoices").collect()) == [
+        ("2023-01", "ALL", 1, 1, 1),
+        ("2023-01", "y", 1, 1, 1),
+        ("2023-02", "ALL", 4, 2, 2),
+        ("2023-02", "x", 2, 1, 1),
+        ("2023-02", "y", 2, 2, 2),
+        ("ALL", "ALL", 5, 2, 2),
+        ("ALL", "x", 2, 1, 1),
+        ("ALL", "y", 3, 2, 2),
+    ]
+
+
 @pytest.mark.parametrize("job", [sales.match_cancellations, sales.cross_sell_offers])
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 0)

@@ -1,16 +1,20 @@
 """Revenue by invoice, customer, month and country."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthcast.functions.dates import month_label, month_number, month_start
-from worthcast.functions.money import percent, ratio
+from worthcast.functions.money import percent, ratio, total
 from worthcast.functions.text import market
 from worthcast.operators.cleaning import dated
 from worthcast.operators.ordering import number_rows, top_per_group
 
 ALL = "ALL"
 
+_CUBE_AXES = ("month", "country")
+# The axes that each level of the cube keeps. Levels that can share a sort are neighbours.
+_CUBE_LEVELS = (_CUBE_AXES, ("month",), (), ("country",))
+
 # 2**14 registers: at most 16 kB per sketch, with a standard error below one percent.
 _SKETCH_LOG_SIZE = 14
 
@@ -78,28 +82,50 @@ def top_customers(clean: DataFrame, limit: int = 10) -> DataFrame:
 def cube_by_month_and_country(clean: DataFrame) -> DataFrame:
     """Revenue, exact buyer and invoice counts and order value by month and country, with ``ALL`` for totals.
 
-    Lines shrink to invoices before the cube multiplies them. Dropping the invoice and then the customer from the
-    key gives both distinct counts without multiplying the rows again.
+    Every figure is first reduced to numbers per month and country that may be added up. Only those few rows are
+    copied into the totals, never a row per invoice or customer.
     """
-    sums = [F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue")]
-    cell = ["invoice_month", "country"]
-    invoices = clean.groupBy(
-        "customer_id", "invoice_no", month_start(F.col("invoice_date")).alias("month"), "country"
-    ).agg(F.count("*").alias("line_count"), F.sum("revenue").alias("revenue"))
+    lines = clean.withColumns({"month": month_start(F.col("invoice_date")), "country": market(F.col("country"))})
+    sums = lines.groupBy(*_CUBE_AXES).agg(F.count("*").alias("line_count"), F.sum("revenue").alias("revenue"))
+    customers = _first_appearances(lines, ["customer_id"], "customers")
+    invoices = _first_appearances(lines.where("invoice_no IS NOT NULL"), ["customer_id", "invoice_no"], "invoices")
+    level = F.col("level")
+
+    def label(axis: str, text: Column) -> Column:
+        return F.when(F.lit([axis in kept for kept in _CUBE_LEVELS])[level], text).otherwise(ALL)
+
     return (
-        invoices.repartition("customer_id", "invoice_no")
-        .withColumn("invoice_month", F.explode(F.array(month_label(F.col("month")), F.lit(ALL))))
-        .withColumn("country", F.explode(F.array(market(F.col("country")), F.lit(ALL))))
-        .groupBy(*cell, "customer_id", "invoice_no")
-        .agg(*sums)
-        .groupBy(*cell, "customer_id")
-        .agg(*sums, F.count("invoice_no").alias("invoices"))
-        .groupBy(*cell)
-        .agg(*sums, F.count("*").alias("customers"), F.sum("invoices").alias("invoices"))
+        sums.unionByName(customers, allowMissingColumns=True)
+        .unionByName(invoices, allowMissingColumns=True)
+        .withColumn("level", F.explode(F.lit(list(range(len(_CUBE_LEVELS))))))
+        .groupBy(
+            label("month", month_label(F.col("month"))).alias("invoice_month"),
+            label("country", F.col("country")).alias("country"),
+        )
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("revenue").alias("revenue"),
+            total(F.col("customers")[level]).alias("customers"),
+            total(F.col("invoices")[level]).alias("invoices"),
+        )
         .withColumn("order_value", ratio(F.col("revenue"), F.col("invoices")))
     )
 
 
+def _first_appearances(lines: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Per month and country, a count for each of ``_CUBE_LEVELS``, whose sum over a total is its distinct keys.
+
+    Of the months and countries that make up a total, a key counts only in the first in which it appears.
+    """
+    marked = lines.select(*key, *_CUBE_AXES).distinct().repartition(*key)
+    for level, kept in enumerate(_CUBE_LEVELS):
+        merged = [axis for axis in _CUBE_AXES if axis not in kept]
+        place = F.row_number().over(Window.partitionBy(*key, *kept).orderBy(*merged)) if merged else F.lit(1)
+        marked = marked.withColumn(f"is_first_{level}", place == 1)
+    counts = [F.count_if(f"is_first_{level}") for level in range(len(_CUBE_LEVELS))]
+    return marked.groupBy(*_CUBE_AXES).agg(F.array(*counts).alias(name))
+
+
 def sketch_buyers(clean: DataFrame) -> DataFrame:
     """Per country and month, the line count and a mergeable HyperLogLog sketch of the buyers."""
     return (
