@@ -1,7 +1,9 @@
 """The forest and the boosted trees: what they learn, how repeatably, and how their scores are explained."""
 
+import re
 from itertools import permutations, product
 from statistics import fmean
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -145,6 +147,27 @@ def test_effects_are_the_mean_gain_over_all_orders_of_the_features(spark, plante
         assert effects["effect_log"][customer, name] == pytest.approx(expected, abs=1e-9)
 
 
+def test_customers_that_the_trees_cannot_tell_apart_cost_no_further_scores(planted, forest):
+    def scored_rows(customers) -> int:
+        with mock.patch("worthcast.models.explanations.predict", wraps=predict) as scoring:
+            assert shapley_effects(forest, customers, planted).count() == len(FEATURES) * customers.count()
+        return sum(call.args[1].count() for call in scoring.call_args_list)
+
+    few, twin = planted.where("customer_id < 20"), F.col("twin")
+    nudged = {"customer_id": F.col("customer_id") + 20 * twin, "aov": F.col("aov") + twin * 1e-9}
+    assert scored_rows(few.withColumn("twin", F.explode(F.lit([0, 1, 2]))).withColumns(nudged)) == scored_rows(few)
+
+
+def test_values_on_and_beside_a_split_point_are_explained_with_their_own_score(spark, planted, forest):
+    points = {float(text) for text in re.findall(r"feature 2 <= (\S+)\)", forest.stages[1].toDebugString)}
+    spends = [float(np.nextafter(point, towards)) for point in points for towards in (-np.inf, point, np.inf)]
+    rows = [(customer, 10.0, 1.0, spend, 10.0, 10.0) for customer, spend in enumerate(spends)]
+    customers = small_table(spark, rows, f"customer_id long, {_FEATURE_SCHEMA}")
+    explained = frame(shapley_effects(forest, customers, planted).where("feature = 'monetary_value'"))
+    assert list(explained["feature_value"]) == spends
+    assert explained["predicted_clv"].equals(frame(predict(forest, customers))["predicted_clv"])
+
+
 def test_effects_add_up_to_each_customers_score(spark, small_dir):
     effects = frame(ensembles.explain_forest_scores(spark, small_dir, SMALL_FOREST), ["customer_id", "effect_rank"])
     scores = frame(ensembles.predict_forest(spark, small_dir, SMALL_FOREST))["predicted_clv"]

@@ -1,6 +1,7 @@
 """What a model's scores owe to each feature, overall and customer by customer."""
 
 import math
+import re
 from collections import defaultdict
 from statistics import mean
 
@@ -22,6 +23,9 @@ _EXACT = "decimal(38,18)"
 _BLENDS = list(range(2 ** len(FEATURES)))
 _ALL_TYPICAL, _ALL_OWN = _BLENDS[0], _BLENDS[-1]
 
+_PROFILE = [f"own_{name}" for name in FEATURES]
+_SPLIT = re.compile(r"\(feature (\d+) <= (\S+)\)")
+
 
 def permutation_errors(model: PipelineModel, held_out: DataFrame, seed: int, repeats: int = 5) -> DataFrame:
     """Per feature, how much the log RMSE grows when its values are permuted among all held-out customers.
@@ -62,21 +66,25 @@ def shapley_effects(model: PipelineModel, customers: DataFrame, training: DataFr
     The typical customer has the median of every feature in ``training``. With five features there are only 32 blends
     of own and typical values, so all are scored, and a feature's Shapley value is a weighted sum of those scores.
 
+    The trees cannot tell apart values between the same two split points. Customers who agree in that way on every
+    feature share a profile, whose effects are worked out once, and a blend that profiles share is scored once.
+
     One row per customer and feature. ``effect_log`` is that value, and ``effect_clv`` the same share of
     ``predicted_clv - typical_clv``. ``effect_rank`` 1 marks the customer's strongest effect in either direction.
     """
     medians = {name: values[0] for name, values in quantiles(as_series(training, FEATURES), [0.5]).items()}
-
-    def in_blend(number: int, name: str) -> Column:
-        return F.max(F.when(F.col("blend") == number, F.col(name)))
-
-    def effect(bit: int, name: str) -> Column:
-        weight = F.lit([_shapley_weight(number, bit) for number in _BLENDS])[F.col("blend")]
-        value = F.sum(weight * F.col("predicted_log"))
+    points = _split_points(model)
+    profile = [_next_point(F.col(name), points[name]).alias(own) for name, own in zip(FEATURES, _PROFILE, strict=True)]
+    profiled = materialize(spread(customers).select("customer_id", *FEATURES, *profile))
+    typical = {name: min(point for point in points[name] if point >= medians[name]) for name in FEATURES}
+    explained = _profile_effects(model, materialize(profiled.select(_PROFILE).distinct()), typical)
+
+    def effect(name: str) -> Column:
+        value = F.col(f"effect_of_{name}")
         return F.struct(
             (-F.abs(value)).alias("weakness"),
             F.lit(name).alias("feature"),
-            in_blend(_ALL_OWN, name).alias("feature_value"),
+            F.col(name).cast("double").alias("feature_value"),
             F.lit(medians[name]).alias("typical_value"),
             value.alias("effect_log"),
         )
@@ -84,15 +92,8 @@ def shapley_effects(model: PipelineModel, customers: DataFrame, training: DataFr
     gap = F.col("gap_log")
     currency_per_log_unit = (1 + F.col("typical_clv")) * F.coalesce(F.try_divide(F.expm1(gap), gap), F.lit(1))
     return (
-        predict(model, _blended(customers, medians))
-        .groupBy("customer_id")
-        .agg(
-            F.sort_array(F.array(*[effect(bit, name) for bit, name in enumerate(FEATURES)])).alias("effects"),
-            in_blend(_ALL_TYPICAL, "predicted_clv").alias("typical_clv"),
-            in_blend(_ALL_OWN, "predicted_clv").alias("predicted_clv"),
-            (in_blend(_ALL_OWN, "predicted_log") - in_blend(_ALL_TYPICAL, "predicted_log")).alias("gap_log"),
-        )
-        .select("*", F.posexplode("effects").alias("place", "effect"))
+        profiled.join(explained, _PROFILE)
+        .select("*", F.posexplode(F.sort_array(F.array(*map(effect, FEATURES)))).alias("place", "effect"))
         .select(
             "customer_id",
             "effect.*",
@@ -105,14 +106,61 @@ def shapley_effects(model: PipelineModel, customers: DataFrame, training: DataFr
     )
 
 
-def _blended(customers: DataFrame, typical: dict[str, float]) -> DataFrame:
+def _split_points(model: PipelineModel) -> dict[str, list[float]]:
+    """Per feature, every threshold that a tree compares it with, and infinity. MLlib prints thresholds in full."""
+    packer, ensemble, *_ = model.stages
+    names = packer.getInputCols()
+    points = {name: {math.inf} for name in names}
+    for tree in ensemble.trees:
+        for place, threshold in set(_SPLIT.findall(tree.toDebugString)):
+            points[names[int(place)]].add(float(threshold))
+    return {name: sorted(found) for name, found in points.items()}
+
+
+def _next_point(value: Column, points: list[float]) -> Column:
+    """The smallest of ``points`` that is not below ``value``. It takes the same branch at every split."""
+    return F.array_min(F.filter(F.lit(points), lambda point: point >= value))
+
+
+def _profile_effects(model: PipelineModel, profiles: DataFrame, typical: dict[str, float]) -> DataFrame:
+    """Per stored profile, each feature's effect, its own and the typical score, and the gap between them."""
+    blends = _blended(profiles, typical)
+    scores = materialize(predict(model, blends.select(*FEATURES).distinct()))
+
+    def in_blend(number: int, name: str) -> Column:
+        return F.max(F.when(F.col("blend") == number, F.col(name)))
+
+    def effect(bit: int) -> Column:
+        # Adding in the order of the blends keeps rounding, and with it the ranks, the same on every run.
+        return sum(_shapley_weight(number, bit) * F.col(f"score_{number}") for number in _BLENDS)
+
+    # A profile's blends leave the join in different tasks, where grouping them early would only widen the rows.
+    return (
+        blends.join(scores, list(FEATURES))
+        .repartition(*_PROFILE)
+        .groupBy(_PROFILE)
+        .agg(
+            *[in_blend(number, "predicted_log").alias(f"score_{number}") for number in _BLENDS],
+            in_blend(_ALL_TYPICAL, "predicted_clv").alias("typical_clv"),
+            in_blend(_ALL_OWN, "predicted_clv").alias("predicted_clv"),
+        )
+        .select(
+            *_PROFILE,
+            *[effect(bit).alias(f"effect_of_{name}") for bit, name in enumerate(FEATURES)],
+            "typical_clv",
+            "predicted_clv",
+            (F.col(f"score_{_ALL_OWN}") - F.col(f"score_{_ALL_TYPICAL}")).alias("gap_log"),
+        )
+    )
+
+
+def _blended(profiles: DataFrame, typical: dict[str, float]) -> DataFrame:
     blend = F.col("blend")
     values = {
-        name: F.when(F.bit_get(blend, F.lit(bit)) == 1, F.col(name)).otherwise(typical[name])
+        name: F.when(F.bit_get(blend, F.lit(bit)) == 1, F.col(_PROFILE[bit])).otherwise(typical[name])
         for bit, name in enumerate(FEATURES)
     }
-    copies = spread(customers).select("customer_id", *FEATURES, F.explode(F.lit(_BLENDS)).alias("blend"))
-    return copies.withColumns(values)
+    return spread(profiles).withColumn("blend", F.explode(F.lit(_BLENDS))).withColumns(values)
 
 
 def _shapley_weight(blend: int, bit: int) -> float:
