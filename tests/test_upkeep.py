@@ -16,6 +16,7 @@ from worthcast.plans.inputs import clean_history, raw_history
 from worthcast.sources.feed import FEED_SCHEMA, Batch, read_feed
 from worthcast.sources.schema import LINE_SCHEMA
 from worthcast.sources.tables import read_table
+from worthcast.storage.store import Store
 
 SENT = at("2023-06-01")
 
@@ -114,3 +115,19 @@ def test_tier_history_opens_a_row_for_each_change_and_ignores_repeated_runs(spar
         (2, first, None, "VIP", True),
         (3, second, None, "Low", True),
     ]
+
+
+def _largest_file_of_one_busy_month(spark, data_dir, settings, job) -> int:
+    """Run ``job`` on 4,000 lines of one month in one file, with tiny tasks, and count the most lines that one wrote."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    write_part(data_dir, "invoice_lines", [line(invoice=str(number)) for number in range(4000)], LINE_SCHEMA)
+    assert_matches_sql(job(session, str(data_dir), settings), job.__name__, data_dir)
+    stored = Store(session, f"{settings.output_dir}/history").read(history.HISTORY)
+    return max(size for _, size in stored.groupBy("_metadata.file_path").count().collect())
+
+
+def test_a_busy_month_is_shared_among_tasks_before_it_is_corrected(spark, settings, tmp_path):
+    write_part(tmp_path, "invoice_corrections", [(1, "7", SENT, True, None, None, None, None)], CORRECTION_SCHEMA)
+    assert _largest_file_of_one_busy_month(spark, tmp_path, settings, upkeep.apply_invoice_corrections) < 1000

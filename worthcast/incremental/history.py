@@ -36,7 +36,7 @@ CORRECTIONS = Table(
 def seed_history(store: Store, lines: DataFrame) -> None:
     """Store the lines that predate the feed, unless that has been done."""
     rows = lines.withColumn("line_id", F.lit(None))
-    run_batch(store, lambda changes: changes.append(HISTORY, rows, in_place=True), SEED_BATCH)
+    run_batch(store, lambda changes: changes.append(HISTORY, rows, slice_by="invoice_no"), SEED_BATCH)
 
 
 def merge_batch(store: Store, batch: Batch) -> None:

@@ -70,7 +70,7 @@ def add_workbooks(changes: Changes, received: DataFrame, date_format: str | None
     else:
         landed = changes.store.read(WORKBOOK_RECORDS, FILE_OUTCOMES)
         new_files = workbook_files(received).join(landed, ["workbook_id", "file_name"], "left_anti")
-    changes.append(WORKBOOK_RECORDS, decode_workbooks(new_files, date_format), in_place=True)
+    changes.append(WORKBOOK_RECORDS, decode_workbooks(new_files, date_format), slice_by="workbook_id")
     return _line_columns(changes.added(WORKBOOK_RECORDS, [ACCEPTED]))
 
 
@@ -108,7 +108,7 @@ def land_exports(store: Store, received: DataFrame, date_format: str | None = No
             new_lines = export_lines(_note_versions(changes, received))
         else:
             new_lines = export_lines(received).join(store.read(EXPORT_RECORDS), ["file_name", "position"], "left_anti")
-        changes.append(EXPORT_RECORDS, parse_exports(new_lines, date_format), in_place=True)
+        changes.append(EXPORT_RECORDS, parse_exports(new_lines, date_format), slice_by="invoice_no")
 
     run_batch(store, land)
 

@@ -50,7 +50,8 @@ def record_run(store: Store, run_at: datetime, tiered: DataFrame) -> None:
     open_folders = store.folders(TIER_STRETCHES, [_OPEN])
     merged = store.read_folders(TIER_STRETCHES, open_folders).join(run, "customer_id", "full")
     with store.batch(run_at.isoformat()) as changes:
-        changes.replace(TIER_STRETCHES, open_folders, merged.select("customer_id", F.inline(stretches)), in_place=True)
+        rows = merged.select("customer_id", F.inline(stretches))
+        changes.replace(TIER_STRETCHES, open_folders, rows, slice_by="customer_id")
 
 
 def tier_stretches(store: Store) -> DataFrame:

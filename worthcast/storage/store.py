@@ -21,6 +21,7 @@ from worthcast.storage.releases import BUILDS_ON, Release, find_release, publish
 # What Spark calls the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _KEY_BUCKETS = 8
+_BULK_SLICES = 16
 
 
 @dataclass(frozen=True)
@@ -118,17 +119,31 @@ class Changes:
         self.folders: dict[Table, list[str]] = {}
         self._written: dict[Table, list[str]] = {}
 
-    def append(self, table: Table, rows: DataFrame, *, in_place: bool = False) -> DataFrame:
+    def append(
+        self, table: Table, rows: DataFrame, *, in_place: bool = False, slice_by: str | None = None
+    ) -> DataFrame:
         """Add rows, and return them as ``added`` does.
 
         Rows are gathered by partition, so that files are few and large however many tasks the rows come from.
-        ``in_place`` saves that shuffle and the sort, for a bulk load of which each task meets only a few partitions.
-        """
-        return self.replace(table, [], rows, in_place=in_place)
+        ``in_place`` saves that shuffle and the sort, for a table without partitions. With partitions, Spark would
+        still sort all that a task has read.
 
-    def replace(self, table: Table, folders: Iterable[str], rows: DataFrame, *, in_place: bool = False) -> DataFrame:
+        Adaptive execution cuts a large partition into tasks of its advisory size, but never parts the rows that one
+        task sends to it. A bulk load therefore names in ``slice_by`` a column with many values, which does part them.
+        """
+        return self.replace(table, [], rows, in_place=in_place, slice_by=slice_by)
+
+    def replace(
+        self,
+        table: Table,
+        folders: Iterable[str],
+        rows: DataFrame,
+        *,
+        in_place: bool = False,
+        slice_by: str | None = None,
+    ) -> DataFrame:
         """Retire some of a table's folders and ``append`` rows. The other folders keep their files."""
-        self._written[table] = self._write(table, rows, in_place)
+        self._written[table] = self._write(table, rows, in_place, slice_by)
         self.folders[table] = sorted(set(self.store.folders(table)).difference(folders)) + self._written[table]
         return self.added(table)
 
@@ -136,12 +151,15 @@ class Changes:
         """What this batch has written to a table, read back so that later steps do not compute it again."""
         return self.store.read_folders(table, _within(self._written[table], partitions))
 
-    def _write(self, table: Table, rows: DataFrame, in_place: bool) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, in_place: bool, slice_by: str | None) -> list[str]:
         path, relative = self.release.path(table.name), f"{self.release.name}/{table.name}"
         columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(table.schema)]
         partitioning = table.partitioning or UNPARTITIONED
         rows = rows.select(*columns, partitioning.value().alias(partitioning.name))
-        if not in_place:
+        if slice_by:
+            sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(slice_by), _BULK_SLICES))
+            rows = sliced.hint("rebalance", partitioning.name, "_slice").drop("_slice")
+        elif not in_place:
             rows = rows.hint("rebalance", partitioning.name).sortWithinPartitions(partitioning.name, *table.key)
         if table.partitioning is None:
             rows.drop(partitioning.name).write.parquet(path)
