@@ -131,3 +131,8 @@ def _largest_file_of_one_busy_month(spark, data_dir, settings, job) -> int:
 def test_a_busy_month_is_shared_among_tasks_before_it_is_corrected(spark, settings, tmp_path):
     write_part(tmp_path, "invoice_corrections", [(1, "7", SENT, True, None, None, None, None)], CORRECTION_SCHEMA)
     assert _largest_file_of_one_busy_month(spark, tmp_path, settings, upkeep.apply_invoice_corrections) < 1000
+
+
+def test_a_busy_month_is_shared_among_tasks_before_the_feed_joins_it(spark, settings, tmp_path):
+    write_part(tmp_path, "invoice_feed", [(1, SENT, *line())] * 2, FEED_SCHEMA)
+    assert _largest_file_of_one_busy_month(spark, tmp_path, settings, upkeep.merge_feed_into_history) < 1000
