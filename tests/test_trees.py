@@ -17,7 +17,7 @@ from worthcast.models.explanations import permutation_errors, shapley_effects
 from worthcast.models.holdout import held_out_rows, number_holdout, training_rows
 from worthcast.models.layout import default_partitions, forest_partitions
 from worthcast.models.saved import load_forest, save_forest
-from worthcast.models.trees import fit_forest, grow_forest, predict, rank_features, tree_samples
+from worthcast.models.trees import fit_forest, grow_forest, predict, rank_features, score_customers, tree_samples
 from worthcast.models.tuning import best_candidate
 from worthcast.operators.features import FEATURES, LABEL
 from worthcast.plans import ensembles
@@ -112,6 +112,15 @@ def test_a_saved_forest_scores_the_same_and_brings_its_settings(spark, planted,
     assert sorted(predict(loaded.model, planted).collect()) == sorted(predict(forest, planted).collect())
 
 
+def test_similar_customers_are_scored_one_after_another_with_unchanged_scores(planted, forest):
+    scored = score_customers(forest, planted)
+    assert sorted(scored.collect()) == sorted(predict(forest, planted).collect())
+    tasks = scored.select("recency", F.spark_partition_id().alias("task")).toPandas().groupby("task")
+    assert tasks["recency"].diff().abs().mean() < 15
+    with pytest.raises(InputError, match="tenure_days"):
+        score_customers(forest, planted.drop("tenure_days"))
+
+
 def test_scoring_names_a_missing_feature(planted, forest):
     with pytest.raises(InputError, match="tenure_days"):
         predict(forest, planted.drop("tenure_days"))

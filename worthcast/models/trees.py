@@ -25,6 +25,7 @@ _SPLIT_MEMORY_SHARE = 1 / 8
 _MAX_SPLIT_MEMORY_MB = 256
 
 _LABEL_STEP = 2**-16
+_STEPS_PER_LOG_UNIT = 3
 
 
 class TreeSamples(NamedTuple):
@@ -108,13 +109,25 @@ def fit_boosted_trees(
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_log`` and ``predicted_clv`` to any rows that have the model's features."""
-    require_columns(rows, model.stages[0].getInputCols(), "the features that the model needs")
+    _require_features(model, rows)
     return in_currency(model.transform(rows).drop(VECTOR))
 
 
 def score_customers(model: PipelineModel, customers: DataFrame) -> DataFrame:
-    """``predict`` for a stored customer table, using every core."""
-    return predict(model, spread(customers))
+    """``predict`` for a stored customer table, using every core.
+
+    Each task scores similar customers one after another. They take the same branches, which then stay in the
+    processor's cache, whereas a whole forest does not fit there.
+    """
+    features = _require_features(model, customers)
+    magnitudes = [F.rint(F.log1p(name) * _STEPS_PER_LOG_UNIT) for name in features]
+    return predict(model, spread(customers).sortWithinPartitions(*magnitudes, *features))
+
+
+def _require_features(model: PipelineModel, rows: DataFrame) -> list[str]:
+    features = model.stages[0].getInputCols()
+    require_columns(rows, features, "the features that the model needs")
+    return features
 
 
 def rank_features(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -57,7 +57,8 @@ def challenge(lines: DataFrame, champion_dir: str, service_dir: str, settings: S
     promoted = challenger_rmse < champion_rmse
     winner, runner_up = (challenger, champion) if promoted else (champion, challenger)
 
-    forecast = score_customers(winner, customers.current).select("customer_id", "predicted_clv")
+    # Below a join, Spark would drop the sort that makes scoring fast.
+    forecast = materialize(score_customers(winner, customers.current).select("customer_id", "predicted_clv"))
     scored = forecast.join(past, "customer_id", "left").withColumn("promoted", F.lit(promoted))
     with publish(spark, service_dir) as release:
         add_forest(release, winner, settings, customers.cutoff if promoted else champion_cutoff)
