@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, line, lines_table
 from worthcast import execution
@@ -17,6 +18,8 @@ from worthcast.operators.cleaning import clean_lines
 from worthcast.operators.revenue import cube_by_month_and_country
 from worthcast.plans import baseline, customers, loyalty, sales, segmentation
 from worthcast.session import SHARED_FOLDER_SETTING, shared_folder, task_memory_mb
+from worthcast.storage.merges import insert_new, run_batch
+from worthcast.storage.store import Store, Table
 
 
 @pytest.fixture
@@ -75,6 +78,35 @@ def test_the_cube_counts_exactly_without_copying_invoices_into_its_totals(spark,
     ]
 
 
+def test_a_large_insert_is_not_sorted_by_the_task_that_read_it(spark, tmp_path, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store, table = Store(session, str(tmp_path)), Table("notes", "id bigint, text string", ("id",))
+    rows = session.range(600_000, numPartitions=1).selectExpr("id % 550000 AS id", "string(id % 550000) AS text")
+    run_batch(store, lambda changes: insert_new(changes, table, rows.where("id % 1000 = 0")))
+    with store.batch() as changes, mock.patch.object(changes, "append", wraps=changes.append) as append:
+        assert insert_new(changes, table, rows).count() == 549_450
+    assert store.read(table).agg(F.count("*"), F.count_distinct("id")).first() == (550_000, 550_000)
+    steps = re.findall(r"\(\d+\) (Exchange|Sort)\b", plan_of(append.call_args.args[1]))
+    assert steps[:2] == ["Exchange", "Sort"]
+
+
+@pytest.mark.parametrize("key", ["id", "if(id % 4 = 0, 0, id)", "if(id % 4 = 0, NULL, id)"])
+def test_portions_stay_small_even_if_a_quarter_of_the_rows_share_a_key(spark, monkeypatch, key):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 500)
+    rows = spark.range(16_000, numPartitions=8).selectExpr(f"{key} AS key")
+    portions = execution.in_portions(rows, ["key"])
+    assert max(size for _, size in portions.groupBy(F.spark_partition_id()).count().collect()) < 1500
+    assert_same_rows(portions, rows)
+
+
+@pytest.mark.parametrize("size", [0, 2000])
+def test_tasks_that_are_small_enough_are_not_dealt_again(spark, monkeypatch, size):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 500)
+    rows = spark.range(size, numPartitions=4)
+    assert execution.in_portions(rows, ["id"]) is rows
+
+
 @pytest.mark.parametrize("job", [sales.match_cancellations, sales.cross_sell_offers])
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 0)

@@ -1,5 +1,6 @@
 """How a DataFrame is held, spread and shared among tasks. Nothing here changes a result."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from worthcast.session import shared_folder
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+ROWS_PER_TASK = 500_000
 
 _BYTES_PER_FIELD = 16
 
@@ -38,6 +40,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def in_portions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Count the rows of each task and, if one has more than ``ROWS_PER_TASK``, deal them into tasks of about that size.
+
+    Rows with equal ``key`` meet only if they come from the same task, so a very frequent key is not gathered in one.
+    """
+    source = F.spark_partition_id()
+    sizes = [size for _, size in rows.groupBy(source).count().collect()]
+    if max(sizes, default=0) <= ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(sum(sizes) / ROWS_PER_TASK)), *key, source)
+
+
 def task_count(spark: SparkSession) -> int:
     """A fixed number of tasks for a step whose cost far exceeds its input, which adaptive coalescing would starve."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

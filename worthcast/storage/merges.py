@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worthcast.execution import in_portions
 from worthcast.storage import files
 from worthcast.storage.store import UNPARTITIONED, Changes, Store, Table, partition_of
 
@@ -34,13 +35,16 @@ def run_batch(store: Store, step: Callable[[Changes], object], name: str | None
 def insert_new(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
     """Store each row whose key is not stored yet, once, and return those rows. ``rows`` is read several times."""
     key = list(table.key)
-    return changes.append(table, rows.dropDuplicates(key).join(look_up(changes.store, table, rows), key, "left_anti"))
+    # To drop copies, a task sorts all that it has read, which is many times its compressed input. Bare keys are hashed.
+    once = (rows if set(rows.columns) == set(key) else in_portions(rows, key)).dropDuplicates(key)
+    return changes.append(table, once.join(look_up(changes.store, table, rows, once), key, "left_anti"))
 
 
-def look_up(store: Store, table: Table, among: DataFrame) -> DataFrame:
+def look_up(store: Store, table: Table, among: DataFrame, once: DataFrame | None = None) -> DataFrame:
     """The stored rows whose key occurs in ``among``. Rows with equal keys must fall in the same partition.
 
     Only the partitions of ``among`` are opened, and the ranges of its keys are pushed into their sorted files.
+    ``once`` is ``among`` with one row per key, if the caller has that already.
     """
     if not store.folders(table):
         return store.read(table)
@@ -50,8 +54,9 @@ def look_up(store: Store, table: Table, among: DataFrame) -> DataFrame:
     if len(bounds) > _MAX_KEY_RANGES:
         bounds = [(bounds[0][0], max(highest for _, highest in bounds))]
     in_range = reduce(or_, (lead.between(*ends) for ends in bounds), F.lit(False))
+    keys = among.select(key).distinct() if once is None else once.select(key)
     # Narrowing the stored rows to the batch first lets a small batch be joined without shuffling the table.
-    return store.read(table, ranges).where(in_range).join(among.select(key).distinct(), key, "left_semi")
+    return store.read(table, ranges).where(in_range).join(keys, key, "left_semi")
 
 
 def upsert(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
