@@ -74,6 +74,32 @@ def test_spans_are_cut_and_the_rest_is_untouched(spark):
     assert [row.text for row in cut.orderBy("doc_id").collect()] == ["> Keep, this\n", "", " Nothing here.", None, "A "]
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_separate_words(spark):
+    # Made up for the test: two words around every character up to U+017F, and around some rarer ones.
+    codes = [*range(0x180), 0x2003, 0x2028, 0x212A, 0x4E2D, 0xFFFD, 0x1F600, 0x10FFFF]
+    rows = [(code, f"Short{chr(code)}item") for code in codes]
+    benchmark, everything = small_table(spark, ITEMS, BENCHMARK), [*rows, *rows[:40], (None, None), *ODD_ROWS]
+    marked = mark_contamination(documents(spark, everything), benchmark)
+    assert bag(marked, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == expected_marks(everything, ITEMS)
+    spared = [(code, text if code > 0x7F or chr(code).isalnum() else "") for code, text in rows]
+    assert bag(remove_benchmark_spans(documents(spark, rows), benchmark), "doc_id", "text") == Counter(spared)
+
+
+def test_texts_that_end_at_the_edge_of_a_segment_are_searched_to_their_last_word(spark):
+    rows = [(size, f"{prose(5, size - 13)} {prose(1, 13)}") for size in (255, 256, 257, 268, 269, 511, 512, 513)]
+    marked = mark_contamination(documents(spark, rows), small_table(spark, ITEMS, BENCHMARK))
+    assert bag(marked, "doc_id", "n_words", "n_hit") == Counter((size, size, 13) for size, _ in rows)
+
+
+def test_a_text_is_split_once_without_character_ranges_or_interpreted_lambdas(spark, small_dir, capsys):
+    texts = queries.read_documents(spark, small_dir).select("doc_id", "text")
+    decontamination._positions(texts, 13).explain("formatted")
+    plan = capsys.readouterr().out
+    (pattern,) = re.findall(r"regexp_extract_all\(translate\(.*?\), (\S+), 0\)", plan)
+    assert "-" not in pattern
+    assert "lambdafunction" not in plan
+
+
 def test_an_empty_table_stays_empty(spark):
     assert mark_contamination(documents(spark, []), small_table(spark, ITEMS, BENCHMARK)).collect() == []
 

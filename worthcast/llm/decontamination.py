@@ -18,8 +18,9 @@ from worthcast.llm.dataflow import attach, broadcast_if_measured_small, keyed_te
 
 WINDOWS_PER_BROADCAST = 4_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests a named class in one step, but a list of ranges one by one, at many times the cost. Alnum is ASCII only.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
+_SEPARATOR = r"[\p{ASCII}&&\P{Alnum}]"
 _SEGMENT_WORDS = 256
 
 
@@ -60,7 +61,7 @@ def mark_contamination(
             "contaminated": rule.applies(found),
         }
 
-    n_words = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]+")), F.lit(0)).cast("bigint")
+    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
     return attach(documents.withColumn("n_words", n_words), _findings(documents, benchmark, rule.window), marks)
 
 
@@ -77,7 +78,7 @@ def remove_benchmark_spans(documents: DataFrame, benchmark: DataFrame, window: i
 
     def cut(found: Column) -> dict[str, Column]:
         # The first piece is what precedes the first word, and each other one a word with what follows it.
-        pattern = F.lit(f"^[{_SEPARATORS}]+|[^{_SEPARATORS}]+[{_SEPARATORS}]*")
+        pattern = F.lit(f"^{_SEPARATOR}+|{_WORD}{_SEPARATOR}*")
         pieces = F.regexp_extract_all(F.concat(F.lit(" "), F.col("text")), pattern, 0)
         spared = F.array_except(F.sequence(F.lit(-1), (found.n_words - 1).cast("int")), found.hits)
         # Wrapped in an array, the pieces are computed once instead of once per word.
@@ -116,12 +117,11 @@ def _positions(texts: DataFrame, window: int) -> DataFrame:
     folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     split = texts.select(*keys, F.regexp_extract_all(folded, F.lit(_WORD), 0).alias("words"))
     firsts = F.sequence(F.lit(0), F.array_size("words"), F.lit(_SEGMENT_WORDS))
-    cut = F.transform(firsts, lambda first: F.slice("words", first + 1, _SEGMENT_WORDS + window - 1))
-    segments = split.select(*keys, F.array_size("words").cast("bigint").alias("n_words"), cut.alias("segments"))
-    # An inner explode would make the optimiser add a filter that splits every text a second time.
-    segments = segments.select(*keys, "n_words", F.posexplode_outer("segments").alias("index", "segment"))
+    cuts = split.select("*", F.explode(firsts).alias("first"))
+    segment = F.slice("words", F.col("first") + 1, _SEGMENT_WORDS + window - 1).alias("segment")
+    segments = cuts.select(*keys, F.array_size("words").cast("bigint").alias("n_words"), "first", segment)
     words = segments.select("*", F.posexplode(F.slice("segment", 1, _SEGMENT_WORDS)).alias("offset", "word"))
-    return words.withColumn("start", F.col("index") * _SEGMENT_WORDS + F.col("offset"))
+    return words.withColumn("start", F.col("first") + F.col("offset"))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
