@@ -37,6 +37,18 @@ def lines_table(spark, rows) -> DataFrame:
     return small_table(spark, rows, LINE_SCHEMA)
 
 
+def counting_passes(rows: DataFrame):
+    """The same rows in one task, and an accumulator that counts how often they are read."""
+    spark = rows.sparkSession
+    passes = spark.sparkContext.accumulator(0)
+
+    def count(records):
+        passes.add(1)
+        return records
+
+    return spark.createDataFrame(rows.coalesce(1).rdd.mapPartitions(count), rows.schema), passes
+
+
 def frame(rows: DataFrame | duckdb.DuckDBPyRelation, key: str | list[str] = "customer_id") -> pd.DataFrame:
     """A result in pandas, sorted and indexed by ``key``."""
     records = rows.collect() if isinstance(rows, DataFrame) else rows.fetchall()

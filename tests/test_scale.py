@@ -10,7 +10,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, line, lines_table
+from tests.support import assert_matches_sql, assert_same_rows, counting_passes, line, lines_table
 from worthcast import execution
 from worthcast.errors import SettingsError
 from worthcast.operators.baskets import frequent_pairs
@@ -19,7 +19,7 @@ from worthcast.operators.revenue import cube_by_month_and_country
 from worthcast.plans import baseline, customers, loyalty, sales, segmentation
 from worthcast.session import SHARED_FOLDER_SETTING, shared_folder, task_memory_mb
 from worthcast.storage.merges import insert_new, run_batch
-from worthcast.storage.store import Store, Table
+from worthcast.storage.store import Store, Table, by_hash_of
 
 
 @pytest.fixture
@@ -91,6 +91,39 @@ def test_a_large_insert_is_not_sorted_by_the_task_that_read_it(spark, tmp_path,
     assert steps[:2] == ["Exchange", "Sort"]
 
 
+def test_a_batch_too_large_to_broadcast_is_read_once_to_be_measured_and_once_to_be_inserted(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store, table = Store(session, str(tmp_path)), Table("notes", "id bigint, text string", ("id",))
+    rows = session.range(100).selectExpr("id % 60 AS id", "string(id % 60) AS text")
+    run_batch(store, lambda changes: insert_new(changes, table, rows.where("id % 10 = 0")))
+    batch, passes = counting_passes(rows)
+    run_batch(store, lambda changes: insert_new(changes, table, batch))
+    assert passes.value == 2
+    assert_same_rows(store.read(table), rows.distinct())
+
+
+def test_a_small_batch_narrows_the_stored_rows_before_they_are_shuffled(spark, store, plan_of):
+    table, rows = Table("notes", "id bigint, text string", ("id",)), spark.range(100).selectExpr("id", "'a' AS text")
+    run_batch(store, lambda changes: insert_new(changes, table, rows))
+    with store.batch() as changes, mock.patch.object(changes, "append") as append:
+        insert_new(changes, table, rows.where("id IN (0, 99)"))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(append.call_args.args[1])
+
+
+@pytest.mark.parametrize(("size", "is_dealt"), [(0, False), (2000, False), (2001, True)])
+def test_an_insert_is_dealt_again_by_the_size_of_its_tasks_not_of_its_partitions(
+    spark, store, monkeypatch, plan_of, size, is_dealt
+):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 500)
+    table = Table("notes", "id bigint, text string", ("id",), by_hash_of("id"))
+    first, rows = (spark.range(end, numPartitions=4).selectExpr("id", "'a' AS text") for end in (1, size))
+    run_batch(store, lambda changes: insert_new(changes, table, first))
+    with store.batch() as changes, mock.patch.object(changes, "append") as append:
+        insert_new(changes, table, rows)
+    assert ("REPARTITION_BY_NUM" in plan_of(append.call_args.args[1])) == is_dealt
+
+
 @pytest.mark.parametrize("key", ["id", "if(id % 4 = 0, 0, id)", "if(id % 4 = 0, NULL, id)"])
 def test_portions_stay_small_even_if_a_quarter_of_the_rows_share_a_key(spark, monkeypatch, key):
     monkeypatch.setattr(execution, "ROWS_PER_TASK", 500)

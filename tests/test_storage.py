@@ -60,6 +60,20 @@ def test_inserts_skip_known_keys_and_finished_batches(store):
     assert_same_rows(store.read(EVENTS, ["b", "unused"]), [(3, "b")])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_inserts_treat_null_keys_copies_and_empty_batches_alike_in_either_join(spark, tmp_path, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    store = Store(session, str(tmp_path))
+    _insert(store, [(1, "a"), (3, "a"), (None, "a"), (7, None)])
+    _insert(store, [])
+    _insert(store, [(1, "a"), (5, "a"), (5, "a"), (None, "a"), (None, "a"), (7, None), (8, None)])
+    _insert(store, [(None, "b")])
+    # A null key matches nothing, so each batch stores one such row.
+    without_key = [(None, "a"), (None, "a"), (None, "b")]
+    assert_same_rows(store.read(EVENTS), [(1, "a"), (3, "a"), (5, "a"), (7, None), (8, None), *without_key])
+
+
 def test_compaction_keeps_the_latest_rows_and_leaves_the_bulk_alone(spark, store, monkeypatch):
     monkeypatch.setattr(merges, "MAX_FOLDERS_PER_PARTITION", 3)
     _add(store, [(key, key) for key in range(5000)])

@@ -4,10 +4,11 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,15 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 ROWS_PER_TASK = 500_000
 
 _BYTES_PER_FIELD = 16
+# How far apart ``monotonically_increasing_id`` starts the numbering of consecutive tasks.
+_IDS_PER_TASK = 2**33
+
+
+class RowCounts(NamedTuple):
+    """How many rows a DataFrame has in all, and in its fullest task."""
+
+    total: int
+    fullest_task: int
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,17 +50,25 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
-def in_portions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def row_number_in_task() -> Column:
+    """1 for the first row of each task, 2 for its second, and so on."""
+    return F.monotonically_increasing_id() % _IDS_PER_TASK + 1
+
+
+def in_portions(rows: DataFrame, key: Sequence[str], counts: RowCounts | None = None) -> DataFrame:
     """Count the rows of each task and, if one has more than ``ROWS_PER_TASK``, deal them into tasks of about that size.
 
     Rows with equal ``key`` meet only if they come from the same task, so a very frequent key is not gathered in one.
+    A caller that has the ``counts`` already saves a pass over the rows.
     """
     source = F.spark_partition_id()
-    sizes = [size for _, size in rows.groupBy(source).count().collect()]
-    if max(sizes, default=0) <= ROWS_PER_TASK:
+    if counts is None:
+        sizes = [size for _, size in rows.groupBy(source).count().collect()]
+        counts = RowCounts(sum(sizes), max(sizes, default=0))
+    if counts.fullest_task <= ROWS_PER_TASK:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(sum(sizes) / ROWS_PER_TASK)), *key, source)
+    return rows.repartition(max(cores, math.ceil(counts.total / ROWS_PER_TASK)), *key, source)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -73,6 +91,12 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def is_auto_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by its estimate of their size, broadcasts ``rows`` unasked. Nothing is computed."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]], at_once: int = 4) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthcast.execution import in_portions
+from worthcast.execution import RowCounts, in_portions, is_auto_broadcast, row_number_in_task
 from worthcast.storage import files
 from worthcast.storage.store import UNPARTITIONED, Changes, Store, Table, partition_of
 
@@ -21,6 +21,9 @@ MAX_FOLDERS_PER_PARTITION = 64
 
 _MAX_KEY_RANGES = 32
 
+# By partition, the lowest and the highest value of a key's first column.
+KeyRanges = dict[str, list]
+
 
 def run_batch(store: Store, step: Callable[[Changes], object], name: str | None = None) -> None:
     """Apply ``step`` as one batch and compact what it wrote to. A named batch that has finished before is skipped."""
@@ -34,29 +37,35 @@ def run_batch(store: Store, step: Callable[[Changes], object], name: str | None
 
 def insert_new(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
     """Store each row whose key is not stored yet, once, and return those rows. ``rows`` is read several times."""
-    key = list(table.key)
+    store, key = changes.store, list(table.key)
     # To drop copies, a task sorts all that it has read, which is many times its compressed input. Bare keys are hashed.
-    once = (rows if set(rows.columns) == set(key) else in_portions(rows, key)).dropDuplicates(key)
-    return changes.append(table, once.join(look_up(changes.store, table, rows, once), key, "left_anti"))
+    needs_sort = set(rows.columns) != set(key)
+    ranges, counts = _measure(table, rows) if needs_sort and store.folders(table) else (None, None)
+    once = (in_portions(rows, key, counts) if needs_sort else rows).dropDuplicates(key)
+    return changes.append(table, once.join(look_up(store, table, rows, ranges, exact=False), key, "left_anti"))
 
 
-def look_up(store: Store, table: Table, among: DataFrame, once: DataFrame | None = None) -> DataFrame:
+def look_up(
+    store: Store, table: Table, among: DataFrame, ranges: KeyRanges | None = None, *, exact: bool = True
+) -> DataFrame:
     """The stored rows whose key occurs in ``among``. Rows with equal keys must fall in the same partition.
 
     Only the partitions of ``among`` are opened, and the ranges of its keys are pushed into their sorted files.
-    ``once`` is ``among`` with one row per key, if the caller has that already.
+    A caller that has those ``ranges`` already saves a pass over ``among``. One that joins on the key anyway saves
+    another with ``exact=False``, and may then get other stored rows within the ranges too.
     """
     if not store.folders(table):
         return store.read(table)
     key, lead = list(table.key), F.col(table.key[0])
-    ranges = (table.partitioning or UNPARTITIONED).summarize(among, F.min(lead), F.max(lead))
+    if ranges is None:
+        ranges = (table.partitioning or UNPARTITIONED).summarize(among, F.min(lead), F.max(lead))
     bounds = sorted(ends for ends in ranges.values() if None not in ends)
     if len(bounds) > _MAX_KEY_RANGES:
         bounds = [(bounds[0][0], max(highest for _, highest in bounds))]
     in_range = reduce(or_, (lead.between(*ends) for ends in bounds), F.lit(False))
-    keys = among.select(key).distinct() if once is None else once.select(key)
+    stored, keys = store.read(table, ranges).where(in_range), among.select(key).distinct()
     # Narrowing the stored rows to the batch first lets a small batch be joined without shuffling the table.
-    return store.read(table, ranges).where(in_range).join(keys, key, "left_semi")
+    return stored.join(keys, key, "left_semi") if exact or is_auto_broadcast(keys) else stored
 
 
 def upsert(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
@@ -89,6 +98,16 @@ def compact(store: Store, table: Table, max_folders: int) -> None:
             changes.replace(table, small, _latest_revisions(rows, table) if REVISION in rows.columns else rows)
 
 
+def _measure(table: Table, rows: DataFrame) -> tuple[KeyRanges, RowCounts]:
+    """In one pass, where in ``table`` the keys of ``rows`` would lie and how many rows there are."""
+    lead, numbered = F.col(table.key[0]), rows.withColumn("_row", row_number_in_task())
+    measures = F.min(lead), F.max(lead), F.count("*"), F.max("_row")
+    found = (table.partitioning or UNPARTITIONED).summarize(numbered, *measures)
+    ranges = {partition: [lowest, highest] for partition, (lowest, highest, _, _) in found.items()}
+    total = sum(size for _, _, size, _ in found.values())
+    return ranges, RowCounts(total, max((last_row for *_, last_row in found.values()), default=0))
+
+
 def _small_ones(store: Store, folders: list[str]) -> list[str]:
     """All but the old folders that outweigh everything after them, so a trickle of rows never rewrites the bulk."""
     sizes = [files.size_of(store.spark, f"{store.root}/{folder}") for folder in folders]
