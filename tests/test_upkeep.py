@@ -5,12 +5,22 @@ import os
 import pytest
 
 from tests.awkward_shop import CORRECTION_SCHEMA
-from tests.support import assert_matches_sql, assert_same_rows, at, line, lines_table, stopped_before_commit, write_part
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    counting_passes,
+    line,
+    lines_table,
+    stopped_before_commit,
+    write_part,
+)
 from worthcast.errors import InputError
 from worthcast.execution import small_table
 from worthcast.incremental import history
 from worthcast.incremental.customers import seed_customers, stored_features, update_customers
 from worthcast.incremental.tier_history import record_run, tier_stretches
+from worthcast.operators.cleaning import clean_lines
 from worthcast.plans import upkeep
 from worthcast.plans.inputs import clean_history, raw_history
 from worthcast.sources.feed import FEED_SCHEMA, Batch, read_feed
@@ -35,6 +45,41 @@ def test_overlapping_batches_in_any_order_give_the_same_features(spark, awkward_
     assert_matches_sql(stored_features(store), "upsert_customer_features", awkward_dir)
 
 
+@pytest.mark.parametrize("feed_lines", [0, 1])
+def test_lines_are_read_once_whether_or_not_customers_are_stored_already(spark, store, feed_lines):
+    if feed_lines:
+        update_customers(store, Batch("early", small_table(spark, [(1, SENT, *line())], FEED_SCHEMA)))
+    clean, passes = counting_passes(clean_lines(lines_table(spark, [line(), line(), line(invoice="101")])))
+    seed_customers(store, clean)
+    assert passes.value == 1
+    assert stored_features(store).select("frequency", "monetary_value").collect() == [(2, 3 + feed_lines)]
+
+
+@pytest.mark.parametrize("history_size", [0, 5, 10])
+def test_unnumbered_shared_and_repeated_invoices_count_alike_in_history_and_feed(spark, store, history_size):
+    rows = [
+        line(1, "2023-01-10", invoice="100"),
+        line(1, "2023-01-10", invoice="100"),
+        line(1, "2023-01-01", invoice=None),
+        line(2, "2023-01-11", invoice=None),
+        line(None, "2023-09-01", invoice="101"),
+        line(1, "2023-03-10", invoice="100"),
+        line(2, "2023-01-12", invoice=None),
+        line(3, "2023-01-10", invoice="100"),
+        line(3, "2023-01-13", invoice=""),
+        line(4, None, invoice="102"),
+    ]
+    feed = [(number, SENT, *row) for number, row in enumerate(rows[history_size:])]
+    seed_customers(store, clean_lines(lines_table(spark, rows[:history_size])))
+    for name, sent in {"empty": [], "doubled": feed * 2, "resent": feed}.items():
+        update_customers(store, Batch(name, small_table(spark, sent, FEED_SCHEMA)))
+    assert sorted(stored_features(store).drop("recency", "tenure_days").collect()) == [
+        (1, 1, 4.0, 1.0, at("2023-01-01"), at("2023-03-10")),
+        (2, 0, 2.0, 1.0, at("2023-01-11"), at("2023-01-12")),
+        (3, 2, 2.0, 1.0, at("2023-01-10"), at("2023-01-13")),
+    ]
+
+
 def test_a_month_that_has_grown_is_merged_again(spark, settings, tmp_path):
     write_part(tmp_path, "invoice_lines", [line()], LINE_SCHEMA)
     for part in range(2):

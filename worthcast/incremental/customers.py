@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthcast.config import CANCELLATION_PREFIX
-from worthcast.execution import held
+from worthcast.execution import held, materialize
 from worthcast.functions.dates import shop_time
 from worthcast.functions.money import MONEY_TYPE
 from worthcast.incremental.intake import COUNTED_LINES, SEED_BATCH
@@ -55,17 +55,27 @@ def add_feed_lines(changes: Changes, clean_feed: DataFrame) -> DataFrame:
 
 
 def _add_lines(changes: Changes, lines: DataFrame) -> DataFrame:
-    new_invoices = insert_new(changes, COUNTED_INVOICES, lines.select(*COUNTED_INVOICES.key).dropna())
-    from_lines = lines.select(
-        "customer_id",
-        F.col("invoice_date").alias("first_purchase"),
-        F.col("invoice_date").alias("last_purchase"),
-        F.lit(0).alias("frequency"),
-        F.lit(1).alias("line_count"),
-        "revenue",
+    invoices = materialize(_invoice_totals(lines))
+    is_counted = F.col("invoice_no").isNotNull() & F.col("customer_id").isNotNull()
+    numbers = invoices.where(is_counted).select(*COUNTED_INVOICES.key)
+    new_invoices = insert_new(changes, COUNTED_INVOICES, numbers, has_copies=False)
+    if changes.store.holds(COUNTED_INVOICES):
+        from_new = new_invoices.select("customer_id", F.lit(1).alias("frequency"))
+        additions = invoices.withColumn("frequency", F.lit(0)).unionByName(from_new, allowMissingColumns=True)
+    else:
+        # The first batch is as a rule the whole history. All its invoices are new, and need not be read back.
+        additions = invoices.withColumn("frequency", is_counted.cast("int"))
+    return accumulate(changes, CUSTOMER_TOTALS, additions, _FOLDS, among=invoices)
+
+
+def _invoice_totals(lines: DataFrame) -> DataFrame:
+    """All that the stored tables need of the lines, per invoice. A customer's unnumbered lines share one row."""
+    return lines.groupBy(*COUNTED_INVOICES.key).agg(
+        F.min("invoice_date").alias("first_purchase"),
+        F.max("invoice_date").alias("last_purchase"),
+        F.count("*").alias("line_count"),
+        F.sum("revenue").alias("revenue"),
     )
-    from_invoices = new_invoices.select("customer_id", F.lit(1).alias("frequency"))
-    return accumulate(changes, CUSTOMER_TOTALS, from_lines.unionByName(from_invoices, allowMissingColumns=True), _FOLDS)
 
 
 def stored_features(store: Store, aov_basis: str = "line") -> DataFrame:

@@ -35,13 +35,17 @@ def run_batch(store: Store, step: Callable[[Changes], object], name: str | None
         compact(store, table, MAX_FOLDERS_PER_PARTITION)
 
 
-def insert_new(changes: Changes, table: Table, rows: DataFrame) -> DataFrame:
-    """Store each row whose key is not stored yet, once, and return those rows. ``rows`` is read several times."""
+def insert_new(changes: Changes, table: Table, rows: DataFrame, *, has_copies: bool = True) -> DataFrame:
+    """Store each row whose key is not stored yet, once, and return those rows. ``rows`` is read several times.
+
+    ``has_copies=False`` promises one row per key, and saves the search for copies.
+    """
     store, key = changes.store, list(table.key)
     # To drop copies, a task sorts all that it has read, which is many times its compressed input. Bare keys are hashed.
-    needs_sort = set(rows.columns) != set(key)
+    needs_sort = has_copies and set(rows.columns) != set(key)
     ranges, counts = _measure(table, rows) if needs_sort and store.folders(table) else (None, None)
-    once = (in_portions(rows, key, counts) if needs_sort else rows).dropDuplicates(key)
+    portions = in_portions(rows, key, counts) if needs_sort else rows
+    once = portions.dropDuplicates(key) if has_copies else rows
     return changes.append(table, once.join(look_up(store, table, rows, ranges, exact=False), key, "left_anti"))
 
 
@@ -80,10 +84,18 @@ def current_rows(store: Store, table: Table, among: DataFrame | None = None) ->
 
 
 def accumulate(
-    changes: Changes, table: Table, additions: DataFrame, folds: Mapping[str, Callable[[str], Column]]
+    changes: Changes,
+    table: Table,
+    additions: DataFrame,
+    folds: Mapping[str, Callable[[str], Column]],
+    among: DataFrame | None = None,
 ) -> DataFrame:
-    """Fold ``additions`` into running totals, each column by its aggregate in ``folds``; return the changed rows."""
-    combined = additions.select(*table.key, *folds).unionByName(current_rows(changes.store, table, among=additions))
+    """Fold ``additions`` into running totals, each column by its aggregate in ``folds``; return the changed rows.
+
+    ``among`` has the same keys as ``additions``, if the caller has them in rows that are cheaper to read.
+    """
+    standing = current_rows(changes.store, table, among=additions if among is None else among)
+    combined = additions.select(*table.key, *folds).unionByName(standing)
     totals = combined.groupBy(*table.key).agg(*[fold(name).alias(name) for name, fold in folds.items()])
     return upsert(changes, table, totals)
 
